@@ -17,7 +17,6 @@ SHARED_RELATIONS = (
     "requested_keys",
     "section_packets",
     "current_drafts",
-    "last_decisions",
 )
 
 
