@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL must write it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value (lists, dicts) as a literal of the given array, map or struct type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

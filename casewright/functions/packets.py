@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from casewright.functions.common import ColumnOrName, as_column, let, no_strings, sorted_set
 from casewright.functions.text import matches, number_tokens
 
-JSON_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\.)*+'
+JSON_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 JSON_STRING = f'"{JSON_STRING_BODY}"'
 JSON_NUMBER = r"-?\d[\d.eE+-]*+"
+# No single quote outside a string, and no control character inside one.
+STRICT_QUOTING = r"""\A[^"']*+(?:"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"[^"']*+)*+\z"""
 INTEGER_PATTERN = r"\A-?\d+\z"
 
 
@@ -29,10 +31,9 @@ def is_json(packet: ColumnOrName) -> Column:
     reading at the first closing bracket that balances, so the value must fill one place in two different lists.
     """
     packet = as_column(packet)
-    strict_strings = packet.rlike(rf"""\A(?:[^"']++|{JSON_STRING})*+\z""")
     alone = F.json_array_length(F.concat(F.lit("["), packet, F.lit("]")))
     followed = F.json_array_length(F.concat(F.lit("["), packet, F.lit(",0]")))
-    return alone.eqNullSafe(1) & followed.eqNullSafe(2) & strict_strings
+    return alone.eqNullSafe(1) & followed.eqNullSafe(2) & packet.rlike(STRICT_QUOTING)
 
 
 def _if_json(packet: ColumnOrName, strings: Column) -> Column:

@@ -9,6 +9,11 @@ from dataclasses import dataclass, field
 from http import HTTPStatus
 from urllib.error import HTTPError
 
+from pyspark.sql import SparkSession
+
+# The attributes of a ChatModel that session settings can give, and their types.
+SETTINGS = {"url": str, "model": str, "api_key_variable": str, "calls_per_minute": float, "concurrency": int}
+
 
 def post_json(url: str, body: dict, headers: dict[str, str], timeout: float) -> dict:
     request = urllib.request.Request(url, json.dumps(body).encode(), {"Content-Type": "application/json"})
@@ -41,6 +46,13 @@ class ChatModel:
     post: Callable[[str, dict, dict[str, str], float], dict] = post_json
     _next_call_at: float = field(default=0.0, init=False, repr=False, compare=False)
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, role: str) -> "ChatModel | None":
+        """The model that the settings ``spark.casewright.<role>.url``, ``.model`` and so on name, if they are set."""
+        found = {name: spark.conf.get(f"spark.casewright.{role}.{name}", None) for name in SETTINGS}
+        given = {name: SETTINGS[name](value) for name, value in found.items() if value is not None}
+        return cls(**given) if given else None
+
     def __call__(self, system_message: str, user_message: str) -> str:
         messages = [{"role": "system", "content": system_message}, {"role": "user", "content": user_message}]
         body = {"model": self.model, "messages": messages, "temperature": 0}

@@ -4,56 +4,33 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.common import with_costly_column
-from casewright.functions.grounding import has_failed, unsupported_numbers
-from casewright.functions.packets import is_json
 from casewright.models import logistic
-from casewright.operators.claims import check_percentages, misattributed_counts
+from casewright.operators.judging import FAULTS, find_faults
 from casewright.operators.review import latest_decisions
+from casewright.operators.sizing import use_all_cores
 from casewright.scratch import materialize
 
-FAULTS = ("failed", "bad_packet", "invented_number", "invented_long_number", "wrong_percentage", "misattributed")
 FEATURES = ("model_name", "section_id", *FAULTS)
 FEATURE_SLOTS = 2**12
 PENALTY = 2.0
 
 
 def draft_features(drafts: DataFrame) -> DataFrame:
-    """One row per draft with the faults that the checks find in it, each as 0 or 1."""
-    percentages = (
-        check_percentages(drafts)
-        .groupBy("draft_id")
-        .agg(
-            F.expr("collect_set(token) FILTER (WHERE verdict = 'derived') AS derived"),
-            F.expr("bool_or(verdict = 'wrong') AS wrong_percentage"),
-        )
-    )
-    swapped = misattributed_counts(drafts).select("draft_id", F.lit(True).alias("misattributed")).distinct()
-    found = F.struct(
-        has_failed("generated_text").alias("failed"),
-        (~is_json("evidence_packet")).alias("bad_packet"),
-        unsupported_numbers("generated_text", "evidence_packet").alias("standard"),
-        unsupported_numbers("generated_text", "evidence_packet", strict=True).alias("strict"),
-    )
-    described = ["draft_id", "generated_at", "model_name", "section_id"]
-    checkable = ~F.col("failed") & ~F.col("bad_packet")
-    return (
-        with_costly_column(drafts, "found", found)
-        .select(*described, "found.*")
-        .join(percentages, "draft_id", "left")
-        .join(swapped, "draft_id", "left")
-        .withColumn("invented_number", checkable & F.expr("size(array_except(standard, nvl(derived, array()))) > 0"))
-        .withColumn("invented_long_number", checkable & F.expr("size(array_except(strict, standard)) > 0"))
-        .select(*described, *[F.expr(f"double({fault} <=> true) AS {fault}") for fault in FAULTS])
-    )
+    """Each draft with the faults that the checks find in it, each as 0 or 1."""
+    faults = find_faults(use_all_cores(drafts, "draft_id"))
+    return faults.withColumns({fault: F.col(fault).cast("double") for fault in FAULTS})
+
+
+def score_drafts(model: PipelineModel, drafts: DataFrame) -> DataFrame:
+    """The ``probability`` that each draft will be rejected."""
+    return logistic.score(model, draft_features(drafts)).select("draft_id", "probability")
 
 
 def rank_review_queue(drafts: DataFrame, decisions: DataFrame, train_before: Column, model_folder: str) -> DataFrame:
     """Train on the decided drafts written before a moment, save the model, and score all later drafts."""
-    labels = latest_decisions(decisions).select("draft_id", "rejected")
-    examples = materialize(draft_features(drafts).join(labels, "draft_id", "left"))
+    labelled = drafts.join(latest_decisions(decisions).select("draft_id", "rejected"), "draft_id", "left")
     is_earlier = F.col("generated_at") < train_before
-    training = examples.where(is_earlier & F.isnotnull("rejected"))
-    model = logistic.fit(training, "rejected", FEATURES, FEATURE_SLOTS, PENALTY)
+    examples = materialize(draft_features(materialize(labelled.where(~is_earlier | F.isnotnull("rejected")))))
+    model = logistic.fit(examples.where(is_earlier), "rejected", FEATURES, FEATURE_SLOTS, PENALTY)
     logistic.save(drafts.sparkSession, model, model_folder)
     return logistic.score(model, examples.where(~is_earlier)).select("draft_id", "rejected", "probability")

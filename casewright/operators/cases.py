@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casewright.columns import AGE, CASE_ID, COUNTRY, ROW_SEQ, SENT, SEX, VERSION_RECEIVED
 from casewright.functions.fields import parse_date
 from casewright.operators.joins import skew_join
-from casewright.operators.ranking import keep_last
+from casewright.operators.ranking import keep_first, keep_last
 from casewright.scratch import materialize
 
 # Sorting by these puts a case's newest follow-up last, and undated versions first.
@@ -29,13 +29,9 @@ def case_key(by: Sequence[str]) -> list[str]:
 def first_rows(rows: DataFrame, by: Sequence[str] = (), *totals: Column) -> DataFrame:
     """Each case's first row in sheet order, with any further aggregates over all its rows.
 
-    Each column has its own aggregate, so Spark neither reads nor shuffles those that go unused, and a case with
-    very many rows shrinks to one row per task before the shuffle.
+    The whole row is shuffled, so select the columns that are needed first.
     """
-    key = case_key(by)
-    quoted = [name.replace("`", "``") for name in rows.columns if name not in (*key, ROW_SEQ)]
-    values = [F.expr(f"min_by(`{name}`, {ROW_SEQ}) AS `{name}`") for name in quoted]
-    return rows.groupBy(*key).agg(F.min(ROW_SEQ).alias(ROW_SEQ), *values, *totals)
+    return keep_first(rows, case_key(by), [ROW_SEQ], *totals)
 
 
 def with_version_date(rows: DataFrame) -> DataFrame:

@@ -13,30 +13,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.operators.joins import skew_join
+from casewright.operators.joins import skew_join, union_all
 from casewright.scratch import materialize
 
+# How many edges a task holds in memory at a time.
+EDGES_PER_CHUNK = 500_000
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each node at the smallest node that the edges of its own batch connect it to.
 
-    Like a map-side combine, this keeps the components as they are and only saves passes.
+def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Point each node at the smallest node that these edges connect it to."""
+    names = pc.unique(pa.concat_arrays(edges.columns)).sort()
+    nodes, parents = (pc.index_in(column, names).to_numpy() for column in edges.columns)
+    root = np.arange(len(names))
+    while ((left := root[nodes]) != (right := root[parents])).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((above := root[root]) != root).any():
+            root = above
+    members = np.flatnonzero(root != np.arange(len(names)))
+    return pa.record_batch([names.take(members), names.take(root[members])], schema=edges.schema)
+
+
+def _settle(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
+    """Store the distinct edges, after contracting them chunk by chunk within each task.
+
+    Like a map-side combine, the contraction leaves the components as they are and only saves passes.
     """
-    for batch in batches:
-        names = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        nodes, parents = (pc.index_in(column, names).to_numpy() for column in batch.columns)
-        root = np.arange(len(names))
-        while ((left := root[nodes]) != (right := root[parents])).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while ((above := root[root]) != root).any():
-                root = above
-        members = np.flatnonzero(root != np.arange(len(names)))
-        yield pa.record_batch([names.take(members), names.take(root[members])], schema=batch.schema)
 
+    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield _contract(pa.concat_batches(chunk))
+                chunk = []
+        if chunk:
+            yield _contract(pa.concat_batches(chunk))
 
-def _settle(edges: DataFrame) -> DataFrame:
-    ordered = edges.select("node", "parent").distinct().sortWithinPartitions("parent", "node")
-    return materialize(ordered.mapInArrow(_contract_batches, ordered.schema).distinct())
+    distinct = edges.select("node", "parent").distinct()
+    return materialize(distinct.mapInArrow(contract_chunks, distinct.schema).distinct())
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -56,20 +70,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has a single parent, and no parent has one."""
-    ends = edges.select(F.expr("stack(2, node, 1, parent, 0) AS (name, is_node)"))
-    roles = ends.groupBy("name").agg(F.sum("is_node").alias("parents"), F.count("*").alias("edges"))
-    return roles.where("parents > 0 AND edges > 1").isEmpty()
+def _unsettled_parents(edges: DataFrame) -> DataFrame:
+    """The parents that are not the centre of a finished star, in which a node with a parent has no other edge."""
+    ends = edges.select(F.expr("stack(2, node, true, parent, false) AS (node, has_parent)"))
+    degrees = ends.groupBy("node").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("edges"))
+    inner = degrees.where("has_parent AND edges > 1").select("node")
+    return skew_join(edges, inner, ["node"], "left_semi").selectExpr("explode(array(node, parent)) parent").distinct()
 
 
-def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, one_end: str, other_end: str, edges_per_chunk: int = EDGES_PER_CHUNK
+) -> DataFrame:
     """``(node, root)`` for every node that is linked to another, where ``root`` is the smallest in its component."""
-    proper = links.where(F.col(one_end) != F.col(other_end))
-    edges = _settle(
-        proper.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent"))
-    )
-    while not _are_stars(edges):
-        edges = _settle(_small_star(_settle(_large_star(edges))))
-    roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
-    return edges.unionByName(roots).withColumnRenamed("parent", "root")
+    ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
+    edges = _settle(links.where(F.col(one_end) != F.col(other_end)).select(*ends), edges_per_chunk)
+    finished = []
+    while not (unsettled := materialize(_unsettled_parents(edges))).isEmpty():
+        # Most components are small and are stars early on; only the others go into the next pass.
+        finished.append(skew_join(edges, unsettled, ["parent"], "left_anti"))
+        edges = skew_join(edges, unsettled, ["parent"], "left_semi")
+        edges = _settle(_small_star(materialize(_large_star(edges).distinct())), edges_per_chunk)
+    stars = union_all([*finished, edges])
+    roots = stars.select(F.col("parent").alias("node"), "parent").distinct()
+    return stars.unionByName(roots).withColumnRenamed("parent", "root")

@@ -14,6 +14,7 @@ from casewright.functions.fields import utc_day
 from casewright.functions.grounding import evaluate, has_failed, is_grounded, unsupported_numbers
 from casewright.functions.packets import evidence_numbers
 from casewright.functions.text import number_tokens
+from casewright.operators.ranking import keep_last
 
 # How dashboards show a null dimension value.
 NO_VALUE = "(none)"
@@ -21,9 +22,7 @@ NO_VALUE = "(none)"
 
 def current_drafts(drafts: DataFrame) -> DataFrame:
     """The draft that counts for each section of each report."""
-    values = [name for name in drafts.columns if name not in (*SECTION_KEY, "draft_id")]
-    newest = [F.expr(f"max_by(`{name}`, draft_id) AS `{name}`") for name in values]
-    return drafts.groupBy(*SECTION_KEY).agg(F.max("draft_id").alias("draft_id"), *newest).select(*drafts.columns)
+    return keep_last(drafts, SECTION_KEY, ["draft_id"])
 
 
 def with_evaluation(drafts: DataFrame, strict: bool = False) -> DataFrame:

@@ -6,15 +6,35 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewright.functions.common import quoted
+
+FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
+
+
+def _keep_one(df: DataFrame, key: Sequence[str], order: Sequence[str], end: str, totals: Sequence[Column]) -> DataFrame:
+    types = {quoted(name): kind for name, kind in df.dtypes if name not in key}
+    rank = f"({', '.join(map(quoted, order))})"
+    if len(order) == 1 and FIXED_WIDTH_TYPES.issuperset(types.values()):
+        # Kept apart, such values fit Spark's hash aggregation. Any others make it sort, and then one struct is faster.
+        kept = df.groupBy(*key).agg(*totals, *[F.expr(f"{end}_by({name}, {rank}) AS {name}") for name in types])
+    else:
+        row = F.expr(f"{end}_by(struct({', '.join(types)}), {rank}) AS _row")
+        kept = df.groupBy(*key).agg(*totals, row).select("*", "_row.*")
+    return kept.selectExpr(*map(quoted, [*df.columns, *kept.columns[len(key) : len(key) + len(totals)]]))
 
-def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """The row of each key that sorts last by ``order`` (nulls sort first), with any further aggregates.
 
-    This is an aggregation, so each task passes on one row per key however many rows the key has.
+def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """The row of each key that sorts first by ``order``, with any further aggregates over all its rows.
+
+    The last column of ``order`` must settle ties and hold no nulls; in the others, nulls sort first. This is an
+    aggregation, so each task passes on one row per key however many rows the key has.
     """
-    row = F.struct(*[name for name in df.columns if name not in key])
-    kept = df.groupBy(*key).agg(F.max_by(row, F.struct(*order)).alias("_row"), *totals)
-    return kept.select("*", "_row.*").select(*df.columns, *kept.columns[len(key) + 1 :])
+    return _keep_one(df, key, order, "min", totals)
+
+
+def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """As ``keep_first``, for the row that sorts last."""
+    return _keep_one(df, key, order, "max", totals)
 
 
 def rank_within(

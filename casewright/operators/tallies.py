@@ -1,13 +1,15 @@
 """Tallies: counts of cases or rows by a label, declared once and run either alone or many to a scan."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.common import constant
-from casewright.operators.cases import first_rows
+from casewright.columns import ROW_SEQ
+from casewright.functions.common import constant, quoted
+from casewright.operators.cases import case_key, first_rows
 from casewright.operators.joins import union_all
 from casewright.operators.ranking import rank_within
 
@@ -59,13 +61,19 @@ def scopes_of(events: DataFrame, by: Sequence[str]) -> DataFrame:
     return events.select(*by).distinct() if by else events.sparkSession.range(1).select()
 
 
-def _units(events: DataFrame, counts: str, by: Sequence[str]) -> DataFrame:
-    return first_rows(events, by) if counts == CASES else events
+def _units(events: DataFrame, tallies: Sequence[Tally], by: Sequence[str]) -> DataFrame:
+    """The cases or rows that tallies of one kind count. Cases carry only the columns that the tallies mention."""
+    if tallies[0].counts == ROWS:
+        return events
+    mentioned = " ".join(f"{tally.label} {tally.where}" for tally in tallies).lower()
+    fixed = [*case_key(by), ROW_SEQ]
+    used = [name for name in events.columns if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", mentioned)]
+    return first_rows(events.selectExpr(*map(quoted, dict.fromkeys([*fixed, *used]))), by)
 
 
 def run_tally(events: DataFrame, tally: Tally, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, ord, label, n)`` for one tally."""
-    entries = _units(events, tally.counts, by).where(tally.where)
+    entries = _units(events, [tally], by).where(tally.where)
     entries = entries.select(*by, F.expr(tally.label).cast("string").alias("label"), F.lit(1).alias("n"))
     if tally.always:
         zeros = constant([{"label": label, "n": 0} for label in tally.always], "array<struct<label: string, n: int>>")
@@ -89,13 +97,10 @@ def run_tallies(events: DataFrame, tallies: Sequence[Tally], scopes: DataFrame,
     zeros = [{"tally": i, "label": label, "n": 0} for i, tally in enumerate(tallies) for label in tally.always]
     entries = [scopes.select(*by, F.inline(constant(zeros, "array<struct<tally: int, label: string, n: int>>")))]
     for unit in sorted({tally.counts for tally in tallies}):
-        candidates = [
-            f"{place}, CAST(({tally.label}) AS string), ({tally.where})"
-            for place, tally in enumerate(tallies)
-            if tally.counts == unit
-        ]
+        alike = {place: tally for place, tally in enumerate(tallies) if tally.counts == unit}
+        candidates = [f"{place}, CAST(({tally.label}) AS string), ({tally.where})" for place, tally in alike.items()]
         stacked = F.expr(f"stack({len(candidates)}, {', '.join(candidates)}) AS (tally, label, counted)")
-        counted = _units(events, unit, by).select(*by, stacked).where("counted")
+        counted = _units(events, list(alike.values()), by).select(*by, stacked).where("counted")
         entries.append(counted.select(*by, "tally", "label", F.lit(1).alias("n")))
     counts = union_all(entries).groupBy(*by, "tally", "label").agg(F.sum("n").alias("n"))
     return _keep_top_labels(counts, tallies, by)

@@ -66,39 +66,40 @@ class ReportFlow:
         return [*self.by, "report_id"]
 
     @cached_property
-    def _wanted(self) -> DataFrame:
-        requests = with_missing_columns(self.requests, self.rows)
-        extras = [MISSING_COLUMNS] if MISSING_COLUMNS in requests.columns else []
-        wanted = requests.select(*self.report_key, *extras).distinct()
-        return wanted if fits_broadcast(wanted) else materialize(wanted)
+    def _scopes(self) -> DataFrame:
+        """The requested scopes, each with the ``report_ids`` wanted for it; the specs bound the length of that list."""
+        requests = with_missing_columns(evidence.with_spec(self.requests, self.specs), self.rows)
+        extras = [F.first(MISSING_COLUMNS).alias(MISSING_COLUMNS)] if MISSING_COLUMNS in requests.columns else []
+        return materialize(requests.groupBy(*self.by).agg(F.collect_set("report_id").alias("report_ids"), *extras))
+
+    def _sections(self, keep_empty: bool = False) -> DataFrame:
+        wanted = self._scopes.withColumn("report_id", F.explode("report_ids")).drop("report_ids")
+        return evidence.expand_requests(wanted, self.specs, keep_empty)
 
     def _facts(self, also: Sequence[str] = ()) -> tuple[DataFrame, Catalogue]:
         """The facts of the requested scopes, from only those analyses that a spec names."""
         named = evidence.analyses_named(self.specs, self.catalogue).union(also)
         needed = {key: analysis for key, analysis in self.catalogue.items() if key in named}
-        scopes = self._wanted.drop("report_id").distinct()
         rows = normalize_columns(self.rows)
         if self.by:
-            rows = narrow_to(rows, scopes.select(*self.by))
-        return fact_table(rows, self.by, scopes, needed), needed
+            rows = narrow_to(rows, self._scopes.select(*self.by))
+        return fact_table(rows, self.by, self._scopes.drop("report_ids"), needed), needed
 
     def routed_facts(self) -> DataFrame:
         """One row per section, evidence key and fact."""
         facts, needed = self._facts()
-        sections = evidence.expand_requests(self._wanted, self.specs)
-        return evidence.route_facts(sections, facts, self.by, needed)
+        return evidence.route_facts(self._sections(), facts, self.by, needed)
 
     def _prompts(self, keep_empty: bool, also: Sequence[str] = ()) -> DataFrame:
         facts, needed = self._facts(also)
-        sections = evidence.expand_requests(self._wanted, self.specs, keep_empty)
-        return with_prompts(evidence.with_packets(sections, facts, self.by, needed))
+        return with_prompts(evidence.with_packets(self._sections(keep_empty), facts, self.by, needed))
 
     def prompts(self) -> DataFrame:
         """One row per section, with its ``evidence_packet``, ``system_message`` and ``user_message``."""
         return self._prompts(keep_empty=False)
 
     def _draft(self, prompts: DataFrame) -> DataFrame:
-        prompts = prompts.repartition(task_count(self._wanted), *self.report_key)
+        prompts = prompts.repartition(task_count(self._scopes), "report_id", *self.by)
         drafts = generate(prompts, self.generator, self.max_concurrent_calls)
         return drafts.withColumn("evaluation", evaluate("generated_text", "evidence_packet", self.strict))
 

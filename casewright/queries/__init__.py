@@ -3,3 +3,20 @@
 A job that writes files also takes ``output``; without it, the files go to a new folder under
 ``spark.checkpoint.dir``.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from casewright.queries import analyses, cases, deliveries, drafts, reports, streams
+
+
+def named_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the job modules, by name."""
+    return {
+        name: function
+        for module in (deliveries, cases, analyses, reports, drafts, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from casewright.columns import REPORT_KEY
 from casewright.functions.fields import utc_midnight
 from casewright.functions.grounding import has_failed, is_grounded
+from casewright.models.chat import ChatModel
 from casewright.models.rejection import rank_review_queue
-from casewright.operators import claims, grounding, retries, review, tracing
+from casewright.operators import claims, grounding, judging, retries, review, tracing
 from casewright.plans import publishing
 from casewright.plans.stores import DraftStore
 from casewright.queries.inputs import output_folder, read_drafts_to_check, read_specs
@@ -72,6 +73,24 @@ def sentence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.trace_sentences(read_drafts_to_check(spark, data_dir))
 
 
+def draft_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of fault each draft has, with correct percentages no longer counted against it."""
+    drafts = read_drafts_to_check(spark, data_dir)
+    return judging.find_faults(drafts.select("draft_id", *REPORT_KEY, "section_id", "generated_text", "evidence_packet"))
+
+
+def second_model_review(spark: SparkSession, data_dir: str, model: ChatModel | None = None) -> DataFrame:
+    """Have a second model judge whether each draft follows from its evidence.
+
+    The model is the one given, or the one that the settings ``spark.casewright.judge.*`` name. Without either, the
+    rule-based checks judge instead, and ``judged_by`` says 'rules'.
+    """
+    drafts = read_drafts_to_check(spark, data_dir)
+    if model := model or ChatModel.from_settings(spark, "judge"):
+        return judging.judge_by_model(drafts, model, model.concurrency).withColumn("judged_by", F.lit(model.model))
+    return judging.judge_by_rules(drafts).withColumn("judged_by", F.lit("rules"))
+
+
 def hallucination_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each drafted report's numbers that its evidence doesn't support."""
     return grounding.hallucination_scores(read_drafts_to_check(spark, data_dir))
@@ -154,6 +173,6 @@ def draft_rejection_model(
     spark: SparkSession, data_dir: str, output: str | None = None, train_before: tuple[int, int] = (2025, 7)
 ) -> DataFrame:
     """Learn from decisions on drafts before a (year, month), save the model, and score the drafts from then on."""
-    drafts, decisions = read_drafts_to_check(spark, data_dir), read_table(spark, data_dir, "review_decisions")
+    drafts, decisions = read_table(spark, data_dir, "draft_sections"), read_table(spark, data_dir, "review_decisions")
     folder = output_folder(spark, output, "rejection-model")
     return rank_review_queue(drafts, decisions, utc_midnight(*train_before), folder)

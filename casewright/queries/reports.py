@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.common import sorted_set
+from casewright.models.chat import ChatModel
 from casewright.operators import evidence
 from casewright.operators.facts import TREND_ANALYSES
 from casewright.operators.generation import Generator
@@ -153,3 +154,19 @@ def generate_sections(
     """Draft every requested section, offline unless a generator is given, and store the texts once."""
     flow = ReportFlow(*read_report_inputs(spark, data_dir), generator, max_concurrent_calls)
     return _per_request(flow, flow.sections(), *DRAFT, "generation_error")
+
+
+def hosted_model_narratives(spark: SparkSession, data_dir: str, model: ChatModel | None = None) -> DataFrame:
+    """Draft every requested section with a hosted model, concurrently and within its rate limit, and check it.
+
+    The model is the one given, or the one that the settings ``spark.casewright.writer.*`` name. Without either, the
+    offline narrator drafts instead, and ``drafted_by`` says 'offline'.
+    """
+    model = model or ChatModel.from_settings(spark, "writer")
+    flow = ReportFlow(*read_report_inputs(spark, data_dir), model, model.concurrency if model else None)
+    verdict = {
+        "is_grounded": F.col("evaluation.is_grounded"),
+        "unsupported_numbers": F.array_join("evaluation.unsupported_numbers", ","),
+        "drafted_by": F.lit(model.model if model else "offline"),
+    }
+    return _per_request(flow, flow.sections().withColumns(verdict), *DRAFT, "generation_error", *verdict)

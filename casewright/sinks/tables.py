@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewright.operators.joins import join_on
@@ -29,8 +29,9 @@ class StoredTable:
         self._fold_after = fold_after
         self._schema = None
 
-    def exists(self) -> bool:
-        return bool(self._folder.committed)
+    def exists(self, before: str | None = None) -> bool:
+        """Whether anything has been committed, or had been ``before`` the named batch."""
+        return bool(self._live_versions(before))
 
     def holds(self, batch: str) -> bool:
         """Whether the named batch has been committed."""
@@ -56,9 +57,9 @@ class StoredTable:
         versions = [version for version in self._folder.committed if version.label == batch]
         return self._scan(versions).drop(VERSION_COLUMN)
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later batches do not change the returned DataFrame."""
-        versions = self._live_versions()
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` the named batch. Later batches don't change the result."""
+        versions = self._live_versions(before)
         if not versions:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         return (self._fold(versions) if len(versions) > 1 else self._scan(versions)).drop(VERSION_COLUMN)
@@ -102,6 +103,11 @@ class UpsertTable(StoredTable):
         return untouched.unionByName(changes)
 
 
+def totals_by(key: Sequence[str], **totals: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
+    """A way to combine summaries: per key, each named column by its own aggregate, such as ``F.sum`` or ``F.min``."""
+    return lambda df: df.groupBy(*key).agg(*[total(name).alias(name) for name, total in totals.items()])
+
+
 class SummaryTable(StoredTable):
     """A table of summaries that ``combine`` merges into one row per key, in whatever order batches arrive."""
 

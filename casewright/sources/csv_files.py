@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.columns import ROW_SEQ
-from casewright.functions.common import with_costly_column
+from casewright.functions.common import quoted, with_costly_column
 from casewright.functions.text import matches
 from casewright.operators.cleaning import normalize_columns
 from casewright.operators.sizing import use_all_cores
@@ -76,5 +76,5 @@ def read_csv_export(
         F.monotonically_increasing_id().alias("place"),
     )
     rows = normalize_columns(export.select("*", order.alias(ROW_SEQ)))
-    cells = {name: F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns if name != ROW_SEQ}
+    cells = {name: F.col(quoted(name)) for name in rows.columns if name != ROW_SEQ}
     return rows.withColumns({name: null_if_missing(cell, missing_markers) for name, cell in cells.items()})

@@ -49,4 +49,4 @@ def unpack_archive(archive: DataFrame, folder: str, extension: str) -> DataFrame
     """
     path = F.concat_ws(".", "file_id", F.lit(extension))
     write_files(archive, folder, path, "content")
-    return archive.select(path.alias("path"), "file_id", "product", "file_name")
+    return materialize(archive.select(path.alias("path"), "file_id", "product", "file_name"))

@@ -18,7 +18,8 @@ SHEET_SCHEMA = (
     "file_id bigint, product string, file_name string, part int, fault string, header array<string>, "
     "records array<struct<row_no: bigint, cells: array<string>, fault: string>>"
 )
-RECORDS_PER_PART = 1_000
+# Small, because Spark reads a stored table some thousand rows, and so parts, at a time.
+RECORDS_PER_PART = 50
 EMPTY_FILE = "the file is empty"
 
 # Cell texts that spreadsheets and exports use for "no value". Note that 'NA' is also Namibia's country code.

@@ -10,6 +10,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -26,6 +27,7 @@ DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
 # Parts of a custom format that are printed as they are: quoted text, bracketed codes, escaped characters.
 FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 MOST_COLUMNS = 16_384
+PARTS_PER_BATCH = 100
 
 Cells = list[str | None]
 
@@ -152,9 +154,13 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(SHEET_SCHEMA))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(batch.select(FILE_COLUMNS).to_pylist(), batch["content"]):
-                for part in _sheet_parts(content.as_py()):
-                    yield pa.RecordBatch.from_pylist([file | part], schema)
+        parts = (
+            file | part
+            for batch in batches
+            for file, content in zip(batch.select(FILE_COLUMNS).to_pylist(), batch["content"])
+            for part in _sheet_parts(content.as_py())
+        )
+        while some_parts := list(islice(parts, PARTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some_parts, schema)
 
     return use_all_cores(files.select(*FILE_COLUMNS, "content"), "file_id").mapInArrow(decode, SHEET_SCHEMA)

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.columns import CASE_ID, PER_PRODUCT, ROW_SEQ
+from casewright.columns import CASE_ID, PER_PRODUCT, ROW_SEQ, SERIOUS
+from casewright.functions.fields import says
 from casewright.operators.cases import case_key, first_rows
-from casewright.operators.cleaning import clean_events, meets
+from casewright.operators.cleaning import clean_events, conform_schema
 from casewright.operators.joins import join_on
 from casewright.operators.ranking import rank_within
 from casewright.scratch import materialized
 from casewright.session import run_together
-from casewright.sinks.tables import StoredTable, SummaryTable, UpsertTable
+from casewright.sinks.tables import StoredTable, SummaryTable, totals_by
 from casewright.sources.sheets import bad_files, check_files, landed_rows
 from casewright.sources.workbooks import decode_workbooks
-from casewright.streaming.job import Output, StreamJob, stateful_sink
+from casewright.streaming.job import StreamJob
 
 CASE_KEY = case_key(PER_PRODUCT)
 
@@ -21,23 +22,20 @@ CASE_KEY = case_key(PER_PRODUCT)
 class CaseVolumeMonitor(StreamJob):
     """Keeps each product's case counts current.
 
-    A late row can displace a case's first row, and the counts must then give back what the old row added.
-    Streaming aggregates don't reveal the value they replace, so the first rows are kept in a table instead.
+    A batch adds only the difference it makes: a late row can displace a case's first row, and the counts then give
+    back what the old row added.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.cases = SummaryTable(spark, f"{folder}/cases", lambda rows: first_rows(rows, PER_PRODUCT))
-        self.counts = SummaryTable(spark, f"{folder}/counts", self._add_up)
+        add_up = totals_by(PER_PRODUCT, total_cases=F.sum, serious_cases=F.sum)
+        self.counts = SummaryTable(spark, f"{folder}/counts", add_up)
 
-    @staticmethod
-    def _add_up(changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*PER_PRODUCT).agg(*[F.sum(name).alias(name) for name in ("total_cases", "serious_cases")])
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return clean_events(rows).select(*CASE_KEY, ROW_SEQ, "is_serious")
 
-    def outputs(self, rows: DataFrame) -> dict[str, Output]:
-        return {"counts": Output(clean_events(rows).select(*CASE_KEY, ROW_SEQ, "is_serious"), self._store)}
-
-    def _store(self, rows: DataFrame, batch: str) -> None:
+    def store(self, rows: DataFrame, batch: str) -> None:
         arrived = self.cases.add(rows, batch)
         known = self.cases.read_keys(arrived.select(*CASE_KEY), before=batch)
         known = known.select(*CASE_KEY, F.struct(ROW_SEQ, "is_serious").alias("old"))
@@ -61,24 +59,26 @@ class SeriousCaseAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = UpsertTable(spark, f"{folder}/alerts", CASE_KEY)
+        merge = totals_by([*PER_PRODUCT, CASE_ID], first_serious_at=F.min, serious_rows=F.sum, death_reported=F.max)
+        self.alerts = SummaryTable(spark, f"{folder}/alerts", merge)
         self.set_aside = StoredTable(spark, f"{folder}/without_case_id")
 
-    def outputs(self, rows: DataFrame) -> dict[str, Output]:
-        serious = clean_events(rows).where("is_serious")
-        alerts = (
-            serious.where(F.isnotnull(CASE_ID))
-            .groupBy(*PER_PRODUCT, CASE_ID)
-            .agg(
-                F.min("loaded_at").alias("first_serious_at"),
-                F.count("*").alias("serious_rows"),
-                F.max(meets("seriousnessdeath")).alias("death_reported"),
-            )
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return conform_schema(rows).where(says(SERIOUS, "serious"))
+
+    def store(self, serious: DataFrame, batch: str) -> None:
+        alerts = serious.where(F.isnotnull(CASE_ID)).withColumns(
+            {
+                "first_serious_at": F.col("loaded_at"),
+                "serious_rows": F.lit(1),
+                "death_reported": says("seriousnessdeath", "yes"),
+            }
+        )
+        run_together(
+            self.spark,
+            lambda: self.alerts.add(alerts, batch),
+            lambda: self.set_aside.add(serious.where(F.isnull(CASE_ID)), batch),
         )
-        return {
-            "alerts": Output(alerts, stateful_sink(self.alerts), "update"),
-            "without_case_id": Output(serious.where(F.isnull(CASE_ID)).select(*rows.columns), self.set_aside.add),
-        }
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -87,21 +87,24 @@ class SeriousCaseAlerts(StreamJob):
 class QuarterlyReactions(StreamJob):
     """Keeps the rows per product, quarter of receipt and reaction current; a late row revises its old quarter."""
 
+    QUARTER = (*PER_PRODUCT, "quarter_start")
+
     def __init__(self, spark: SparkSession, folder: str, top: int = 5):
         super().__init__(spark, folder)
         self.top = top
-        self.counts = UpsertTable(spark, f"{folder}/counts", [*PER_PRODUCT, "quarter_start", "reaction"])
+        self.counts = SummaryTable(spark, f"{folder}/counts", totals_by([*self.QUARTER, "reaction"], row_count=F.sum))
 
-    def outputs(self, rows: DataFrame) -> dict[str, Output]:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         dated = clean_events(rows).withColumn("quarter_start", F.trunc("received_on", "quarter"))
-        counts = dated.dropna(subset=["quarter_start", "reaction"]).groupBy(*self.counts.key)
-        return {"counts": Output(counts.agg(F.count("*").alias("row_count")), stateful_sink(self.counts), "update")}
+        return dated.dropna(subset=["quarter_start", "reaction"]).selectExpr(*self.QUARTER, "reaction", "1 AS row_count")
+
+    def store(self, reported: DataFrame, batch: str) -> None:
+        self.counts.add(reported, batch)
 
     def result(self) -> DataFrame:
         """The leading reactions of each product and quarter."""
-        quarter = [*PER_PRODUCT, "quarter_start"]
-        ranked = rank_within(self.counts.read(), quarter, [F.desc("row_count"), "reaction"], self.top)
-        return ranked.select(*quarter, "ord", "reaction", "row_count")
+        ranked = rank_within(self.counts.read(), self.QUARTER, [F.desc("row_count"), "reaction"], self.top)
+        return ranked.select(*self.QUARTER, "ord", "reaction", "row_count")
 
 
 class WorkbookIntake(StreamJob):
@@ -113,10 +116,7 @@ class WorkbookIntake(StreamJob):
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.ledger = StoredTable(spark, f"{folder}/ledger")
 
-    def outputs(self, files: DataFrame) -> dict[str, Output]:
-        return {"intake": Output(files, self._store)}
-
-    def _store(self, files: DataFrame, batch: str) -> None:
+    def store(self, files: DataFrame, batch: str) -> None:
         with materialized(decode_workbooks(files)) as sheets:
             landed, _ = run_together(
                 self.spark,

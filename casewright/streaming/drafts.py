@@ -8,11 +8,13 @@ from casewright.functions.fields import MICROS_PER_SECOND, utc_day
 from casewright.functions.grounding import has_failed
 from casewright.operators.assembly import gate, screen_drafts
 from casewright.operators.grounding import NO_VALUE, current_drafts, with_evaluation
+from casewright.operators.joins import skew_join
 from casewright.operators.retries import HTTP_RATE_LIMITED, call_succeeded
 from casewright.operators.review import is_final_decision
 from casewright.operators.sizing import use_all_cores
-from casewright.sinks.tables import StoredTable, SummaryTable, UpsertTable
-from casewright.streaming.job import Output, StreamJob, drop_copies, stateful_sink
+from casewright.session import run_together
+from casewright.sinks.tables import FOLD_AFTER_BATCHES, StoredTable, SummaryTable, UpsertTable
+from casewright.streaming.job import StreamJob, drop_copies
 
 
 class GroundingAlerts(StreamJob):
@@ -23,10 +25,7 @@ class GroundingAlerts(StreamJob):
         self.audit = StoredTable(spark, f"{folder}/audit")
         self.alerts = StoredTable(spark, f"{folder}/alerts")
 
-    def outputs(self, drafts: DataFrame) -> dict[str, Output]:
-        return {"verdicts": Output(drafts, self._store)}
-
-    def _store(self, drafts: DataFrame, batch: str) -> None:
+    def store(self, drafts: DataFrame, batch: str) -> None:
         logged = self.audit.add(with_evaluation(use_all_cores(drafts, "draft_id")), batch)
         reason = F.when(has_failed("generated_text"), "generation_error").when(
             ~F.col("evaluation.is_grounded"), "ungrounded"
@@ -51,10 +50,7 @@ class PublishGate(StreamJob):
         self.sections = SummaryTable(spark, f"{folder}/sections", current_drafts)
         self.reports = UpsertTable(spark, f"{folder}/reports", REPORT_KEY)
 
-    def outputs(self, drafts: DataFrame) -> dict[str, Output]:
-        return {"reports": Output(drafts, self._store)}
-
-    def _store(self, drafts: DataFrame, batch: str) -> None:
+    def store(self, drafts: DataFrame, batch: str) -> None:
         arrived = self.sections.add(screen_drafts(use_all_cores(drafts, "draft_id")), batch)
         touched = gate(self.sections.read_keys(arrived.select(*REPORT_KEY)), self.specs)
         decided = touched.where("status != 'unknown_report'").selectExpr(
@@ -70,13 +66,18 @@ class PublishGate(StreamJob):
 
 
 class CallFailureMonitor(StreamJob):
-    """Keeps counts of successful, rate-limited and otherwise failed model calls per model and UTC day."""
+    """Keeps counts of successful, rate-limited and otherwise failed model calls per model and UTC day.
+
+    The ids seen so far are small and only ever looked up singly, so they are left to Spark's state store.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = UpsertTable(spark, f"{folder}/days", ["model_name", "call_day"])
 
-    def outputs(self, calls: DataFrame) -> dict[str, Output]:
+    def prepare(self, calls: DataFrame) -> DataFrame:
         outcomes = calls.select(
             "call_id",
             F.coalesce("model_name", F.lit(NO_VALUE)).alias("model_name"),
@@ -84,7 +85,7 @@ class CallFailureMonitor(StreamJob):
             call_succeeded().alias("ok"),
             F.col("status_code").eqNullSafe(HTTP_RATE_LIMITED).alias("limited"),
         )
-        days = (
+        return (
             drop_copies(outcomes, "call_id")
             .groupBy("model_name", utc_day("called_at").alias("call_day"))
             .agg(
@@ -95,7 +96,12 @@ class CallFailureMonitor(StreamJob):
                 F.expr("min(if(limited, called_at, NULL)) AS first_limited_at"),
             )
         )
-        return {"days": Output(days, stateful_sink(self.days), "update")}
+
+    def store(self, changed_days: DataFrame, batch: str) -> None:
+        if self.days.holds(batch):
+            # A repeated batch has nothing left to write, but only running it brings Spark's state up to date.
+            changed_days.write.format("noop").mode("append").save()
+        self.days.add(changed_days, batch)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -104,29 +110,38 @@ class CallFailureMonitor(StreamJob):
 class ReviewTurnaround(StreamJob):
     """Matches each approval or rejection to its draft, whichever arrives first, if it came within the time allowed.
 
-    Adaptive execution can't split the partitions of a stream, so the decisions on one draft are dealt out over
-    ``salts`` partitions, and each of those keeps a small copy of the draft.
+    A pair is matched in the batch that brings the later of the two, and so exactly once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168, salts: int = 8):
+    DRAFT = ("draft_id", "report_id", "generated_at")
+    DECISION = ("review_id", "draft_id", "reviewer", "decision", "decided_at")
+
+    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168):
         super().__init__(spark, folder)
         self.within_hours = within_hours
-        self.salts = salts
+        self.drafts = StoredTable(spark, f"{folder}/drafts", FOLD_AFTER_BATCHES)
+        self.decisions = StoredTable(spark, f"{folder}/decisions", FOLD_AFTER_BATCHES)
         self.matches = StoredTable(spark, f"{folder}/matches")
 
-    def outputs(self, drafts: DataFrame, decisions: DataFrame) -> dict[str, Output]:
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.salts - 1)))
-        copies = drafts.select("draft_id", "report_id", "generated_at", every_salt.alias("salt"))
-        final = drop_copies(decisions.where(is_final_decision()), "review_id")
-        dealt = final.withColumn("salt", F.pmod(F.xxhash64("review_id"), F.lit(self.salts)))
-        waited = F.unix_micros("decided_at") - F.unix_micros("generated_at")
-        matches = (
-            dealt.join(copies, ["draft_id", "salt"])
-            .where(waited.between(0, self.within_hours * 3_600 * MICROS_PER_SECOND))
-            .withColumn("wait_seconds", F.floor(waited / MICROS_PER_SECOND))
-            .select("review_id", "draft_id", "report_id", "reviewer", "decision", "wait_seconds")
+    def prepare(self, drafts: DataFrame, decisions: DataFrame) -> DataFrame:
+        final = decisions.where(is_final_decision()).select(*self.DECISION)
+        return drafts.select(*self.DRAFT).unionByName(final, allowMissingColumns=True)
+
+    def store(self, arrived: DataFrame, batch: str) -> None:
+        decided = arrived.where("review_id IS NOT NULL").select(*self.DECISION).distinct()
+        earlier = self.decisions.read(before=batch) if self.decisions.exists(before=batch) else decided.limit(0)
+        new_drafts, new_decisions = run_together(
+            self.spark,
+            lambda: self.drafts.add(arrived.where("review_id IS NULL").select(*self.DRAFT), batch),
+            lambda: self.decisions.add(decided.join(earlier, "review_id", "left_anti"), batch),
         )
-        return {"matches": Output(matches, stateful_sink(self.matches))}
+        pairs = skew_join(new_decisions, self.drafts.read(), ["draft_id"]).unionByName(
+            skew_join(earlier, new_drafts, ["draft_id"])
+        )
+        waited = F.unix_micros("decided_at") - F.unix_micros("generated_at")
+        in_time = pairs.where(waited.between(0, self.within_hours * 3_600 * MICROS_PER_SECOND))
+        seconds = F.floor(waited / MICROS_PER_SECOND).alias("wait_seconds")
+        self.matches.add(in_time.select("review_id", "draft_id", "report_id", "reviewer", "decision", seconds), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

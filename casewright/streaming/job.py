@@ -1,7 +1,7 @@
 """What all streaming jobs share: checkpoints, exactly-once writes, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -15,78 +15,53 @@ from casewright.filesystem import Folder
 from casewright.operators.ranking import value_ranges
 from casewright.operators.sizing import task_count
 from casewright.scratch import ScratchFolder
-from casewright.session import using_settings
-from casewright.sinks.tables import StoredTable
-
-# Without a watermark state only grows, so it belongs on disk, and a checkpoint should hold only what changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-class Output(NamedTuple):
-    """A stream, and the function that stores each of its batches under the batch's name."""
-
-    stream: DataFrame
-    store: Callable[[DataFrame, str], object]
-    mode: str = "append"
+from casewright.session import STATE_SETTINGS, derived_session
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps its checkpoints and tables in one folder. A new object on that folder resumes it.
+    """A streaming job that keeps its checkpoint and tables in one folder. A new object on that folder resumes it.
 
     After a stop Spark offers the unfinished batch again under the same name, and stored tables ignore a batch that
     they already hold. Together that writes each row exactly once.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose batches ``store`` receives."""
+        (stream,) = streams
+        return stream
+
     @abstractmethod
-    def outputs(self, *streams: DataFrame) -> dict[str, Output]:
-        """The job's streaming queries, by name."""
+    def store(self, rows: DataFrame, batch: str) -> None:
+        """Bring the job's tables up to date with one batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored result as of the last batch."""
 
-    def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. ``trigger`` is as for ``DataStreamWriter.trigger``; by default, it stops once caught up."""
-        with using_settings(self.spark, STATE_SETTINGS):
-            return [
-                output.stream.writeStream.outputMode(output.mode)
-                .foreachBatch(lambda batch, number, store=output.store: store(batch, f"batch-{number}"))
-                .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-                .trigger(**(trigger or {"availableNow": True}))
-                .start()
-                for name, output in self.outputs(*streams).items()
-            ]
+        return (
+            self.prepare(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(lambda rows, number: self.store(rows, f"batch-{number}"))
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
     def catch_up(self, *streams: DataFrame) -> None:
-        """Resume from the checkpoints, process all that has arrived since, and stop."""
-        queries = self.start(*streams)
+        """Resume from the checkpoint, process all that has arrived since, and stop."""
+        query = self.start(*streams)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-
-def stateful_sink(table: StoredTable) -> Callable[[DataFrame, str], None]:
-    """Store the batches of a stateful stream. A repeated batch is still run, since only that advances the state."""
-
-    def store(batch: DataFrame, name: str) -> None:
-        if table.holds(name):
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.add(batch, name)
-
-    return store
+            query.stop()
 
 
 def drop_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -115,18 +90,19 @@ def replay(job: StreamJob, *histories: History, waves: int = 3) -> DataFrame:
     The rows are dropped into an inbox in waves, in order of arrival. The job is stopped after each wave and
     resumed from its checkpoint for the next, as a scheduled job would be.
     """
-    spark = job.spark
-    if Folder(spark, job.folder).contains("checkpoints"):
+    if Folder(job.spark, job.folder).contains("checkpoint"):
         raise ValueError(f"{job.folder} already holds a job; replaying into it would count rows twice")
+    # A stream keeps the number of partitions that it starts with.
+    partitions = max(task_count(history.table) for history in histories)
+    spark = derived_session(job.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
     inboxes = [ScratchFolder(spark) for _ in histories]
     streams = [spark.readStream.schema(table.schema).parquet(box.path) for (table, _), box in zip(histories, inboxes)]
     schedules = [value_ranges(table, F.unix_micros(arrival), waves) for table, arrival in histories]
-    # A stream keeps the partitioning it starts with, and adaptive execution does not trim it.
-    partitions = max(task_count(table) for table, _ in histories)
-    with using_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for wave in zip_longest(*schedules):
-            for (table, _), inbox, in_wave in zip(histories, inboxes, wave):
-                if in_wave is not None:
-                    inbox.store(table.where(in_wave))
-            job.catch_up(*streams)
+    for wave in zip_longest(*schedules):
+        for history, inbox, in_wave in zip(histories, inboxes, wave):
+            if in_wave is not None:
+                inbox.store(history.table.where(in_wave))
+        job.catch_up(*streams)
+    for inbox in inboxes:
+        inbox.discard()
     return job.result()
