@@ -14,8 +14,8 @@ from casewright.functions.text import matches, number_tokens
 JSON_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 JSON_STRING = f'"{JSON_STRING_BODY}"'
 JSON_NUMBER = r"-?\d[\d.eE+-]*+"
-# No single quote outside a string, and no control character inside one.
-STRICT_QUOTING = r"""\A[^"']*+(?:"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"[^"']*+)*+\z"""
+# No single quote outside a string, and no control character or escaped single quote inside one.
+STRICT_QUOTING = r"""\A[^"']*+(?:"[^"\\\x00-\x1f]*+(?:\\[^'][^"\\\x00-\x1f]*+)*+"[^"']*+)*+\z"""
 INTEGER_PATTERN = r"\A-?\d+\z"
 
 

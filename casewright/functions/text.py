@@ -14,13 +14,19 @@ LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
+def not_after(character: str) -> str:
+    """A pattern for a place that does not follow a character of the given class."""
+    # Java looks back by UTF-16 units, and characters of the rarer scripts take two.
+    return f"(?<!{character}{{1,2}})"
+
+
 def number_regex(strict: bool = False) -> str:
     """The number pattern for the JVM, over the digits and letters of all scripts.
 
     Word boundaries are spelled out because Java's own would treat '²' as punctuation and an accent as a letter.
     """
     body = (STRICT_NUMBER_PATTERN if strict else NUMBER_PATTERN).replace(r"\b", "")
-    return rf"(?U)(?=\d)(?<!{WORD_CHARACTER}){body}(?!{WORD_CHARACTER})"
+    return rf"(?U)(?=\d){not_after(WORD_CHARACTER)}{body}(?!{WORD_CHARACTER})"
 
 
 def matches(text: ColumnOrName, pattern: str, group: int = 0) -> Column:

@@ -23,6 +23,7 @@ from casewright.functions.text import (
     LETTER_OR_DIGIT,
     cosine_similarity,
     matches,
+    not_after,
     number_regex,
     regex_literal,
     without_commas,
@@ -118,7 +119,7 @@ def wording_similarity(drafts: DataFrame) -> DataFrame:
     """The cosine similarity between the words of each text and those of its packet, with both word counts."""
 
     def counted_words(text: Column) -> Column:
-        return words(F.regexp_replace(text, r"(?U),(?<=\d,)(?=\d)", ""))
+        return words(F.regexp_replace(text, r"(?U),(?<=\d{1,2},)(?=\d)", ""))
 
     bags = F.struct(
         counted_words(F.col("generated_text")).alias("text"),
@@ -150,7 +151,7 @@ def _spans(drafts: DataFrame) -> DataFrame:
 
     def mentions(name: Column) -> Column:
         own = F.filter("members", lambda member: F.lower(member["name"]) == name)["count"]
-        before = F.concat(F.lit("(?="), regex_literal(name), F.lit(f"(?!{LETTER_OR_DIGIT}))(?<!{LETTER_OR_DIGIT})"))
+        before = F.format_string(f"(?=%s(?!{LETTER_OR_DIGIT})){not_after(LETTER_OR_DIGIT)}", regex_literal(name))
         return F.transform(_all_but_last(F.split("text", before)), lambda piece, i: span(piece, i, name, own, F.lit("")))
 
     names = F.array_remove(F.array_distinct(F.transform("members", lambda member: F.lower(member["name"]))), "")

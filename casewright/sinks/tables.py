@@ -73,14 +73,15 @@ class StoredTable:
         return committed[start:]
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*[version.path for version in versions])
+        self._schema = self._schema or self.spark.read.parquet(self._live_versions()[0].path).schema
+        return self.spark.read.schema(self._schema).parquet(*[version.path for version in versions])
 
     def _write(self, df: DataFrame, label: str) -> None:
         with self._folder.new_version(label) as version:
             stamped = df.withColumn(VERSION_COLUMN, F.lit(version.number))
             stamped.write.parquet(version.path)
-        self._schema = stamped.schema
+        if len(self._live_versions()) == 1:
+            self._schema = stamped.schema
 
 
 class UpsertTable(StoredTable):
