@@ -14,19 +14,14 @@ LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
-def not_after(character: str) -> str:
-    """A pattern for a place that does not follow a character of the given class."""
-    # Java looks back by UTF-16 units, and characters of the rarer scripts take two.
-    return f"(?<!{character}{{1,2}})"
-
-
 def number_regex(strict: bool = False) -> str:
     """The number pattern for the JVM, over the digits and letters of all scripts.
 
     Word boundaries are spelled out because Java's own would treat '²' as punctuation and an accent as a letter.
     """
     body = (STRICT_NUMBER_PATTERN if strict else NUMBER_PATTERN).replace(r"\b", "")
-    return rf"(?U)(?=\d){not_after(WORD_CHARACTER)}{body}(?!{WORD_CHARACTER})"
+    # Java looks back by UTF-16 units, and a character of the rarer scripts takes two.
+    return rf"(?U)(?=\d)(?<!{WORD_CHARACTER}{{1,2}}){body}(?!{WORD_CHARACTER})"
 
 
 def matches(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
@@ -34,13 +29,9 @@ def matches(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), group), no_strings())
 
 
-def without_commas(number: Column) -> Column:
-    return F.replace(number, F.lit(","))
-
-
 def number_tokens(text: ColumnOrName, strict: bool = False) -> Column:
     """Every number the text states, in order and as written, but without thousands commas."""
-    return F.transform(matches(text, number_regex(strict)), without_commas)
+    return F.transform(matches(text, number_regex(strict)), lambda number: F.replace(number, F.lit(",")))
 
 
 def words(text: ColumnOrName) -> Column:
@@ -58,11 +49,6 @@ def strip_space(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
 
 
-def regex_literal(text: ColumnOrName) -> Column:
-    """A pattern that matches exactly this text."""
-    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
-
-
 def _squared_norm(bag: Column) -> Column:
     """The sum of the squared counts of an array's distinct elements, from one pass over it in sorted order."""
 

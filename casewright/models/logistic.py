@@ -34,7 +34,7 @@ def fit(examples: DataFrame, label: str, features: Sequence[str], slots: int, pe
         predictionCol="",
         regParam=penalty / training.count(),
         standardization=False,
-        maxIter=50,
+        maxIter=25,
         tol=1e-4,
     )
     return Pipeline(stages=[hasher, regression]).fit(training)
@@ -42,7 +42,8 @@ def fit(examples: DataFrame, label: str, features: Sequence[str], slots: int, pe
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add ``probability``, the estimate that the label is true."""
-    return model.transform(examples).select(*examples.columns, vector_to_array("_probabilities")[1].alias("probability"))
+    probability = vector_to_array("_probabilities")[1].alias("probability")
+    return model.transform(examples).select(*examples.columns, probability)
 
 
 def save(spark: SparkSession, model: PipelineModel, folder: str) -> None:

@@ -43,7 +43,8 @@ def window_case_volume(events: DataFrame, windows: DataFrame, by: Sequence[str])
 
     Cases are deduplicated once, not once per window. A case's first row of some day is its first row in a window
     exactly if the window reaches none of the case's days that come earlier in the sheet. So it is enough to note
-    the nearest such day on either side, and to count the cases that share those three dates together.
+    the nearest such day on either side, and to count the cases that share those three dates together. A case's days
+    are compared with each other, but however many rows it has, the calendar bounds their number.
     """
     dated = events.select(*case_key(by), "received_on", ROW_SEQ, "is_serious")
     case_days = first_rows(dated, [*by, "received_on"], F.count("*").alias("row_count"))
@@ -56,7 +57,11 @@ def window_case_volume(events: DataFrame, windows: DataFrame, by: Sequence[str])
             F.expr("array_max(filter(earlier, day -> day < received_on))").alias("rival_before"),
             F.expr("array_min(filter(earlier, day -> day > received_on))").alias("rival_after"),
         )
-        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("cases"), F.count_if("is_serious").alias("serious"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("cases"),
+            F.count_if("is_serious").alias("serious"),
+        )
     )
     outranked = F.expr("coalesce(rival_before >= start_date OR rival_after <= coalesce(end_date, rival_after), false)")
     totals = {

@@ -3,6 +3,8 @@
 No step groups anything larger than the contents of one draft.
 """
 
+import re
+from bisect import bisect_left
 from decimal import Decimal
 from fractions import Fraction
 from math import ceil, floor
@@ -11,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewright.functions.common import let, with_costly_column
+from casewright.functions.common import with_costly_column
 from casewright.functions.packets import (
     evidence_numbers,
     integer_members,
@@ -19,16 +21,7 @@ from casewright.functions.packets import (
     packet_keys,
     packet_literals,
 )
-from casewright.functions.text import (
-    LETTER_OR_DIGIT,
-    cosine_similarity,
-    matches,
-    not_after,
-    number_regex,
-    regex_literal,
-    without_commas,
-    words,
-)
+from casewright.functions.text import NUMBER_PATTERN, cosine_similarity, matches, number_regex, words
 from casewright.operators.joins import skew_join
 from casewright.scratch import materialize
 
@@ -75,13 +68,6 @@ def check_percentages(drafts: DataFrame) -> DataFrame:
     return percentages.select("draft_id", (F.col("place") + 1).alias("token_ord"), "token", verdict.alias("verdict"))
 
 
-def _inside_longer_mention(is_mention: Column) -> Column:
-    """Whether a longer mention in the same draft covers the row's span from ``start`` to ``stop``."""
-    in_order = Window.partitionBy("draft_id").orderBy("start", F.desc("stop"))
-    furthest = F.max(F.when(is_mention, F.col("stop"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (furthest >= F.col("stop")).eqNullSafe(True)
-
-
 def term_mentions(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(draft_id, term)`` for each place where a text names a reaction, other than as part of a longer name.
 
@@ -103,7 +89,8 @@ def term_mentions(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:
         .selectExpr("draft_id", "start", "start + length AS stop", "array_join(slice(ahead, 1, length), ' ') AS term")
     )
     found = skew_join(phrases, terms.select(F.array_join("words", " ").alias("term")), ["term"], "left_semi")
-    outermost = found.withColumn("inside", _inside_longer_mention(F.lit(True))).where("NOT inside")
+    earlier = Window.partitionBy("draft_id").orderBy("start", F.desc("stop")).rowsBetween(Window.unboundedPreceding, -1)
+    outermost = found.withColumn("covered", F.max("stop").over(earlier)).where("covered IS NULL OR covered < stop")
     return outermost.select("draft_id", "term")
 
 
@@ -133,79 +120,58 @@ def wording_similarity(drafts: DataFrame) -> DataFrame:
     )
 
 
-def _spans(drafts: DataFrame) -> DataFrame:
-    """Where each text names a reaction of its packet, and where it states a number, as ``start`` and ``stop``.
-
-    Spark's pattern functions don't give the positions of all matches, so the text is split at the matches and the
-    lengths of the pieces are summed up.
-    """
-    # The leading space keeps a match at the very start from losing its empty piece.
-    text = F.concat(F.lit(" "), F.lower("generated_text"))
-    members = integer_members("evidence_packet", "top_reactions", "top_serious_reactions")
-    listed = with_costly_column(drafts, "members", members).where("size(members) > 0")
-    listed = listed.select("draft_id", "members", text.alias("text"), evidence_numbers("evidence_packet").alias("known"))
-
-    def span(piece: Column, place: Column, reaction: Column, counts: Column, number: Column) -> Column:
-        fields = {"reaction": reaction, "counts": counts, "number": number, "place": place, "gap": F.length(piece)}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    def mentions(name: Column) -> Column:
-        own = F.filter("members", lambda member: F.lower(member["name"]) == name)["count"]
-        before = F.format_string(f"(?=%s(?!{LETTER_OR_DIGIT})){not_after(LETTER_OR_DIGIT)}", regex_literal(name))
-        return F.transform(_all_but_last(F.split("text", before)), lambda piece, i: span(piece, i, name, own, F.lit("")))
-
-    names = F.array_remove(F.array_distinct(F.transform("members", lambda member: F.lower(member["name"]))), "")
-    no_name, no_counts = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
-    numbers = let(
-        matches("text", number_regex()),
-        lambda written: F.transform(
-            _all_but_last(F.split("text", number_regex())),
-            lambda piece, i: span(piece, i, no_name, no_counts, F.get(written, i)),
-        ),
-    )
-    spans = (
-        listed.select("draft_id", "known", F.inline(F.concat(F.flatten(F.transform(names, mentions)), numbers)))
-        .withColumn("known", F.array_contains("known", without_commas(F.col("number"))))
-        .repartition("draft_id")
-    )
-    so_far = Window.partitionBy("draft_id", "reaction").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.sum(F.col("gap") + F.length("number")).over(so_far) - F.length("number")
-    return spans.withColumn("start", start).withColumn("stop", F.expr("start + length(coalesce(reaction, number))"))
+def _claims_in(text: str, reactions: list[str]) -> list[tuple[str, str]]:
+    """The distinct ``(reaction, number)`` pairs in which the number is the first after a mention, and in reach."""
+    mentions = []
+    for reaction in filter(None, reactions):
+        start = -1
+        while (start := text.find(reaction, start + 1)) >= 0:
+            stop = start + len(reaction)
+            if not (text[start - 1 : start].isalnum() or text[stop : stop + 1].isalnum()):
+                mentions.append((start, stop, reaction))
+    numbers = list(re.finditer(NUMBER_PATTERN, text)) if mentions else []
+    claims, covered = set(), 0
+    for _, stop, reaction in sorted(mentions, key=lambda mention: (mention[0], -mention[1])):
+        following = bisect_left(numbers, stop, key=re.Match.start)
+        if stop > covered and following < len(numbers) and numbers[following].start() < stop + CLAIM_REACH:
+            claims.add((reaction, numbers[following][0].replace(",", "")))
+        covered = max(covered, stop)
+    return sorted(claims)
 
 
-def _all_but_last(pieces: Column) -> Column:
-    return let(pieces, lambda found: F.slice(found, 1, F.size(found) - 1))
+def _claims(texts: pa.Array, reactions: pa.Array) -> pa.Array:
+    claim = pa.struct({"reaction": pa.string(), "claim": pa.string()})
+    return pa.array(map(_claims_in, texts.to_pylist(), reactions.to_pylist()), pa.list_(claim))
 
 
 def _ascending(integers: Column) -> Column:
     """Distinct integers, written as text, in the order of their values."""
-    keyed = F.transform(F.array_distinct(integers), lambda n: F.struct(n.cast("double").alias("value"), n.alias("text")))
+    keyed = F.transform(F.array_distinct(integers), lambda n: F.struct(n.cast("double"), n.alias("text")))
     return F.sort_array(keyed)["text"]
 
 
-def misattributed_counts(drafts: DataFrame, reach: int = CLAIM_REACH) -> DataFrame:
+def misattributed_counts(drafts: DataFrame) -> DataFrame:
     """The places where the number right after a reaction's name is not that reaction's count.
 
     ``passes_number_check`` marks those that the plain check misses, because the packet has the number elsewhere.
+    Spark's pattern functions don't tell where each match lies, so a Python helper pairs mentions with numbers.
+    Nothing is shuffled.
     """
-    is_mention = F.isnotnull("reaction")
-    number = F.struct("start", without_commas(F.col("number")).alias("claim"), "known")
-    # Read backwards, the number seen last when a mention's end is reached is the first one after the mention.
-    backwards = Window.partitionBy("draft_id").orderBy(
-        F.when(is_mention, F.col("stop")).otherwise(F.col("start")).desc(), is_mention
-    )
-    following = F.last(F.when(~is_mention, number), True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    members = integer_members("evidence_packet", "top_reactions", "top_serious_reactions")
+    reactions = F.array_distinct(F.transform("members.name", lambda name: F.lower(name)))
+    claims = F.arrow_udf(_claims, "array<struct<reaction: string, claim: string>>")
+    counts = F.filter("members", lambda member: F.lower(member["name"]) == F.col("reaction"))["count"]
     return (
-        _spans(drafts.where("generated_text IS NOT NULL"))
-        .withColumns({"inside": _inside_longer_mention(is_mention), "next": following})
-        .where(is_mention & ~F.col("inside") & (F.col("next.start") - F.col("stop") < reach))
-        .where("NOT array_contains(counts, next.claim)")
+        with_costly_column(drafts.where("generated_text IS NOT NULL"), "members", members)
+        .where("size(members) > 0")
+        .withColumn("claims", claims(F.lower("generated_text"), reactions))
+        .select("draft_id", "evidence_packet", "members", F.inline_outer("claims"))
+        .where(F.isnotnull("claim") & ~F.array_contains(counts, F.col("claim")))
         .select(
             "draft_id",
             "reaction",
-            "next.claim",
-            F.array_join(_ascending(F.col("counts")), ",").alias("expected"),
-            F.col("next.known").alias("passes_number_check"),
+            "claim",
+            F.array_join(_ascending(counts), ",").alias("expected"),
+            F.array_contains(evidence_numbers("evidence_packet"), F.col("claim")).alias("passes_number_check"),
         )
-        .distinct()
     )

@@ -59,7 +59,7 @@ def tabulate_by_organ_class(events: DataFrame, dictionary: DataFrame, by: Sequen
     """
     classes = organ_classes(dictionary).groupBy(_lookup_name("term_name"))
     classes = classes.agg(F.min_by("organ_class", "term_code").alias("organ_class"))
-    reported = events.where("reaction IS NOT NULL").select(*by, CASE_ID, ROW_SEQ, "is_serious", _lookup_name("reaction"))
+    reported = events.dropna(subset="reaction").select(*by, CASE_ID, ROW_SEQ, "is_serious", _lookup_name("reaction"))
     return (
         skew_join(reported, classes, ["name"], "left")
         .fillna({"organ_class": UNCLASSIFIED})

@@ -94,8 +94,7 @@ def _json_members(facts: DataFrame, by: Sequence[str], catalogue: Catalogue) ->
         F.when(is_bare, value).otherwise(labelled).alias("member"),
     )
     return (
-        (members.repartition(*by) if by else members)
-        .groupBy(*by, "place")
+        members.groupBy(*by, "place")
         .agg(F.expr("listagg(member, ',') WITHIN GROUP (ORDER BY ord) AS listed"))
         .groupBy(*by)
         .agg(F.expr("map_from_entries(collect_list((place, listed))) AS members"))

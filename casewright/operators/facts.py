@@ -16,20 +16,15 @@ from casewright.operators import analyses
 from casewright.operators.cleaning import absent_columns, clean_events
 from casewright.operators.joins import join_on, union_all
 from casewright.operators.ranking import rank_within
-from casewright.operators.tallies import (
-    CASES,
-    ROWS,
-    Tally,
-    case_total,
-    listing_order,
-    run_tallies,
-    scopes_of,
-    tally_property,
-)
-
-FACT_TYPES = {
+from casewright.operators.tallies import CASES, ROWS, Tally, case_total, run_tallies, scopes_of, tally_property
+
+FACT_COLUMNS = ("evidence_key", "ord", "subkey", "label", "value_long", "value_str")
+
+# What each analysis contributes. Facts are numbered by ``part``, then by falling ``weight``, then by label.
+PART_TYPES = {
     "evidence_key": "string",
-    "ord": "int",
+    "part": "int",
+    "weight": "bigint",
     "subkey": "string",
     "label": "string",
     "value_long": "bigint",
@@ -106,20 +101,20 @@ def _tallied_facts(events: DataFrame, scopes: DataFrame, by: Sequence[str], cata
         lacking = scopes.select(*by, F.explode(MISSING_COLUMNS).alias("needs"))
         counts = counts.withColumn("needs", tally_property(tallies, "needs", "string"))
         counts = join_on(counts, lacking, [*by, "needs"], "left_anti")
-    counts = counts.withColumns(
+    return counts.withColumns(
         {
             "evidence_key": F.get(constant(keys, "array<string>"), "tally"),
+            "part": F.col("tally"),
+            "weight": F.when(~tally_property(tallies, "in_label_order", "boolean"), F.col("n")),
             "subkey": tally_property(tallies, "subkey", "string"),
             "value_long": F.col("n"),
         }
     )
-    order = ["tally", *listing_order(tally_property(tallies, "in_label_order", "boolean"))]
-    return rank_within(counts, [*by, "evidence_key"], order)
 
 
-def _as_facts(part: DataFrame, by: Sequence[str]) -> DataFrame:
+def _conformed(part: DataFrame, by: Sequence[str]) -> DataFrame:
     present = part.columns
-    typed = [f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in FACT_TYPES.items()]
+    typed = [f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in PART_TYPES.items()]
     return part.select(*by, *map(F.expr, typed))
 
 
@@ -138,10 +133,14 @@ def fact_table(
     events = clean_events(rows)
     scopes = with_missing_columns(scopes_of(events, by) if scopes is None else scopes, rows)
     parts = [
-        analysis.compute(events, scopes, by).withColumn("evidence_key", F.lit(key))
+        analysis.compute(events, scopes, by).withColumns({"evidence_key": F.lit(key), "part": F.col("ord")})
         for key, analysis in catalogue.items()
         if analysis.compute
     ]
     if any(analysis.tallies for analysis in catalogue.values()):
         parts.append(_tallied_facts(events, scopes, by, catalogue))
-    return union_all(_as_facts(part, by) for part in parts or [scopes.limit(0)])
+    facts = union_all(_conformed(part, by) for part in parts or [scopes.limit(0)])
+    # A scope has few facts. Gathering them here serves both their numbering and the packets built from them.
+    gathered = facts.repartition(*by) if by else facts
+    numbered = rank_within(gathered, [*by, "evidence_key"], ["part", F.desc("weight"), F.asc_nulls_last("label")])
+    return numbered.select(*by, *FACT_COLUMNS)

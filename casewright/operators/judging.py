@@ -57,13 +57,9 @@ def find_faults(drafts: DataFrame) -> DataFrame:
 def judge_by_rules(drafts: DataFrame) -> DataFrame:
     """``(draft_id, verdict, reason)``: 'supported', 'unsupported' with the faults found, or 'failed_draft'."""
     names = F.concat_ws(", ", *[F.when(F.col(fault), fault) for fault in FAULTS])
-    return (
-        find_faults(drafts.select("draft_id", "generated_text", "evidence_packet"))
-        .withColumn("reason", F.when(~F.col("failed") & (names != ""), names))
-        .selectExpr(
-            "draft_id", "if(failed, 'failed_draft', if(reason IS NULL, 'supported', 'unsupported')) AS verdict", "reason"
-        )
-    )
+    verdict = F.when(F.col("failed"), "failed_draft").when(names == "", "supported").otherwise("unsupported")
+    faults = find_faults(drafts.select("draft_id", "generated_text", "evidence_packet"))
+    return faults.select("draft_id", verdict.alias("verdict"), F.when(verdict == "unsupported", names).alias("reason"))
 
 
 def judge_by_model(drafts: DataFrame, judge: Generator, max_concurrent_calls: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casewright.columns import REPORT_KEY, SECTION_KEY
 from casewright.functions.grounding import is_grounded
 from casewright.operators.grounding import current_drafts
+from casewright.operators.joins import narrow_to
 from casewright.operators.ranking import keep_last
 
 
@@ -36,7 +37,8 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
 def approval_status(drafts: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per report: 'rejected' if any current section is, 'approved' if all are, else 'pending'."""
     sections = current_drafts(drafts.select(*SECTION_KEY, "draft_id"))
-    decided = sections.join(latest_decisions(decisions).withColumnRenamed("rejected", "turned_down"), "draft_id", "left")
+    verdicts = latest_decisions(decisions).withColumnRenamed("rejected", "turned_down")
+    decided = sections.join(verdicts, "draft_id", "left")
     counts = decided.groupBy(*REPORT_KEY).agg(
         F.expr("count(*) AS sections"),
         F.expr("count_if(NOT turned_down) AS approved"),
@@ -51,7 +53,7 @@ def approval_status(drafts: DataFrame, decisions: DataFrame) -> DataFrame:
 def check_agreement(drafts: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per report type and section, how well the number check predicts a human rejection."""
     flagged = (~is_grounded("generated_text", "evidence_packet")).alias("flagged")
-    checked = drafts.select("draft_id", "report_id", "section_id", flagged)
+    checked = narrow_to(drafts, decisions.select("draft_id")).select("draft_id", "report_id", "section_id", flagged)
     return (
         checked.join(latest_decisions(decisions), "draft_id")
         .groupBy("report_id", "section_id")

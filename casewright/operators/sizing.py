@@ -21,10 +21,13 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def task_count(df: DataFrame) -> int:
-    """Tasks for heavy work on ``df``: one per core for a small table, up to the session's shuffle partitions."""
+def task_count(df: DataFrame, growth: int = 1) -> int:
+    """Tasks for heavy work on ``df``: one per core for a small table, up to the session's shuffle partitions.
+
+    ``growth`` says roughly how many times larger than ``df`` the result of the work is.
+    """
     spark = df.sparkSession
-    by_size = min(estimated_bytes(df) // BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_size = min(estimated_bytes(df) * growth // BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 

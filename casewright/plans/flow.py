@@ -16,6 +16,7 @@ from casewright.operators.generation import Generator, generate, with_prompts
 from casewright.operators.joins import narrow_to, skew_join
 from casewright.operators.sizing import fits_broadcast, task_count
 from casewright.scratch import materialize
+from casewright.session import run_together
 
 # What a report keeps of each section. The first field orders the sections.
 SECTION_FIELDS = (
@@ -78,12 +79,16 @@ class ReportFlow:
 
     def _facts(self, also: Sequence[str] = ()) -> tuple[DataFrame, Catalogue]:
         """The facts of the requested scopes, from only those analyses that a spec names."""
-        named = evidence.analyses_named(self.specs, self.catalogue).union(also)
-        needed = {key: analysis for key, analysis in self.catalogue.items() if key in named}
+        named, scopes = run_together(
+            self.specs.sparkSession,
+            lambda: evidence.analyses_named(self.specs, self.catalogue),
+            lambda: self._scopes.drop("report_ids"),
+        )
+        needed = {key: analysis for key, analysis in self.catalogue.items() if key in named or key in also}
         rows = normalize_columns(self.rows)
         if self.by:
-            rows = narrow_to(rows, self._scopes.select(*self.by))
-        return fact_table(rows, self.by, self._scopes.drop("report_ids"), needed), needed
+            rows = narrow_to(rows, scopes.select(*self.by))
+        return fact_table(rows, self.by, scopes, needed), needed
 
     def routed_facts(self) -> DataFrame:
         """One row per section, evidence key and fact."""
@@ -99,7 +104,7 @@ class ReportFlow:
         return self._prompts(keep_empty=False)
 
     def _draft(self, prompts: DataFrame) -> DataFrame:
-        prompts = prompts.repartition(task_count(self._scopes), "report_id", *self.by)
+        prompts = prompts.repartition(task_count(self._scopes, growth=100), "report_id", *self.by)
         drafts = generate(prompts, self.generator, self.max_concurrent_calls)
         return drafts.withColumn("evaluation", evaluate("generated_text", "evidence_packet", self.strict))
 
@@ -125,4 +130,7 @@ class ReportFlow:
 
     def per_request(self, stage: DataFrame, *columns: Column | str) -> DataFrame:
         """Store the given columns of a stage's result, once, and join them to every request that it serves."""
-        return skew_join(self.requests, materialize(stage.select(*self.report_key, *columns)), self.report_key)
+        stored = materialize(stage.select(*self.report_key, *columns))
+        # A request is a few bytes and its report is kilobytes, so a scan's tasks would be too few for the result.
+        requests = self.requests.repartition(task_count(self.requests, growth=100), *self.requests.columns)
+        return skew_join(requests if fits_broadcast(stored) else self.requests, stored, self.report_key)

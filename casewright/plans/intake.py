@@ -28,7 +28,9 @@ from casewright.sources.workbooks import decode_workbooks
 DECODERS = {"xlsx": decode_workbooks, "csv": decode_csv}
 
 
-def ingest(files: DataFrame, file_format: str, output: str, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+def ingest(
+    files: DataFrame, file_format: str, output: str, missing_markers: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
     """Land 'xlsx' or 'csv' deliveries as one table of text rows, and return it as read back.
 
     Writes ``rows/``, ``files/`` (each file's status and the columns it lacks), ``quarantined_files/`` and

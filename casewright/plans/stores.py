@@ -15,7 +15,7 @@ from casewright.operators.retries import calls_for_unknown_drafts, repairs
 from casewright.scratch import materialize
 from casewright.session import run_together
 from casewright.sinks.files import write_json
-from casewright.sinks.tables import SummaryTable, UpsertTable
+from casewright.sinks.tables import SummaryTable, UpsertTable, totals_by
 from casewright.sinks.versions import current_output, replacing_output
 from casewright.sources.csv_files import decode_csv
 from casewright.sources.sheets import bad_files, bad_records, landed_rows
@@ -42,30 +42,23 @@ class CaseStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = SummaryTable(spark, folder, self._combine)
-
-    @staticmethod
-    def _combine(summaries: DataFrame) -> DataFrame:
-        newest = F.max(F.struct(*VERSION_ORDER, SERIOUS)).alias("newest")
-        totals = {"rows_seen": F.sum, "first_loaded_at": F.min, "last_loaded_at": F.max}
-        combined = summaries.groupBy(*CASE_KEY).agg(newest, *[total(name).alias(name) for name, total in totals.items()])
-        return combined.select(*CASE_KEY, "newest.*", *totals)
+        combine = totals_by(CASE_KEY, newest=F.max, rows_seen=F.sum, first_loaded_at=F.min, last_loaded_at=F.max)
+        self._table = SummaryTable(spark, folder, combine)
 
     def merge(self, rows: DataFrame, load: str) -> None:
         """Merge one load of raw rows. A load whose name the store has seen is a replay, and changes nothing."""
-        summaries = with_version_date(rows).selectExpr(
-            *CASE_KEY,
-            *VERSION_ORDER,
-            SERIOUS,
-            "1L AS rows_seen",
-            "loaded_at AS first_loaded_at",
-            "loaded_at AS last_loaded_at",
-        )
-        self._table.add(summaries, load)
+        summary_of_row = {
+            "newest": F.struct(*VERSION_ORDER, SERIOUS),
+            "rows_seen": F.lit(1),
+            "first_loaded_at": F.col("loaded_at"),
+            "last_loaded_at": F.col("loaded_at"),
+        }
+        self._table.add(with_version_date(rows).withColumns(summary_of_row), load)
 
     def read(self) -> DataFrame:
         totals = ["rows_seen", "first_loaded_at", "last_loaded_at"]
-        return self._table.read().select(ROW_SEQ, *PER_PRODUCT, CASE_ID, "version_date", SERIOUS, *totals)
+        cases = self._table.read().select("*", "newest.*")
+        return cases.select(ROW_SEQ, *PER_PRODUCT, CASE_ID, "version_date", SERIOUS, *totals)
 
 
 class CurrentCases:

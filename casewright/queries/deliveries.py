@@ -9,6 +9,7 @@ from casewright.operators.sizing import use_all_cores
 from casewright.plans import intake
 from casewright.queries.inputs import output_folder, read_specs
 from casewright.scratch import ScratchFolder
+from casewright.sinks.files import can_name_files
 from casewright.sources.deliveries import unpack_archive
 from casewright.sources.sheets import check_files
 from casewright.sources.tables import read_table
@@ -17,11 +18,13 @@ ARCHIVES = {"xlsx": "workbook_files", "csv": "csv_files"}
 
 
 def _ingest_archive(spark: SparkSession, data_dir: str, file_format: str, output: str | None) -> DataFrame:
-    drop = ScratchFolder(spark)
+    archive = use_all_cores(read_table(spark, data_dir, ARCHIVES[file_format]), "file_id")
+    drop, landed = ScratchFolder(spark), output_folder(spark, output, "landed")
     try:
-        archive = use_all_cores(read_table(spark, data_dir, ARCHIVES[file_format]), "file_id")
+        if not can_name_files(spark, drop.path):
+            return intake.ingest(archive, file_format, landed)
         manifest = unpack_archive(archive, drop.path, file_format)
-        return intake.ingest_folder(spark, drop.path, file_format, output_folder(spark, output, "landed"), manifest)
+        return intake.ingest_folder(spark, drop.path, file_format, landed, manifest)
     finally:
         drop.discard()
 

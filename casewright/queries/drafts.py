@@ -75,8 +75,8 @@ def sentence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draft_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of fault each draft has, with correct percentages no longer counted against it."""
-    drafts = read_drafts_to_check(spark, data_dir)
-    return judging.find_faults(drafts.select("draft_id", *REPORT_KEY, "section_id", "generated_text", "evidence_packet"))
+    faults = judging.find_faults(read_drafts_to_check(spark, data_dir))
+    return faults.select("draft_id", *REPORT_KEY, "section_id", *judging.FAULTS)
 
 
 def second_model_review(spark: SparkSession, data_dir: str, model: ChatModel | None = None) -> DataFrame:

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Deliveries are many small files; by default Spark would put only 32 of them in a task.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of each column expression costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.filesystem import Folder
@@ -22,6 +22,15 @@ def _open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"s3:{location}" if scheme == "s3a" else uri)
 
 
+def can_name_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_files`` can reach the folder. It can't where only a Hadoop connector knows the file system."""
+    try:
+        _open_file_system(Folder(spark, folder).uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def write_files(df: DataFrame, folder: str, name: Column, content: ColumnOrName) -> None:
     """Write each row's ``content``, byte for byte, to its own file in a folder that all executors can reach.
 
@@ -47,10 +56,18 @@ def write_files(df: DataFrame, folder: str, name: Column, content: ColumnOrName)
 
 
 def write_markdown(reports: DataFrame, folder: str, key: Sequence[str]) -> None:
-    """Write each report's ``markdown`` as a UTF-8 file named by its URL-encoded key, like ``17,PERIODIC.md``."""
+    """Write each report's ``markdown`` as a UTF-8 file named by its URL-encoded key, like ``17,PERIODIC.md``.
+
+    Where files cannot be named, each document is the only file in a folder like ``document=17,PERIODIC.md``.
+    """
     stem = F.concat_ws(",", *[F.url_encode(F.col(name).cast("string")) for name in key])
-    stem = F.when(F.length(stem) <= LONGEST_FILE_STEM, stem).otherwise(F.sha2(stem, 256))
-    write_files(reports, folder, F.concat(stem, F.lit(".md")), "markdown")
+    name = F.concat(F.when(F.length(stem) <= LONGEST_FILE_STEM, stem).otherwise(F.sha2(stem, 256)), F.lit(".md"))
+    if can_name_files(reports.sparkSession, folder):
+        write_files(reports, folder, name, "markdown")
+    else:
+        # The text writer puts the final newline back.
+        body = F.regexp_replace("markdown", r"\n\z", "")
+        reports.select(name.alias("document"), body).write.partitionBy("document").text(folder)
 
 
 def write_json(df: DataFrame, folder: str) -> DataFrame:

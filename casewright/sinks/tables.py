@@ -11,8 +11,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewright.operators.joins import join_on
-from casewright.operators.sizing import broadcast_if_small
+from casewright.operators.joins import join_on, skew_join
 from casewright.sinks.versions import FULL, Version, VersionedFolder
 
 VERSION_COLUMN = "_version"
@@ -131,7 +130,7 @@ class SummaryTable(StoredTable):
         if not versions:
             return self.read().limit(0)
         stored = self._scan(versions).drop(VERSION_COLUMN)
-        return self.combine(join_on(stored, broadcast_if_small(keys), keys.columns, "left_semi"))
+        return self.combine(skew_join(stored, keys, keys.columns, "left_semi"))
 
     def _fold(self, versions: list[Version]) -> DataFrame:
         return self.combine(self._scan(versions).drop(VERSION_COLUMN))

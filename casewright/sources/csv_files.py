@@ -42,7 +42,7 @@ def decode_csv(files: DataFrame) -> DataFrame:
     )
     files = use_all_cores(files.select(*FILE_COLUMNS, "content"), "file_id")
     checked = with_costly_column(files, "lines", matches(text, RECORD, 1)).withColumn("fault", fault)
-    readable = checked.select(*FILE_COLUMNS, "fault", F.expr("if(fault IS NULL, array_remove(lines, ''), array()) lines"))
+    readable = checked.withColumn("lines", F.expr("if(fault IS NULL, array_remove(lines, ''), array())"))
 
     last_part = F.greatest(F.floor((F.size("lines") - 2) / RECORDS_PER_PART), F.lit(0)).cast("int")
     slices = F.transform(

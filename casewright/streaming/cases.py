@@ -96,10 +96,10 @@ class QuarterlyReactions(StreamJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         dated = clean_events(rows).withColumn("quarter_start", F.trunc("received_on", "quarter"))
-        return dated.dropna(subset=["quarter_start", "reaction"]).selectExpr(*self.QUARTER, "reaction", "1 AS row_count")
+        return dated.dropna(subset=["quarter_start", "reaction"]).select(*self.QUARTER, "reaction")
 
     def store(self, reported: DataFrame, batch: str) -> None:
-        self.counts.add(reported, batch)
+        self.counts.add(reported.withColumn("row_count", F.lit(1)), batch)
 
     def result(self) -> DataFrame:
         """The leading reactions of each product and quarter."""

@@ -52,7 +52,7 @@ class PublishGate(StreamJob):
 
     def store(self, drafts: DataFrame, batch: str) -> None:
         arrived = self.sections.add(screen_drafts(use_all_cores(drafts, "draft_id")), batch)
-        touched = gate(self.sections.read_keys(arrived.select(*REPORT_KEY)), self.specs)
+        touched = gate(self.sections.read_keys(arrived.select(*REPORT_KEY).distinct()), self.specs)
         decided = touched.where("status != 'unknown_report'").selectExpr(
             *REPORT_KEY,
             "sections",

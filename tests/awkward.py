@@ -30,7 +30,8 @@ COUNTS = {
 }
 PACKETS = [
     *[json.dumps(COUNTS), json.dumps(COUNTS, indent=2, ensure_ascii=False)] * 6,
-    '{"a": [1, {"b": "said \\"2,000\\"\\n8"}, [[-5, 22.0, 1e2]]], "c": null, "d": true, "65+": "\\u0031\\u0032 \\u00e95"}',
+    '{"a": [1, {"b": "said \\"2,000\\"\\n8"}, [[-5, 22.0, 1e2]]], "c": null, "d": true, '
+    '"65+": "\\u0031\\u0032 \\u00e95"}',
     '{"case_volume": {"total_cases": "8"}, "n": 1, "it\'s": "a\\\\"}',
     '{"case_volume": {"total_cases": 8.0}, "x": {"case_volume": {"total_cases": 8}}, "top_reactions": [4]}',
     '{"case_volume": {"total_cases": 0}, "top_reactions": 3, "top_serious_reactions": {"Rash": 1}}',
@@ -40,7 +41,8 @@ PACKETS = [
     *['{"n": 4', '{"n": 4} 3', '{"n": 4}]', "{'n': 4}", '{"n": 04}', '{"n": NaN, "m": 4}', '{"n\n": 4}', "4,3]"],
 ]
 PHRASES = ["Rash 4", "rash with 3 reports", "Skin rash (4)", "SKIN  RASH, 3", "Type 2,345", "type 2 in 1,024", "1024"]
-PHRASES += ["a+b (c) 8", "ha ha ha 7", "Rashes 9", "Rash" + " " * 19 + "6", "Rash" + " " * 20 + "6", "Émèse 1", "pain 3"]
+PHRASES += ["a+b (c) 8", "ha ha ha 7", "Rashes 9", "Rash" + " " * 19 + "6", "Rash" + " " * 20 + "6"]
+PHRASES += ["Émèse 1", "pain 3"]
 PHRASES += ["12.5%", "13%", "12%", "87.50%", "66.7%", "66.6%", "100%", "٣%", "8 %", "66." + "6" * 40 + "7%", "2,000"]
 PHRASES += ["-5", "22", "22.0", "65", "12", "é5", "5²", "é5", "x_1", "1234.56", "12,34,567", "１２", "COVID-19"]
 FAILED_TEXTS = [None, "", "[Error generating content: 429 busy]", "[Error generating content: timed out]"]

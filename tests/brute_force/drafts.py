@@ -86,10 +86,10 @@ def percentage_check(table):
         for place, match in enumerate(check.STANDARD.finditer(text), 1):
             if text.startswith("%", match.end()):
                 token = match[0].replace(",", "")
-                half_unit = Fraction(1, 2 * 10 ** len(token.partition(".")[2]))
+                slack = Fraction(1, 2 * 10 ** len(token.partition(".")[2]))
                 if base <= 0:
                     verdict = "no_base"
-                elif token.isascii() and any(abs(Fraction(100 * n, base) - Fraction(token)) <= half_unit for n in counts):
+                elif token.isascii() and any(abs(Fraction(100 * n, base) - Fraction(token)) <= slack for n in counts):
                     verdict = "derived"
                 else:
                     verdict = "wrong"
@@ -145,10 +145,11 @@ def misattributed_counts(table):
             (name, next((number for start, number in numbers if stop <= start < stop + 20), None))
             for _, stop, name in _outermost(spans)
         }
+        known = check.support(draft["evidence_packet"])
         for name, claim in claims:
             expected = [str(count) for count in sorted(counts[name])]
             if claim is not None and claim not in expected:
-                yield draft["draft_id"], name, claim, ",".join(expected), claim in check.support(draft["evidence_packet"])
+                yield draft["draft_id"], name, claim, ",".join(expected), claim in known
 
 
 def hallucination_scores(table):
@@ -235,7 +236,8 @@ def draft_retry_merge(table):
 def redraft_until_grounded(table):
     calls = _calls(table)
     for draft in table("draft_sections"):
-        tries = [(None, draft["generated_text"])] + [(call["call_id"], _reply(call)) for call in calls[draft["draft_id"]]]
+        tries = [(None, draft["generated_text"])]
+        tries += [(call["call_id"], _reply(call)) for call in calls[draft["draft_id"]]]
         for used, (call_id, text) in enumerate(tries):
             if not check.failed(text) and not check.unsupported(text, draft["evidence_packet"]):
                 yield draft["draft_id"], "accepted", used, call_id, text

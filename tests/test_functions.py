@@ -113,7 +113,8 @@ def test_unsupported_numbers(spark):
     ]
     texts, evidence, expected = zip(*examples)
     verdicts = apply(spark, grounding.evaluate, texts, [json.dumps(packet) for packet in evidence])
-    assert [(verdict.is_grounded, verdict.unsupported_numbers) for verdict in verdicts] == [(not n, n) for n in expected]
+    assert [verdict.unsupported_numbers for verdict in verdicts] == list(expected)
+    assert [verdict.is_grounded for verdict in verdicts] == [not numbers for numbers in expected]
 
 
 def test_json_strings_read_back_unchanged(spark):

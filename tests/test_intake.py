@@ -37,7 +37,8 @@ def test_a_folder_is_landed_and_its_bad_files_quarantined(spark, drop, tmp_path)
         ("Gel 5%+", 3, "7", "20240301"),
     ]
     folder = Path(current_output(spark, tmp_path / "out"))
-    assert sorted((row["product"], row["file_name"], row["status"]) for row in json_lines(folder / "quarantined_files")) == [
+    quarantined = json_lines(folder / "quarantined_files")
+    assert sorted((row["product"], row["file_name"], row["status"]) for row in quarantined) == [
         ("Gel 5%+", "empty.xlsx", "unreadable"),
         ("Syrup", "Syrup.xlsx", "no_case_id"),
     ]
@@ -63,7 +64,8 @@ def test_quick_analysis_of_a_folder_lists_what_it_skips(spark, drop, tmp_path):
 
 
 def test_an_archive_survives_the_trip_through_a_folder(spark, tmp_path):
-    archive = table(spark, "csv_files", [{"content": bytes(range(256))}, {"content": b""}, {"file_id": -3, "content": b"x"}])
+    files = [{"content": bytes(range(256))}, {"content": b""}, {"file_id": -3, "content": b"x"}]
+    archive = table(spark, "csv_files", files)
     restored = read_folder(spark, str(tmp_path), "csv", unpack_archive(archive, str(tmp_path), "csv"))
     assert tuples(restored.select("file_id", "content")) == [(-3, b"x"), (1, bytes(range(256))), (2, None)]
 
@@ -105,3 +107,12 @@ def test_a_large_export_keeps_its_order_across_tasks(spark, tmp_path):
     assert [row["line.no"] for row in in_order] == list(map(str, range(3_000)))
     assert len({row.row_seq.block for row in in_order}) > 4 and in_order[-1].serious is None
     assert tuples(case_volume(clean_events(rows))) == [(100, 40, 60)]
+
+
+def test_jobs_run_on_a_file_system_that_only_hadoop_knows(spark, drop, tmp_path):
+    (tmp_path / "mounted").mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./data", (tmp_path / "mounted").as_uri())
+    specs = table(spark, "report_specs", [spec("PERIODIC", ["case_volume"])])
+    (report,) = intake.report_on_folder(spark, drop, specs, "viewfs://made-up/data/out").collect()
+    (document,) = (tmp_path / "mounted" / "out").glob(f"*/reports/document={report.file_id}.md/part-*")
+    assert document.read_text() == report.markdown

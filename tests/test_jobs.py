@@ -217,7 +217,8 @@ def draft_faults(job, dataset):
         draft_id, text, packet = draft["draft_id"], draft["generated_text"], draft["evidence_packet"]
         broken = check.failed(text), check.parse(packet) is None
         standard, strict = (set(check.unsupported(text, packet, rule)) for rule in (check.STANDARD, check.STRICT))
-        invented = [bool(new) and not any(broken) for new in (standard - percentages[draft_id, "derived"], strict - standard)]
+        unexplained = standard - percentages[draft_id, "derived"], strict - standard
+        invented = [bool(numbers) and not any(broken) for numbers in unexplained]
         place = draft_id, draft["run_id"], draft["report_id"], draft["section_id"]
         expected.append((*place, *broken, *invented, bool(percentages[draft_id, "wrong"]), draft_id in swapped))
     assert_same_rows(as_tuples(dataset.result(job)), expected)
@@ -228,8 +229,8 @@ def review_without_a_model(job, dataset):
     expected = []
     for row in dataset.rows("draft_faults"):
         faults = ", ".join(name for name, value in row.items() if value is True)
-        outcome = ("failed_draft", None) if row["failed"] else ("unsupported", faults) if faults else ("supported", None)
-        expected.append((row["draft_id"], *outcome, "rules"))
+        verdict = "failed_draft" if row["failed"] else "unsupported" if faults else "supported"
+        expected.append((row["draft_id"], verdict, faults if verdict == "unsupported" else None, "rules"))
     assert_same_rows(as_tuples(dataset.result(job)), expected)
 
 

@@ -28,11 +28,13 @@ def test_a_saved_model_scores_like_the_trained_one_and_ignores_the_flags(spark,
     known = [{"outcome": "fatal", "serious": "serious"}, {"outcome": "recovered", "serious": "not serious"}] * 40
     new = [{"outcome": outcome, "loaded_at": utc(2025, 1, 1)} for outcome in ("fatal", "recovered", "unseen", None)]
     rows = table(spark, "icsr_rows", [row | {"id": str(number)} for number, row in enumerate(known + new)])
-    scores = tuples(seriousness.triage(clean_events(rows), utc_midnight(2025), tmp_path).select("row_seq", "probability"))
+    triaged = seriousness.triage(clean_events(rows), utc_midnight(2025), tmp_path)
+    scores = tuples(triaged.select("row_seq", "probability"))
     fatal, recovered, unseen, missing = (probability for _, probability in scores)
     assert recovered < 0.3 < unseen == pytest.approx(missing) and missing < 0.7 < fatal
 
-    flagged = rows.where("row_seq > 80").withColumns({"serious": F.lit("serious")} | dict.fromkeys(CRITERIA, F.lit("yes")))
+    flags = {"serious": F.lit("serious")} | dict.fromkeys(CRITERIA, F.lit("yes"))
+    flagged = rows.where("row_seq > 80").withColumns(flags)
     again = seriousness.score_cases(logistic.load(spark, tmp_path), seriousness.case_features(clean_events(flagged)))
     assert tuples(again.select("row_seq", "probability")) == scores
 

@@ -61,7 +61,7 @@ def test_components_of_chains_hubs_and_loops_without_help_from_local_contraction
 
 @pytest.mark.parametrize("depth", [3, 4, 70])
 def test_every_depth_of_the_dictionary_is_resolved(spark, depth):
-    chain = [{"term_code": code, "term_name": "g", "term_kind": "grouping", "parent_code": code - 1} for code in range(1, depth + 1)]
+    chain = [{"term_code": n + 1, "term_name": "g", "term_kind": "grouping", "parent_code": n} for n in range(depth)]
     terms = [*chain, {"term_code": 0, "term_name": "Skin", "term_kind": "organ_class"}]
     resolved = organ_classes(table(spark, "reaction_terms", terms))
     assert tuples(resolved.groupBy("organ_class").count()) == [("Skin", depth + 1)]
@@ -95,7 +95,9 @@ def test_frequent_reactions_among_more_terms_than_the_sketches_hold(spark):
 
 def test_case_sketches_combine_across_years(spark):
     events = spark.range(300_000).selectExpr(
-        "string(id % 200000) AS safetyreportid", "'Rash' AS reaction", "timestamp_seconds(id div 150000 * 4e7) loaded_at"
+        "string(id % 200000) AS safetyreportid",
+        "'Rash' AS reaction",
+        "timestamp_seconds(id div 150000 * 4e7) AS loaded_at",
     )
     estimates = {row.period: row.approx_cases for row in estimate_case_counts(yearly_case_sketches(events)).collect()}
     assert estimates == pytest.approx({"1970": 150_000, "1971": 150_000, "all": 200_000}, rel=0.03)

@@ -67,7 +67,8 @@ def test_case_store_survives_late_versions_replays_and_a_failed_merge(spark, tmp
     older = table(spark, "icsr_rows", [{"row_seq": 2, "receiptdate": "20240101", "loaded_at": utc(2025, 1, 1)}])
 
     def state():
-        return tuples(stores.CaseStore(spark, tmp_path).read().select("row_seq", "version_date", "serious", "rows_seen"))
+        cases = stores.CaseStore(spark, tmp_path).read()
+        return tuples(cases.select("row_seq", "version_date", "serious", "rows_seen"))
 
     stores.CaseStore(spark, tmp_path).merge(newer, "first")
     with pytest.raises(Exception, match="stopped"):
@@ -114,7 +115,8 @@ def test_merging_the_same_retries_again_changes_no_text(spark, tmp_path):
     replies = [{"draft_id": draft_id, "status_code": 200, "reply_text": " Mended. "} for draft_id in (1, 2, 9)]
     for _ in range(2):
         store.merge_retries(table(spark, "retry_calls", replies))
-        assert tuples(store.read().select("draft_id", "generated_text", "call_id")) == [(1, "Mended.", 1), (2, "Fine.", None)]
+        texts = store.read().select("draft_id", "generated_text", "call_id")
+        assert tuples(texts) == [(1, "Mended.", 1), (2, "Fine.", None)]
         assert tuples(store.unknown_calls.read().select("draft_id")) == [(9,)]
 
 
@@ -141,7 +143,7 @@ def test_documents_are_named_by_run_and_type(spark, tmp_path):
 
 def test_a_report_that_no_longer_passes_is_gone_from_the_next_output(spark, tmp_path):
     specs = table(spark, "report_specs", [spec("PERIODIC", [])])
-    drafts = table(spark, "draft_sections", [{"text": "3 cases", "packet": "[3]"}, {"text": "4 cases", "packet": "[3]"}])
+    drafts = table(spark, "draft_sections", [{"text": text, "packet": "[3]"} for text in ("3 cases", "4 cases")])
 
     def publish(current):
         publishing.publish_passing(current, specs, tmp_path)
