@@ -22,6 +22,7 @@ CRITERIA = (
 # The columns that reports are made from. Only the case id is mandatory.
 CORE_COLUMNS = (CASE_ID, RECEIVED, SERIOUS, AGE, SEX, COUNTRY, REACTION, OUTCOME, *CRITERIA)
 
+AGE_UNIT = "patient_patientonsetageunit"
 VERSION = "safetyreportversion"
 VERSION_RECEIVED = "receiptdate"
 SENT = "transmissiondate"

@@ -44,7 +44,7 @@ def _named(tallied: DataFrame, label: str, count: str) -> DataFrame:
 
 
 def _case_totals(cases: DataFrame, totals: Sequence[Tally], by: Sequence[str]) -> DataFrame:
-    return cases.groupBy(*by).agg(*[F.expr(f"count_if({total.where})").alias(*total.always) for total in totals])
+    return cases.groupBy(*by).agg(*[F.expr(f"count_if({total.where})").alias(total.null_label) for total in totals])
 
 
 def reporting_period(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -70,3 +70,28 @@ def tabulate_by_organ_class(events: DataFrame, dictionary: DataFrame, by: Sequen
             (F.count_distinct(CASE_ID) + F.max(F.isnull(CASE_ID).cast("int"))).alias("cases"),
         )
     )
+
+
+def _deletion_keys(name: str) -> Column:
+    """A name, and the name without each of its characters in turn. Names one edit apart have a key in common."""
+    cuts = f"transform(sequence(0, length({name})), i -> left({name}, i) || substr({name}, i + 2))"
+    return F.explode(F.array_distinct(F.expr(cuts))).alias("key")
+
+
+def spelling_suggestions(events: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each reported ``spelling`` that the dictionary lacks, with every dictionary name that is one edit away.
+
+    A misspelt term is counted apart from the right one and has no organ class. Spellings meet names through
+    shared keys, so they are never compared each with each.
+    """
+    names = dictionary.groupBy(_lookup_name("term_name")).agg(F.min("term_code").alias("term_code"))
+    longest = names.agg(F.max(F.length("name"))).scalar()
+    reported = events.dropna(subset="reaction").groupBy(_lookup_name("reaction")).agg(F.count("*").alias("row_count"))
+    unknown = reported.where(F.length("name") <= longest + 1).join(names, "name", "left_anti")
+    spellings = materialize(unknown.withColumnRenamed("name", "spelling")).select("*", _deletion_keys("spelling"))
+    return (
+        skew_join(spellings, names.select("*", _deletion_keys("name")), ["key"])
+        .where(F.levenshtein("spelling", "name", 1) == 1)
+        .selectExpr("spelling", "row_count", "name AS suggestion", "term_code")
+        .distinct()
+    )

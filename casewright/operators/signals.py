@@ -12,6 +12,9 @@ from casewright.session import run_together
 # The normal quantile behind a two-sided 95% confidence interval.
 Z_95 = 1.96
 
+# A case with more reactions than this is worth keeping out of the pairing.
+WIDE_CASE_REACTIONS = 10
+
 
 def _case_reactions(events: DataFrame) -> DataFrame:
     return events.where("reaction IS NOT NULL").select("product", CASE_ID, "reaction").distinct()
@@ -62,10 +65,11 @@ def co_reported(events: DataFrame, min_cases: int = 3) -> DataFrame:
     """
     items = materialize(_case_reactions(events).where(F.isnotnull(CASE_ID)))
     widths = items.groupBy("product", CASE_ID).agg(F.count("*").alias("width"))
-    widest = rank_within(widths, ["product"], [F.desc("width"), CASE_ID], min_cases - 1)
+    wide = widths.where(F.col("width") > WIDE_CASE_REACTIONS)
+    widest = rank_within(wide, ["product"], [F.desc("width"), CASE_ID], min_cases - 1)
     products = materialize(
         widths.groupBy("product")
-        .agg(F.count("*").alias("all_cases"))
+        .agg(F.count_if(F.col("width") > 0).alias("all_cases"))
         .join(widest.groupBy("product").agg(F.collect_list(CASE_ID).alias("widest")), "product", "left")
     )
     is_wide = F.array_contains("widest", F.col(CASE_ID)).eqNullSafe(True)

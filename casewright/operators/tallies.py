@@ -28,6 +28,7 @@ class Tally:
         top: keep only this many labels.
         always: labels that are listed even when their count is 0.
         in_label_order: list by label rather than by count. Ties always go by label, null last.
+        null_label: what to call the null label.
         subkey: the name under which an evidence packet nests these counts.
         needs: a sheet column without which the tally is left out of the facts, rather than reported as zeros.
     """
@@ -38,6 +39,7 @@ class Tally:
     top: int | None = None
     always: tuple[str | None, ...] = ()
     in_label_order: bool = False
+    null_label: str | None = None
     subkey: str | None = None
     needs: str | None = None
 
@@ -48,7 +50,7 @@ class Tally:
 
 def case_total(name: str | None, where: str = "true", needs: str | None = None) -> Tally:
     """A single, always listed count of the cases that meet a condition."""
-    return Tally(CASES, "NULL" if name is None else repr(name), where, always=(name,), needs=needs)
+    return Tally(CASES, "NULL", where, always=(None,), null_label=name, needs=needs)
 
 
 def listing_order(in_label_order: Column) -> list[Column]:
@@ -79,6 +81,8 @@ def run_tally(events: DataFrame, tally: Tally, by: Sequence[str] = ()) -> DataFr
         zeros = constant([{"label": label, "n": 0} for label in tally.always], "array<struct<label: string, n: int>>")
         entries = entries.unionByName(scopes_of(events, by).select(*by, F.inline(zeros)))
     counts = entries.groupBy(*by, "label").agg(F.sum("n").alias("n"))
+    if tally.null_label is not None:
+        counts = counts.fillna({"label": tally.null_label})
     ranked = rank_within(counts, by, listing_order(F.lit(tally.in_label_order)), tally.top)
     return ranked.select(*by, "ord", "label", "n")
 
@@ -88,22 +92,43 @@ def tally_property(tallies: Sequence[Tally], name: str, data_type: str) -> Colum
     return F.get(constant([getattr(tally, name) for tally in tallies], f"array<{data_type}>"), "tally")
 
 
+def _count_together(events: DataFrame, tallies: dict[int, Tally], scopes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Tallies of one kind, by their place, in one aggregation: a grouping set per label and a counter per tally."""
+    expressions = dict.fromkeys(tally.label for tally in tallies.values())
+    labels = {expression: f"_label_{number}" for number, expression in enumerate(expressions)}
+    units = _units(events, list(tallies.values()), by).selectExpr(
+        *map(quoted, by),
+        *[f"CAST(({expression}) AS string) AS {label}" for expression, label in labels.items()],
+        *[f"({tally.where}) AS _counted_{place}" for place, tally in tallies.items()],
+    )
+    # A unit that no tally counts opens a group for each label that must be listed even at zero.
+    blanks = dict.fromkeys((labels[tally.label], label) for tally in tallies.values() for label in tally.always)
+    blank_type = ", ".join(f"{label}: string" for label in labels.values())
+    blank_units = F.inline(constant([{name: label} for name, label in blanks], f"array<struct<{blank_type}>>"))
+    counters = [
+        f"if(grouping({labels[tally.label]}) = 0, count_if(_counted_{place}), NULL)" for place, tally in tallies.items()
+    ]
+    return (
+        units.unionByName(scopes.select(*by, blank_units), allowMissingColumns=True)
+        .groupingSets([[*by, label] for label in labels.values()], *by, *labels.values())
+        .agg(F.map_from_arrays(constant(list(tallies), "array<int>"), F.array(*map(F.expr, counters))).alias("counts"))
+        .select(*by, F.coalesce(*labels.values()).alias("label"), F.explode("counts").alias("tally", "n"))
+    )
+
+
 def run_tallies(events: DataFrame, tallies: Sequence[Tally], scopes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``(*by, tally, label, n)`` for many tallies, where ``tally`` is the place in ``tallies``.
+    """``(*by, label, tally, n)`` for many tallies, where ``tally`` is the place in ``tallies``.
 
-    However many there are, they share one scan for cases, one for rows, one deduplication and one aggregation.
-    Each of ``scopes`` gets the labels that are always listed, even if it has no rows.
+    However many there are, those of rows share one scan and one aggregation, and those of cases another, after a
+    single deduplication. Each of ``scopes`` gets the labels that are always listed, even if it has no rows.
     """
-    zeros = [{"tally": i, "label": label, "n": 0} for i, tally in enumerate(tallies) for label in tally.always]
-    entries = [scopes.select(*by, F.inline(constant(zeros, "array<struct<tally: int, label: string, n: int>>")))]
-    for unit in sorted({tally.counts for tally in tallies}):
-        alike = {place: tally for place, tally in enumerate(tallies) if tally.counts == unit}
-        candidates = [f"{place}, CAST(({tally.label}) AS string), ({tally.where})" for place, tally in alike.items()]
-        stacked = F.expr(f"stack({len(candidates)}, {', '.join(candidates)}) AS (tally, label, counted)")
-        counted = _units(events, list(alike.values()), by).select(*by, stacked).where("counted")
-        entries.append(counted.select(*by, "tally", "label", F.lit(1).alias("n")))
-    counts = union_all(entries).groupBy(*by, "tally", "label").agg(F.sum("n").alias("n"))
-    return _keep_top_labels(counts, tallies, by)
+    kinds = [{place: t for place, t in enumerate(tallies) if t.counts == kind} for kind in (CASES, ROWS)]
+    counts = union_all(_count_together(events, alike, scopes, by) for alike in kinds if alike)
+    always = tally_property(tallies, "always", "array<string>")
+    is_listed = F.size(F.array_intersect(always, F.array("label"))) > 0
+    listed = counts.where((F.col("n") > 0) | ((F.col("n") == 0) & is_listed))
+    named = F.coalesce("label", tally_property(tallies, "null_label", "string"))
+    return _keep_top_labels(listed.withColumn("label", named), tallies, by)
 
 
 def _keep_top_labels(counts: DataFrame, tallies: Sequence[Tally], by: Sequence[str]) -> DataFrame:

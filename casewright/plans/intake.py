@@ -119,7 +119,7 @@ def analyse_workbooks(files: DataFrame, output: str, top: int = 3) -> DataFrame:
         .groupBy(*by)
         .agg(
             *[value("reporting_period", label, "value_str") for label in ("start_date", "end_date")],
-            *[value("case_volume", *total.always, "value_long") for total in analyses.VOLUME_TOTALS],
+            *[value("case_volume", total.null_label, "value_long") for total in analyses.VOLUME_TOTALS],
             *map(listed, lists),
         )
     )

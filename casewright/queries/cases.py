@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casewright.columns import CASE_ID, CORE_COLUMNS, CRITERIA, PER_PRODUCT, REACTION, ROW_SEQ, SERIOUS, VERSION
 from casewright.functions.fields import utc_midnight
 from casewright.models.seriousness import triage
-from casewright.operators import cases, cleaning, duplicates
+from casewright.operators import cases, dictionary, duplicates, quality
 from casewright.operators.joins import join_on
 from casewright.plans.stores import CASE_KEY, CaseStore, CurrentCases, write_case_listing, yearly_loads
 from casewright.queries.inputs import output_folder, read_events
@@ -24,7 +24,22 @@ def clean_event_rows(spark: SparkSession, data_dir: str, output: str | None = No
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and field, how many raw values cleaning loses, and the commonest of them."""
-    return cleaning.field_quality(read_events(spark, data_dir), PER_PRODUCT)
+    return quality.field_quality(read_events(spark, data_dir), PER_PRODUCT)
+
+
+def case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and field, the cases whose other rows contradict or complete their first."""
+    return quality.case_conflicts(read_events(spark, data_dir), PER_PRODUCT)
+
+
+def misbanded_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's cases that land in the wrong age band because their age is not in years."""
+    return quality.misbanded_ages(read_events(spark, data_dir), PER_PRODUCT)
+
+
+def reaction_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported reactions that are one typing slip away from a dictionary term."""
+    return dictionary.spelling_suggestions(read_events(spark, data_dir), read_table(spark, data_dir, "reaction_terms"))
 
 
 def serious_rows(spark: SparkSession, data_dir: str) -> DataFrame:

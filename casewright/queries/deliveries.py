@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casewright.columns import MISSING_COLUMNS
 from casewright.operators.joins import union_all
+from casewright.operators.quality import resent_files
 from casewright.operators.sizing import use_all_cores
 from casewright.plans import intake
 from casewright.queries.inputs import output_folder, read_specs
@@ -50,6 +51,14 @@ def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that are byte-for-byte copies of an earlier one for the same product."""
+    return union_all(
+        resent_files(read_table(spark, data_dir, table)).select(F.lit(file_format).alias("format"), "*")
+        for file_format, table in ARCHIVES.items()
+    )
+
+
 def workbook_periodic_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a periodic report and its audit log for each delivered workbook; return the audited sections."""
     files, specs = read_table(spark, data_dir, "workbook_files"), read_specs(spark, data_dir)

@@ -20,6 +20,7 @@ AGES = ["0", "-0", "17", "17.5", "64", "64.0", " 64 ", "120", "121", "-3", ".5",
 AGES += ["Infinity", "٤٥", "4,5", "\t9", "", None, *["64"] * 12]
 TERMS = ["Rash", "Rash", "Rash", "rash", " Rash", "Skin rash", 'Say "ah"', "a\\b", "Type 2", "COVID-19", "Dose 1,000"]
 TERMS += ["Line\nbreak", "{} %s $1", "12345", "total_cases", "Émèse", "💥", "ｚ", "", None]
+TERMS += ["Rassh", "Rsah", "Emèse"]
 KNOWN_KEYS = ["reporting_period", "case_volume", "demographics", "top_reactions", "top_serious_reactions", "outcomes"]
 KNOWN_KEYS += ["serious_cases_count", "serious_criteria"]
 
@@ -67,6 +68,7 @@ def _sheet_row(dice):
         **{name: _date_text(dice) for name in ("receivedate", "receiptdate", "transmissiondate")},
         "serious": dice.choice(["serious", "SERIOUS", "Serious", "not serious", "Not Serious", " serious", "1", None]),
         "age": dice.choice(AGES),
+        "unit": dice.choice(["year", "Month ", "day", "decade", "eon", None]),
         "sex": dice.choice(["female", "female", "female", "Female", "male ", "", "NaN", None]),
         "country": dice.choice(["FR"] * 6 + ["fr", "NA", "DE", "ES", "IT", "", None]),
         "reaction": dice.choice(TERMS),
@@ -192,7 +194,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     drafts[0] |= {"text": None, "packet": PACKETS[0]}
     tables = {
         "icsr_rows": _rows(dice),
-        "workbook_files": [{"product": dice.choice(asked), "content": content} for content in _workbooks(dice)],
+        "workbook_files": [{"product": asked[len(file) % 7], "content": file} for file in _workbooks(dice)],
         "csv_files": [{"product": dice.choice(asked), "content": content} for content in _csv_files(dice)],
         "report_specs": specs,
         "report_requests": [{"product": product, "report_id": kind} for product in asked for kind in types],

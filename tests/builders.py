@@ -14,6 +14,7 @@ from casewright import columns
 TEXT, LONG, MOMENT = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 SECTION = pa.struct({"id": TEXT, "title": TEXT, "evidence_keys": pa.list_(TEXT), "instructions": TEXT})
 SHEET_COLUMNS = [*columns.CORE_COLUMNS, "safetyreportversion", "receiptdate", "transmissiondate", "duplicate_of"]
+SHEET_COLUMNS += [columns.AGE_UNIT]
 FILE = {"file_id": LONG, "product": TEXT, "file_name": TEXT, "arrived_at": MOMENT, "content": pa.binary()}
 SCHEMAS = {
     "icsr_rows": {"row_seq": LONG, "product": TEXT, "loaded_at": MOMENT} | dict.fromkeys(SHEET_COLUMNS, TEXT),
@@ -38,6 +39,7 @@ SCHEMAS = {
 SHORT_NAMES = {
     "id": columns.CASE_ID,
     "age": columns.AGE,
+    "unit": columns.AGE_UNIT,
     "sex": columns.SEX,
     "country": columns.COUNTRY,
     "reaction": columns.REACTION,
