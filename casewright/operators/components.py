@@ -49,8 +49,9 @@ def _settle(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
         if chunk:
             yield _contract(pa.concat_batches(chunk))
 
-    distinct = edges.select("node", "parent").distinct()
-    return materialize(distinct.mapInArrow(contract_chunks, distinct.schema).distinct())
+    # Unsorted, a task that is run again could cut other chunks, and a mix of its two results would lose edges.
+    ordered = edges.select("node", "parent").distinct().sortWithinPartitions("parent", "node")
+    return materialize(ordered.mapInArrow(contract_chunks, ordered.schema).distinct())
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:

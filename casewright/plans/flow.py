@@ -29,6 +29,9 @@ SECTION_FIELDS = (
     "evaluation",
 )
 
+# Roughly how many times larger a drafted report is than the request for it.
+REPORT_GROWTH = 100
+
 
 @dataclass(frozen=True)
 class ReportFlow:
@@ -104,7 +107,7 @@ class ReportFlow:
         return self._prompts(keep_empty=False)
 
     def _draft(self, prompts: DataFrame) -> DataFrame:
-        prompts = prompts.repartition(task_count(self._scopes, growth=100), "report_id", *self.by)
+        prompts = prompts.repartition(task_count(self._scopes, REPORT_GROWTH), "report_id", *self.by)
         drafts = generate(prompts, self.generator, self.max_concurrent_calls)
         return drafts.withColumn("evaluation", evaluate("generated_text", "evidence_packet", self.strict))
 
@@ -131,6 +134,8 @@ class ReportFlow:
     def per_request(self, stage: DataFrame, *columns: Column | str) -> DataFrame:
         """Store the given columns of a stage's result, once, and join them to every request that it serves."""
         stored = materialize(stage.select(*self.report_key, *columns))
-        # A request is a few bytes and its report is kilobytes, so a scan's tasks would be too few for the result.
-        requests = self.requests.repartition(task_count(self.requests, growth=100), *self.requests.columns)
-        return skew_join(requests if fits_broadcast(stored) else self.requests, stored, self.report_key)
+        requests = self.requests
+        if fits_broadcast(stored):
+            # Nothing would be shuffled, and the few tasks that read the small requests would write all the reports.
+            requests = requests.repartition(task_count(requests, REPORT_GROWTH), *requests.columns)
+        return skew_join(requests, stored, self.report_key)

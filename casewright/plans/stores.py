@@ -45,6 +45,9 @@ class CaseStore:
         combine = totals_by(CASE_KEY, newest=F.max, rows_seen=F.sum, first_loaded_at=F.min, last_loaded_at=F.max)
         self._table = SummaryTable(spark, folder, combine)
 
+    def is_empty(self) -> bool:
+        return not self._table.exists()
+
     def merge(self, rows: DataFrame, load: str) -> None:
         """Merge one load of raw rows. A load whose name the store has seen is a replay, and changes nothing."""
         summary_of_row = {

@@ -78,8 +78,10 @@ def case_listing(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def case_store_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the store of current cases from yearly loads, offering the last twice as a retried load would."""
+    """Build a new store of current cases from yearly loads, offering the last twice as a retried load would."""
     store = CaseStore(spark, output_folder(spark, output, "case-store"))
+    if not store.is_empty():
+        raise ValueError(f"{output} already holds a store, which would take a year that has grown since for a replay")
     loads = yearly_loads(read_rows(spark, data_dir))
     for name, rows in [*loads, loads[-1]]:
         store.merge(rows, name)

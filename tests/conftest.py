@@ -69,11 +69,12 @@ class Dataset:
 
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def dataset(request, spark, unhelpful_spark):
-    """The sample tables on the unhelpful session, and small tables of odd rows on the usual one.
+    """The sample tables on the unhelpful session, and small tables of odd rows in a time zone behind UTC.
 
     The jobs that the selected tests name are started at once and run side by side.
     """
-    session = unhelpful_spark if request.param == "sample" else spark
+    behind_utc = derived_session(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+    session = unhelpful_spark if request.param == "sample" else behind_utc
     pool = ThreadPoolExecutor(4)
     data = Dataset(request.param, session, request.getfixturevalue(f"{request.param}_dir"), pool)
     for item in request.session.items:
