@@ -35,6 +35,7 @@ ROW_SEQ = "row_seq"
 MISSING_COLUMNS = "missing_columns"
 
 PER_PRODUCT = ("product",)
+CASE_KEY = (CASE_ID, *PER_PRODUCT)
 
 # A drafted report, and one of its sections.
 REPORT_KEY = ("run_id", "report_id")

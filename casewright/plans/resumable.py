@@ -15,7 +15,7 @@ from casewright.plans.reporting import publish_run
 from casewright.scratch import materialize
 from casewright.sinks.tables import StoredTable
 
-SECTION_KEY = ["request_id", "section_ord"]
+REQUESTED_SECTION = ["request_id", "section_ord"]
 PROMPT_FIELDS = ["prompt_id", "evidence_packet", "system_message", "user_message"]
 TEXT_FIELDS = ["prompt_id", "generated_text", "generation_error", "evaluation"]
 
@@ -60,7 +60,7 @@ class ResumableRun:
                 prompts.select(*flow.report_key, "section_ord", "section_id", "section_title", *PROMPT_FIELDS)
             )
         work = skew_join(flow.requests.select("request_id", *flow.report_key), self._prompts.read(), flow.report_key)
-        return work.join(self.sections(), SECTION_KEY, "left_anti") if self._drafted.exists() else work
+        return work.join(self.sections(), REQUESTED_SECTION, "left_anti") if self._drafted.exists() else work
 
     def _answer(self, prompts: DataFrame) -> DataFrame:
         flow = self.flow

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.columns import CASE_ID, PER_PRODUCT, REACTION, ROW_SEQ, SERIOUS, VERSION_RECEIVED
+from casewright.columns import CASE_ID, CASE_KEY, PER_PRODUCT, REACTION, ROW_SEQ, SERIOUS, VERSION_RECEIVED
 from casewright.functions.fields import utc_day, utc_midnight
-from casewright.operators.cases import VERSION_ORDER, case_key, newest_versions, with_version_date
+from casewright.operators.cases import VERSION_ORDER, newest_versions, with_version_date
 from casewright.operators.facts import fact_table
 from casewright.operators.joins import join_on, narrow_to
 from casewright.operators.ranking import keep_last
@@ -20,8 +20,6 @@ from casewright.sinks.versions import current_output, replacing_output
 from casewright.sources.csv_files import decode_csv
 from casewright.sources.sheets import bad_files, bad_records, landed_rows
 
-CASE_KEY = case_key(PER_PRODUCT)
-
 LISTING_BUCKETS = 16
 
 

@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.columns import CASE_ID, CORE_COLUMNS, CRITERIA, PER_PRODUCT, REACTION, ROW_SEQ, SERIOUS, VERSION
+from casewright.columns import (
+    CASE_ID,
+    CASE_KEY,
+    CORE_COLUMNS,
+    CRITERIA,
+    PER_PRODUCT,
+    REACTION,
+    ROW_SEQ,
+    SERIOUS,
+    VERSION,
+)
 from casewright.functions.fields import utc_midnight
 from casewright.models.seriousness import triage
 from casewright.operators import cases, dictionary, duplicates, quality
 from casewright.operators.joins import join_on
-from casewright.plans.stores import CASE_KEY, CaseStore, CurrentCases, write_case_listing, yearly_loads
+from casewright.plans.stores import CaseStore, CurrentCases, write_case_listing, yearly_loads
 from casewright.queries.inputs import output_folder, read_events
 from casewright.sinks.tables import StoredTable
 from casewright.sources.tables import read_rows, read_table

@@ -8,7 +8,7 @@ from casewright.operators.joins import union_all
 from casewright.operators.quality import resent_files
 from casewright.operators.sizing import use_all_cores
 from casewright.plans import intake
-from casewright.queries.inputs import output_folder, read_specs
+from casewright.queries.inputs import output_folder, read_spec_table
 from casewright.scratch import ScratchFolder
 from casewright.sinks.files import can_name_files
 from casewright.sources.deliveries import unpack_archive
@@ -61,7 +61,7 @@ def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_periodic_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a periodic report and its audit log for each delivered workbook; return the audited sections."""
-    files, specs = read_table(spark, data_dir, "workbook_files"), read_specs(spark, data_dir)
+    files, specs = read_table(spark, data_dir, "workbook_files"), read_spec_table(spark, data_dir)
     reports = intake.report_on_workbooks(files, specs, output_folder(spark, output, "workbook-reports"))
     return reports.select("file_id", "product", F.inline("sections")).select(
         "file_id", "product", "section_ord", "section_id", "evidence_packet", "generated_text", "evaluation.is_grounded"

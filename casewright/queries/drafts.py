@@ -11,7 +11,7 @@ from casewright.models.rejection import rank_review_queue
 from casewright.operators import claims, grounding, judging, retries, review, tracing
 from casewright.plans import publishing
 from casewright.plans.stores import DraftStore
-from casewright.queries.inputs import output_folder, read_drafts_to_check, read_specs
+from casewright.queries.inputs import output_folder, read_drafts_to_check, read_spec_table
 from casewright.sources.tables import read_table
 
 
@@ -116,13 +116,13 @@ def verdict_rollup(spark: SparkSession, data_dir: str, output: str | None = None
 
 def assemble_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compile the stored drafts into Markdown documents, as they stand, and write them out."""
-    drafts, specs = read_table(spark, data_dir, "draft_sections"), read_specs(spark, data_dir)
+    drafts, specs = read_table(spark, data_dir, "draft_sections"), read_spec_table(spark, data_dir)
     return publishing.write_documents(drafts, specs, output_folder(spark, output, "documents"))
 
 
 def publish_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the complete reports that have no failed or ungrounded section, and hold back the rest."""
-    drafts, specs = read_drafts_to_check(spark, data_dir), read_specs(spark, data_dir)
+    drafts, specs = read_drafts_to_check(spark, data_dir), read_spec_table(spark, data_dir)
     return publishing.publish_passing(drafts, specs, output_folder(spark, output, "published"))
 
 

@@ -12,7 +12,7 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(read_rows(spark, data_dir))
 
 
-def read_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_spec_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_specs")
 
 
@@ -23,7 +23,7 @@ def read_drafts_to_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The raw rows, the requests and the specs."""
-    return read_rows(spark, data_dir), read_table(spark, data_dir, "report_requests"), read_specs(spark, data_dir)
+    return read_rows(spark, data_dir), read_table(spark, data_dir, "report_requests"), read_spec_table(spark, data_dir)
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:

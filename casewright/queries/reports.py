@@ -13,7 +13,7 @@ from casewright.operators.generation import Generator
 from casewright.plans import reporting
 from casewright.plans.flow import ReportFlow
 from casewright.plans.resumable import ResumableRun
-from casewright.queries.inputs import output_folder, read_report_inputs, read_specs
+from casewright.queries.inputs import output_folder, read_report_inputs, read_spec_table
 from casewright.sources.tables import read_table
 
 REQUEST = ("request_id", "product", "report_id")
@@ -26,7 +26,7 @@ def _flow(spark: SparkSession, data_dir: str) -> ReportFlow:
 
 
 def _work_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evidence.expand_requests(read_table(spark, data_dir, "report_requests"), read_specs(spark, data_dir))
+    return evidence.expand_requests(read_table(spark, data_dir, "report_requests"), read_spec_table(spark, data_dir))
 
 
 def _section_rows(reports: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def report_run_resume(spark: SparkSession, data_dir: str, output: str | None = N
 
 def section_fanout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The work list of a run: each request's sections in order. Requests for unknown types are quarantined."""
-    requests, specs = read_table(spark, data_dir, "report_requests"), read_specs(spark, data_dir)
+    requests, specs = read_table(spark, data_dir, "report_requests"), read_spec_table(spark, data_dir)
     work = reporting.plan_work(requests, specs, output_folder(spark, output, "work-list"))
     keys = F.array_join("evidence_keys", ",").alias("evidence_keys")
     return work.select(*REQUEST, "report_title", *SECTION, "section_title", keys, "instructions")

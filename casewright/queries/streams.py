@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casewright.columns import CASE_ID, REACTION, RECEIVED, ROW_SEQ, SERIOUS
-from casewright.queries.inputs import output_folder, read_specs
+from casewright.queries.inputs import output_folder, read_spec_table
 from casewright.sources.tables import read_rows, read_table
 from casewright.streaming.cases import CaseVolumeMonitor, QuarterlyReactions, SeriousCaseAlerts, WorkbookIntake
 from casewright.streaming.drafts import CallFailureMonitor, GroundingAlerts, PublishGate, ReviewTurnaround
@@ -49,7 +49,7 @@ def stream_grounding_alerts(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_publish_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect sections as they arrive, and release or hold each report once it is complete."""
-    job = PublishGate(spark, output_folder(spark, output, "publish-gate"), read_specs(spark, data_dir))
+    job = PublishGate(spark, output_folder(spark, output, "publish-gate"), read_spec_table(spark, data_dir))
     return replay(job, _drafts(spark, data_dir))
 
 

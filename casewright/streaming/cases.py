@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.columns import CASE_ID, PER_PRODUCT, ROW_SEQ, SERIOUS
+from casewright.columns import CASE_ID, CASE_KEY, PER_PRODUCT, ROW_SEQ, SERIOUS
 from casewright.functions.fields import says
-from casewright.operators.cases import case_key, first_rows
+from casewright.operators.cases import first_rows
 from casewright.operators.cleaning import clean_events, conform_schema
 from casewright.operators.joins import join_on
 from casewright.operators.ranking import rank_within
@@ -16,8 +16,6 @@ from casewright.sources.sheets import bad_files, check_files, landed_rows
 from casewright.sources.workbooks import decode_workbooks
 from casewright.streaming.job import StreamJob
 
-CASE_KEY = case_key(PER_PRODUCT)
-
 
 class CaseVolumeMonitor(StreamJob):
     """Keeps each product's case counts current.

@@ -3,12 +3,15 @@
 import math
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from casewright.queries import named_jobs
 from casewright.queries.sql import jobs_with_sql
 from tests.brute_force import text as check
+from tests.builders import SCHEMAS, arrow_table
 from tests.expected import BRUTE_FORCE, as_tuples, assert_same_rows, by_brute_force, by_sql, run_sql, table_rows
 
 LAWS = {}
@@ -256,3 +259,12 @@ def equals_brute_force(job, dataset):
 @pytest.mark.parametrize("job", named_jobs())
 def test_job(job, dataset):
     LAWS[job](job, dataset)
+
+
+def test_every_job_accepts_tables_without_rows(spark, tmp_path):
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, []), tmp_path / f"{name}.parquet")
+    with ThreadPoolExecutor(4) as pool:
+        counts = pool.map(lambda job: len(job(spark, str(tmp_path)).collect()), named_jobs().values())
+    # Only the three age bands of the portfolio exist without any input.
+    assert {name: count for name, count in zip(named_jobs(), counts) if count} == {"portfolio_demographics": 3}
