@@ -1,8 +1,9 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs a number of
-passes that is logarithmic in the length of the longest chain, and it never gathers a component in one place. An
-edge always points from a ``node`` to a smaller ``parent``.
+passes that is logarithmic in the length of the longest chain, and it never gathers a component in one place.
+Before each pass the leaves are set aside, so the graph shrinks as it goes; at the end they follow their parents.
+An edge always points from a ``node`` to a smaller ``parent``.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.operators.joins import skew_join, union_all
+from casewright.operators.joins import skew_join
 from casewright.scratch import materialize
 
 # How many edges a task holds in memory at a time.
@@ -49,34 +50,34 @@ def _settle(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
         if chunk:
             yield _contract(pa.concat_batches(chunk))
 
-    # Unsorted, a task that is run again could cut other chunks, and a mix of its two results would lose edges.
-    ordered = edges.select("node", "parent").distinct().sortWithinPartitions("parent", "node")
+    # Sorting brings near ids together. It also makes a task that is run again cut the same chunks; a mix of two
+    # different contractions could lose edges.
+    ordered = edges.select("node", "parent").distinct().orderBy("parent", "node")
     return materialize(ordered.mapInArrow(contract_chunks, ordered.schema).distinct())
 
 
-def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+def _move_up(edges: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Replace each parent by what it points to, if anything. ``pointers`` has at most one edge per node."""
+    moved = skew_join(edges, pointers.selectExpr("node AS parent", "parent AS above"), ["parent"], "left")
+    return moved.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
-    above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    moved = skew_join(edges, above, ["parent"], "left")
-    return moved.select("node", F.coalesce("smallest", "parent").alias("parent"))
+    return _move_up(edges, edges.groupBy("node").agg(F.min("parent").alias("parent")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its smaller neighbours to the smallest of them."""
-    moved = skew_join(edges, _smallest_parents(edges), ["node"])
+    moved = skew_join(edges, edges.groupBy("node").agg(F.min("parent").alias("smallest")), ["node"])
     return moved.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
-def _unsettled_parents(edges: DataFrame) -> DataFrame:
-    """The parents that are not the centre of a finished star, in which a node with a parent has no other edge."""
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent and some other edge. All other nodes with a parent are leaves."""
     ends = edges.select(F.expr("stack(2, node, true, parent, false) AS (node, has_parent)"))
     degrees = ends.groupBy("node").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("edges"))
-    inner = degrees.where("has_parent AND edges > 1").select("node")
-    return skew_join(edges, inner, ["node"], "left_semi").selectExpr("explode(array(node, parent)) parent").distinct()
+    return degrees.where("has_parent AND edges > 1").select("node")
 
 
 def connected_components(
@@ -85,12 +86,13 @@ def connected_components(
     """``(node, root)`` for every node that is linked to another, where ``root`` is the smallest in its component."""
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
     edges = _settle(links.where(F.col(one_end) != F.col(other_end)).select(*ends), edges_per_chunk)
-    finished = []
-    while not (unsettled := materialize(_unsettled_parents(edges))).isEmpty():
-        # Most components are small and are stars early on; only the others go into the next pass.
-        finished.append(skew_join(edges, unsettled, ["parent"], "left_anti"))
-        edges = skew_join(edges, unsettled, ["parent"], "left_semi")
-        edges = _settle(_small_star(materialize(_large_star(edges).distinct())), edges_per_chunk)
-    stars = union_all([*finished, edges])
+    set_aside = []
+    while not (inner := materialize(_inner_nodes(edges))).isEmpty():
+        set_aside.append(skew_join(edges, inner, ["node"], "left_anti"))
+        core = skew_join(edges, inner, ["node"], "left_semi")
+        edges = _settle(_small_star(materialize(_large_star(core).distinct())), edges_per_chunk)
+    stars = edges
+    for leaves in reversed(set_aside):
+        stars = materialize(stars.unionByName(_move_up(leaves, stars)))
     roots = stars.select(F.col("parent").alias("node"), "parent").distinct()
     return stars.unionByName(roots).withColumnRenamed("parent", "root")
