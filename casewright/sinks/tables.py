@@ -1,4 +1,4 @@
-"""Parquet tables that are kept up to date batch by batch.
+"""Parquet tables that are kept up to date batch by batch, by merging on read.
 
 A batch writes only its own rows, as one committed version, so its cost does not grow with the table. Reading
 folds the batches together, and every so often the folded table is written out in full to keep that cheap.

@@ -26,7 +26,9 @@ from casewright.sources.sheets import EMPTY_FILE, FILE_COLUMNS, RECORDS_PER_PART
 DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
 # Parts of a custom format that are printed as they are: quoted text, bracketed codes, escaped characters.
 FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-MOST_COLUMNS = 16_384
+# The size of the largest sheet that the format allows.
+MOST_ROWS, MOST_COLUMNS = 1_048_576, 16_384
+
 PARTS_PER_BATCH = 100
 
 Cells = list[str | None]
@@ -98,7 +100,10 @@ class _Workbook:
         for _, row in ElementTree.iterparse(self._archive.open(self._sheet)):
             if row.tag != row_tag:
                 continue
-            number, column, values = int(row.get("r", number + 1)), -1, {}
+            previous, number = number, int(row.get("r", number + 1))
+            if not previous < number <= MOST_ROWS:
+                raise ValueError(f"row {number} is out of place")
+            column, values = -1, {}
             for cell in row.findall(self._ns + "c"):
                 column = _column_index(cell.get("r")) if cell.get("r") else column + 1
                 if (value := self._value(cell)) is not None:
@@ -137,6 +142,8 @@ def _sheet_parts(content: bytes | None) -> Iterator[dict]:
             if damaged := archive.testzip():
                 raise zipfile.BadZipFile(f"{damaged} is damaged")
             rows = dict(_Workbook(archive).rows())
+    except MemoryError:
+        raise
     except Exception as error:
         yield {"part": 0, "fault": f"not an intact workbook: {error!a}"}
         return

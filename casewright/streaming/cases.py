@@ -78,6 +78,12 @@ class SeriousCaseAlerts(StreamJob):
             lambda: self.set_aside.add(serious.where(F.isnull(CASE_ID)), batch),
         )
 
+    def raised_by(self, batch: str) -> DataFrame:
+        """The alerts that the named batch opened, as opposed to updated: those to tell someone about."""
+        key = [*PER_PRODUCT, CASE_ID]
+        touched = self.alerts.read_batch(batch)
+        return touched.join(self.alerts.read_keys(touched.select(*key), before=batch), key, "left_anti")
+
     def result(self) -> DataFrame:
         return self.alerts.read()
 

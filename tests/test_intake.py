@@ -13,7 +13,7 @@ from casewright.session import derived_session
 from casewright.sinks.versions import current_output
 from casewright.sources.csv_files import decode_csv, read_csv_export
 from casewright.sources.deliveries import read_folder, unpack_archive
-from casewright.sources.sheets import landed_rows
+from casewright.sources.sheets import check_files, landed_rows
 from casewright.sources.workbooks import decode_workbooks
 from tests.builders import RawCell, json_lines, spec, table, tuples, workbook
 
@@ -116,3 +116,11 @@ def test_jobs_run_on_a_file_system_that_only_hadoop_knows(spark, drop, tmp_path)
     (report,) = intake.report_on_folder(spark, drop, specs, "viewfs://made-up/data/out").collect()
     (document,) = (tmp_path / "mounted" / "out").glob(f"*/reports/document={report.file_id}.md/part-*")
     assert document.read_text() == report.markdown
+
+
+def test_a_workbook_with_impossible_addresses_is_unreadable(spark):
+    bodies = ['<row r="2"/><row r="2"/>', f'<row r="{10**30}"/>', '<row><c r="ZZZZZZ1"><v>1</v></c></row>', "<row/>"]
+    sheet = '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">%s</worksheet>'
+    files = [{"content": workbook([], {"xl/worksheets/sheet2.xml": sheet % body})} for body in bodies]
+    checked = check_files(decode_workbooks(table(spark, "workbook_files", files)))
+    assert [status for _, status in tuples(checked.select("file_id", "status"))] == ["unreadable"] * 3 + ["no_case_id"]

@@ -47,6 +47,7 @@ def test_a_case_has_one_alert_and_rows_without_an_id_are_set_aside(spark, tmp_pa
     job = feed.deliver([serious | {"seriousnessdeath": "YES", "loaded_at": utc(2020, 6, 1)}])
     alerts = job.result().selectExpr("safetyreportid", "year(first_serious_at)", "serious_rows", "death_reported")
     assert tuples(alerts) == [("1", 2020, 2, True)]
+    assert [job.raised_by(batch).count() for batch in ("batch-0", "batch-1")] == [1, 0]
     assert tuples(job.set_aside.read().select("row_seq")) == [(2,)]
 
 
