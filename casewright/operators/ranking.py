@@ -56,7 +56,7 @@ def value_ranges(df: DataFrame, value: Column, count: int) -> list[Column]:
     shares = [place / count for place in range(1, count)]
     if not shares:
         return [F.lit(True)]
-    low, high, quantiles = df.agg(F.min(value), F.max(value), F.percentile_approx(value, shares, 1_000)).first()
+    low, high, quantiles = df.agg(F.min(value), F.max(value), F.percentile_approx(value, shares, 20 * count)).first()
     if low == high:
         return [F.lit(True)]
     cuts = sorted({min(quantile, high - 1) for quantile in quantiles})

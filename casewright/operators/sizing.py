@@ -31,10 +31,11 @@ def task_count(df: DataFrame, growth: int = 1) -> int:
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 
-def use_all_cores(df: DataFrame, unique_key: str) -> DataFrame:
+def use_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Spread a table that is too small to be scanned by every core before costly work on each row.
 
-    A large table is returned as it is, so this never shuffles more than a few megabytes per core.
+    ``key`` should be nearly unique. A large table is returned as it is, so this never shuffles more than a few
+    megabytes per core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, unique_key) if estimated_bytes(df) < cores * BYTES_PER_TASK else df
+    return df.repartition(cores, key) if estimated_bytes(df) < cores * BYTES_PER_TASK else df

@@ -133,7 +133,10 @@ class ReportFlow:
 
     def per_request(self, stage: DataFrame, *columns: Column | str) -> DataFrame:
         """Store the given columns of a stage's result, once, and join them to every request that it serves."""
-        stored = materialize(stage.select(*self.report_key, *columns))
+        return self.serve(materialize(stage.select(*self.report_key, *columns)))
+
+    def serve(self, stored: DataFrame) -> DataFrame:
+        """Join a stage's stored result to every request that it serves."""
         requests = self.requests
         if fits_broadcast(stored):
             # Nothing would be shuffled, and the few tasks that read the small requests would write all the reports.

@@ -76,7 +76,7 @@ def report_on_workbooks(
     The outputs are those of ``casewright.plans.reporting``; ``options`` are further attributes of ``ReportFlow``.
     """
     rows, usable, rejected = _open_workbooks(files)
-    requests = usable.withColumn("report_id", F.lit(report_id))
+    requests = materialize(usable.withColumn("report_id", F.lit(report_id)))
     flow = ReportFlow(rows, requests, specs, generator, by=("file_id",), **options).only(report_id)
     reports = periodic_reports(flow)
     publish_run(reports, rejected, output, ["file_id", "product", "file_name"])

@@ -9,7 +9,7 @@ from casewright.operators.evidence import without_spec
 from casewright.operators.generation import generate, prompt_id
 from casewright.operators.joins import skew_join
 from casewright.operators.ranking import value_ranges
-from casewright.operators.sizing import task_count
+from casewright.operators.sizing import use_all_cores
 from casewright.plans.flow import SECTION_FIELDS, ReportFlow
 from casewright.plans.reporting import publish_run
 from casewright.scratch import materialize
@@ -21,7 +21,7 @@ TEXT_FIELDS = ["prompt_id", "generated_text", "generation_error", "evaluation"]
 
 
 class ResumableRun:
-    """One run of a flow, kept in ``folder`` from the first attempt to the last.
+    """One run of a flow, kept in ``folder`` from the first attempt to the last. All serve the same requests.
 
     The first attempt stores the prompts, so later ones neither read the rows again nor see newer facts. Sections
     are drafted in waves of requests and each wave is committed whole; a stop loses at most the wave under way.
@@ -46,9 +46,8 @@ class ResumableRun:
         pending = self._pending()
         number = 1 + (self.sections().agg(F.max("attempt")).first()[0] or 0) if self._drafted.exists() else 1
         ranges = value_ranges(pending, F.col("request_id"), waves)
-        for wave, in_wave in enumerate(ranges[:stop_after], 1):
-            drafts = self._draft(pending.where(in_wave)).withColumn("attempt", F.lit(number))
-            self._drafted.add(drafts, f"attempt-{number}-wave-{wave}")
+        for in_wave in ranges[:stop_after]:
+            self._drafted.add(self._draft(pending.where(in_wave)).withColumn("attempt", F.lit(number)))
         if stop_after is None or stop_after >= len(ranges):
             self.publish()
 
@@ -59,7 +58,7 @@ class ResumableRun:
             self._prompts.replace(
                 prompts.select(*flow.report_key, "section_ord", "section_id", "section_title", *PROMPT_FIELDS)
             )
-        work = skew_join(flow.requests.select("request_id", *flow.report_key), self._prompts.read(), flow.report_key)
+        work = flow.serve(self._prompts.read())
         return work.join(self.sections(), REQUESTED_SECTION, "left_anti") if self._drafted.exists() else work
 
     def _answer(self, prompts: DataFrame) -> DataFrame:
@@ -70,10 +69,11 @@ class ResumableRun:
 
     def _draft(self, wave: DataFrame) -> DataFrame:
         """The wave's sections. A prompt that an earlier wave answered gets that text, and is not sent again."""
-        prompts = wave.select(*PROMPT_FIELDS).distinct().repartition(task_count(self._prompts.read()), "prompt_id")
+        needed, stored = wave.select("prompt_id").distinct(), self._prompts.read().select(*PROMPT_FIELDS)
+        prompts = use_all_cores(stored.distinct(), "user_message").join(needed, "prompt_id", "left_semi")
         if self._drafted.exists():
             known = self.sections().select(*TEXT_FIELDS).dropDuplicates(["prompt_id"])
-            reused = known.join(prompts, "prompt_id", "left_semi")
+            reused = known.join(needed, "prompt_id", "left_semi")
             texts = reused.unionByName(self._answer(prompts.join(known, "prompt_id", "left_anti")))
         else:
             texts = self._answer(prompts)

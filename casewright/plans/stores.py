@@ -104,7 +104,7 @@ class CurrentCases:
             .otherwise("stale")
         )
         judged = materialize(join_on(candidates, stored, CASE_KEY, "left").withColumn("action", action).drop("stored"))
-        self._table.upsert(judged.where("action != 'stale'").drop("action"))
+        self._table.add(judged.where("action != 'stale'").drop("action"))
         return judged.select(*CASE_KEY, "action")
 
     def read(self) -> DataFrame:
@@ -130,7 +130,7 @@ class FactStore:
         """
         touched = materialize(new_rows.select(*self.by).distinct())
         facts = fact_table(narrow_to(all_rows, touched), self.by, touched)
-        self._table.upsert(join_on(facts, touched, self.by, "left_semi").withColumn("refreshed", F.lit(True)))
+        self._table.add(join_on(facts, touched, self.by, "left_semi").withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -151,8 +151,8 @@ class DraftStore:
         drafts = self.read()
         run_together(
             calls.sparkSession,
-            lambda: self._table.upsert(repairs(drafts.drop("call_id"), calls)),
-            lambda: self.unknown_calls.upsert(calls_for_unknown_drafts(drafts, calls)),
+            lambda: self._table.add(repairs(drafts.drop("call_id"), calls)),
+            lambda: self.unknown_calls.add(calls_for_unknown_drafts(drafts, calls)),
         )
 
     def read(self) -> DataFrame:

@@ -41,8 +41,9 @@ class StoredTable:
         self._write(df, FULL)
         return self.read()
 
-    def add(self, df: DataFrame, batch: str) -> DataFrame:
-        """Commit ``df`` as the named batch unless that was done before, and return the batch as stored."""
+    def add(self, df: DataFrame, batch: str | None = None) -> DataFrame:
+        """Commit ``df`` as a batch, unless one of that name was committed before, and return the batch as stored."""
+        batch = batch or uuid.uuid4().hex
         if batch == FULL:
             raise ValueError(f"{FULL!r} cannot name a batch")
         if not self.holds(batch):
@@ -90,10 +91,6 @@ class UpsertTable(StoredTable):
         super().__init__(spark, path, fold_after)
         self.key = list(key)
 
-    def upsert(self, df: DataFrame) -> None:
-        """Commit ``df`` as a batch without a name. Repeating it is harmless, since it replaces its own rows."""
-        self.add(df, f"upsert-{uuid.uuid4().hex}")
-
     def _fold(self, versions: list[Version]) -> DataFrame:
         base, changes = self._scan(versions[:1]), self._scan(versions[1:])
         untouched = join_on(base, changes.select(*self.key), self.key, "left_anti")
@@ -121,7 +118,7 @@ class SummaryTable(StoredTable):
         super().__init__(spark, path, fold_after)
         self.combine = combine
 
-    def add(self, df: DataFrame, batch: str) -> DataFrame:
+    def add(self, df: DataFrame, batch: str | None = None) -> DataFrame:
         return super().add(self.combine(df), batch)
 
     def read_keys(self, keys: DataFrame, before: str | None = None) -> DataFrame:

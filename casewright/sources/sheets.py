@@ -47,7 +47,7 @@ MISSING_MARKERS = (
 
 def null_if_missing(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The cell, unless it is empty or exactly a missing marker."""
-    return F.when(~F.array_contains(constant(["", *markers], "array<string>"), cell), cell)
+    return F.when(~cell.isin("", *markers), cell)
 
 
 def _with_status(sheets: DataFrame) -> DataFrame:
@@ -95,6 +95,7 @@ def landed_rows(
 ) -> DataFrame:
     """``(file_id, product, row_no, *columns)``, as untrimmed text, for the sound records of usable files."""
     places = F.transform(constant(columns, "array<string>"), lambda name: F.array_position("header", name).cast("int"))
+    # One expression per column would generate a method too long for the JVM to compile, and run three times slower.
     values = F.transform("places", lambda place: null_if_missing(F.get("cells", place - 1), missing_markers))
     return (
         _with_status(sheets)

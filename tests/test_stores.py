@@ -47,7 +47,7 @@ def test_a_batch_is_added_once_even_by_a_new_process(spark, tmp_path):
 def test_upserts_replace_whole_keys_before_and_after_folding(spark, tmp_path):
     stored, expected = UpsertTable(spark, tmp_path, ["key"], fold_after=3), {}
     for step, keys in enumerate([["a", "a", None], ["b"], ["a", "b"], [None, "c", "c"], [], ["c"]]):
-        stored.upsert(strings(spark, key=keys, value=[str(step)] * len(keys)))
+        stored.add(strings(spark, key=keys, value=[str(step)] * len(keys)))
         expected |= {key: [(key, str(step))] * keys.count(key) for key in keys}
         assert sorted(tuples(stored.read()), key=str) == sorted(sum(expected.values(), []), key=str)
     assert len(list(tmp_path.glob("*-full"))) == 1
