@@ -1,5 +1,7 @@
 """The Markdown layout of reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ TITLE_BLOCK = "# %s\n"
 PERIODIC_TITLE_BLOCK = "# %s\n**Reporting Period**: %s to %s\n\n---\n"
 SECTION_BLOCK = "## %s\n%s\n"
 
-# The (title, note) pairs that close every periodic report. They are neither generated nor audited.
-CLOSING_SECTIONS = (
+# (title, note) pairs, which are neither generated nor audited.
+FixedSections = Sequence[tuple[str, str]]
+
+# How a periodic report ends unless the caller has more to say.
+CLOSING_SECTIONS: FixedSections = (
     ("7. History of Actions", "Actions taken for safety reasons are not part of the data behind this report."),
     ("8. Case Index / Listing", "The line listing of the cases counted here is issued as a separate table."),
 )
@@ -28,8 +33,14 @@ def plain_document(title: ColumnOrName, sections: ColumnOrName) -> Column:
     return F.concat_ws("\n", F.format_string(TITLE_BLOCK, title), _section_blocks(sections))
 
 
-def periodic_document(title: ColumnOrName, start: ColumnOrName, end: ColumnOrName, sections: ColumnOrName) -> Column:
+def periodic_document(
+    title: ColumnOrName,
+    start: ColumnOrName,
+    end: ColumnOrName,
+    sections: ColumnOrName,
+    closing_sections: FixedSections = CLOSING_SECTIONS,
+) -> Column:
     """As ``plain_document``, with the reporting period under the title and the closing sections at the end."""
     header = F.format_string(PERIODIC_TITLE_BLOCK, title, start, end)
-    closing = [F.lit(SECTION_BLOCK % section) for section in CLOSING_SECTIONS]
+    closing = [F.lit(SECTION_BLOCK % (heading, note)) for heading, note in closing_sections]
     return F.concat_ws("\n", header, _section_blocks(sections), *closing)

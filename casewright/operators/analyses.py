@@ -1,4 +1,7 @@
-"""The standard analyses of a safety report. Mind what each one counts: cases, or reaction rows."""
+"""The standard analyses of a safety report. Mind what each one counts: cases, or reaction rows.
+
+Counts by a column that the sheet did not have are left out, rather than given as zeros.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from casewright.columns import AGE, COUNTRY, CRITERIA, OUTCOME, ROW_SEQ, SEX
 from casewright.functions.fields import AGE_BANDS, period_label
 from casewright.operators.cases import case_key, first_rows
-from casewright.operators.cleaning import meets
+from casewright.operators.cleaning import absent_columns, meets
 from casewright.operators.ranking import rank_within
 from casewright.operators.tallies import (
     CASES,
@@ -39,8 +42,14 @@ VOLUME_TOTALS = (
 )
 
 
-def _named(tallied: DataFrame, label: str, count: str) -> DataFrame:
-    return tallied.withColumnsRenamed({"label": label, "n": count})
+def _possible(tallies: Sequence[Tally], events: DataFrame) -> list[Tally]:
+    absent = absent_columns(events)
+    return [tally for tally in tallies if tally.needs not in absent]
+
+
+def _listing(events: DataFrame, tally: Tally, by: Sequence[str], label: str, count: str) -> DataFrame:
+    listing = run_tally(events, tally, by).withColumnsRenamed({"label": label, "n": count})
+    return listing if _possible([tally], events) else listing.limit(0)
 
 
 def _case_totals(cases: DataFrame, totals: Sequence[Tally], by: Sequence[str]) -> DataFrame:
@@ -63,22 +72,23 @@ def serious_criteria(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     flags = events.select(*case_key(by), ROW_SEQ, *map(meets, CRITERIA))
     lines = ", ".join(f"{place}, '{name}', {name}" for place, name in enumerate(CRITERIA, 1))
     totals = _case_totals(first_rows(flags, by), CRITERIA_TOTALS, by)
-    return totals.select(*by, F.expr(f"stack({len(CRITERIA)}, {lines}) AS (ord, criterion, cases)"))
+    listed = totals.select(*by, F.expr(f"stack({len(CRITERIA)}, {lines}) AS (ord, criterion, cases)"))
+    return listed.where(~F.col("criterion").isin(absent_columns(events)))
 
 
 def age_distribution(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cases per age band, largest first. Empty bands are listed; the null band only if it has cases."""
-    return _named(run_tally(events, AGE_GROUPS, by), "age_group", "cases")
+    return _listing(events, AGE_GROUPS, by, "age_group", "cases")
 
 
 def sex_distribution(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cases per recorded sex, largest first, with null as a group of its own."""
-    return _named(run_tally(events, SEXES, by), "sex", "cases")
+    return _listing(events, SEXES, by, "sex", "cases")
 
 
 def top_countries(events: DataFrame, by: Sequence[str] = (), top: int = 5) -> DataFrame:
     """The countries with most cases."""
-    return _named(run_tally(events, replace(COUNTRIES, top=top), by), "country", "cases")
+    return _listing(events, replace(COUNTRIES, top=top), by, "country", "cases")
 
 
 def demographics(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -86,19 +96,20 @@ def demographics(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = run_tallies(events, DEMOGRAPHICS, scopes_of(events, by), by)
     ranked = rank_within(counts, [*by, "tally"], listing_order(F.lit(False)))
     breakdown = tally_property(DEMOGRAPHICS, "subkey", "string").alias("breakdown")
-    return ranked.select(*by, breakdown, "ord", "label", F.col("n").alias("cases"))
+    listed = ranked.select(*by, breakdown, "ord", "label", F.col("n").alias("cases"))
+    return listed.where(F.col("breakdown").isin([tally.subkey for tally in _possible(DEMOGRAPHICS, events)]))
 
 
 def outcome_distribution(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per recorded outcome, largest first."""
-    return _named(run_tally(events, OUTCOMES, by), "outcome", "row_count")
+    return _listing(events, OUTCOMES, by, "outcome", "row_count")
 
 
 def top_reactions(events: DataFrame, by: Sequence[str] = (), top: int = 10) -> DataFrame:
     """The reaction terms with most rows. A cell is one term and is never split."""
-    return _named(run_tally(events, replace(REACTIONS, top=top), by), "reaction", "row_count")
+    return _listing(events, replace(REACTIONS, top=top), by, "reaction", "row_count")
 
 
 def top_serious_reactions(events: DataFrame, by: Sequence[str] = (), top: int = 10) -> DataFrame:
     """As ``top_reactions``, among the rows that are themselves serious."""
-    return _named(run_tally(events, replace(SERIOUS_REACTIONS, top=top), by), "reaction", "row_count")
+    return _listing(events, replace(SERIOUS_REACTIONS, top=top), by, "reaction", "row_count")

@@ -34,7 +34,7 @@ def _join_periods(days: DataFrame, windows: DataFrame, by: Sequence[str]) -> Dat
 
     periods = windows.where("end_date IS NULL OR start_date <= end_date").select(*_period_key(by)).distinct()
     covered = periods.withColumn("bucket", F.explode(F.sequence(bucket("start_date"), bucket("end_date"))))
-    paired = join_on(days.withColumn("bucket", bucket("received_on")), covered, [*by, "bucket"])
+    paired = join_on(days.withColumn("bucket", bucket("received_on")), materialize(covered), [*by, "bucket"])
     return paired.where("received_on >= start_date AND (end_date IS NULL OR received_on <= end_date)")
 
 

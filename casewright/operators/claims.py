@@ -98,7 +98,8 @@ def unsupported_terms(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The reactions that a draft names although no key of its packet does, with the number of ``mentions``."""
     mentioned = term_mentions(drafts, dictionary).groupBy("draft_id", "term").agg(F.count("*").alias("mentions"))
     keys = F.transform(packet_keys("evidence_packet"), lambda key: F.array_join(words(key), " "))
-    supported = drafts.select("draft_id", keys.alias("supported"))
+    # Spark takes an array for a few bytes, and would broadcast the keys of far too many drafts.
+    supported = drafts.select("draft_id", keys.alias("supported")).hint("merge")
     return mentioned.join(supported, "draft_id").where("NOT array_contains(supported, term)").drop("supported")
 
 

@@ -23,6 +23,9 @@ from casewright.functions.fields import age_band, parse_age, parse_date, says
 # Short names for the label columns.
 LABELS = {"sex": SEX, "country": COUNTRY, "reaction": REACTION, "outcome": OUTCOME}
 
+# The metadata key that marks a column which only stands in for an absent one.
+ADDED = "added_as_null"
+
 
 def meets(criterion: str) -> str:
     """The name of the boolean event column for a seriousness criterion."""
@@ -39,8 +42,8 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 
 
 def absent_columns(rows: DataFrame) -> list[str]:
-    """The core columns that a table of raw rows does not have."""
-    present = normalize_columns(rows).columns
+    """The core columns that a sheet did not have, whether or not ``conform_schema`` has since added them."""
+    present = [column.name for column in normalize_columns(rows).schema if ADDED not in column.metadata]
     return [name for name in CORE_COLUMNS if name not in present]
 
 
@@ -50,8 +53,9 @@ def conform_schema(rows: DataFrame) -> DataFrame:
     for required in (CASE_ID, ROW_SEQ):
         if required not in rows.columns:
             raise ValueError(f"The rows have no {required} column")
-    absent = {name: F.lit(None).cast("string") for name in absent_columns(rows)}
-    return rows.withColumns(absent) if absent else rows
+    absent = [name for name in CORE_COLUMNS if name not in rows.columns]
+    nulls = [F.lit(None).cast("string").alias(name, metadata={ADDED: True}) for name in absent]
+    return rows.select("*", *nulls) if nulls else rows
 
 
 def clean_events(rows: DataFrame) -> DataFrame:

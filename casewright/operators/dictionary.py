@@ -90,7 +90,7 @@ def spelling_suggestions(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     unknown = reported.where(F.length("name") <= longest + 1).join(names, "name", "left_anti")
     spellings = materialize(unknown.withColumnRenamed("name", "spelling")).select("*", _deletion_keys("spelling"))
     return (
-        skew_join(spellings, names.select("*", _deletion_keys("name")), ["key"])
+        skew_join(spellings, materialize(names.select("*", _deletion_keys("name"))), ["key"])
         .where(F.levenshtein("spelling", "name", 1) == 1)
         .selectExpr("spelling", "row_count", "name AS suggestion", "term_code")
         .distinct()

@@ -7,7 +7,10 @@ BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own estimate: the file size of a stored table, and a pessimistic figure after joins and grouping."""
+    """Spark's own estimate: the file size of a stored table, and a pessimistic figure after joins and grouping.
+
+    It does not grow with ``explode``, so an exploded table must be stored before its size is relied on.
+    """
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

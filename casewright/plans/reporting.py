@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.markdown import periodic_document, plain_document
+from casewright.functions.markdown import CLOSING_SECTIONS, FixedSections, periodic_document, plain_document
 from casewright.operators.cleaning import normalize_columns
 from casewright.operators.evidence import expand_requests, without_spec
 from casewright.operators.generation import Generator
@@ -90,7 +90,7 @@ def plain_reports(flow: ReportFlow) -> DataFrame:
     return reports.withColumn("markdown", plain_document("report_title", "sections"))
 
 
-def periodic_reports(flow: ReportFlow) -> DataFrame:
+def periodic_reports(flow: ReportFlow, closing_sections: FixedSections = CLOSING_SECTIONS) -> DataFrame:
     """As ``plain_reports`` in the periodic layout, with the period and the case volume as columns."""
 
     def fact(key: str, label: str, data_type: str) -> Column:
@@ -105,7 +105,8 @@ def periodic_reports(flow: ReportFlow) -> DataFrame:
         "report_title",
         "sections",
     )
-    return reports.withColumn("markdown", periodic_document("report_title", "start_date", "end_date", "sections"))
+    markdown = periodic_document("report_title", "start_date", "end_date", "sections", closing_sections)
+    return reports.withColumn("markdown", markdown)
 
 
 def run_reports(
@@ -133,11 +134,12 @@ def run_periodic_reports(
     output: str,
     generator: Generator | None = None,
     report_id: str = PERIODIC,
+    closing_sections: FixedSections = CLOSING_SECTIONS,
     **options,
 ) -> DataFrame:
     """Write the periodic safety report of every request for one, and return them."""
     flow = ReportFlow(rows, requests, specs, generator, **options).only(report_id)
-    return _publish_requests(flow, periodic_reports(flow), output)
+    return _publish_requests(flow, periodic_reports(flow, closing_sections), output)
 
 
 def plant_figure(system_message: str, user_message: str) -> str:

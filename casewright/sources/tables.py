@@ -1,6 +1,10 @@
 """The tables of a data folder. Each is Parquet, a file or a folder, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casewright.columns import ROW_SEQ
+from casewright.operators.cleaning import normalize_columns
 
 DELIVERY_SCHEMA = "file_id bigint, product string, file_name string, arrived_at timestamp, content binary"
 
@@ -32,5 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw adverse-event rows. Their schema comes from the files, because it matters which columns exist."""
-    return spark.read.parquet(f"{data_dir}/icsr_rows.parquet")
+    """The raw adverse-event rows. Their schema comes from the files, because it matters which columns exist.
+
+    Rows without a ``row_seq`` are taken to be stored in sheet order.
+    """
+    rows = spark.read.parquet(f"{data_dir}/icsr_rows.parquet")
+    if ROW_SEQ not in normalize_columns(rows).columns:
+        rows = rows.withColumn(ROW_SEQ, F.struct("_metadata.file_path", "_metadata.row_index"))
+    return normalize_columns(rows)

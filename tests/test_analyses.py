@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from casewright.operators.cases import first_rows
 from casewright.operators.cleaning import clean_events, normalize_columns
 from casewright.operators.facts import Analysis, fact_table
 from casewright.operators.tallies import CASES, ROWS, Tally
-from tests.builders import table, tuples
+from casewright.sources.tables import read_rows
+from tests.builders import arrow_table, table, tuples
 
 FIELDS = ("id", "receivedate", "serious", "age", "sex", "country", "reaction", "outcome", "seriousnessdeath")
 SHEET = [
@@ -105,6 +107,19 @@ def test_an_absent_column_differs_from_an_empty_one(rows):
     assert absent["case_volume"] == {"total_cases": 9, "serious_cases": 0, "non_serious_cases": 9}
 
 
+def test_single_analyses_leave_out_absent_columns_too(rows):
+    events = clean_events(rows.drop(AGE, SEX, "seriousnessother"))
+    assert analyses.age_distribution(events).isEmpty() and analyses.sex_distribution(events).isEmpty()
+    assert tuples(analyses.demographics(events).select("breakdown").distinct()) == [("top_countries",)]
+    assert [cases for *_, cases in tuples(analyses.serious_criteria(events))] == [2, 0, 0, 0, 0]
+
+
+def test_stored_rows_without_an_order_column_keep_their_stored_order(spark, tmp_path):
+    sheet = arrow_table("icsr_rows", [dict(zip(FIELDS, row)) for row in reversed(SHEET)])
+    pq.write_table(sheet.drop_columns("row_seq"), tmp_path / "icsr_rows.parquet", row_group_size=2)
+    assert tuples(analyses.case_volume(clean_events(read_rows(spark, str(tmp_path))))) == [(9, 4, 5)]
+
+
 def test_a_grouped_run_equals_separate_runs_and_null_is_a_scope(rows):
     grouped = fact_table(rows, [SEX])
     for sex in ("male", None):
