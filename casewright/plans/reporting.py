@@ -54,7 +54,7 @@ def section_verdicts(sections: str = "sections") -> Column:
 
 def _warn_of_ungrounded(audit: DataFrame, folder: str, key: Sequence[str]) -> None:
     flagged = audit.where("NOT evaluation.is_grounded").select(*key, "section_id", "evaluation.unsupported_numbers")
-    shown = write_json(flagged, folder).take(WARNINGS_IN_LOG)
+    shown = write_json(flagged, folder).orderBy(*key).take(WARNINGS_IN_LOG)
     if shown:
         lines = "\n".join(str(warning.asDict()) for warning in shown)
         log.warning("Sections state numbers that their evidence lacks. All are listed in %s:\n%s", folder, lines)

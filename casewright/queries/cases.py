@@ -18,8 +18,9 @@ from casewright.functions.fields import utc_midnight
 from casewright.models.seriousness import triage
 from casewright.operators import cases, dictionary, duplicates, quality
 from casewright.operators.joins import join_on
-from casewright.plans.stores import CaseStore, CurrentCases, write_case_listing, yearly_loads
+from casewright.plans.stores import CaseStore, CurrentCases, yearly_loads
 from casewright.queries.inputs import output_folder, read_events
+from casewright.sinks.listings import write_case_listing
 from casewright.sinks.tables import StoredTable
 from casewright.sources.tables import read_rows, read_table
 

@@ -3,6 +3,7 @@
 import json
 import re
 
+# What counts as a number in prose, by the standard and by the strict rule.
 STANDARD = re.compile(r"\b\d{1,3}(?:,\d{3})*(?:\.\d+)?\b")
 STRICT = re.compile(r"\b(?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?\b")
 

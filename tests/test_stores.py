@@ -13,6 +13,7 @@ from casewright.operators.cleaning import clean_events
 from casewright.operators.facts import fact_table
 from casewright.plans import publishing, stores
 from casewright.scratch import materialize, materialized, shared_root
+from casewright.sinks import listings
 from casewright.sinks.tables import StoredTable, SummaryTable, UpsertTable, totals_by
 from casewright.sinks.versions import current_output
 from tests.builders import json_lines, spec, strings, table, tuples, utc
@@ -123,9 +124,9 @@ def test_merging_the_same_retries_again_changes_no_text(spark, tmp_path):
 def test_one_products_listing_is_fetched_without_reading_the_rest(spark, tmp_path):
     products = ["", "5 mg/ml 0.5%", *"abcdefgh"]
     events = clean_events(table(spark, "icsr_rows", [{"product": product, "id": product} for product in products]))
-    stores.write_case_listing(case_listing(events, PER_PRODUCT), tmp_path)
+    listings.write_case_listing(case_listing(events, PER_PRODUCT), tmp_path)
     for product in products[:2]:
-        listing = stores.read_case_listing(spark, tmp_path, product)
+        listing = listings.read_case_listing(spark, tmp_path, product)
         assert tuples(listing.select("product", CASE_ID)) == [(product, product)]
     plan = listing._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(product" in plan
