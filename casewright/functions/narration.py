@@ -13,18 +13,18 @@ from casewright.functions.packets import INTEGER_PATTERN, mark_strings, unmark
 # Wording by place in the packet; {} stands for what is found there. It must stay free of digits.
 WORDING = {
     "/reporting_period": "Reporting period: {}.",
-    "/reporting_period/start_date": "from {}",
-    "/reporting_period/end_date": "to {}",
+    "/reporting_period/start_date": "first receipt {}",
+    "/reporting_period/end_date": "last receipt {}",
     "/case_volume": "Cases received: {}.",
     "/case_volume/total_cases": "{} in total",
     "/case_volume/serious_cases": "{} serious",
     "/case_volume/non_serious_cases": "{} non-serious",
-    "/demographics": "The cases divide {}.",
-    "/demographics/age_groups": "by age group into {}",
+    "/demographics": "Cases {}.",
+    "/demographics/age_groups": "by age group: {}",
     "/demographics/age_groups/NaN": "no usable age ({})",
-    "/demographics/sex": "by sex into {}",
+    "/demographics/sex": "by sex: {}",
     "/demographics/sex/NaN": "not stated ({})",
-    "/demographics/top_countries": "and by leading country into {}",
+    "/demographics/top_countries": "by leading country: {}",
     "/top_reactions": "Most reported reactions: {}.",
     "/top_serious_reactions": "Most reported serious reactions: {}.",
     "/outcomes": "Reaction outcomes: {}.",
@@ -52,7 +52,8 @@ def _describe_value(value: Column, place: Column, depth: int) -> Column:
     count = F.format_number(value.try_cast("decimal(38, 0)"), 0)
     described = F.when(value.startswith(" "), unmark(value)).when(value.rlike(INTEGER_PATTERN), count)
     if depth < PACKET_DEPTH:
-        members = F.array_join(_describe_members(value, place, depth + 1), ", ")
+        separator = F.when(value.endswith("}}"), "; ").otherwise(", ")
+        members = F.call_function("array_join", _describe_members(value, place, depth + 1), separator)
         described = described.when(value == "{}", NO_ENTRIES).when(value.startswith("{"), members)
     return described.otherwise(value)
 

@@ -43,11 +43,10 @@ def supported_numbers(drafts: DataFrame) -> DataFrame:
 
 def findings(drafts: DataFrame, *columns: str) -> DataFrame:
     """One row per draft and unsupported ``number``, with its ``occurrences`` in the text and the given columns."""
-    checked = drafts.select("*", unsupported_numbers("generated_text", "evidence_packet").alias("unsupported"))
-    stated = F.when(F.size("unsupported") > 0, number_tokens("generated_text"))
     return (
-        checked.select("draft_id", *columns, "unsupported", F.explode(stated).alias("number"))
-        .where(F.array_contains("unsupported", F.col("number")))
+        drafts.withColumn("supported", evidence_numbers("evidence_packet"))
+        .select("draft_id", *columns, "supported", F.explode(number_tokens("generated_text")).alias("number"))
+        .where("NOT array_contains(supported, number)")
         .groupBy("draft_id", *columns, "number")
         .agg(F.count("*").alias("occurrences"))
     )

@@ -128,9 +128,11 @@ def test_strip_space_knows_unicode(spark):
 
 def test_narrator_writes_readable_sentences(spark):
     packet = {"case_volume": {"total_cases": 1234567, "serious_cases": 0}, "top_reactions": {"Type 2": 1000}}
+    packet |= {"demographics": {"sex": {"male": 2, "NaN": 1}, "top_countries": {}}}
     packet |= {"outcomes": {"outcomes": {}}, "lab_24": "12345"}
     assert apply(spark, narration.narrate, [json.dumps(packet), "{}"]) == [
         "Cases received: 1,234,567 in total, 0 serious. Most reported reactions: “Type 2” (1,000). "
+        "Cases by sex: “male” (2), not stated (1); by leading country: none recorded. "
         "Reaction outcomes: none recorded. Under “lab_24”: 12345",
         narration.NO_EVIDENCE,
     ]
