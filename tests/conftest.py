@@ -12,12 +12,11 @@ pytest.register_assert_rewrite("tests.expected")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

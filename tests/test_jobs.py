@@ -261,6 +261,12 @@ def test_job(job, dataset):
     LAWS[job](job, dataset)
 
 
+@pytest.mark.parametrize("wrong", [[], [(1, 0.5)] * 2, [(2, 0.5)], [(1, 0.5001)], [(1, None)], [(1,)]])
+def test_the_comparison_notices_differences(wrong):
+    with pytest.raises(AssertionError):
+        assert_same_rows(wrong, [(1, 0.5)])
+
+
 def test_every_job_accepts_tables_without_rows(spark, tmp_path):
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, []), tmp_path / f"{name}.parquet")

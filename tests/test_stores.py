@@ -26,7 +26,7 @@ def failing(df, column):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    assert shared_root(spark).removeprefix("file:") in file
     with materialized(spark.range(3, numPartitions=1)) as stored:
         path = Path(stored.inputFiles()[0].removeprefix("file://"))
         assert path.exists()
@@ -37,6 +37,8 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert shared_root(cluster) == "hdfs:///shared"
 
 
 def test_a_batch_is_added_once_even_by_a_new_process(spark, tmp_path):
