@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from casewright.sinks.tables import FOLD_AFTER_BATCHES
+from casewright.sinks.tables import SummaryTable
 from casewright.streaming.cases import CaseVolumeMonitor, QuarterlyReactions, SeriousCaseAlerts, WorkbookIntake
 from casewright.streaming.drafts import CallFailureMonitor, GroundingAlerts, PublishGate, ReviewTurnaround
 from casewright.streaming.job import History, replay
@@ -107,17 +107,18 @@ def test_a_decision_may_come_before_its_draft_and_again_later(spark, tmp_path):
 def test_a_running_job_follows_its_source_and_folds_its_tables(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for number in range(FOLD_AFTER_BATCHES + 2):
+    for number in range(4):
         rows = arrow_table("icsr_rows", [{"row_seq": number, "receivedate": "20240101", "reaction": "Rash"}])
         pq.write_table(rows, inbox / f"{number}.parquet")
     source = spark.readStream.schema(table(spark, "icsr_rows", []).schema).option("maxFilesPerTrigger", 1)
     job = QuarterlyReactions(spark, str(tmp_path / "job"))
+    job.counts = SummaryTable(spark, job.counts.path, job.counts.combine, fold_after=2)
     query = job.start(source.parquet(str(inbox)), processingTime="0 seconds")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(job.result().select("row_count")) == [(FOLD_AFTER_BATCHES + 2,)]
+    assert tuples(job.result().select("row_count")) == [(4,)]
     assert len(list((tmp_path / "job" / "counts").glob("*-full"))) == 1
 
 
