@@ -1,8 +1,22 @@
 """Folder operations on whichever file system a path names: local, HDFS or an object store."""
 
+from urllib.parse import quote
+
+import pyarrow.fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system through which a Python task reaches ``uri``, and the location within it.
+
+    Arrow knows local and mounted folders, ``hdfs``, ``s3``, ``gs`` and ``abfs``, and raises for any other scheme.
+    """
+    scheme, location = uri.split(":", 1)
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), "/" + location.lstrip("/")
+    return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 

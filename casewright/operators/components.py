@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs a number of
-passes that is logarithmic in the length of the longest chain, and it never gathers a component in one place.
+passes that is logarithmic in the length of the longest chain, and no task holds more than one chunk of edges.
 Before each pass the leaves are set aside, so the graph shrinks as it goes; at the end they follow their parents.
 An edge always points from a ``node`` to a smaller ``parent``.
 """
@@ -15,27 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.operators.joins import skew_join
-from casewright.scratch import materialize
+from casewright.scratch import Workspace, materialize
 
 # How many edges a task holds in memory at a time.
 EDGES_PER_CHUNK = 500_000
 
 
-def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
-    """Point each node at the smallest node that these edges connect it to."""
-    names = pc.unique(pa.concat_arrays(edges.columns)).sort()
-    nodes, parents = (pc.index_in(column, names).to_numpy() for column in edges.columns)
-    root = np.arange(len(names))
-    while ((left := root[nodes]) != (right := root[parents])).any():
+def smallest_linked(size: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes in a task's memory, the smallest node that the given edges connect it to."""
+    root = np.arange(size)
+    while ((left := root[one_end]) != (right := root[other_end])).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while ((above := root[root]) != root).any():
             root = above
+    return root
+
+
+def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Point each node at the smallest node that these edges connect it to."""
+    names = pc.unique(pa.concat_arrays(edges.columns)).sort()
+    root = smallest_linked(len(names), *(pc.index_in(column, names).to_numpy() for column in edges.columns))
     members = np.flatnonzero(root != np.arange(len(names)))
     return pa.record_batch([names.take(members), names.take(root[members])], schema=edges.schema)
 
 
-def _settle(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
-    """Store the distinct edges, after contracting them chunk by chunk within each task.
+def _contract_chunks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
+    """Contract the edges chunk by chunk within each task.
 
     Like a map-side combine, the contraction leaves the components as they are and only saves passes.
     """
@@ -50,10 +55,7 @@ def _settle(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
         if chunk:
             yield _contract(pa.concat_batches(chunk))
 
-    # Sorting brings near ids together. It also makes a task that is run again cut the same chunks; a mix of two
-    # different contractions could lose edges.
-    ordered = edges.select("node", "parent").distinct().orderBy("parent", "node")
-    return materialize(ordered.mapInArrow(contract_chunks, ordered.schema).distinct())
+    return edges.mapInArrow(contract_chunks, edges.schema)
 
 
 def _move_up(edges: DataFrame, pointers: DataFrame) -> DataFrame:
@@ -85,14 +87,26 @@ def connected_components(
 ) -> DataFrame:
     """``(node, root)`` for every node that is linked to another, where ``root`` is the smallest in its component."""
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
-    edges = _settle(links.where(F.col(one_end) != F.col(other_end)).select(*ends), edges_per_chunk)
-    set_aside = []
-    while not (inner := materialize(_inner_nodes(edges))).isEmpty():
-        set_aside.append(skew_join(edges, inner, ["node"], "left_anti"))
-        core = skew_join(edges, inner, ["node"], "left_semi")
-        edges = _settle(_small_star(materialize(_large_star(core).distinct())), edges_per_chunk)
-    stars = edges
-    for leaves in reversed(set_aside):
-        stars = materialize(stars.unionByName(_move_up(leaves, stars)))
-    roots = stars.select(F.col("parent").alias("node"), "parent").distinct()
-    return stars.unionByName(roots).withColumnRenamed("parent", "root")
+    with Workspace() as space:
+        edges = space.store(links.where(F.col(one_end) != F.col(other_end)).select(*ends))
+        set_aside = []
+        while edges.count() > edges_per_chunk:
+            # Sorting brings near ids together. It also makes a task that is run again cut the same chunks; a mix
+            # of two different contractions could lose edges.
+            ordered = edges.distinct().orderBy("parent", "node")
+            edges = space.store(_contract_chunks(ordered, edges_per_chunk).distinct(), replacing=edges)
+            inner = space.store(_inner_nodes(edges))
+            if inner.isEmpty():
+                break
+            set_aside.append(space.store(skew_join(edges, inner, ["node"], "left_anti")))
+            core = skew_join(edges, inner, ["node"], "left_semi")
+            edges = space.store(_large_star(core).distinct(), replacing=edges)
+            edges = space.store(_small_star(edges), replacing=edges)
+            space.discard(inner)
+        else:
+            # What is left is a single chunk, and one contraction turns a chunk into stars.
+            edges = space.store(_contract_chunks(edges.coalesce(1), edges_per_chunk), replacing=edges)
+        for leaves in reversed(set_aside):
+            edges = space.store(edges.unionByName(_move_up(leaves, edges)), replacing=edges)
+        roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
+        return materialize(edges.unionByName(roots).withColumnRenamed("parent", "root"))

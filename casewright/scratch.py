@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewright.filesystem import Folder
 
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -40,8 +42,18 @@ class ScratchFolder(Folder):
         self._system.deleteOnExit(self._path)
 
     def store(self, df: DataFrame) -> DataFrame:
-        """Write a table into the folder and return it as read back."""
-        df.write.mode("append").parquet(self.path)
+        """Write a table into the folder and return it as read back.
+
+        Nothing reads the shuffle files behind a stored table again, so they are freed as soon as it is written.
+        """
+        settings = df.sparkSession.conf
+        freed_anyway = settings.get(FREE_SHUFFLE_FILES) == "true"
+        settings.set(FREE_SHUFFLE_FILES, "true")
+        try:
+            df.write.mode("append").parquet(self.path)
+        finally:
+            if not freed_anyway:
+                settings.set(FREE_SHUFFLE_FILES, "false")
         return df.sparkSession.read.schema(df.schema).parquet(self.path)
 
     def discard(self) -> None:
@@ -65,3 +77,29 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         yield folder.store(df)
     finally:
         folder.discard()
+
+
+class Workspace:
+    """The intermediate tables of one computation. Those that are left are removed when its ``with`` block ends."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard(*self._folders)
+
+    def store(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """As ``materialize``. ``replacing`` is an earlier table that nothing reads once this one is written."""
+        folder = ScratchFolder(df.sparkSession)
+        table = folder.store(df)
+        self._folders[table] = folder
+        if replacing is not None:
+            self.discard(replacing)
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._folders.pop(table).discard()
