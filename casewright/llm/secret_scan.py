@@ -71,7 +71,8 @@ class Ownership(NamedTuple):
 def _looks_random(value: Column, kind: Column) -> Column:
     varied = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
     # Nothing around an opaque run vouches for it, so it must also change class more often than a name or slug does.
-    jumbled = value.rlike("[a-z][A-Z]") & (4 * F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+")) > F.length(value))
+    runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+"))
+    jumbled = value.rlike("[a-z]") & value.rlike("[A-Z]") & (2 * runs > F.length(value))
     return varied & ~value.rlike(PLACEHOLDER) & ((kind != "opaque") | jumbled)
 
 
