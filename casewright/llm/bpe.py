@@ -2,7 +2,8 @@
 
 A text is split into pre-tokens, which are looked up in two tiers. A minimal perfect hash resolves those that are
 tokens as they stand. The others are merged from their bytes, which are kept in a linked list while a heap offers
-the pair of lowest rank, so a pre-token of n bytes takes O(n log n) however long it is.
+the pair of lowest rank, so a pre-token of n bytes takes O(n log n) however long it is. A task remembers the words
+that it has encoded, so most are split and looked up only once.
 """
 
 from collections.abc import Iterator, Mapping
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from casewright.llm.batches import bounded_slices, bounds_of, cut_lists, join_lists, text_slices
 from casewright.llm.corpus import text_of
 from casewright.llm.perfect_hash import MinimalPerfectHash
-from casewright.llm.vocabularies import SPLIT_PATTERN, TOKEN_IDS, TokenMemo, parse_ranks, read_vocabulary
+from casewright.llm.vocabularies import SPLIT_PATTERN, TokenMemo, cut_words, parse_ranks, read_vocabulary
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -97,10 +98,18 @@ class BytePairCodec:
         return bpe_round_trip(text_of(text))
 
     def _encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
-        look_up = TokenMemo(self._look_up)
+        encode_words = TokenMemo(self._encode_texts)
         for texts in text_slices(batches):
-            split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
-            yield join_lists(look_up(pa.concat_arrays(split)), bounds_of([len(pieces) for pieces in split]))
+            if self._pattern.pattern == SPLIT_PATTERN:
+                words, bounds = cut_words(texts, at_punctuation=True)
+                yield join_lists(encode_words(words), bounds)
+            else:
+                yield self._encode_texts(texts)
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        split = pa.array(map(self._pattern.findall, texts.cast(pa.string()).to_pylist()), pa.list_(pa.binary()))
+        pieces = split.values.dictionary_encode()
+        return join_lists(self._look_up(pieces.dictionary).take(pieces.indices), split.offsets.to_numpy())
 
     def _look_up(self, pieces: pa.BinaryArray) -> pa.ListArray:
         slots = self._whole_tokens.find(pieces)

@@ -5,6 +5,7 @@ A vocabulary file is read where the job is submitted and travels with the tasks,
 
 import base64
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -21,6 +22,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a control or white-space character can begin in UTF-8.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 # How many bytes of distinct words a task remembers.
 MEMO_BYTES = 3 * 1024 * 1024
@@ -37,16 +40,19 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
 
 
-def cut_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+def cut_words(texts: pa.Array, at_punctuation: bool = False) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut texts before each single space that leads a word. Also returns where each text's words begin.
 
-    No token of a byte-level or sentence-piece vocabulary reaches across such a cut.
+    No token of a sentence-piece vocabulary, and no match of ``SPLIT_PATTERN``, reaches across such a cut. The
+    pattern also allows cuts ``at_punctuation`` that follows a letter, which leaves fewer distinct words.
     """
     data, bounds = raw_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
     spaces = data == ord(" ")
     cuts[1:-2] = spaces[1:-1] & ~spaces[:-2] & ~MAY_BEGIN_SPACE[data[2:]]
     cuts[bounds[bounds > 0] - 1] = False
+    if at_punctuation:
+        cuts[1:-1] |= IS_LETTER[data[:-1]] & IS_PUNCTUATION[data[1:]]
     cuts[bounds] = True
     starts = np.flatnonzero(cuts)
     return cut_bytes(data, starts), np.searchsorted(starts, bounds)

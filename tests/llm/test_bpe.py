@@ -62,6 +62,13 @@ def test_encode_and_decode_work_apart(spark, codec):
     assert [text for _, text in sorted(decoded.collect())] == [(text or "").encode() for text in ODD_TEXTS]
 
 
+def test_another_split_pattern_is_applied_to_whole_texts(spark, ranks):
+    pattern = r"\S+\s*|\s+"
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    (ids,) = documents(spark, [(1, PROSE)]).select(BytePairCodec(ranks, pattern).encode()).first()
+    assert ids == library.encode_ordinary(PROSE)
+
+
 def test_unknown_ids_decode_to_null_and_no_ids_to_no_bytes(spark, codec):
     ids = spark.createDataFrame([([64],), ([64, 50_256],), ([-1],), ([None],), ([],), (None,)], "ids array<int>")
     assert [text for (text,) in ids.select(codec.decode("ids")).collect()] == [b"a", None, None, None, b"", b""]

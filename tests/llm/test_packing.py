@@ -54,7 +54,7 @@ def test_an_item_goes_to_the_fullest_bin_with_room():
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.text("a's1.é  \n\t  　\x85я", max_size=12), min_size=1, max_size=4))
 def test_cutting_texts_into_words_changes_no_token(tokenizer, texts):
-    words, bounds = cut_words(pa.array(["unused", *texts])[1:])
+    words, bounds = cut_words(pa.array(["unused", *texts])[1:], at_punctuation=True)
     for text, start, end in zip(texts, bounds, bounds[1:]):
         by_word = [tokenizer.encode(word.decode()).ids for word in words[start:end].to_pylist()]
         assert sum(by_word, []) == tokenizer.encode(text).ids
