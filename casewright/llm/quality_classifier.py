@@ -1,7 +1,8 @@
 """A quality classifier by compression: which of two Zstandard dictionaries describes a text in fewer bytes?
 
 One dictionary is trained on good texts and one on bad. A text's *margin* is its size under the bad dictionary less
-its size under the good one, divided by their sum. A logistic curve, fitted on labelled texts that the dictionaries
+its size under the good one, divided by its own size. The whole text is compressed in short blocks, since a long
+text would otherwise soon be its own dictionary. A logistic curve, fitted on labelled texts that the dictionaries
 have not seen, turns the margin into a probability (Platt, 1999). Scoring shuffles nothing.
 """
 
@@ -22,6 +23,7 @@ from casewright.scratch import Workspace
 BAD, GOOD = 0, 1
 LEVEL = 3
 DICTIONARY_BYTES = 112_640
+BLOCK_BYTES = 1024
 THRESHOLD = 0.7
 
 # The bounds on fitting, each per class: labelled documents in all, and bytes of whole texts for the dictionary.
@@ -36,18 +38,22 @@ class CompressionModel(NamedTuple):
     intercept: float = 0.0
 
     def margin(self, text: str = "text") -> Column:
-        """From -1 to 1, and higher the better the good dictionary does. An empty text has 0."""
+        """The share of a text's bytes that the good dictionary saves over the bad one. An empty text has 0."""
         dictionaries = self.bad_dictionary, self.good_dictionary
 
         @F.arrow_udf("double")
         def compression_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            compressors = [
+            bad, good = (
                 zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
                 for content in dictionaries
-            ]
+            )
+
+            def margin_of(text: bytes) -> float:
+                blocks = (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
+                return sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks) / (len(text) or 1)
+
             for texts in batches:
-                bad, good = (np.array([len(each.compress(text.as_py())) for text in texts]) for each in compressors)
-                yield pa.array((bad - good) / (bad + good))
+                yield pa.array([margin_of(text.as_py()) for text in texts], pa.float64())
 
         return compression_margin(text_of(text).cast("binary"))
 
