@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from casewright.llm.batches import sorted_groups
 from casewright.operators.joins import union_all
+from casewright.operators.sizing import broadcast_if_small
 from casewright.scratch import Workspace
 
 # Dividing a bucket copies each entry several times, so it is only tried where tiling would copy it more often.
@@ -31,7 +32,7 @@ def _sizes(entries: DataFrame, *also_by: str) -> DataFrame:
 
 def shared_buckets(entries: DataFrame, space: Workspace) -> DataFrame:
     """The entries whose bucket can hold a link, with the bucket's numbers of ``entries`` and indexed ``targets``."""
-    return entries.join(space.store(_sizes(entries)), "bucket")
+    return entries.join(broadcast_if_small(space.store(_sizes(entries))), "bucket")
 
 
 def _parts(size: str, tile_rows: int) -> Column:

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.operators.sizing import broadcast_if_small
+
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
@@ -27,13 +29,16 @@ def optional(docs: DataFrame, name: str) -> Column:
     return (F.col(name) if name in docs.columns else F.lit(None)).cast("string")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to a table with at most one row per ``DOCUMENT_KEY``.
+def keyed(docs: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """``(key, document)``. The documents' own columns travel in a struct, where their names cannot clash."""
+    more = [optional(docs, name).alias(name) for name in also_by]
+    return docs.select(F.struct(*document_key(), *more).alias("key"), F.struct("*").alias("document"))
+
 
-    The documents' own columns travel in the struct ``document``, so their names cannot clash with the findings'.
-    """
-    keyed = docs.select(F.struct(*document_key()).alias("key"), F.struct("*").alias("document"))
-    return keyed.join(findings.withColumn("key", F.struct(*DOCUMENT_KEY)).drop(*DOCUMENT_KEY), "key", how)
+def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``keyed`` documents to a stored table that has the fields of their key, and one row for each at most."""
+    key = documents.schema["key"].dataType.names
+    return documents.join(broadcast_if_small(findings.withColumn("key", F.struct(*key)).drop(*key)), "key", how)
 
 
 def with_new_text(joined: DataFrame, columns: Sequence[str]) -> DataFrame:

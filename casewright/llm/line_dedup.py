@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.buckets import divide_crowded, shared_buckets, spanning_links
-from casewright.llm.corpus import DOCUMENT_KEY, document_key, text_of, with_findings, with_new_text
+from casewright.llm.corpus import DOCUMENT_KEY, document_key, keyed, text_of, with_findings, with_new_text
 from casewright.llm.edit_distance import shared_prefix, within_edits
 from casewright.operators.components import connected_components
+from casewright.operators.sizing import broadcast_if_small
 from casewright.scratch import Workspace, materialize
 
 MAX_EDITS = 2
@@ -125,7 +126,7 @@ def link_lines(
     with Workspace() as space:
         entries = space.store(_by_segment(whole, max_edits, allowed).select("bucket", "node", "indexed", "probe"))
         shared = space.store(shared_buckets(entries, space), replacing=entries)
-        members = shared.join(lines.selectExpr("node", "line"), "node")
+        members = lines.select("node", "line").join(broadcast_if_small(shared), "node")
         members = members.withColumns({"rest": F.col("line"), "size": F.length("line")})
         members = divide_crowded(members, partial(_divide, max_edits=max_edits), space, tile_rows)
         return connected_components(spanning_links(members, "line", connect, tile_rows), "node", "partner")
@@ -149,7 +150,7 @@ def first_occurrences(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edi
 
 def _without_repeats(docs: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """Each ``document`` with its ``new_text`` and its numbers of lines with a word, before and after."""
-    joined = with_findings(docs, first_occurrences(docs, max_edits, chars_per_edit))
+    joined = with_findings(keyed(docs), first_occurrences(docs, max_edits, chars_per_edit))
     split = joined.select(
         "document",
         F.coalesce("line_numbers", F.array()).alias("firsts"),

@@ -1,8 +1,9 @@
-"""Rule-based quality filtering by how well public tokenizers cope with a text. It shuffles nothing.
+"""Rule-based quality filtering by how well public tokenizers cope with a text.
 
 Vocabularies were learnt from ordinary prose, so they cut markup, noise and shouting into many small tokens, spell
-damaged text out in bytes, and see little variety in spam. What is usual differs by writing system, so the limits
-are bands per script, which a language may override.
+damaged text out in bytes, and see little variety in spam. What is usual differs by writing system and by language,
+so there are two kinds of band: wide, fixed ones per script, and within those a narrower one for each language,
+which is read off the whole corpus. Only measures are shuffled for that, never text.
 """
 
 import math
@@ -22,9 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 
 from casewright.llm.batches import bounded_slices, join_lists
-from casewright.llm.corpus import optional, text_of
+from casewright.llm.corpus import DOCUMENT_KEY, document_key, keyed, optional, text_of, with_findings
 from casewright.llm.vocabularies import SPLIT_PATTERN, TOKEN_IDS, TokenMemo, cut_words, parse_ranks, read_vocabulary
+from casewright.operators.joins import skew_join
 from casewright.operators.sizing import use_all_cores
+from casewright.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -67,17 +70,27 @@ BANDS = {
 
 
 class QualityRules(NamedTuple):
-    """A sentence-piece model with byte fallback, a byte-level rank file, and the bands that suit the two."""
+    """A sentence-piece model with byte fallback, a byte-level rank file, and the bands that suit the two.
+
+    A language gets a band of its own once ``min_language_texts`` distinct texts of it pass the fixed rules. A text
+    falls out of that band if a measure lies below the language's median by more than ``spreads`` interquartile
+    ranges, and by more than the share ``least_shortfall``. The measures of texts with fewer than ``steady_words``
+    words scatter more, so those may fall further.
+    """
 
     piece_model: str = "piece_bpe_32k.model"
     rank_file: str = "byte_bpe_multi_50k.tiktoken"
     bands: Mapping[str, Band] = BANDS
+    min_language_texts: int = 50
+    spreads: float = 3.0
+    least_shortfall: float = 0.06
+    steady_words: int = 200
 
 
 ASSESSMENT = pa.struct(
     {
         **dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], pa.int64()),
-        **dict.fromkeys(["base_failed", "kept"], pa.bool_()),
+        "base_failed": pa.bool_(),
         **dict.fromkeys(["reason", "band"], pa.string()),
         **dict.fromkeys(["chars_per_token", "fallback_share", "token_entropy", "entropy_share"], pa.float64()),
     }
@@ -159,7 +172,7 @@ def _script_numbers(scripts: list[str]) -> np.ndarray:
 
 
 def _reason(found: dict, band: Band) -> str | None:
-    """The first rule that a text breaks."""
+    """The first fixed rule that a text breaks."""
     broken = {
         "too_few_words": found["n_words"] < MIN_WORDS,
         "repeated_words": found["base_failed"],
@@ -171,7 +184,7 @@ def _reason(found: dict, band: Band) -> str | None:
     return next(filter(broken.get, broken), None)
 
 
-def _assessment(docs: DataFrame, rules: QualityRules) -> Column:
+def _assessment(rules: QualityRules) -> Column:
     vocabularies = read_vocabulary(rules.piece_model), read_vocabulary(rules.rank_file)
     bands = {"Other": BANDS["Other"], **rules.bands}
     scripts = [*(name for name in bands if "-" not in name and name != "Other"), "Other"]
@@ -182,8 +195,7 @@ def _assessment(docs: DataFrame, rules: QualityRules) -> Column:
         script = scripts[np.bincount(numbers, minlength=2)[1:].argmax()]
         band = f"{language}-{script}" if f"{language}-{script}" in bands else script
         found = _word_counts(text) | measures
-        reason = _reason(found, bands[band])
-        return found | {"kept": reason is None, "reason": reason, "band": band}
+        return found | {"reason": _reason(found, bands[band]), "band": band}
 
     @F.arrow_udf(from_arrow_type(ASSESSMENT))
     def assess(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -194,23 +206,48 @@ def _assessment(docs: DataFrame, rules: QualityRules) -> Column:
                 measures = fertility.measure(texts[rows])
                 yield pa.array(map(judge, texts[rows].to_pylist(), languages[rows].to_pylist(), measures), ASSESSMENT)
 
-    # Otherwise Spark would move a filter on the verdict to before a repartition, or compute it a second time.
-    return assess.asNondeterministic()(text_of(), optional(docs, "lang"))
+    return assess("text", "lang")
+
+
+def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each row's document key, ``lang`` and ``ASSESSMENT``, with the ``reason`` from either kind of band."""
+    texts = docs.select(*document_key(), optional(docs, "lang").alias("lang"), text_of().alias("text"))
+    assessed = use_all_cores(texts, "doc_id").withColumn("assessment", _assessment(rules))
+    measured = materialize(assessed.select(*DOCUMENT_KEY, "lang", "assessment.*"))
+
+    language = ["lang", "band"]
+    reasons = {"chars_per_token": "short_tokens_for_language", "entropy_share": "low_entropy_for_language"}
+    # Rounding bounds the number of distinct values, so the quartiles of all texts come from small histograms.
+    quartiles = [F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in reasons]
+    sound = measured.where("reason IS NULL").select(*language, "text_hash", *reasons).distinct()
+    usual = sound.groupBy(*language).agg(F.count("*").alias("texts"), *quartiles)
+    usual = materialize(usual.where(F.col("texts") >= rules.min_language_texts))
+
+    def falls_short(name: str) -> Column:
+        lower, median, upper = (F.col(f"usual_{name}")[place] for place in range(3))
+        leeway = F.greatest(rules.spreads * (upper - lower), rules.least_shortfall * median)
+        scatter = F.sqrt(F.greatest(F.try_divide(F.lit(rules.steady_words), "n_words"), F.lit(1)))
+        return F.col(name) < median - leeway * scatter
+
+    reason = F.coalesce("reason", *[F.when(falls_short(name), reason) for name, reason in reasons.items()])
+    judged = skew_join(measured, usual, language, "left", spread_by=DOCUMENT_KEY).withColumn("reason", reason)
+    return judged.withColumn("kept", F.isnull("reason"))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per input row: ``doc_id`` and the fields of ``ASSESSMENT``, measured on the whole text.
+    """One row per input row: ``doc_id``, the fields of ``ASSESSMENT``, measured on the whole text, and ``kept``.
 
     ``base_failed`` means fewer than 50 words, or over half of them in 3-word windows that occur twice. ``kept``
-    also needs the measures to lie in the ``band`` of the script with most letters; ``reason`` says why not. On a
-    tie, or without letters, the band listed first applies. A null or missing ``lang`` leaves the script's own
-    band. A null or empty text measures 0 throughout and fails. Rows are judged alone, so repeats stay repeated and
-    an empty table gives no rows. Other columns are ignored.
+    also needs the measures to lie in the ``band`` of the script with most letters, and in that of the language;
+    ``reason`` says why not. On a tie, or without letters, the script listed first applies. A null or missing
+    ``lang`` is a language like any other. A null or empty text measures 0 throughout and fails. Repeated rows stay
+    repeated but shape a band only once. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = use_all_cores(docs.select("doc_id", "text", optional(docs, "lang").alias("lang")), "doc_id")
-    return texts.select("doc_id", _assessment(texts, rules).alias("assessment")).select("doc_id", "assessment.*")
+    counts_end = ASSESSMENT.get_field_index("reason")
+    return _judged(docs, rules).select("doc_id", *ASSESSMENT.names[:counts_end], "kept", *ASSESSMENT.names[counts_end:])
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, unchanged and with all their columns."""
-    return use_all_cores(docs, "doc_id").where(_assessment(docs, rules)["kept"])
+    rejected = _judged(docs, rules).where("NOT kept").select(*DOCUMENT_KEY, "lang").distinct()
+    return with_findings(keyed(docs, ["lang"]), materialize(rejected), "left_anti").select("document.*")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewright.llm.corpus import DOCUMENT_KEY, document_key, optional, text_of, with_findings, with_new_text
+from casewright.llm.corpus import DOCUMENT_KEY, document_key, keyed, optional, text_of, with_findings, with_new_text
 from casewright.operators.sizing import use_all_cores
 from casewright.scratch import Workspace, materialize
 
@@ -171,7 +171,8 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), keep_exa
     def between(start: Column, end: Column) -> Column:
         return F.substring("bytes", (start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
-    joined = with_findings(docs, materialize(masks)).withColumn("bytes", text_of("document.text").cast("binary"))
+    joined = with_findings(keyed(docs), materialize(masks))
+    joined = joined.withColumn("bytes", text_of("document.text").cast("binary"))
     visible = F.transform("gaps", lambda part: between(part["hidden_to"], part["value_byte"]))
     masked = F.array_join(F.array_append(visible, between(F.col("tail"), F.length("bytes"))), MASK)
     return with_new_text(joined.withColumn("new_text", F.coalesce(masked, "document.text")), docs.columns)

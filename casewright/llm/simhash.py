@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from casewright.llm.buckets import divide_crowded, shared_buckets, spanning_links
-from casewright.llm.corpus import DOCUMENT_KEY, document_key, text_of, with_findings
+from casewright.llm.corpus import DOCUMENT_KEY, document_key, keyed, text_of, with_findings
 from casewright.operators.components import connected_components, smallest_linked
 from casewright.operators.sizing import use_all_cores
 from casewright.scratch import Workspace, materialize
@@ -122,5 +122,6 @@ def drop_near_duplicates(
     """
     first = F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("first")
     winners = _grouped(docs, shingle_words, max_distance).groupBy("root").agg(first)
-    kept = with_findings(docs, materialize(winners.select("first.doc_id", "first.text_hash")), "left_semi")
-    return kept.dropDuplicates(["key"]).select("document.*")
+    once = keyed(docs).dropDuplicates(["key"])
+    kept = with_findings(once, materialize(winners.select("first.doc_id", "first.text_hash")), "left_semi")
+    return kept.select("document.*")

@@ -69,6 +69,15 @@ def test_prose_is_kept_in_any_script_and_junk_is_rejected_with_its_reason(spark)
     assert sorted(drop_low_quality(docs, rules).collect()) == sorted(docs.where("doc_id < 3").collect())
 
 
+def test_a_language_gets_its_band_from_the_corpus_and_copies_do_not_move_it(unhelpful_spark):
+    chance = random.Random(9)
+    prose = [(number, shuffled_prose(chance, 250), "en") for number in range(60)]
+    menu = shuffled_prose(chance, 250).replace(" ", " |")
+    rows = [*prose, *[(number, menu, "en") for number in range(100, 160)], (200, menu, None)]
+    assessed = assess_quality(documents(unhelpful_spark, rows, "lang")).orderBy("doc_id").collect()
+    assert [row.reason for row in assessed] == [None] * 60 + ["short_tokens_for_language"] * 60 + [None]
+
+
 def test_entropy_is_that_of_tokenizing_the_whole_text(spark):
     ids = SentencePieceProcessor(model_proto=read_vocabulary("piece_bpe_32k.model")).encode(PROSE)
     entropy = -sum(count / len(ids) * math.log2(count / len(ids)) for count in Counter(ids).values())
