@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casewright.functions.common import ColumnOrName, constant
-from casewright.functions.packets import INTEGER_PATTERN, mark_strings, unmark
+from casewright.functions.packets import INTEGER_PATTERN, JSON_STRING, leading_string
+from casewright.functions.text import matches
 
 # Wording by place in the packet; {} stands for what is found there. It must stay free of digits.
 WORDING = {
@@ -37,6 +38,10 @@ WORDING = {
     "/serious_criteria/seriousnessdisabling": "disability ({})",
     "/serious_criteria/seriousnesscongenitalanomali": "congenital anomaly ({})",
     "/serious_criteria/seriousnessother": "other grounds ({})",
+    "/fifteen_day_alerts": "Serious cases by the timing of their expedited report: {}.",
+    "/monthly_case_trend": "Cases by month of receipt: {}.",
+    "/emerging_reactions": "Reactions that rose most against the year before, with the increase: {}.",
+    "/organ_class_tabulation": "Reactions by organ class: {}.",
 }
 NO_ENTRIES = "none recorded"
 NO_EVIDENCE = "No figures were requested for this section."
@@ -44,33 +49,41 @@ NO_EVIDENCE = "No figures were requested for this section."
 # Evidence key, subkey, label.
 PACKET_DEPTH = 3
 
-# A line break inside a label that would make Markdown see a heading.
-HEADING_BREAK = r"[\r\n](?=\s*+[#=-])"
+# A line break inside a label that would make Markdown see a heading: before '#', or a line of only '=' or only '-'.
+HEADING_BREAK = r"[\r\n](?=\s*(?:#|(?:=+|-+)[^\S\r\n]*(?![^\r\n])))"
+
+
+def _member_pattern(depth: int) -> str:
+    """A member of a JSON object that lies at the given depth of a packet. Group 1 is its value."""
+    nested = ""
+    for _ in range(PACKET_DEPTH - depth):
+        nested = rf'|\{{(?:[^"{{}}]++|{JSON_STRING}{nested})*+\}}'
+    return rf'{JSON_STRING}:\s*+({JSON_STRING}|[^",{{}}]++{nested})'
 
 
 def _describe_value(value: Column, place: Column, depth: int) -> Column:
     count = F.format_number(value.try_cast("decimal(38, 0)"), 0)
-    described = F.when(value.startswith(" "), unmark(value)).when(value.rlike(INTEGER_PATTERN), count)
+    described = F.when(value.startswith('"'), leading_string(value)).when(value.rlike(INTEGER_PATTERN), count)
     if depth < PACKET_DEPTH:
         separator = F.when(value.endswith("}}"), "; ").otherwise(", ")
         members = F.call_function("array_join", _describe_members(value, place, depth + 1), separator)
         described = described.when(value == "{}", NO_ENTRIES).when(value.startswith("{"), members)
-    return described.otherwise(value)
+    return F.coalesce(described, value)
 
 
-def _describe_members(marked_object: Column, parent: Column, depth: int) -> Column:
-    def describe(member: Column) -> Column:
-        name = unmark(member["key"])
+def _describe_members(json_object: ColumnOrName, parent: Column, depth: int) -> Column:
+    def describe(name: Column, json_value: Column) -> Column:
         place = F.concat_ws("/", parent, name)
-        value = _describe_value(member["value"], place, depth)
-        wording = F.try_element_at(constant(WORDING, "map<string, string>"), place)
-        plain = F.format_string("Under “%s”: %s" if depth == 1 else "“%s” (%s)", name, value)
-        return F.nvl2(wording, F.replace(wording, F.lit("{}"), value), plain)
+        wording = F.split(F.try_element_at(constant(WORDING, "map<string, string>"), place), r"\{\}")
+        before, after = ("Under “%s”: ", "") if depth == 1 else ("“%s” (", ")")
+        around = F.coalesce(wording, F.array(F.format_string(before, name), F.lit(after)))
+        return F.call_function("array_join", around, _describe_value(json_value, place, depth))
 
-    return F.transform(F.map_entries(F.from_json(marked_object, "map<string, string>")), describe)
+    names = F.transform(matches(json_object, _member_pattern(depth)), leading_string)
+    return F.zip_with(names, matches(json_object, _member_pattern(depth), 1), describe)
 
 
 def narrate(packet: ColumnOrName) -> Column:
-    """One sentence for each evidence key of a packet. The text is never empty and holds no heading."""
-    prose = F.array_join(_describe_members(mark_strings(packet), F.lit(""), 1), " ")
-    return F.regexp_replace(F.regexp_replace(prose, HEADING_BREAK, " "), r"\A\z", NO_EVIDENCE)
+    """One sentence for each evidence key of a packet. The text is never null or empty, and holds no heading."""
+    prose = F.array_join(_describe_members(packet, F.lit(""), 1), " ")
+    return F.regexp_replace(F.regexp_replace(prose, f"(?U){HEADING_BREAK}", " "), r"\A\z", NO_EVIDENCE)

@@ -2,13 +2,13 @@
 
 Packets stay JSON text. Parsing them into a typed value would lose what the checks depend on: the order of keys
 and how each number is written (``22`` is not ``22.0``). Scanning for literals also reaches any depth without
-recursion. Null or invalid JSON holds nothing.
+recursion, and knows no limit on the length of a key or number. Null or invalid JSON holds nothing.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casewright.functions.common import ColumnOrName, as_column, let, no_strings, sorted_set
+from casewright.functions.common import ColumnOrName, as_column, no_strings, sorted_set
 from casewright.functions.text import matches, number_tokens
 
 JSON_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
@@ -18,24 +18,53 @@ JSON_NUMBER = r"-?\d[\d.eE+-]*+"
 STRICT_QUOTING = r"""\A[^"']*+(?:"[^"\\\x00-\x1f]*+(?:\\[^'][^"\\\x00-\x1f]*+)*+"[^"']*+)*+\z"""
 INTEGER_PATTERN = r"\A-?\d+\z"
 
+# The literals of JSON exactly as RFC 8259 allows them.
+VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+VALID_SCALAR = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null"
+# In an outline a string is "" and any other literal 0. A leaf is a value with the brackets that open and close at it.
+LEAF = r'(?:\[(?!\])|\{"":)*+(?:""|0|\[\]|\{\})[\]}]*+'
+OUTLINE = rf'\A{LEAF}(?:,(?:"":)?+{LEAF})*+\z'
+
 
 def json_string(text: ColumnOrName) -> Column:
     """The text as a quoted JSON string."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def is_json(packet: ColumnOrName) -> Column:
-    """Whether the text is exactly one well-formed JSON value.
+def _parser_accepts(packet: Column) -> Column:
+    """A quick proof of being JSON, for values within the parser's limits on depth and length.
 
     Spark's parser forgives single quotes and raw control characters, which the pattern rules out. It also stops
     reading at the first closing bracket that balances, so the value must fill one place in two different lists.
     """
-    packet = as_column(packet)
     alone = F.json_array_length(F.concat(F.lit("["), packet, F.lit("]")))
     followed = F.json_array_length(F.concat(F.lit("["), packet, F.lit(",0]")))
     return alone.eqNullSafe(1) & followed.eqNullSafe(2) & packet.rlike(STRICT_QUOTING)
 
 
+def _follows_grammar(packet: Column) -> Column:
+    """Whether the text is JSON, at any depth and length: patterns check what is local, and a stack the brackets.
+
+    A comma counts as closing and reopening its container, which checks that it stands in the right kind.
+    """
+    outline = F.regexp_replace(F.regexp_replace(packet, VALID_STRING, '""'), VALID_SCALAR, "0")
+    outline = F.translate(outline, " \t\r\n", "")
+    reopened = F.replace(F.replace(outline, F.lit(',"":'), F.lit("}{")), F.lit(","), F.lit("]["))
+
+    def step(owed: Column, run: Column) -> Column:
+        opened = F.concat(F.reverse(F.translate(run, "[{", "]}")), owed)
+        return F.when(run.rlike(r"\A[\[{]"), opened).when(owed.startswith(run), F.substr(owed, F.length(run) + 1))
+
+    runs = matches(F.translate(reopened, '":0', ""), r"[\[{]++|[\]}]++")
+    return outline.rlike(OUTLINE) & F.aggregate(runs, F.lit(""), step).eqNullSafe("")
+
+
+def is_json(packet: ColumnOrName) -> Column:
+    """Whether the text is exactly one well-formed JSON value."""
+    packet = as_column(packet)
+    return packet.isNotNull() & (_parser_accepts(packet) | _follows_grammar(packet))
+
+
 def _if_json(packet: ColumnOrName, strings: Column) -> Column:
     return F.when(is_json(packet), strings).otherwise(no_strings())
 
@@ -45,7 +74,13 @@ def _captured(packet: ColumnOrName, pattern: str) -> Column:
 
 
 def _decoded(literals: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), F.array_join(literals, ","), F.lit("]")), "array<string>")
+    listed = F.concat(F.lit("["), F.array_join(literals, ","), F.lit("]"))
+    return F.from_json(listed, "array<string>", {"maxStringLen": str(2**31 - 1)})
+
+
+def leading_string(json_text: Column) -> Column:
+    """The decoded string with which a piece of JSON begins, such as the key of a member."""
+    return F.get(_decoded(F.array(F.regexp_extract(json_text, JSON_STRING, 0))), 0)
 
 
 def _strings(packet: ColumnOrName) -> Column:
@@ -77,26 +112,26 @@ def evidence_numbers(packet: ColumnOrName, strict: bool = False) -> Column:
     return _if_json(packet, sorted_set(F.concat(stated, _numbers(packet))))
 
 
-def mark_strings(packet: ColumnOrName) -> Column:
-    """The packet with a space put at the start of each key and string.
-
-    Once members are read as text, that space is what tells the string ``"12"`` from the number ``12``.
-    """
-    return F.regexp_replace(packet, f'"({JSON_STRING_BODY})"', '" $1"')
-
-
-def unmark(text: Column) -> Column:
-    """A key or string of a marked packet, as it was."""
-    return F.substr(text, F.lit(2))
-
-
 def integer_members(packet: ColumnOrName, *objects: str) -> Column:
     """``(name, count)`` for each member of the named top-level objects whose value is a JSON integer, as text."""
-    no_members = F.expr("CAST(array() AS array<struct<key: string, value: string>>)")
-    schema = ", ".join(f"` {key}` map<string, string>" for key in objects)
-    parsed = F.from_json(F.when(is_json(packet), mark_strings(packet)), schema)
-    members = let(parsed, lambda top: F.concat(*[F.nvl(F.map_entries(top[f" {key}"]), no_members) for key in objects]))
+    pieces = _if_json(packet, matches(packet, rf"{JSON_STRING}(?:\s*+:\s*+(?:{JSON_NUMBER}|\{{)?+)?+|[\[\]{{}}]"))
+    integer_value = r":\s*+(-?\d++)\z"
+
+    def step(state: Column, piece: Column) -> Column:
+        depth, inside, found = state["depth"], state["inside"], state["found"]
+        change = F.when(piece.endswith("{") | (piece == "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        enters = piece.endswith("{") & leading_string(piece).isin(*objects).eqNullSafe(True)
+        is_member = inside & (depth == 2) & piece.rlike(integer_value)
+        return F.struct(
+            (depth + change).alias("depth"),
+            F.when(depth == 1, enters).otherwise(inside).alias("inside"),
+            F.when(is_member, F.array_append(found, piece)).otherwise(found).alias("found"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("inside"), no_strings().alias("found"))
     return F.transform(
-        F.filter(members, lambda member: member["value"].rlike(INTEGER_PATTERN)),
-        lambda member: F.struct(unmark(member["key"]).alias("name"), member["value"].alias("count")),
+        F.aggregate(pieces, start, step)["found"],
+        lambda member: F.struct(
+            leading_string(member).alias("name"), F.regexp_extract(member, integer_value, 1).alias("count")
+        ),
     )

@@ -22,50 +22,79 @@ from casewright.functions.packets import (
     packet_literals,
 )
 from casewright.functions.text import NUMBER_PATTERN, cosine_similarity, matches, number_regex, words
+from casewright.operators.dictionary import REACTION_KINDS
 from casewright.operators.joins import skew_join
 from casewright.scratch import materialize
 
 # A number belongs to the reaction before it if it starts within this many characters.
 CLAIM_REACH = 20
 
-# The kinds of dictionary entry that a text can name as a reaction.
-REACTION_KINDS = ("preferred", "synonym")
+# A percentage and its base can be compared in 64-bit integers if they have at most this many digits together.
+LONG_DIGITS = 16
 
 
-def _is_derived(token: str, base: str | None, integers: list[str]) -> bool:
+def _is_derived(token: str, base: str, integers: list[str]) -> bool:
     """Whether some count out of ``base``, as a percentage, is within half a unit of the token's last digit."""
-    if base is None or not token.isascii():
-        return False
-    total, share = int(base), Fraction(Decimal(token)) / 100
+    total, share = int(Decimal(base)), Fraction(Decimal(token)) / 100
     slack = Fraction(1, 200 * 10 ** len(token.partition(".")[2]))
     lowest, highest = max(0, ceil((share - slack) * total)), min(total, floor((share + slack) * total))
-    return any(lowest <= int(count) <= highest for count in integers)
+    return any(lowest <= int(Decimal(count)) <= highest for count in integers)
 
 
-def _are_derived(tokens: pa.Array, bases: pa.Array, integers: pa.Array) -> pa.Array:
-    return pa.array(map(_is_derived, tokens.to_pylist(), bases.to_pylist(), integers.to_pylist()), pa.bool_())
+def _derived_at_any_length(oversized: pa.Array) -> pa.Array:
+    """The derived tokens of each ``(tokens, base, integers)``. Nearly all rows are null, and are not looked at."""
+    derived = [
+        [token for token in draft["tokens"] if _is_derived(token, draft["base"], draft["integers"])]
+        for draft in oversized.drop_null().to_pylist()
+    ]
+    given = oversized.is_valid().to_numpy(zero_copy_only=False)
+    return pa.array(derived, pa.list_(pa.string())).take(pa.array(given.cumsum() - 1, mask=~given))
+
+
+def _derived_in_longs(token: Column) -> Column:
+    """As ``_is_derived``, multiplied out so that only whole numbers occur."""
+    base, digits = F.col("base").cast("long"), F.replace(token, F.lit(".")).cast("long")
+    whole = F.concat(F.lit("100"), F.repeat(F.lit("0"), F.length(F.regexp_extract(token, r"\.(.*)", 1)))).cast("long")
+    counts = F.transform("integers", lambda count: count.try_cast("long"))
+    return F.exists(counts, lambda n: F.when(n.between(0, base), 2 * F.abs(whole * n - digits * base) <= base))
 
 
 def check_percentages(drafts: DataFrame) -> DataFrame:
     """Each percentage in a text: 'derived' if it is some count of the packet over its total cases, else 'wrong'.
 
-    It is 'no_base' if the packet has no total. Only the comparison itself runs in Python: it must be exact for
-    numbers of any length, and Spark's decimals end at 38 digits.
+    It is 'no_base' if the packet has no total. The arithmetic is exact. It runs in the JVM, except for figures so
+    long that it would overflow there.
     """
     totals = F.filter(integer_members("evidence_packet", "case_volume"), lambda member: member["name"] == "total_cases")
-    total = F.try_element_at(totals, F.lit(-1))["count"]
-    tokens = matches("generated_text", number_regex() + "%?")
-    percentages = (
-        drafts.where(F.col("generated_text").contains("%"))
-        .withColumn("base", F.regexp_substr(total, F.lit(r"\A[1-9]\d*")))
-        .withColumn("integers", packet_integers("evidence_packet"))
-        .select("draft_id", "base", "integers", F.posexplode(tokens).alias("place", "written"))
+    read = F.struct(
+        F.regexp_extract(F.try_element_at(totals, F.lit(-1))["count"], r"\A[1-9]\d*", 0).alias("base"),
+        packet_integers("evidence_packet").alias("integers"),
+        F.transform(matches("generated_text", number_regex() + "%?"), lambda n: F.replace(n, F.lit(","))).alias("all"),
+    )
+    with_percent = drafts.where(F.col("generated_text").contains("%"))
+    parsed = with_costly_column(with_percent, "read", read).select("draft_id", "read.*")
+
+    def fits(token: Column) -> Column:
+        return F.length(token) + F.length("base") <= LONG_DIGITS
+
+    has_base = F.col("base") != ""
+    checkable = F.filter(F.array_distinct("all"), lambda written: has_base & written.rlike(r"\A[0-9.]++%"))
+    tokens = F.transform(checkable, lambda written: F.replace(written, F.lit("%")))
+    too_long = F.filter(tokens, lambda token: ~fits(token))
+    oversized = F.when(F.size(too_long) > 0, F.struct(too_long.alias("tokens"), "base", "integers"))
+    derived = {
+        "short": F.filter(tokens, lambda token: F.when(fits(token), _derived_in_longs(token)).eqNullSafe(True)),
+        "long": F.arrow_udf(_derived_at_any_length, "array<string>")(oversized),
+    }
+    token = F.replace("written", F.lit("%"))
+    is_derived = F.array_contains("short", token) | F.array_contains("long", token)
+    verdict = F.when(is_derived, "derived").when(has_base, "wrong").otherwise("no_base")
+    return (
+        parsed.withColumns(derived)
+        .select("draft_id", "base", *derived, F.posexplode("all").alias("place", "written"))
         .where(F.col("written").endswith("%"))
-        .withColumn("token", F.translate("written", ",%", ""))
+        .select("draft_id", (F.col("place") + 1).alias("token_ord"), token.alias("token"), verdict.alias("verdict"))
     )
-    derived = F.arrow_udf(_are_derived, "boolean")("token", "base", "integers")
-    verdict = F.when(F.isnull("base"), "no_base").when(derived, "derived").otherwise("wrong")
-    return percentages.select("draft_id", (F.col("place") + 1).alias("token_ord"), "token", verdict.alias("verdict"))
 
 
 def term_mentions(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from casewright.scratch import materialize
 
 UNCLASSIFIED = "Unclassified"
 
+# The kinds of entry that a sheet or a text can name as a reaction.
+REACTION_KINDS = ("preferred", "synonym")
+
 # Each pass lengthens the stretch of the hierarchy that a term has looked along by this factor.
 REACH_PER_PASS = 4
 
@@ -95,3 +98,48 @@ def spelling_suggestions(events: DataFrame, dictionary: DataFrame) -> DataFrame:
         .selectExpr("spelling", "row_count", "name AS suggestion", "term_code")
         .distinct()
     )
+
+
+def _cell_items(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(cell, items)`` for distinct ``(cell, reaction)``, where ``cell`` is a digest that stands for the text."""
+    entries = dictionary.where(F.col("term_kind").isin(*REACTION_KINDS)).groupBy(_lookup_name("term_name"))
+    terms = materialize(entries.agg(F.min(F.struct("term_code", "term_name")).alias("term")))
+    most_pieces = terms.agg(F.max(F.size(F.split("name", ",")))).first()[0] or 1
+    runs = (
+        cells.select("cell", F.split("reaction", ",").alias("pieces"))
+        .selectExpr("*", "posexplode(pieces) AS (start, piece)")
+        .where("trim(piece) != ''")
+        .selectExpr("*", f"explode(sequence(start + 1, least(start + {most_pieces}, size(pieces)))) AS stop")
+        .selectExpr("cell", "start", "stop", "trim(array_join(slice(pieces, start + 1, stop - start), ',')) AS text")
+    )
+    matched = skew_join(runs.select("*", _lookup_name("text")), terms, ["name"], "left")
+    candidates = matched.where("term IS NOT NULL OR stop = start + 1").groupBy("cell")
+    longest_first = F.expr("sort_array(collect_list((start, -stop AS shortness, stop, text, term))) AS candidates")
+    # Only the numbers of the candidates that an earlier item overlaps are gathered, and most cells have none.
+    overlapped = """
+        aggregate(
+            sequence(0, size(candidates) - 1),
+            (0 AS stop, CAST(array() AS array<int>) AS numbers),
+            (used, n) -> if(
+                candidates[n].start < used.stop,
+                (used.stop AS stop, array_append(used.numbers, n) AS numbers),
+                (candidates[n].stop AS stop, used.numbers AS numbers)
+            )
+        ).numbers
+    """
+    items = f"transform(array_except(sequence(0, size(candidates) - 1), {overlapped}), n -> candidates[n]) AS items"
+    return candidates.agg(longest_first).selectExpr("cell", items)
+
+
+def split_reactions(events: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each row, once for each reaction that its cell lists between commas.
+
+    From left to right, an item is the longest run of pieces that is a dictionary term, so terms that hold commas
+    stay whole; any other piece that is not blank is an item without a term. Each distinct cell is split once.
+    """
+    reported = events.dropna(subset="reaction").withColumn("cell", F.unhex(F.sha2("reaction", 256)))
+    split = materialize(_cell_items(reported.select("cell", "reaction").distinct(), dictionary))
+    rows = skew_join(reported.select(*columns, "cell"), split, ["cell"])
+    return rows.select(*columns, F.posexplode("items").alias("place", "item")).select(
+        *columns, (F.col("place") + 1).alias("item_ord"), F.col("item.text").alias("reaction"), "item.term.*"
+    )

@@ -1,4 +1,4 @@
-"""Tracing each number in a text back to the places in the packet that support it."""
+"""Tracing numbers between a text and the places of its packet: which support it, and which it leaves out."""
 
 import json
 import re
@@ -9,48 +9,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.common import sorted_set, with_costly_column
+from casewright.functions.grounding import has_failed
 from casewright.functions.packets import is_json
 from casewright.functions.text import number_tokens, sentences
 
 PLACES_TYPE = "array<struct<path: string, text: string, is_number: boolean>>"
+JSON_TOKEN = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*")\s*(:?)|(-?\d[\d.eE+-]*)|([\[\]{},])')
 DIGIT = re.compile(r"\d")
 LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 def _places_with_digits(packet: str) -> Iterator[tuple[str, str, bool]]:
-    """``(path, text, is_number)`` for the keys, strings and numbers of a packet that hold a digit."""
-    # Numbers are kept as written, as bytes; objects become tuples of pairs, so a repeated key loses nothing.
-    pending = [((), json.loads(packet, parse_int=str.encode, parse_float=str.encode, object_pairs_hook=tuple))]
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, tuple):
-            pending += [((*path, key), part) for key, member in value for part in (key, member)]
-        elif isinstance(value, list):
-            pending += [((*path, str(place)), item) for place, item in enumerate(value)]
-        elif isinstance(value, bytes):
-            yield LONE_SURROGATE.sub("?", "/".join(path)), value.decode(), True
-        elif isinstance(value, str) and DIGIT.search(value):
-            yield LONE_SURROGATE.sub("?", "/".join(path)), LONE_SURROGATE.sub("?", value), False
-
-
-def _packet_places(packets: pa.Array) -> pa.Array:
-    place = pa.struct({"path": pa.string(), "text": pa.string(), "is_number": pa.bool_()})
-    return pa.array([list(_places_with_digits(packet or "null")) for packet in packets.to_pylist()], pa.list_(place))
+    """``(path, text, is_number)`` for the keys, strings and numbers of valid JSON that hold a digit."""
+    path = []
+    for string, colon, number, mark in JSON_TOKEN.findall(packet):
+        if mark in ("[", "{"):
+            path.append(0 if mark == "[" else "")
+        elif mark in ("]", "}"):
+            path.pop()
+        elif mark:
+            path[-1] = path[-1] + 1 if isinstance(path[-1], int) else ""
+        else:
+            text = number or (LONE_SURROGATE.sub("?", json.loads(string)) if "\\" in string else string[1:-1])
+            if colon:
+                path[-1] = text
+            if DIGIT.search(text):
+                yield "/".join(map(str, path)), text, bool(number)
+
+
+def _places(packet: str) -> Column:
+    """The places of a packet that hold a digit. Their paths need a stack, so this one step runs in Python."""
+
+    @F.arrow_udf(PLACES_TYPE)
+    def packet_places(packets: pa.Array) -> pa.Array:
+        place = pa.struct({"path": pa.string(), "text": pa.string(), "is_number": pa.bool_()})
+        return pa.array([list(_places_with_digits(text or "")) for text in packets.to_pylist()], pa.list_(place))
+
+    return packet_places(F.when(is_json(packet), F.col(packet)))
 
 
 def trace_sentences(drafts: DataFrame) -> DataFrame:
     """One row per sentence and distinct number in it, with the ``sources`` that support the number.
 
-    A source is a path into the packet, like ``demographics/age_groups/65+``. Building paths to any depth takes
-    recursion, which column expressions lack, so that one step runs in Python. Nothing is shuffled.
+    A source is a path into the packet, like ``demographics/age_groups/65+``. Nothing is shuffled.
     """
 
     def with_tokens(place: Column) -> Column:
         tokens = F.when(place["is_number"], F.array(place["text"])).otherwise(number_tokens(place["text"]))
         return F.struct(place["path"].alias("path"), tokens.alias("tokens"))
 
-    valid_packet = F.when(is_json("evidence_packet"), F.col("evidence_packet"))
-    walked = drafts.withColumn("found", F.arrow_udf(_packet_places, PLACES_TYPE)(valid_packet))
+    walked = drafts.withColumn("found", _places("evidence_packet"))
     paths = sorted_set(F.filter("places", lambda place: F.array_contains(place["tokens"], F.col("token")))["path"])
     return (
         with_costly_column(walked, "places", F.transform("found", with_tokens))
@@ -66,3 +74,24 @@ def trace_sentences(drafts: DataFrame) -> DataFrame:
             "array_join(paths, '; ') AS sources",
         )
     )
+
+
+def omitted_facts(drafts: DataFrame, *columns: str) -> DataFrame:
+    """For each draft that did not fail: its packet's ``facts``, how many of them the text ``omitted``, and where.
+
+    A fact is a positive JSON integer, and is stated if the text has that number anywhere, with or without thousands
+    commas. ``coverage`` is the stated share, and null without facts. Nothing is shuffled.
+    """
+    walked = drafts.where(~has_failed("generated_text")).withColumn("found", _places("evidence_packet"))
+    counts = F.filter("found", lambda place: place["is_number"] & place["text"].rlike(r"\A[1-9]\d*+\z"))
+    unstated = F.array_except("counts.text", number_tokens("generated_text", strict=True))
+    compared = with_costly_column(with_costly_column(walked, "counts", counts), "unstated", unstated)
+    left_out = F.filter("counts", lambda place: F.array_contains("unstated", place["text"]))
+    return compared.withColumn("left_out", left_out).select(
+        "draft_id",
+        *columns,
+        F.size("counts").cast("long").alias("facts"),
+        F.size("left_out").cast("long").alias("omitted"),
+        F.array_join(sorted_set("left_out.path"), "; ").alias("omitted_paths"),
+        F.try_divide(F.size("counts") - F.size("left_out"), F.size("counts")).alias("coverage"),
+    )

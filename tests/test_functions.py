@@ -90,6 +90,15 @@ def test_evidence_numbers_agree_with_a_json_parser(spark):
     assert apply(spark, packets.evidence_numbers, samples) == expected
 
 
+def test_the_grammar_without_limits_agrees_with_a_json_parser(spark):
+    # Mostly corrupted JSON, on purpose. The wrapping is too deep for Spark's parser, so the grammar alone decides.
+    pieces = ["[", "]", "{", "}", ",", '"k":', ":", '"\\u00e9"', '"\\x"', "1", "-0.5e+2", "true", " ", '"', "[]", "{}"]
+    bodies = [shape % body for body in random_strings(pieces, 1_500) for shape in ("%s", "[%s]", '{"k":%s}')]
+    expected = [check.parse("[" * 30 + body + "]" * 30) is not None for body in bodies]
+    assert sum(expected) > 300
+    assert apply(spark, packets.is_json, ["[" * 1_001 + body + "]" * 1_001 for body in bodies]) == expected
+
+
 def test_whole_long_texts_and_packets_are_read(spark):
     long_text = "word 1 \\ \" " * 100_000 + "and 777"
     (verdict,) = apply(spark, grounding.evaluate, [long_text + " 888"], [json.dumps({"note": long_text})])
@@ -143,3 +152,10 @@ def test_narrator_is_grounded_whatever_the_labels(spark):
     samples = [json.dumps({"top_reactions": {label: 7 * place}, label: label}) for place, label in enumerate(labels)]
     drafts = strings(spark, packet=samples).withColumn("text", narration.narrate("packet"))
     assert drafts.where(~grounding.is_grounded("text", "packet") | F.col("text").rlike(r"(?m)^\s*#")).isEmpty()
+
+
+def test_narrator_changes_only_the_line_breaks_that_would_start_a_heading(spark):
+    quoted = {"Rash\n- severe": "Rash\n- severe", "a\n== b": "a\n== b", "a\n--\nb": "a --\nb", "a\n\n # b": "a   # b"}
+    quoted |= {"x" * 100_000: "x" * 100_000}
+    texts = apply(spark, narration.narrate, [json.dumps({"top_reactions": {label: 1}}) for label in quoted])
+    assert texts == [f"Most reported reactions: “{label}” (1)." for label in quoted.values()]
