@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.operators.sizing import fits_broadcast, task_count
+from casewright.operators.sizing import fits_broadcast, is_plain_scan, task_count, without_broadcast
+from casewright.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 # For a table joined to itself, where a key's work is the square of its rows.
 PAIR_ROWS_PER_SALT = 500
+SAMPLED_ROWS_PER_SALT = 100
 
 # Bounds on the list of hot keys. A key outside the heaviest 10,000 holds under 0.01% of the rows.
 MOST_HOT_KEYS = 10_000
@@ -28,19 +30,20 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition or "true"), how).drop(*renamed.values())
 
 
-def narrow_to(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match no row of ``keys``, if that can be done without a shuffle; else keep them all.
+def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> list[tuple[int, int]]:
+    """``(hash of the key, salts it needs)`` for the heaviest keys that exceed ``rows_per_salt``.
 
-    This only saves work ahead of an aggregation; the caller still joins the aggregate to the keys.
+    They are found in a sample, which decides only how work is spread and never what the join returns.
     """
-    return join_on(df, F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else df
+    share = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    counts = df.select(F.xxhash64(*on).alias("key")).sample(share, seed=0).groupBy("key").count()
+    salts = F.least(F.ceil(F.col("count") / (share * rows_per_salt)), F.lit(MOST_SALTS))
+    return counts.where(salts > 1).orderBy(F.desc("count")).limit(MOST_HOT_KEYS).select("key", salts).collect()
 
 
-def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> list[tuple[int, int]]:
-    """``(hash of the key, salts it needs)`` for the heaviest keys that exceed ``rows_per_salt``."""
-    counts = df.groupBy(F.xxhash64(*on).alias("key")).count().where(F.col("count") > rows_per_salt)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MOST_SALTS))
-    return counts.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).select("key", salts).collect()
+def narrow_to(df: DataFrame, keys: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Drop the rows that match no row of ``keys``, ahead of costly work. ``spread_by`` is as for ``skew_join``."""
+    return skew_join(df, keys, keys.columns, "left_semi", spread_by=spread_by)
 
 
 def skew_join(
@@ -50,18 +53,21 @@ def skew_join(
     how: str = "inner",
     *,
     rows_per_salt: int = ROWS_PER_SALT,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``join_on`` for a left side in which one key may hold a large share of the rows.
 
-    A right side of checked small size is broadcast. Otherwise the left keys are counted first, so the left side
-    should be cheap to read. The rows of each hot key are dealt out over salts, and only the right rows of those
-    keys are copied to each salt. A salt is a hash of the whole left row, so a repeated task deals the same way;
-    drop exact copies beforehand.
+    A right side of checked small size is broadcast. Otherwise the left keys are sampled first; a left side that
+    takes more than a scan to compute is stored for that, so it is computed once. The rows of each hot key are dealt
+    out over salts, and only the right rows of those keys are copied to each salt. A salt is a hash of the columns
+    ``spread_by``, or of the whole left row, so a repeated task deals the same way; drop exact copies beforehand.
     """
     if not on:
         return join_on(left, right, on, how)
     if fits_broadcast(right):
         return join_on(left, F.broadcast(right), on, how)
+    left = left if is_plain_scan(left) else materialize(left)
+    right = without_broadcast(right)
     hot_keys = _hot_keys(left, on, rows_per_salt)
     if not hot_keys:
         return join_on(left, right, on, how)
@@ -76,6 +82,6 @@ def skew_join(
         # A stated number of tasks keeps adaptive execution from packing the salts together again.
         return marked.select(*side.columns, *keys).repartition(tasks, "_slot", "_key")
 
-    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), salts))
+    dealt = salted(left, F.pmod(F.xxhash64(*(spread_by or left.columns)), salts))
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*on)
     return dealt.join(copied, ["_slot", "_key"], how).drop("_slot", "_key")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from casewright.columns import REPORT_KEY, SECTION_KEY
 from casewright.functions.grounding import is_grounded
 from casewright.operators.grounding import current_drafts
-from casewright.operators.joins import narrow_to
 from casewright.operators.ranking import keep_last
+from casewright.operators.sizing import broadcast_if_small
+from casewright.scratch import materialize
 
 
 def is_final_decision() -> Column:
@@ -53,9 +54,10 @@ def approval_status(drafts: DataFrame, decisions: DataFrame) -> DataFrame:
 def check_agreement(drafts: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per report type and section, how well the number check predicts a human rejection."""
     flagged = (~is_grounded("generated_text", "evidence_packet")).alias("flagged")
-    checked = narrow_to(drafts, decisions.select("draft_id")).select("draft_id", "report_id", "section_id", flagged)
+    decided = materialize(latest_decisions(decisions).drop("decided_at"))
     return (
-        checked.join(latest_decisions(decisions), "draft_id")
+        drafts.join(broadcast_if_small(decided), "draft_id")
+        .select("report_id", "section_id", "rejected", flagged)
         .groupBy("report_id", "section_id")
         .agg(
             F.expr("count_if(flagged AND rejected) AS flagged_rejected"),

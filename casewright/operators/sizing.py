@@ -1,10 +1,17 @@
 """Decisions that depend on how large a table is."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BYTES_PER_TASK = 16 * 1024 * 1024
 
+# A table whose files are this many times smaller than the broadcast limit is not measured before it is broadcast.
+SAFE_COMPRESSION = 32
+
+COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|Generate|Sort|Repartition|\w*(Python|Arrow|Pandas))", re.M)
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's own estimate: the file size of a stored table, and a pessimistic figure after joins and grouping.
@@ -14,14 +21,35 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold`` once it is in memory.
+
+    Spark's estimate is of compressed files, so a table that is anywhere near the limit is measured uncompressed.
+    """
+    estimate, limit = estimated_bytes(df), _broadcast_limit(df)
+    if estimate > limit or estimate * SAFE_COMPRESSION <= limit:
+        return estimate <= limit
+    (text_bytes,) = df.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + 8 * len(df.columns))).first()
+    return (text_bytes or 0) <= limit
+
+
+def without_broadcast(df: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table that only looks small."""
+    return df.hint("merge") if estimated_bytes(df) <= _broadcast_limit(df) else df
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark ``df`` for broadcast if its size allows; otherwise a join with it shuffles as usual."""
-    return F.broadcast(df) if fits_broadcast(df) else df
+    return F.broadcast(df) if fits_broadcast(df) else without_broadcast(df)
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only reads, filters and projects, so that reading a few of its columns again is cheap."""
+    return not COSTLY_STEP.search(df._jdf.queryExecution().optimizedPlan().toString())
 
 
 def task_count(df: DataFrame, growth: int = 1) -> int:
