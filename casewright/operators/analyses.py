@@ -20,9 +20,9 @@ from casewright.operators.tallies import (
     Tally,
     case_total,
     listing_order,
+    row_summary,
     run_tallies,
     run_tally,
-    scopes_of,
     tally_property,
 )
 
@@ -40,6 +40,10 @@ VOLUME_TOTALS = (
     case_total("serious_cases", "is_serious"),
     case_total("non_serious_cases", "NOT is_serious"),
 )
+PERIOD_ENDS = (
+    row_summary("start_date", "received_on", lambda days: period_label(F.min(days))),
+    row_summary("end_date", "received_on", lambda days: period_label(F.max(days))),
+)
 
 
 def _possible(tallies: Sequence[Tally], events: DataFrame) -> list[Tally]:
@@ -93,7 +97,7 @@ def top_countries(events: DataFrame, by: Sequence[str] = (), top: int = 5) -> Da
 
 def demographics(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The age, sex and country breakdowns together, from one deduplication."""
-    counts = run_tallies(events, DEMOGRAPHICS, scopes_of(events, by), by)
+    counts = run_tallies(events, DEMOGRAPHICS, by)
     ranked = rank_within(counts, [*by, "tally"], listing_order(F.lit(False)))
     breakdown = tally_property(DEMOGRAPHICS, "subkey", "string").alias("breakdown")
     listed = ranked.select(*by, breakdown, "ord", "label", F.col("n").alias("cases"))

@@ -16,7 +16,7 @@ from casewright.operators import analyses
 from casewright.operators.cleaning import absent_columns, clean_events
 from casewright.operators.joins import join_on, union_all
 from casewright.operators.ranking import rank_within
-from casewright.operators.tallies import CASES, ROWS, Tally, case_total, run_tallies, scopes_of, tally_property
+from casewright.operators.tallies import CASES, ROWS, Tally, case_total, run_tallies, tally_property
 
 FACT_COLUMNS = ("evidence_key", "ord", "subkey", "label", "value_long", "value_str")
 
@@ -26,6 +26,7 @@ PART_TYPES = {
     "part": "int",
     "weight": "bigint",
     "subkey": "string",
+    "label_number": "double",
     "label": "string",
     "value_long": "bigint",
     "value_str": "string",
@@ -63,14 +64,8 @@ class Analysis:
 Catalogue = Mapping[str, Analysis]
 
 
-def _period_facts(events: DataFrame, scopes: DataFrame, by: Sequence[str]) -> DataFrame:
-    days = events.select(*by, "received_on").unionByName(scopes.select(*by), allowMissingColumns=True)
-    ends = F.expr("stack(2, 1, 'start_date', start_date, 2, 'end_date', end_date) AS (ord, label, value_str)")
-    return analyses.reporting_period(days, by).select(*by, ends)
-
-
 STANDARD_ANALYSES: Catalogue = {
-    "reporting_period": Analysis(compute=_period_facts),
+    "reporting_period": Analysis(analyses.PERIOD_ENDS),
     "case_volume": Analysis(analyses.VOLUME_TOTALS),
     "demographics": Analysis(analyses.DEMOGRAPHICS),
     "top_reactions": Analysis((analyses.REACTIONS,)),
@@ -94,13 +89,15 @@ def with_missing_columns(scopes: DataFrame, rows: DataFrame) -> DataFrame:
     return scopes.withColumn(MISSING_COLUMNS, constant(absent, "array<string>"))
 
 
-def _tallied_facts(events: DataFrame, scopes: DataFrame, by: Sequence[str], catalogue: Catalogue) -> DataFrame:
+def _tallied_facts(events: DataFrame, scopes: DataFrame | None, by: Sequence[str], catalogue: Catalogue) -> DataFrame:
     keys, tallies = zip(*[(key, tally) for key, analysis in catalogue.items() for tally in analysis.tallies])
-    counts = run_tallies(events, tallies, scopes, by)
-    if MISSING_COLUMNS in scopes.columns:
+    counts = run_tallies(events, tallies, by, scopes)
+    needs = tally_property(tallies, "needs", "string")
+    if scopes is not None and MISSING_COLUMNS in scopes.columns:
         lacking = scopes.select(*by, F.explode(MISSING_COLUMNS).alias("needs"))
-        counts = counts.withColumn("needs", tally_property(tallies, "needs", "string"))
-        counts = join_on(counts, lacking, [*by, "needs"], "left_anti")
+        counts = join_on(counts.withColumn("needs", needs), lacking, [*by, "needs"], "left_anti")
+    elif absent := absent_columns(events):
+        counts = counts.where(~needs.isin(absent).eqNullSafe(True))
     return counts.withColumns(
         {
             "evidence_key": F.get(constant(keys, "array<string>"), "tally"),
@@ -108,6 +105,7 @@ def _tallied_facts(events: DataFrame, scopes: DataFrame, by: Sequence[str], cata
             "weight": F.when(~tally_property(tallies, "in_label_order", "boolean"), F.col("n")),
             "subkey": tally_property(tallies, "subkey", "string"),
             "value_long": F.col("n"),
+            "value_str": F.col("summary"),
         }
     )
 
@@ -126,21 +124,22 @@ def fact_table(
 ) -> DataFrame:
     """``(*by, evidence_key, ord, subkey, label, value_long, value_str)`` from raw sheet rows.
 
-    ``scopes`` has one row for each scope that must get a complete set of facts, zeros and unknown dates if need
-    be; by default these are the scopes that have rows. It may say in ``missing_columns`` which columns each
-    scope's sheet lacks, for an absent column is not the same as an empty one.
+    Every scope that has rows or is in ``scopes`` gets a complete set of facts, zeros and unknown dates if need be.
+    ``scopes`` may say in ``missing_columns`` which columns each scope's sheet lacks, for an absent column is not
+    the same as an empty one. All tallies together read the rows twice: once as rows and once as cases.
     """
     events = clean_events(rows)
-    scopes = with_missing_columns(scopes_of(events, by) if scopes is None else scopes, rows)
+    listed = events.groupBy(*by).count().drop("count") if scopes is None else scopes
     parts = [
-        analysis.compute(events, scopes, by).withColumns({"evidence_key": F.lit(key), "part": F.col("ord")})
+        analysis.compute(events, listed, by).withColumns({"evidence_key": F.lit(key), "part": F.col("ord")})
         for key, analysis in catalogue.items()
         if analysis.compute
     ]
     if any(analysis.tallies for analysis in catalogue.values()):
         parts.append(_tallied_facts(events, scopes, by, catalogue))
-    facts = union_all(_conformed(part, by) for part in parts or [scopes.limit(0)])
+    facts = union_all(_conformed(part, by) for part in parts or [listed.limit(0)])
     # A scope has few facts. Gathering them here serves both their numbering and the packets built from them.
     gathered = facts.repartition(*by) if by else facts
-    numbered = rank_within(gathered, [*by, "evidence_key"], ["part", F.desc("weight"), F.asc_nulls_last("label")])
+    order = ["part", F.desc("weight"), F.asc_nulls_last("label_number"), F.asc_nulls_last("label")]
+    numbered = rank_within(gathered, [*by, "evidence_key"], order)
     return numbered.select(*by, *FACT_COLUMNS)

@@ -1,11 +1,13 @@
 """Tallies: counts of cases or rows by a label, declared once and run either alone or many to a scan."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from casewright.columns import ROW_SEQ
 from casewright.functions.common import constant, quoted
@@ -16,6 +18,16 @@ from casewright.operators.ranking import rank_within
 CASES = "cases"
 ROWS = "rows"
 
+# The label of a tally that counts everything together.
+NO_LABEL = "NULL"
+
+
+class Summary(NamedTuple):
+    """A text that sums up a whole scope: ``describe`` aggregates the SQL expression ``value``."""
+
+    value: str
+    describe: Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -31,6 +43,7 @@ class Tally:
         null_label: what to call the null label.
         subkey: the name under which an evidence packet nests these counts.
         needs: a sheet column without which the tally is left out of the facts, rather than reported as zeros.
+        summary: what the labels that are ``always`` listed get in place of a count.
     """
 
     counts: str
@@ -42,6 +55,7 @@ class Tally:
     null_label: str | None = None
     subkey: str | None = None
     needs: str | None = None
+    summary: Summary | None = None
 
     def __post_init__(self) -> None:
         if self.counts not in (CASES, ROWS):
@@ -50,17 +64,23 @@ class Tally:
 
 def case_total(name: str | None, where: str = "true", needs: str | None = None) -> Tally:
     """A single, always listed count of the cases that meet a condition."""
-    return Tally(CASES, "NULL", where, always=(None,), null_label=name, needs=needs)
+    return Tally(CASES, NO_LABEL, where, always=(None,), null_label=name, needs=needs)
+
+
+def row_summary(name: str, value: str, describe: Callable[[Column], Column]) -> Tally:
+    """A single, always listed text about all rows, which shares the aggregation of the tallies of rows."""
+    return Tally(ROWS, NO_LABEL, always=(None,), null_label=name, summary=Summary(value, describe))
 
 
 def listing_order(in_label_order: Column) -> list[Column]:
-    """The order of a tally's ``(label, n)`` rows."""
-    return [F.when(~in_label_order, F.col("n")).desc(), F.asc_nulls_last("label")]
+    """The order of a tally's ``(label, label_number, n)`` rows. Labels that are numbers go by their value."""
+    return [F.when(~in_label_order, F.col("n")).desc(), F.asc_nulls_last("label_number"), F.asc_nulls_last("label")]
 
 
-def scopes_of(events: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per scope. Without ``by`` there is always exactly one, even for an empty table."""
-    return events.select(*by).distinct() if by else events.sparkSession.range(1).select()
+def _label_number(units: DataFrame, label: str | None, value: str) -> str:
+    """SQL for a ``value`` of the column ``label`` as a number, or for null if that column holds no numbers."""
+    is_number = label and isinstance(units.schema[label].dataType, NumericType)
+    return f"TRY_CAST({value if is_number else 'NULL'} AS double) AS label_number"
 
 
 def _units(events: DataFrame, tallies: Sequence[Tally], by: Sequence[str]) -> DataFrame:
@@ -75,14 +95,12 @@ def _units(events: DataFrame, tallies: Sequence[Tally], by: Sequence[str]) -> Da
 
 def run_tally(events: DataFrame, tally: Tally, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, ord, label, n)`` for one tally."""
-    entries = _units(events, [tally], by).where(tally.where)
-    entries = entries.select(*by, F.expr(tally.label).cast("string").alias("label"), F.lit(1).alias("n"))
-    if tally.always:
-        zeros = constant([{"label": label, "n": 0} for label in tally.always], "array<struct<label: string, n: int>>")
-        entries = entries.unionByName(scopes_of(events, by).select(*by, F.inline(zeros)))
-    counts = entries.groupBy(*by, "label").agg(F.sum("n").alias("n"))
-    if tally.null_label is not None:
-        counts = counts.fillna({"label": tally.null_label})
+    if tally.always or tally.null_label is not None:
+        counts = run_tallies(events, [tally], by)
+    else:
+        units = _units(events, [tally], by).where(tally.where).select(*by, F.expr(tally.label).alias("label"))
+        labelled = ["CAST(label AS string) AS label", _label_number(units, "label", "label"), "count AS n"]
+        counts = units.groupBy(*by, "label").count().selectExpr(*map(quoted, by), *labelled)
     ranked = rank_within(counts, by, listing_order(F.lit(tally.in_label_order)), tally.top)
     return ranked.select(*by, "ord", "label", "n")
 
@@ -92,43 +110,84 @@ def tally_property(tallies: Sequence[Tally], name: str, data_type: str) -> Colum
     return F.get(constant([getattr(tally, name) for tally in tallies], f"array<{data_type}>"), "tally")
 
 
-def _count_together(events: DataFrame, tallies: dict[int, Tally], scopes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Tallies of one kind, by their place, in one aggregation: a grouping set per label and a counter per tally."""
-    expressions = dict.fromkeys(tally.label for tally in tallies.values())
+def _sql_text(text: str | None) -> str:
+    return "CAST(NULL AS string)" if text is None else f"CAST(X'{text.encode().hex()}' AS string)"
+
+
+def _entries(place: int, tally: Tally, label: str | None, whole: str, units: DataFrame) -> list[str]:
+    """SQL for what a group of the shared aggregation adds to a tally; each entry is null if it adds nothing.
+
+    The labels that are always listed are counted in the group of the ``whole`` scope, which exists even if they
+    do not occur. All other labels have groups of their own.
+    """
+    text = f"CAST({label or 'NULL'} AS string)"
+
+    def entry(condition: str, name: str, count: str, summary: str = "NULL") -> str:
+        number = _label_number(units, label, name)
+        fields = f"{place} AS tally, coalesce({name}, {_sql_text(tally.null_label)}) AS label, {number}"
+        return f"if({condition}, ({fields}, CAST({count} AS long) AS n, CAST({summary} AS string) AS summary), NULL)"
+
+    fixed = list(map(_sql_text, tally.always))
+    entries = [
+        entry(whole, name, *(("NULL", f"_summary_{place}") if tally.summary else (f"_n_{place}_{number}",)))
+        for number, name in enumerate(fixed)
+    ]
+    if label:
+        found = [f"_by{label}", f"_n_{place} > 0", *(f"NOT {text} <=> {name}" for name in fixed)]
+        entries.append(entry(" AND ".join(found), text, f"_n_{place}"))
+    elif None not in tally.always:
+        entries.append(entry(f"{whole} AND _n_{place} > 0", text, f"_n_{place}"))
+    return entries
+
+
+def _count_together(
+    events: DataFrame, tallies: dict[int, Tally], by: Sequence[str], scopes: DataFrame | None
+) -> DataFrame:
+    """Tallies of one kind, by their place, in one aggregation: a grouping set per label, and one for the scope."""
+    expressions = dict.fromkeys(tally.label for tally in tallies.values() if tally.label != NO_LABEL)
     labels = {expression: f"_label_{number}" for number, expression in enumerate(expressions)}
     units = _units(events, list(tallies.values()), by).selectExpr(
         *map(quoted, by),
-        *[f"CAST(({expression}) AS string) AS {label}" for expression, label in labels.items()],
-        *[f"({tally.where}) AS _counted_{place}" for place, tally in tallies.items()],
+        *[f"({expression}) AS {label}" for expression, label in labels.items()],
+        *[f"({t.summary.value if t.summary else t.where}) AS _unit_{place}" for place, t in tallies.items()],
     )
-    # A unit that no tally counts opens a group for each label that must be listed even at zero.
-    blanks = dict.fromkeys((labels[tally.label], label) for tally in tallies.values() for label in tally.always)
-    blank_type = ", ".join(f"{label}: string" for label in labels.values())
-    blank_units = F.inline(constant([{name: label} for name, label in blanks], f"array<struct<{blank_type}>>"))
-    counters = [
-        f"if(grouping({labels[tally.label]}) = 0, count_if(_counted_{place}), NULL)" for place, tally in tallies.items()
-    ]
-    return (
-        units.unionByName(scopes.select(*by, blank_units), allowMissingColumns=True)
-        .groupingSets([[*by, label] for label in labels.values()], *by, *labels.values())
-        .agg(F.map_from_arrays(constant(list(tallies), "array<int>"), F.array(*map(F.expr, counters))).alias("counts"))
-        .select(*by, F.coalesce(*labels.values()).alias("label"), F.explode("counts").alias("tally", "n"))
-    )
-
-
-def run_tallies(events: DataFrame, tallies: Sequence[Tally], scopes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``(*by, label, tally, n)`` for many tallies, where ``tally`` is the place in ``tallies``.
+    if scopes is not None:
+        # A unit that no tally counts opens the group of a scope that has no rows.
+        units = units.unionByName(scopes.select(*by), allowMissingColumns=True)
+
+    totals = [F.expr(f"grouping({label}) = 0 AS _by{label}") for label in labels.values()]
+    for place, tally in tallies.items():
+        if tally.summary:
+            totals.append(tally.summary.describe(F.col(f"_unit_{place}")).alias(f"_summary_{place}"))
+            continue
+        totals.append(F.expr(f"count_if(_unit_{place}) AS _n_{place}"))
+        for number, name in enumerate(tally.always):
+            has_name = f"CAST({labels.get(tally.label, 'NULL')} AS string) <=> {_sql_text(name)}"
+            totals.append(F.expr(f"count_if(_unit_{place} AND {has_name}) AS _n_{place}_{number}"))
+
+    sets = [[*by, label] for label in labels.values()]
+    if any(tally.always or tally.label == NO_LABEL for tally in tallies.values()):
+        sets.append(list(by))
+    groups = units.groupingSets(sets, *by, *labels.values()) if labels else units.groupBy(*by)
+    whole = " AND ".join(f"NOT _by{label}" for label in labels.values()) or "true"
+    entries = [sql for place, t in tallies.items() for sql in _entries(place, t, labels.get(t.label), whole, units)]
+    listed = groups.agg(*totals).selectExpr(*map(quoted, by), f"inline(array({', '.join(entries)}))")
+    return listed.where("tally IS NOT NULL")
+
+
+def run_tallies(
+    events: DataFrame, tallies: Sequence[Tally], by: Sequence[str], scopes: DataFrame | None = None
+) -> DataFrame:
+    """``(*by, tally, label, label_number, n, summary)`` for many tallies, where ``tally`` is the place in ``tallies``.
 
     However many there are, those of rows share one scan and one aggregation, and those of cases another, after a
-    single deduplication. Each of ``scopes`` gets the labels that are always listed, even if it has no rows.
+    single deduplication. The labels that are always listed appear for every scope that has rows or is in ``scopes``.
+    Without ``by`` there is always one scope, even in an empty table.
     """
+    scopes = scopes if by else events.sparkSession.range(1).select()
     kinds = [{place: t for place, t in enumerate(tallies) if t.counts == kind} for kind in (CASES, ROWS)]
-    counts = union_all(_count_together(events, alike, scopes, by) for alike in kinds if alike)
-    always = tally_property(tallies, "always", "array<string>")
-    is_listed = F.size(F.array_intersect(always, F.array("label"))) > 0
-    listed = counts.where((F.col("n") > 0) | ((F.col("n") == 0) & is_listed))
-    named = F.coalesce("label", tally_property(tallies, "null_label", "string"))
-    return _keep_top_labels(listed.withColumn("label", named), tallies, by)
+    counts = union_all(_count_together(events, alike, by, scopes) for alike in kinds if alike)
+    return _keep_top_labels(counts, tallies, by)
 
 
 def _keep_top_labels(counts: DataFrame, tallies: Sequence[Tally], by: Sequence[str]) -> DataFrame:

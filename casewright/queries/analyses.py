@@ -76,9 +76,8 @@ def regional_yearly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all facts of every product that has rows or is asked about, for any report type to draw on."""
     rows, requests = read_rows(spark, data_dir), read_table(spark, data_dir, "report_requests")
-    products = rows.select(*PER_PRODUCT).union(requests.select(*PER_PRODUCT)).distinct()
     table = StoredTable(spark, output_folder(spark, output, "facts"))
-    return table.replace(facts.fact_table(rows, PER_PRODUCT, products))
+    return table.replace(facts.fact_table(rows, PER_PRODUCT, requests.select(*PER_PRODUCT)))
 
 
 def incremental_fact_refresh(
