@@ -1,12 +1,14 @@
 """Analyses per window of a reporting calendar.
 
 A window is ``(window_id, *by, start_date, end_date)``: both ends inclusive, and open if the end is null. Windows
-may overlap and repeat. Rows are summed up per day before they meet a window, and equal windows are worked out once.
+may overlap and repeat, and equal ones are worked out once. Rows are summed up per day into running totals, which
+a window reads at its two ends, so its cost depends neither on its length nor on any other window.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.columns import ROW_SEQ
@@ -14,89 +16,153 @@ from casewright.operators.cases import case_key, first_rows
 from casewright.operators.joins import join_on, skew_join
 from casewright.scratch import materialize
 
-DAYS_PER_BUCKET = 64
+# Days are counted from 1970. These lie before and after every date with a four-digit year.
+FIRST_DAY, LAST_DAY = -(2**20), 2**22
 
+# Time is cut into cells of 8, 64, 512 and so on days. The coarsest level has one cell for all time.
+BITS_PER_LEVEL = 3
+LEVELS = 8
 
-def _period_key(by: Sequence[str]) -> list[str]:
-    return [*by, "start_date", "end_date"]
+PERIOD = ("first_day", "last_day")
 
 
-def _join_periods(days: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Pair each row of ``days`` with every distinct window of its scope that holds its ``received_on``.
+def _with_period(windows: DataFrame) -> DataFrame:
+    first_day = F.greatest(F.unix_date("start_date"), F.lit(FIRST_DAY))
+    return windows.withColumns({"first_day": first_day, "last_day": F.least(F.unix_date("end_date"), F.lit(LAST_DAY))})
 
-    Time is cut into buckets, which turns the range join into an equi-join and splits a large scope by time. The
-    last bucket, that of the latest start, has no end, so open windows cover a finite number of buckets too.
+
+def _periods(windows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _with_period(windows).where("first_day <= last_day").select(*by, *PERIOD).distinct()
+
+
+def _join_spans(spans: DataFrame, points: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Pair each span ``(low, high)`` with every ``point`` in it, by an equi-join on cells of time.
+
+    A span is filed at the finest level at which it touches at most two cells, and a point is filed at every level.
     """
-    last_start = windows.agg(F.max(F.unix_date("start_date"))).first()[0] or 0
 
-    def bucket(day: str) -> Column:
-        return F.floor(F.least(F.unix_date(day), F.lit(last_start)) / DAYS_PER_BUCKET)
+    def cell(day: str) -> str:
+        return f"shiftright({day} - ({FIRST_DAY}), {BITS_PER_LEVEL} * level)"
 
-    periods = windows.where("end_date IS NULL OR start_date <= end_date").select(*_period_key(by)).distinct()
-    covered = periods.withColumn("bucket", F.explode(F.sequence(bucket("start_date"), bucket("end_date"))))
-    paired = join_on(days.withColumn("bucket", bucket("received_on")), materialize(covered), [*by, "bucket"])
-    return paired.where("received_on >= start_date AND (end_date IS NULL OR received_on <= end_date)")
+    level = f"CAST(ceil(length(bin(high - low)) / {BITS_PER_LEVEL}) AS int) AS level"
+    filed = spans.selectExpr("*", level).selectExpr("*", f"explode(sequence({cell('low')}, {cell('high')})) AS cell")
+    located = points.selectExpr("*", f"explode(sequence(1, {LEVELS})) AS level")
+    paired = join_on(filed, located.selectExpr("*", f"{cell('point')} AS cell"), [*on, "level", "cell"])
+    return paired.where("point BETWEEN low AND high")
 
 
-def window_case_volume(events: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows, cases and serious cases of each window, as if the window were an extract of its own.
+def _totals_at_ends(
+    daily: DataFrame, periods: DataFrame, by: Sequence[str], series: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Two rows for each period and series that has a ``day`` in it, whose ``counts`` add up to the period's own.
 
-    Cases are deduplicated once, not once per window. A case's first row of some day is its first row in a window
-    exactly if the window reaches none of the case's days that come earlier in the sheet. So it is enough to note
-    the nearest such day on either side, and to count the cases that share those three dates together. A case's days
-    are compared with each other, but however many rows it has, the calendar bounds their number.
+    The row that ``is_end`` has the running totals on the series' last day in the period. The other has, negated,
+    those before its first day in the period.
     """
-    dated = events.select(*case_key(by), "received_on", ROW_SEQ, "is_serious")
-    case_days = first_rows(dated, [*by, "received_on"], F.count("*").alias("row_count"))
-    earlier = Window.partitionBy(*case_key(by)).orderBy(ROW_SEQ).rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        case_days.withColumn("earlier", F.collect_list("received_on").over(earlier))
-        .groupBy(
-            *by,
-            "received_on",
-            F.expr("array_max(filter(earlier, day -> day < received_on))").alias("rival_before"),
-            F.expr("array_min(filter(earlier, day -> day > received_on))").alias("rival_after"),
-        )
+    in_order = Window.partitionBy(*by, *series).orderBy("day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select(
+        "*",
+        F.lag("day", 1, FIRST_DAY - 1).over(in_order).alias("day_before"),
+        F.lead("day", 1, LAST_DAY + 1).over(in_order).alias("day_after"),
+        *[F.sum(name).over(so_far).alias(f"{name}_so_far") for name in counts],
+    )
+    both_ends = "explode(array(false, true)) AS is_end"
+    stretches = running.selectExpr("*", both_ends).select(
+        *by,
+        *series,
+        "day",
+        "is_end",
+        F.expr("if(is_end, day, day_before + 1) AS low"),
+        F.expr("if(is_end, day_after - 1, day) AS high"),
+        *[F.expr(f"if(is_end, {name}_so_far, {name} - {name}_so_far) AS {name}") for name in counts],
+    )
+    ends = periods.selectExpr("*", both_ends).selectExpr("*", "if(is_end, last_day, first_day) AS point")
+    read = _join_spans(stretches, ends, [*by, "is_end"]).where("day BETWEEN first_day AND last_day")
+    return read.select(*by, *PERIOD, *series, "is_end", *counts)
+
+
+def _nearest_earlier(days: list[dict]) -> list[int | None]:
+    """For each day in turn, the closest of the days listed before it that also comes earlier in the sheet."""
+    nearest, visible = [], []
+    for entry in days:
+        while visible and visible[-1]["turn"] > entry["turn"]:
+            visible.pop()
+        nearest.append(visible[-1]["day"] if visible else None)
+        visible.append(entry)
+    return nearest
+
+
+def _rivals(cases: pa.Array) -> pa.Array:
+    """``(before, after)`` for each day of each case, in one pass each way. Null cases are not looked at."""
+    rivals = [
+        list(zip(_nearest_earlier(days), reversed(_nearest_earlier(days[::-1]))))
+        for days in cases.drop_null().to_pylist()
+    ]
+    given = cases.is_valid().to_numpy(zero_copy_only=False)
+    pair = pa.struct({"before": pa.int32(), "after": pa.int32()})
+    return pa.array(rivals, pa.list_(pair)).take(pa.array(given.cumsum() - 1, mask=~given))
+
+
+def _case_days(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows and cases per day, by the case's nearest days on either side that come earlier in the sheet, if any.
+
+    However many rows a case has, the calendar bounds the list of its days.
+    """
+    dated = events.select(*case_key(by), F.unix_date("received_on").alias("day"), ROW_SEQ, "is_serious")
+    days = first_rows(dated, [*by, "day"], F.count("*").alias("row_count"))
+    turns = days.withColumn("turn", F.row_number().over(Window.partitionBy(*case_key(by)).orderBy(ROW_SEQ)))
+    entry = F.when(F.isnotnull("day"), F.struct("day", "turn", "is_serious", "row_count"))
+    cases = turns.groupBy(*case_key(by)).agg(F.sort_array(F.collect_list(entry)).alias("days"))
+    rivals = F.arrow_udf(_rivals, "array<struct<before: int, after: int>>")(F.when(F.size("days") > 1, F.col("days")))
+    return (
+        cases.withColumn("rivals", F.coalesce(rivals, F.array()))
+        .select(*by, F.inline(F.arrays_zip("days", "rivals")))
+        .groupBy(*by, "days.day", "rivals.before", "rivals.after")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("*").alias("cases"),
-            F.count_if("is_serious").alias("serious"),
+            F.sum("days.row_count").alias("row_count"),
+            F.count("*").alias("total_cases"),
+            F.count_if("days.is_serious").alias("serious_cases"),
         )
     )
-    outranked = F.expr("coalesce(rival_before >= start_date OR rival_after <= coalesce(end_date, rival_after), false)")
-    totals = {
-        "row_count": F.col("row_count"),
-        "total_cases": F.when(~outranked, F.col("cases")),
-        "serious_cases": F.when(~outranked, F.col("serious")),
-    }
-    volumes = _join_periods(days, windows, by).groupBy(*_period_key(by))
-    volumes = materialize(volumes.agg(*[F.sum(value).alias(name) for name, value in totals.items()]))
-    served = skew_join(windows, volumes, _period_key(by), "left")
-    return served.select("window_id", *by, *[F.coalesce(name, F.lit(0)).alias(name) for name in totals])
 
 
-def interval_and_cumulative(events: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each reaction reported in a window: its rows in the window, and all its rows up to the window's end.
+def window_case_volume(events: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows, cases and serious cases of each window, as if the window were an extract of its own.
 
-    The cumulative count is the running total on the reaction's last day in the window, so no window is ever
-    joined to the history before it.
+    Cases are deduplicated once, not once per window. The running totals count a case on each of its days. The few
+    cases with several days are then taken off again wherever a window also reaches a day of theirs that comes
+    earlier in the sheet.
     """
+    counts = ("row_count", "total_cases", "serious_cases")
+    sums = [F.sum(name).alias(name) for name in counts]
+    days, periods = materialize(_case_days(events, by)), _periods(windows, by)
+    on_every_day = _totals_at_ends(days.groupBy(*by, "day").agg(*sums), periods, by, (), counts)
+
+    contested = days.where("before IS NOT NULL OR after IS NOT NULL").withColumn("point", F.col("day"))
+    reached = _join_spans(periods.selectExpr("*", "first_day AS low", "last_day AS high"), contested, by)
+    outranked = reached.where("before >= first_day OR after <= last_day")
+    surplus = outranked.select(*by, *PERIOD, *[(-F.col(name)).alias(name) for name in counts[1:]])
+
+    volumes = materialize(on_every_day.unionByName(surplus, allowMissingColumns=True).groupBy(*by, *PERIOD).agg(*sums))
+    served = skew_join(_with_period(windows), volumes, [*by, *PERIOD], "left")
+    return served.select("window_id", *by, *[F.coalesce(name, F.lit(0)).alias(name) for name in counts])
+
+
+def interval_and_cumulative(events: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each reaction reported in a window: its rows in the window, and all its rows up to the window's end."""
     daily = (
         events.where("reaction IS NOT NULL AND received_on IS NOT NULL")
-        .groupBy(*by, "reaction", "received_on")
-        .agg(F.count("*").alias("row_count"), F.count_if("is_serious").alias("serious"))
+        .groupBy(*by, "reaction", F.unix_date("received_on").alias("day"))
+        .agg(F.count("*").alias("rows"), F.count_if("is_serious").alias("serious"))
     )
-    to_date = Window.partitionBy(*by, "reaction").orderBy("received_on").rowsBetween(Window.unboundedPreceding, 0)
-    running = daily.withColumns({f"{name}_to_date": F.sum(name).over(to_date) for name in ("row_count", "serious")})
+    counts = ("rows", "serious")
     tabulated = (
-        _join_periods(running, windows, by)
-        .groupBy(*_period_key(by), "reaction")
+        _totals_at_ends(daily, _periods(windows, by), by, ["reaction"], counts)
+        .groupBy(*by, *PERIOD, "reaction")
         .agg(
-            F.sum("row_count").alias("interval_rows"),
-            F.sum("serious").alias("interval_serious"),
-            F.max("row_count_to_date").alias("cumulative_rows"),
-            F.max("serious_to_date").alias("cumulative_serious"),
+            *[F.sum(name).alias(f"interval_{name}") for name in counts],
+            *[F.sum(F.when(F.col("is_end"), F.col(name))).alias(f"cumulative_{name}") for name in counts],
         )
     )
-    served = skew_join(windows.select("window_id", *_period_key(by)), tabulated, _period_key(by))
-    return served.drop("start_date", "end_date")
+    return skew_join(_with_period(windows).select("window_id", *by, *PERIOD), tabulated, [*by, *PERIOD]).drop(*PERIOD)

@@ -2,18 +2,22 @@
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from casewright.operators.calendars import interval_and_cumulative, window_case_volume
 from casewright.operators.cleaning import clean_events
 from casewright.operators.components import connected_components
 from casewright.operators.dictionary import organ_classes
 from casewright.operators.duplicates import probable_duplicates
 from casewright.operators.joins import join_on, narrow_to, skew_join
 from casewright.operators.signals import co_reported
+from casewright.operators.sizing import estimated_bytes
 from casewright.operators.sketches import estimate_case_counts, frequent_reactions, yearly_case_sketches
+from casewright.scratch import materialize
 from casewright.session import derived_session
 from tests.builders import strings, table, tuples
 
@@ -39,8 +43,54 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(unhelpful_spark):
     assert max(tasks.values()) <= 2.5 * 1_000 / min(8, unhelpful_spark.sparkContext.defaultParallelism)
 
 
-def test_narrowing_is_skipped_when_the_keys_are_too_many_to_broadcast(spark, unhelpful_spark):
-    assert [narrow_to(session.range(9), session.range(2)).count() for session in (spark, unhelpful_spark)] == [2, 9]
+def test_narrowing_filters_whether_or_not_the_keys_can_be_broadcast(spark, unhelpful_spark):
+    assert [narrow_to(session.range(9), session.range(2)).count() for session in (spark, unhelpful_spark)] == [2, 2]
+
+
+def test_a_salted_join_computes_a_costly_left_side_once(unhelpful_spark):
+    seen = unhelpful_spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    left = lopsided(unhelpful_spark).mapInArrow(count_rows, lopsided(unhelpful_spark).schema)
+    skew_join(left, unhelpful_spark.range(10).selectExpr("id AS key"), ["key"], rows_per_salt=50).collect()
+    assert seen.value == 3_000
+
+
+def test_a_table_that_only_looks_small_is_not_broadcast(spark):
+    session = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    texts = materialize(session.range(1_000).selectExpr("id", "repeat('text ', 1000) || id AS text"))
+    joined = skew_join(session.range(10**6), texts, ["id"])
+    assert estimated_bytes(texts) < 2**20 and "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_case_with_very_many_days_and_a_far_window_cost_little(spark):
+    events = spark.range(100_000).selectExpr(
+        "'P' AS product",
+        "CAST(NULL AS string) AS safetyreportid",
+        "id * 7919 % 100003 AS row_seq",
+        "date_add(DATE'2000-01-01', CAST(id AS int)) AS received_on",
+        "id = 0 AS is_serious",
+        "'Rash' AS reaction",
+    )
+    starts = [date(2000, 1, 1) + timedelta(days) for days in range(20)]
+    far = {"product": "other", "start_date": date(9999, 1, 1)}
+    windows = table(spark, "reporting_windows", [*({"start_date": start} for start in starts), far])
+    assert tuples(window_case_volume(events, windows, ["product"]).drop("product")) == [
+        *((number + 1, 100_000 - number, 1, int(number == 0)) for number in range(20)),
+        (21, 0, 0, 0),
+    ]
+
+
+def test_overlapping_windows_do_not_multiply_the_daily_counts(spark):
+    days = spark.range(50_000).selectExpr("id", "'P' AS product", "date_add(DATE'2000-01-01', CAST(id AS int)) AS day")
+    events = days.selectExpr("product", "day AS received_on", "true AS is_serious", "'Rash' AS reaction")
+    windows = days.selectExpr("id AS window_id", "product", "day AS start_date", "CAST(NULL AS date) AS end_date")
+    counts = interval_and_cumulative(events, windows, ["product"])
+    assert counts.where("interval_rows = 50000 - window_id AND cumulative_serious = 50000").count() == 50_000
 
 
 def test_components_of_chains_hubs_and_loops_without_help_from_local_contraction(spark):
