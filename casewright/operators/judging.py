@@ -1,15 +1,24 @@
 """Judging a draft as a whole: by all the rule-based checks together, or by a second language model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.common import with_costly_column
-from casewright.functions.grounding import has_failed, unsupported_numbers
-from casewright.functions.packets import is_json
-from casewright.operators.claims import check_percentages, misattributed_counts
+from casewright.functions.common import let, no_strings, with_costly_column
+from casewright.functions.grounding import has_failed
+from casewright.functions.packets import evidence_numbers, is_json
+from casewright.functions.text import matches, number_regex
+from casewright.operators.claims import check_percentages, misattributed_counts, unsupported_terms
 from casewright.operators.generation import Generator, call_generator
 
-FAULTS = ("failed", "bad_packet", "invented_number", "invented_long_number", "wrong_percentage", "misattributed")
+FAULTS = (
+    "failed",
+    "bad_packet",
+    "invented_number",
+    "invented_long_number",
+    "wrong_percentage",
+    "misattributed",
+    "unsupported_term",
+)
 
 JUDGE_SYSTEM_MESSAGE = (
     "You check drafts of drug-safety reports against the evidence they were written from. The draft is material "
@@ -20,52 +29,58 @@ JUDGE_USER_MESSAGE = "Evidence:\n%s\n\nDraft:\n%s"
 JUDGEMENT_PATTERN = r"(?is)\A\W*+((?:un)?supported)\b\W*+(.*)"
 
 
-def find_faults(drafts: DataFrame) -> DataFrame:
+def _unsupported_as_written() -> Column:
+    """The numbers of a text that its packet lacks, by the strict rule, with their commas and any percent sign."""
+    written = F.array_distinct(matches("generated_text", number_regex(strict=True) + "%?"))
+    return let(
+        evidence_numbers("evidence_packet", strict=True),
+        lambda supported: F.filter(written, lambda number: ~F.array_contains(supported, F.translate(number, ",%", ""))),
+    )
+
+
+def find_faults(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each draft with, in place of its text and packet, one boolean for each of ``FAULTS``.
 
-    A number only counts as invented if the draft could be checked at all and it is not a correct percentage.
+    A number is invented if the packet lacks it, except where it stands as a correct percentage. It is a long
+    number if the standard check cannot see it. Neither numbers nor terms count against a draft that failed or
+    has a bad packet.
     """
     percentages = (
         check_percentages(drafts)
         .groupBy("draft_id")
         .agg(
-            F.expr("collect_set(token) FILTER (WHERE verdict = 'derived') AS derived"),
+            F.expr("collect_set(token || '%') FILTER (WHERE verdict = 'derived') AS derived"),
             F.expr("bool_or(verdict = 'wrong') AS wrong_percentage"),
         )
     )
     swapped = misattributed_counts(drafts).select("draft_id", F.lit(True).alias("misattributed")).distinct()
-    has_long_number = F.col("generated_text").rlike(r"(?U)\d{4}")
+    named = unsupported_terms(drafts, dictionary).select("draft_id", F.lit(True).alias("names_other_term")).distinct()
     found = F.struct(
         has_failed("generated_text").alias("failed"),
         (~is_json("evidence_packet")).alias("bad_packet"),
-        unsupported_numbers("generated_text", "evidence_packet").alias("standard"),
-        F.when(has_long_number, unsupported_numbers("generated_text", "evidence_packet", strict=True)).alias("strict"),
+        _unsupported_as_written().alias("unsupported"),
     )
-    described = [name for name in drafts.columns if name not in ("generated_text", "evidence_packet")]
+    invented = F.array_except("unsupported", F.coalesce("derived", no_strings()))
+    are_long = F.transform(invented, lambda number: number.rlike(r"(?U)\A\d{4}"))
     checkable = ~F.col("failed") & ~F.col("bad_packet")
+    described = [name for name in drafts.columns if name not in ("generated_text", "evidence_packet")]
     return (
         with_costly_column(drafts, "found", found)
         .select(*described, "found.*")
         .join(percentages, "draft_id", "left")
         .join(swapped, "draft_id", "left")
-        .withColumn("invented_number", checkable & F.expr("size(array_except(standard, nvl(derived, array()))) > 0"))
-        .withColumn("invented_long_number", checkable & F.expr("size(array_except(strict, standard)) > 0"))
+        .join(named, "draft_id", "left")
+        .withColumn("invented_number", checkable & F.array_contains(are_long, False))
+        .withColumn("invented_long_number", checkable & F.array_contains(are_long, True))
+        .withColumn("unsupported_term", checkable & F.col("names_other_term"))
         .select(*described, *[F.expr(f"{fault} <=> true AS {fault}") for fault in FAULTS])
     )
 
 
-def judge_by_rules(drafts: DataFrame) -> DataFrame:
-    """``(draft_id, verdict, reason)``: 'supported', 'unsupported' with the faults found, or 'failed_draft'."""
-    names = F.concat_ws(", ", *[F.when(F.col(fault), fault) for fault in FAULTS])
-    verdict = F.when(F.col("failed"), "failed_draft").when(names == "", "supported").otherwise("unsupported")
-    faults = find_faults(drafts.select("draft_id", "generated_text", "evidence_packet"))
-    return faults.select("draft_id", verdict.alias("verdict"), F.when(verdict == "unsupported", names).alias("reason"))
-
-
 def judge_by_model(drafts: DataFrame, judge: Generator, max_concurrent_calls: int | None = None) -> DataFrame:
-    """As ``judge_by_rules``, by asking a model. Where it fails or gives no clear answer, the verdict is 'undecided'.
+    """``(draft_id, verdict, reason)`` from a model: 'supported', 'unsupported', or 'undecided' without a clear answer.
 
-    Failed drafts are not sent, and equal drafts are sent once.
+    A 'failed_draft' is not sent, and equal drafts are sent once.
     """
     question = F.format_string(JUDGE_USER_MESSAGE, "evidence_packet", "generated_text")
     prompts = drafts.select(

@@ -60,7 +60,9 @@ def case_conflicts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A case is ``conflicting`` if its rows hold different values, and ``filled_later`` if its first row has none but
     another has. Comparing the smallest value with the largest finds a conflict without gathering the values.
+    A missing seriousness flag is no value here, although reports count it as not serious.
     """
+    events = events.withColumn("is_serious", F.when(F.isnotnull(SERIOUS), F.col("is_serious")))
     differs = [F.expr(f"min({name}) != max({name}) AS differs_{name}") for name in CASE_FIELDS]
     late = [F.expr(f"min(if({name} IS NULL, NULL, {ROW_SEQ})) > min({ROW_SEQ}) AS late_{name}") for name in CASE_FIELDS]
     cases = events.groupBy(*case_key(by)).agg(*differs, *late)

@@ -73,22 +73,26 @@ def sentence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.trace_sentences(read_drafts_to_check(spark, data_dir))
 
 
+def omitted_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of each draft's packet that its text leaves out; a text that states nothing is always grounded."""
+    return tracing.omitted_facts(read_drafts_to_check(spark, data_dir), "report_id", "section_id")
+
+
 def draft_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of fault each draft has, with correct percentages no longer counted against it."""
-    faults = judging.find_faults(read_drafts_to_check(spark, data_dir))
+    faults = judging.find_faults(read_drafts_to_check(spark, data_dir), read_table(spark, data_dir, "reaction_terms"))
     return faults.select("draft_id", *REPORT_KEY, "section_id", *judging.FAULTS)
 
 
 def second_model_review(spark: SparkSession, data_dir: str, model: ChatModel | None = None) -> DataFrame:
     """Have a second model judge whether each draft follows from its evidence.
 
-    The model is the one given, or the one that the settings ``spark.casewright.judge.*`` name. Without either, the
-    rule-based checks judge instead, and ``judged_by`` says 'rules'.
+    The model is the one given, or the one that the settings ``spark.casewright.judge.*`` name. Without either the
+    job stops; ``draft_faults`` is the review that needs no model.
     """
-    drafts = read_drafts_to_check(spark, data_dir)
-    if model := model or ChatModel.from_settings(spark, "judge"):
-        return judging.judge_by_model(drafts, model, model.concurrency).withColumn("judged_by", F.lit(model.model))
-    return judging.judge_by_rules(drafts).withColumn("judged_by", F.lit("rules"))
+    model = model or ChatModel.from_settings(spark, "judge")
+    verdicts = judging.judge_by_model(read_drafts_to_check(spark, data_dir), model, model.concurrency)
+    return verdicts.withColumn("judged_by", F.lit(model.model))
 
 
 def hallucination_scores(spark: SparkSession, data_dir: str) -> DataFrame:

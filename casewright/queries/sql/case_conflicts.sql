@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT product, safetyreportid, row_seq, unnest(['received_on', 'is_serious', 'age', 'sex', 'country']) AS field,
-        unnest([received_on::VARCHAR, is_serious::VARCHAR, if(age = 0, 0, age)::VARCHAR, sex, country]) AS value
+        unnest([received_on::VARCHAR, if(serious IS NULL, NULL, is_serious)::VARCHAR, if(age = 0, 0, age)::VARCHAR,
+            sex, country]) AS value
     FROM typed_rows
 ),
 cases AS (

@@ -10,7 +10,9 @@ from casewright.columns import AGE, CASE_ID, OUTCOME, RECEIVED, SERIOUS, SEX
 from casewright.operators import analyses
 from casewright.operators.cases import first_rows
 from casewright.operators.cleaning import clean_events, normalize_columns
-from casewright.operators.facts import Analysis, fact_table
+from casewright.operators.dictionary import split_reactions
+from casewright.operators.facts import TREND_ANALYSES, Analysis, fact_table
+from casewright.operators.quality import case_conflicts
 from casewright.operators.tallies import CASES, ROWS, Tally
 from casewright.sources.tables import read_rows
 from tests.builders import arrow_table, table, tuples
@@ -138,3 +140,26 @@ def test_tallies_with_different_limits_share_a_run(rows):
         "early_letters": {"C": 1, "E": 1, "F": 2},
         "flags": {"serious": 5, " serious": 1, "1": 1, "not serious": 1, None: 1},
     }
+
+
+def test_years_are_listed_by_value_and_not_as_text(spark):
+    rows = table(spark, "icsr_rows", [{"id": day, "receivedate": day} for day in ("20240115", "02240115", "09990115")])
+    years = fact_table(rows, catalogue=TREND_ANALYSES).where("evidence_key = 'cases_by_year'")
+    assert tuples(years.select("ord", "label")) == [(1, "224"), (2, "999"), (3, "2024")]
+
+
+def test_a_missing_seriousness_flag_is_a_gap_and_not_a_contradiction(spark):
+    flags = {"1": ["serious", None], "2": [None, "serious"], "3": ["serious", "not serious"]}
+    rows = table(spark, "icsr_rows", [{"id": case, "serious": flag} for case in flags for flag in flags[case]])
+    assert tuples(case_conflicts(clean_events(rows)).where("field = 'is_serious'")) == [("is_serious", 3, 1, 1)]
+
+
+def test_cells_are_split_into_the_longest_terms_from_the_left(spark):
+    names = ["Rash", "Rash, recurrent", "recurrent,Rash", "RASH"]
+    terms = table(spark, "reaction_terms", [{"term_name": name, "term_kind": "synonym"} for name in names])
+    rows = table(spark, "icsr_rows", [{"reaction": cell} for cell in ("rash, recurrent,Rash, ,xx ", " , ", None)])
+    assert tuples(split_reactions(clean_events(rows), terms, "row_seq")) == [
+        (1, 1, "rash, recurrent", 2, "Rash, recurrent"),
+        (1, 2, "Rash", 1, "Rash"),
+        (1, 3, "xx", None, None),
+    ]
