@@ -11,6 +11,8 @@ from urllib.error import HTTPError
 
 from pyspark.sql import SparkSession
 
+from casewright.operators.generation import GeneratorNotReady
+
 # The attributes of a ChatModel that session settings can give, and their types.
 SETTINGS = {"url": str, "model": str, "api_key_variable": str, "calls_per_minute": float, "concurrency": int}
 
@@ -33,7 +35,7 @@ class ChatModel:
         api_key_variable: the environment variable that holds the key on the executors. The key itself is never
             part of a job.
         calls_per_minute: the provider's limit for the whole job.
-        concurrency: how many tasks share that limit. Pass the same number as ``max_concurrent_calls``.
+        concurrency: how many calls at a time share that limit. Pass the same number as ``max_concurrent_calls``.
     """
 
     url: str
@@ -47,11 +49,18 @@ class ChatModel:
     _next_call_at: float = field(default=0.0, init=False, repr=False, compare=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, role: str) -> "ChatModel | None":
-        """The model that the settings ``spark.casewright.<role>.url``, ``.model`` and so on name, if they are set."""
+    def from_settings(cls, spark: SparkSession, role: str) -> "ChatModel":
+        """The model that the settings ``spark.casewright.<role>.url``, ``.model`` and so on name."""
         found = {name: spark.conf.get(f"spark.casewright.{role}.{name}", None) for name in SETTINGS}
-        given = {name: SETTINGS[name](value) for name, value in found.items() if value is not None}
-        return cls(**given) if given else None
+        if not (found["url"] and found["model"]):
+            raise GeneratorNotReady(f"No model is named. Set spark.casewright.{role}.url and .model.")
+        return cls(**{name: SETTINGS[name](value) for name, value in found.items() if value is not None})
+
+    def check_setup(self) -> None:
+        if not self.url.startswith(("http://", "https://")):
+            raise ValueError(f"{self.url!r} is not an HTTP address")
+        if self.api_key_variable and not os.environ.get(self.api_key_variable):
+            raise ValueError(f"the executors have no key in the variable {self.api_key_variable}")
 
     def __call__(self, system_message: str, user_message: str) -> str:
         messages = [{"role": "system", "content": system_message}, {"role": "user", "content": user_message}]

@@ -1,18 +1,23 @@
 """Drafting sections in bulk, offline or through a text generator that the caller supplies."""
 
+import copy
+import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.grounding import section_text
 from casewright.functions.narration import narrate
 from casewright.operators.joins import skew_join
 from casewright.operators.sizing import task_count
-from casewright.scratch import materialize
+from casewright.scratch import ScratchFolder, Workspace, materialize
 
 # A generator answers (system message, user message) with text. It is sent to the executors, so it must pickle.
+# If it has a method ``check_setup``, that is run on an executor first, and should raise if no call could succeed.
 Generator = Callable[[str, str], str]
 
 # The user message of a section: its instructions, then its evidence packet.
@@ -20,6 +25,16 @@ USER_MESSAGE = "Instructions: %s\n\nEvidence payload:\n%s"
 
 NO_REPLY = "no reply"
 
+# A task keeps at most this many calls under way, and each of its threads makes about this many in one wave.
+THREADS_PER_TASK = 8
+CALLS_PER_THREAD = 500
+
+REPLIES = pa.schema(dict.fromkeys(["_prompt", "reply", "error"], pa.string()))
+
+
+class GeneratorNotReady(RuntimeError):
+    """A generator is not set up, so that every call to it would fail."""
+
 
 def with_prompts(sections: DataFrame) -> DataFrame:
     """Add ``system_message`` and ``user_message``. A prompt holds aggregates only, never a case row."""
@@ -44,35 +59,69 @@ def _call(generator: Generator, system_message: str, user_message: str) -> dict[
         return {"error": _storable(str(error) or type(error).__name__)}
 
 
-def call_generator(prompts: DataFrame, generator: Generator, max_concurrent_calls: int | None = None) -> DataFrame:
+def require_setup(spark: SparkSession, generator: Generator) -> None:
+    """Raise ``GeneratorNotReady`` unless the generator can work where it will run: on the executors."""
+    if not callable(generator):
+        raise GeneratorNotReady(f"A generator must be a function of two messages, not {type(generator).__name__}")
+    if not hasattr(generator, "check_setup"):
+        return
+
+    def complaints(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            generator.check_setup()
+        except Exception as error:
+            yield pa.record_batch({"complaint": [_storable(str(error))]})
+
+    if found := spark.range(1, numPartitions=1).mapInArrow(complaints, "complaint string").first():
+        raise GeneratorNotReady(f"The generator is not set up: {found.complaint}")
+
+
+def _answer(batches: Iterator[pa.RecordBatch], generator: Generator, threads: int) -> Iterator[pa.RecordBatch]:
+    """Each thread works through its share of a batch with a copy of the generator of its own."""
+
+    def ask(own: Generator, rows: list[dict]) -> pa.RecordBatch:
+        replies = [row | _call(own, row["system_message"], row["user_message"]) for row in rows]
+        return pa.RecordBatch.from_pylist(replies, REPLIES)
+
+    copies = [copy.copy(generator) for _ in range(threads)]
+    with ThreadPoolExecutor(threads) as pool:
+        for rows in map(pa.RecordBatch.to_pylist, batches):
+            yield from pool.map(ask, copies, [rows[share::threads] for share in range(threads)])
+
+
+def call_generator(
+    prompts: DataFrame,
+    generator: Generator,
+    max_concurrent_calls: int | None = None,
+    calls_per_thread: int = CALLS_PER_THREAD,
+) -> DataFrame:
     """Add ``generated_text`` and ``generation_error`` by calling the generator once for each distinct prompt.
 
-    The calls are made now and their replies stored, so nothing downstream pays for them again or sees other text.
-    A task makes one call at a time, so the number of tasks limits the concurrency. A failed call affects only the
-    rows with its prompt.
+    The calls are made now, in waves whose replies are stored one by one. So nothing downstream pays for a call
+    again or sees other text, and a lost task repeats only its share of one wave. Without ``max_concurrent_calls``,
+    each core makes one call at a time. A failed call affects only the rows with its prompt.
     """
     if max_concurrent_calls is not None and max_concurrent_calls < 1:
         raise ValueError("max_concurrent_calls must be at least 1")
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(dict.fromkeys(["_prompt", "reply", "error"], pa.string()))
-        for batch in batches:
-            replies = [
-                {"_prompt": row["_prompt"], **_call(generator, row["system_message"], row["user_message"])}
-                for row in batch.to_pylist()
-            ]
-            yield pa.RecordBatch.from_pylist(replies, schema)
-
+    require_setup(prompts.sparkSession, generator)
     prompts = materialize(prompts.withColumn("_prompt", prompt_id()))
-    replies = (
-        prompts.select("_prompt", "system_message", "user_message")
-        .where("user_message IS NOT NULL")
-        .distinct()
-        .repartition(max_concurrent_calls or task_count(prompts), "_prompt")
-        .mapInArrow(answer, "_prompt string, reply string, error string")
-        .select("_prompt", section_text("reply", "error").alias("generated_text"), F.expr("error AS generation_error"))
-    )
-    return skew_join(prompts, materialize(replies), ["_prompt"], "left").drop("_prompt")
+    tasks = math.ceil(max_concurrent_calls / THREADS_PER_TASK) if max_concurrent_calls else task_count(prompts)
+    threads = (max_concurrent_calls or tasks) // tasks
+    answer = partial(_answer, generator=generator, threads=threads)
+    text = section_text("reply", "error").alias("generated_text"), F.expr("error AS generation_error")
+
+    stored = ScratchFolder(prompts.sparkSession)
+    with Workspace() as space:
+        asked = prompts.select("_prompt", "system_message", "user_message").where("user_message IS NOT NULL")
+        # A wave is a range of digests, so in this order it reads only its own part of each file.
+        distinct = space.store(asked.distinct().sortWithinPartitions("_prompt"))
+        waves = max(1, math.ceil(distinct.count() / (tasks * threads * calls_per_thread)))
+        cuts = [f"{(wave << 64) // waves:016x}" for wave in range(waves)]
+        for low, high in zip(cuts, [*cuts[1:], "g"]):
+            wave = distinct.where((F.col("_prompt") >= low) & (F.col("_prompt") < high)).repartition(tasks, "_prompt")
+            answered = wave.mapInArrow(answer, "_prompt string, reply string, error string")
+            replies = stored.store(answered.select("_prompt", *text))
+    return skew_join(prompts, replies, ["_prompt"], "left").drop("_prompt")
 
 
 def generate(

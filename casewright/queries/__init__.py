@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from casewright.queries import analyses, cases, deliveries, drafts, reports, streams
 
+# These stop unless a language model is given or named in the session.
+JOBS_NEEDING_A_MODEL = ("hosted_model_narratives", "second_model_review")
+
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
