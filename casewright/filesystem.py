@@ -2,26 +2,36 @@
 
 from urllib.parse import quote
 
+import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+class UnreachableFolder(OSError):
+    """A folder is on a file system that only Spark's own readers and writers can reach."""
+
+
 def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system through which a Python task reaches ``uri``, and the location within it.
 
-    Arrow knows local and mounted folders, ``hdfs``, ``s3``, ``gs`` and ``abfs``, and raises for any other scheme.
+    Arrow knows local and mounted folders, ``hdfs``, ``s3``, ``gs`` and ``abfs``. It does not read the settings of
+    Hadoop's connectors, so their schemes, such as ``s3a``, are refused and never translated.
     """
     scheme, location = uri.split(":", 1)
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), "/" + location.lstrip("/")
-    return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
+    try:
+        return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
+    except (pa.ArrowException, OSError) as error:
+        raise UnreachableFolder(f"Python tasks cannot open {uri}: {error}") from error
 
 
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm, self._hadoop = spark._jvm, spark._jvm.org.apache.hadoop
+        self._new_path = self._hadoop.fs.Path
         self._path = self._new_path(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,16 +40,15 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
-    @property
-    def location(self) -> str:
-        """The absolute path, without scheme and host."""
-        return self._system.makeQualified(self._path).toUri().getPath()
-
     def names(self) -> list[str]:
-        """The names of the folder's entries."""
+        """The names of the folder's entries, from one listing that is fetched as one text."""
         if not self._system.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        if not len(paths):
+            return []
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
     def contains(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
@@ -50,3 +59,11 @@ class Folder:
     def touch(self, name: str) -> None:
         """Create an empty file in the folder."""
         self._system.create(self._new_path(self._path, name), False).close()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Set the text of a small file in the folder."""
+        stream = self._system.create(self._new_path(self._path, name), True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()

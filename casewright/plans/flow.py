@@ -1,20 +1,20 @@
 """The report flow: analyse, route, draft and check, for all requests at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.columns import MISSING_COLUMNS, PER_PRODUCT
+from casewright.columns import MISSING_COLUMNS, PER_PRODUCT, ROW_SEQ
 from casewright.functions.grounding import evaluate
 from casewright.operators import evidence
 from casewright.operators.cleaning import normalize_columns
 from casewright.operators.facts import STANDARD_ANALYSES, Catalogue, fact_table, with_missing_columns
 from casewright.operators.generation import Generator, generate, with_prompts
-from casewright.operators.joins import narrow_to, skew_join
-from casewright.operators.sizing import fits_broadcast, task_count
+from casewright.operators.joins import narrow_to, skew_join, union_all
+from casewright.operators.sizing import task_count
 from casewright.scratch import materialize
 from casewright.session import run_together
 
@@ -49,6 +49,7 @@ class ReportFlow:
         by: the columns that make a scope.
         catalogue: the analyses that specs may name.
         strict: also check numbers of four or more digits that have no thousands commas.
+        generator_for: the report types that another generator writes.
     """
 
     rows: DataFrame
@@ -59,6 +60,7 @@ class ReportFlow:
     by: Sequence[str] = PER_PRODUCT
     catalogue: Catalogue = field(default_factory=lambda: STANDARD_ANALYSES)
     strict: bool = False
+    generator_for: Mapping[str, Generator] = field(default_factory=dict)
 
     def only(self, report_id: str) -> "ReportFlow":
         """The flow for one report type."""
@@ -90,7 +92,7 @@ class ReportFlow:
         needed = {key: analysis for key, analysis in self.catalogue.items() if key in named or key in also}
         rows = normalize_columns(self.rows)
         if self.by:
-            rows = narrow_to(rows, scopes.select(*self.by))
+            rows = narrow_to(rows, scopes.select(*self.by), spread_by=[ROW_SEQ])
         return fact_table(rows, self.by, scopes, needed), needed
 
     def routed_facts(self) -> DataFrame:
@@ -107,8 +109,12 @@ class ReportFlow:
         return self._prompts(keep_empty=False)
 
     def _draft(self, prompts: DataFrame) -> DataFrame:
+        prompts = materialize(prompts) if self.generator_for else prompts
         prompts = prompts.repartition(task_count(self._scopes, REPORT_GROWTH), "report_id", *self.by)
-        drafts = generate(prompts, self.generator, self.max_concurrent_calls)
+        report_id = F.col("report_id")
+        shares = [(prompts.where(~report_id.isin(*self.generator_for)), self.generator)]
+        shares += [(prompts.where(report_id == name), other) for name, other in self.generator_for.items()]
+        drafts = union_all(generate(share, generator, self.max_concurrent_calls) for share, generator in shares)
         return drafts.withColumn("evaluation", evaluate("generated_text", "evidence_packet", self.strict))
 
     def sections(self) -> DataFrame:
@@ -137,8 +143,6 @@ class ReportFlow:
 
     def serve(self, stored: DataFrame) -> DataFrame:
         """Join a stage's stored result to every request that it serves."""
-        requests = self.requests
-        if fits_broadcast(stored):
-            # Nothing would be shuffled, and the few tasks that read the small requests would write all the reports.
-            requests = requests.repartition(task_count(requests, REPORT_GROWTH), *requests.columns)
+        # Requests are small, and the few tasks that read them would otherwise write all the reports.
+        requests = self.requests.repartition(task_count(self.requests, REPORT_GROWTH), *self.requests.columns)
         return skew_join(requests, stored, self.report_key)

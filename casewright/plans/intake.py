@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.columns import MISSING_COLUMNS, ROW_SEQ
+from casewright.functions.common import constant
 from casewright.operators import analyses
 from casewright.operators.facts import STANDARD_ANALYSES, Analysis, fact_table
 from casewright.operators.generation import Generator
 from casewright.plans.flow import ReportFlow
-from casewright.plans.reporting import PERIODIC, periodic_reports, publish_run
+from casewright.plans.reporting import PERIODIC, periodic_reports, plain_reports, publish_run
 from casewright.scratch import materialize
 from casewright.session import run_together
 from casewright.sinks.files import write_json, write_parquet
@@ -52,8 +53,8 @@ def ingest(
 def ingest_folder(
     spark: SparkSession, folder: str, file_format: str, output: str, manifest: DataFrame | None = None
 ) -> DataFrame:
-    """``ingest`` for the files in a folder."""
-    return ingest(read_folder(spark, folder, file_format, manifest), file_format, output)
+    """``ingest`` for all files in a folder. Their content decides, not their name, whether they are quarantined."""
+    return ingest(read_folder(spark, folder, manifest), file_format, output)
 
 
 def _open_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -93,7 +94,33 @@ def report_on_folder(
     **options,
 ) -> DataFrame:
     """``report_on_workbooks`` for the workbooks in a folder."""
-    return report_on_workbooks(read_folder(spark, folder, "xlsx", manifest), specs, output, generator, **options)
+    return report_on_workbooks(read_folder(spark, folder, manifest), specs, output, generator, **options)
+
+
+def report_types_on_folder(
+    spark: SparkSession,
+    folder: str,
+    specs: DataFrame,
+    output: str,
+    report_ids: Sequence[str] | None = None,
+    generator: Generator | None = None,
+    manifest: DataFrame | None = None,
+    **options,
+) -> DataFrame:
+    """Write a report of each given type, by default of every type, for each workbook in a folder, and return them.
+
+    All are in the plain layout and named ``<file id>,<type>.md``. A type without a spec is an error.
+    """
+    known = set(specs.agg(F.collect_set("report_id")).first()[0])
+    wanted = known if report_ids is None else set(report_ids)
+    if wanted - known:
+        raise ValueError(f"There is no spec for {', '.join(sorted(wanted - known))}")
+    rows, usable, rejected = _open_workbooks(read_folder(spark, folder, manifest))
+    requests = materialize(usable.withColumn("report_id", F.explode(constant(sorted(wanted), "array<string>"))))
+    chosen = specs.where(F.col("report_id").isin(wanted))
+    reports = plain_reports(ReportFlow(rows, requests, chosen, generator, by=("file_id",), **options))
+    publish_run(reports, rejected, output, ["file_id", "report_id", "product", "file_name"], ["file_id", "report_id"])
+    return reports
 
 
 def analyse_workbooks(files: DataFrame, output: str, top: int = 3) -> DataFrame:
@@ -130,4 +157,4 @@ def analyse_workbooks(files: DataFrame, output: str, top: int = 3) -> DataFrame:
 
 def analyse_folder(spark: SparkSession, folder: str, output: str, manifest: DataFrame | None = None) -> DataFrame:
     """``analyse_workbooks`` for the workbooks in a folder."""
-    return analyse_workbooks(read_folder(spark, folder, "xlsx", manifest), output)
+    return analyse_workbooks(read_folder(spark, folder, manifest), output)

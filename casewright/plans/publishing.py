@@ -9,7 +9,8 @@ from casewright.operators.grounding import current_drafts, with_evaluation
 from casewright.operators.retries import first_passing_texts
 from casewright.scratch import materialize
 from casewright.session import run_together
-from casewright.sinks.files import write_json, write_markdown, write_parquet
+from casewright.sinks.documents import write_markdown
+from casewright.sinks.files import write_json, write_parquet
 from casewright.sinks.versions import replacing_output
 
 
@@ -38,7 +39,7 @@ def write_documents(drafts: DataFrame, specs: DataFrame, output: str) -> DataFra
     with replacing_output(spark, output) as folder:
         run_together(
             spark,
-            lambda: write_markdown(documents, f"{folder}/reports", REPORT_KEY),
+            lambda: write_markdown(documents, folder, REPORT_KEY),
             lambda: write_json(reports.where("expected IS NULL").select(*REPORT_KEY), f"{folder}/without_spec"),
         )
     return documents
@@ -47,7 +48,8 @@ def write_documents(drafts: DataFrame, specs: DataFrame, output: str) -> DataFra
 def publish_passing(drafts: DataFrame, specs: DataFrame, output: str) -> DataFrame:
     """Write the complete, grounded reports to ``reports/`` and the others' reasons to ``held/``; return all verdicts.
 
-    A report that passed in an earlier run but no longer does is absent from the new output.
+    A report that passed in an earlier run but no longer does is absent from the new output, and listed in
+    ``withdrawn/``.
     """
     spark = drafts.sparkSession
     reports = materialize(assembly.gate(current_drafts(assembly.screen_drafts(drafts)), specs))
@@ -55,7 +57,7 @@ def publish_passing(drafts: DataFrame, specs: DataFrame, output: str) -> DataFra
     with replacing_output(spark, output) as folder:
         run_together(
             spark,
-            lambda: write_markdown(reports.where("status = 'published'"), f"{folder}/reports", REPORT_KEY),
+            lambda: write_markdown(reports.where("status = 'published'"), folder, REPORT_KEY),
             lambda: write_parquet(verdicts.where("status != 'published'"), f"{folder}/held"),
         )
     return verdicts

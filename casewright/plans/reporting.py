@@ -2,10 +2,10 @@
 
 A run replaces the earlier ones in its output folder; ``casewright.sinks.versions.current_output`` finds it. It holds
 
-* ``reports/``: one Markdown file per request,
+* ``reports/``: one Markdown file per request, which ``index/`` lists (see ``casewright.sinks.documents``),
 * ``audit/``: JSON Lines with each section's packet, text and full evaluation,
 * ``results/``: JSON Lines with one record per report that nests its section verdicts,
-* ``warnings/``: JSON Lines naming each ungrounded section and its unsupported numbers,
+* ``warnings/``: JSON Lines naming each failed section's error, and each ungrounded section's numbers,
 * ``quarantine/``: the requests or files that could not be served, with the reason.
 """
 
@@ -24,8 +24,9 @@ from casewright.operators.joins import skew_join
 from casewright.plans.flow import ReportFlow
 from casewright.scratch import materialize
 from casewright.session import run_together
-from casewright.sinks.files import write_json, write_markdown
-from casewright.sinks.versions import replacing_output
+from casewright.sinks.documents import write_markdown
+from casewright.sinks.files import write_json
+from casewright.sinks.versions import FULL, replacing_output
 
 log = logging.getLogger(__name__)
 
@@ -52,29 +53,52 @@ def section_verdicts(sections: str = "sections") -> Column:
     )
 
 
-def _warn_of_ungrounded(audit: DataFrame, folder: str, key: Sequence[str]) -> None:
-    flagged = audit.where("NOT evaluation.is_grounded").select(*key, "section_id", "evaluation.unsupported_numbers")
-    shown = write_json(flagged, folder).orderBy(*key).take(WARNINGS_IN_LOG)
-    if shown:
-        lines = "\n".join(str(warning.asDict()) for warning in shown)
-        log.warning("Sections state numbers that their evidence lacks. All are listed in %s:\n%s", folder, lines)
+def flagged_sections() -> Column:
+    """The number of a report's ``sections`` that are not grounded."""
+    return F.size(F.array_remove("sections.evaluation.is_grounded", True)).cast("long").alias("flagged_sections")
+
+
+def generation_status() -> Column:
+    """'complete' if none of a report's ``sections`` failed to be generated, 'failed' if all did, else 'partial'."""
+    failures = F.size(F.array_compact("sections.generation_error"))
+    status = F.when(failures == 0, "complete").when(failures == F.size("sections"), "failed").otherwise("partial")
+    return status.alias("status")
 
 
-def publish_run(reports: DataFrame, rejected: DataFrame, output: str, key: Sequence[str]) -> None:
-    """Write a run's outputs. ``key`` identifies a report in the logs, and its first column names the document.
+def _warn(audit: DataFrame, folder: str, key: Sequence[str]) -> None:
+    faulty = audit.where("generation_error IS NOT NULL OR NOT evaluation.is_grounded")
+    fields = ["section_ord", "section_id", "generation_error", "evaluation.unsupported_numbers"]
+    warnings = write_json(faulty.select(*key, *fields), folder)
+    if shown := warnings.orderBy(F.isnull("generation_error"), *key, "section_ord").take(WARNINGS_IN_LOG):
+        lines = "\n".join(str(warning.asDict()) for warning in shown)
+        log.warning("Sections failed, or state numbers that their evidence lacks. All are in %s:\n%s", folder, lines)
+
 
-    ``reports`` must be backed by stored texts, so that documents and logs agree. Ungrounded text is published
-    with a warning; holding it back is the publish gate's job.
+def publish_run(
+    reports: DataFrame,
+    rejected: DataFrame,
+    output: str,
+    key: Sequence[str],
+    name_by: Sequence[str] | None = None,
+    *,
+    label: str = FULL,
+    changed: Column | None = None,
+) -> None:
+    """Write a run's outputs. ``key`` identifies a report in the logs; ``name_by``, or else its first column, names it.
+
+    ``reports`` must be backed by stored texts, so that documents and logs agree. Failed or ungrounded text is
+    published with a warning; holding it back is the publish gate's job. ``changed`` is as for ``write_markdown``.
     """
     spark = reports.sparkSession
     audit = reports.select(*key, F.inline("sections"))
-    with replacing_output(spark, output) as folder:
+    results = reports.select(*key, generation_status(), section_verdicts().alias("sections"))
+    with replacing_output(spark, output, label) as folder:
         run_together(
             spark,
-            lambda: write_markdown(reports, f"{folder}/reports", key[:1]),
+            lambda: write_markdown(reports, folder, key, name_by or key[:1], changed),
             lambda: write_json(audit, f"{folder}/audit"),
-            lambda: write_json(reports.select(*key, section_verdicts().alias("sections")), f"{folder}/results"),
-            lambda: _warn_of_ungrounded(audit, f"{folder}/warnings", key),
+            lambda: write_json(results, f"{folder}/results"),
+            lambda: _warn(audit, f"{folder}/warnings", key),
             lambda: write_json(rejected, f"{folder}/quarantine"),
         )
 

@@ -31,6 +31,12 @@ def yearly_loads(rows: DataFrame) -> list[tuple[str, DataFrame]]:
     ] or [("empty", rows)]
 
 
+def _checksum(rows: DataFrame) -> str:
+    """The number of rows and a sum of their hashes, which does not depend on their order."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 class CaseStore:
     """The newest version of every case, with how many of its rows have been loaded and when.
 
@@ -41,18 +47,25 @@ class CaseStore:
         combine = totals_by(CASE_KEY, newest=F.max, rows_seen=F.sum, first_loaded_at=F.min, last_loaded_at=F.max)
         self._table = SummaryTable(spark, folder, combine)
 
-    def is_empty(self) -> bool:
-        return not self._table.exists()
-
     def merge(self, rows: DataFrame, load: str) -> None:
-        """Merge one load of raw rows. A load whose name the store has seen is a replay, and changes nothing."""
+        """Merge one load of raw rows. Rows that were merged as a load before, under any name, change nothing.
+
+        Other rows under a name that the store knows are refused: merging would count some twice, and skipping
+        would lose the rest.
+        """
+        checksum = _checksum(rows.select(ROW_SEQ, *CASE_KEY, "loaded_at", VERSION_RECEIVED, SERIOUS))
+        merged = {name: known for known, _, name in (batch.partition(".") for batch in self._table.batches())}
+        if merged.get(load, checksum) != checksum or self._table.holds(load):
+            raise ValueError(f"A load named {load!r} was merged before, and is not known to have had these rows")
+        if checksum in merged.values():
+            return
         summary_of_row = {
             "newest": F.struct(*VERSION_ORDER, SERIOUS),
             "rows_seen": F.lit(1),
             "first_loaded_at": F.col("loaded_at"),
             "last_loaded_at": F.col("loaded_at"),
         }
-        self._table.add(with_version_date(rows).withColumns(summary_of_row), load)
+        self._table.add(with_version_date(rows).withColumns(summary_of_row), f"{checksum}.{load}")
 
     def read(self) -> DataFrame:
         totals = ["rows_seen", "first_loaded_at", "last_loaded_at"]
@@ -93,8 +106,8 @@ class CurrentCases:
                 lambda: write_json(nameless, f"{folder}/rows"),
             )
 
-        stored = narrow_to(self.read(), candidates.select(*CASE_KEY))
-        stored = stored.select(*CASE_KEY, F.struct("version_date").alias("stored"))
+        stored = self.read().select(*CASE_KEY, F.struct("version_date").alias("stored"))
+        stored = narrow_to(stored, candidates.select(*CASE_KEY))
         # Inside a struct, a null date sorts before every date and equals another null.
         action = (
             F.when(F.isnull("stored"), "inserted")
@@ -127,8 +140,11 @@ class FactStore:
         cannot simply be added.
         """
         touched = materialize(new_rows.select(*self.by).distinct())
-        facts = fact_table(narrow_to(all_rows, touched), self.by, touched)
-        self._table.add(join_on(facts, touched, self.by, "left_semi").withColumn("refreshed", F.lit(True)))
+        self._table.add(self.facts_of(all_rows, touched).withColumn("refreshed", F.lit(True)))
+
+    def facts_of(self, rows: DataFrame, scopes: DataFrame) -> DataFrame:
+        """The facts of some scopes. All other rows are dropped before anything is deduplicated or counted."""
+        return fact_table(narrow_to(rows, scopes, spread_by=[ROW_SEQ]), self.by, scopes)
 
     def read(self) -> DataFrame:
         return self._table.read()

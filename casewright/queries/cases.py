@@ -19,7 +19,7 @@ from casewright.models.seriousness import triage
 from casewright.operators import cases, dictionary, duplicates, quality
 from casewright.operators.joins import join_on
 from casewright.plans.stores import CaseStore, CurrentCases, yearly_loads
-from casewright.queries.inputs import output_folder, read_events
+from casewright.queries.inputs import output_folder, read_deliveries, read_events
 from casewright.sinks.listings import write_case_listing
 from casewright.sinks.tables import StoredTable
 from casewright.sources.tables import read_rows, read_table
@@ -53,6 +53,12 @@ def reaction_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFra
     return dictionary.spelling_suggestions(read_events(spark, data_dir), read_table(spark, data_dir, "reaction_terms"))
 
 
+def split_reaction_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reaction that a cell lists, with its dictionary term; terms that hold commas themselves stay whole."""
+    terms = read_table(spark, data_dir, "reaction_terms")
+    return dictionary.split_reactions(read_events(spark, data_dir), terms, ROW_SEQ, "product")
+
+
 def serious_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows flagged serious, and whether their case counts as serious too."""
     return cases.serious_rows(read_events(spark, data_dir), PER_PRODUCT)
@@ -89,10 +95,8 @@ def case_listing(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def case_store_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build a new store of current cases from yearly loads, offering the last twice as a retried load would."""
+    """Merge yearly loads into a store of current cases, offering the last twice as a retried load would."""
     store = CaseStore(spark, output_folder(spark, output, "case-store"))
-    if not store.is_empty():
-        raise ValueError(f"{output} already holds a store, which would take a year that has grown since for a replay")
     loads = yearly_loads(read_rows(spark, data_dir))
     for name, rows in [*loads, loads[-1]]:
         store.merge(rows, name)
@@ -103,7 +107,7 @@ def delivery_case_merge(spark: SparkSession, data_dir: str, output: str | None =
     """Merge the delivered CSV files into the table of current cases, and say what happened to each case."""
     store = CurrentCases(spark, output_folder(spark, output, "current-cases"))
     store.start_from(read_rows(spark, data_dir))
-    actions = store.merge(read_table(spark, data_dir, "csv_files"))
+    actions = store.merge(read_deliveries(spark, data_dir, "csv_files"))
     merged = join_on(store.read(), actions, CASE_KEY, "left").fillna({"action": "untouched"})
     reaction = F.col(REACTION).alias("reaction")
     return merged.select("product", CASE_ID, "action", "version_date", SERIOUS, reaction, "file_id")

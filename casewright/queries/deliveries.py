@@ -1,16 +1,19 @@
 """Checking, landing and reporting on delivered files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.columns import MISSING_COLUMNS
+from casewright.functions.common import sorted_set
 from casewright.operators.joins import union_all
 from casewright.operators.quality import resent_files
-from casewright.operators.sizing import use_all_cores
 from casewright.plans import intake
-from casewright.queries.inputs import output_folder, read_spec_table
+from casewright.plans.reporting import DRILL, flagged_sections, plant_figure
+from casewright.queries.inputs import output_folder, read_deliveries, read_spec_table
 from casewright.scratch import ScratchFolder
-from casewright.sinks.files import can_name_files
 from casewright.sources.deliveries import unpack_archive
 from casewright.sources.sheets import check_files
 from casewright.sources.tables import read_table
@@ -18,18 +21,21 @@ from casewright.sources.tables import read_table
 ARCHIVES = {"xlsx": "workbook_files", "csv": "csv_files"}
 
 
-def _ingest_archive(spark: SparkSession, data_dir: str, file_format: str, output: str | None) -> DataFrame:
-    archive = use_all_cores(read_table(spark, data_dir, ARCHIVES[file_format]), "file_id")
-    drop, landed = ScratchFolder(spark), output_folder(spark, output, "landed")
+@contextmanager
+def _restored(spark: SparkSession, data_dir: str, file_format: str) -> Iterator[tuple[str, DataFrame]]:
+    """A scratch folder that holds the archived deliveries as files, and its manifest."""
+    drop, archive = ScratchFolder(spark), read_deliveries(spark, data_dir, ARCHIVES[file_format])
     try:
-        if not can_name_files(spark, drop.path):
-            return intake.ingest(archive, file_format, landed)
-        manifest = unpack_archive(archive, drop.path, file_format)
-        return intake.ingest_folder(spark, drop.path, file_format, landed, manifest)
+        yield drop.path, unpack_archive(archive, drop.path, file_format)
     finally:
         drop.discard()
 
 
+def _ingest_archive(spark: SparkSession, data_dir: str, file_format: str, output: str | None) -> DataFrame:
+    with _restored(spark, data_dir, file_format) as (folder, manifest):
+        return intake.ingest_folder(spark, folder, file_format, output_folder(spark, output, "landed"), manifest)
+
+
 def workbook_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived workbooks to a folder, and land that folder as one table of text rows."""
     return _ingest_archive(spark, data_dir, "xlsx", output)
@@ -44,7 +50,7 @@ def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file can be used, its normalised header, and the core columns it lacks."""
     lists = [F.array_join(name, ",").alias(name) for name in ("header_names", MISSING_COLUMNS)]
     return union_all(
-        check_files(intake.DECODERS[file_format](read_table(spark, data_dir, table))).select(
+        check_files(intake.DECODERS[file_format](read_deliveries(spark, data_dir, table), with_records=False)).select(
             F.lit(file_format).alias("format"), "file_id", "product", "status", *lists
         )
         for file_format, table in ARCHIVES.items()
@@ -61,14 +67,33 @@ def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_periodic_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a periodic report and its audit log for each delivered workbook; return the audited sections."""
-    files, specs = read_table(spark, data_dir, "workbook_files"), read_spec_table(spark, data_dir)
+    files, specs = read_deliveries(spark, data_dir, "workbook_files"), read_spec_table(spark, data_dir)
     reports = intake.report_on_workbooks(files, specs, output_folder(spark, output, "workbook-reports"))
     return reports.select("file_id", "product", F.inline("sections")).select(
         "file_id", "product", "section_ord", "section_id", "evidence_packet", "generated_text", "evaluation.is_grounded"
     )
 
 
+def workbook_configured_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every type of report for each delivered workbook, the drill with its planted figure included."""
+    specs, output = read_spec_table(spark, data_dir), output_folder(spark, output, "workbook-reports")
+    with _restored(spark, data_dir, "xlsx") as (folder, manifest):
+        options = {"manifest": manifest, "generator_for": {DRILL: plant_figure}}
+        reports = intake.report_types_on_folder(spark, folder, specs, output, **options)
+    unsupported = sorted_set(F.flatten("sections.evaluation.unsupported_numbers"))
+    return reports.select(
+        "file_id",
+        "product",
+        "report_id",
+        F.size("sections").cast("long").alias("sections"),
+        F.format_string("[%s]", F.array_join("sections.evidence_packet", ",")).alias("packets"),
+        flagged_sections(),
+        F.array_join(unsupported, ",").alias("unsupported_numbers"),
+        "markdown",
+    )
+
+
 def workbook_quick_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The period, case volume and three leading reactions of each delivered workbook."""
-    files = read_table(spark, data_dir, "workbook_files")
+    files = read_deliveries(spark, data_dir, "workbook_files")
     return intake.analyse_workbooks(files, output_folder(spark, output, "workbook-analysis"))

@@ -21,6 +21,11 @@ def read_drafts_to_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "draft_sections"), "draft_id")
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of delivered files, ready for decoding each of them."""
+    return use_all_cores(read_table(spark, data_dir, table), "file_id")
+
+
 def read_report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The raw rows, the requests and the specs."""
     return read_rows(spark, data_dir), read_table(spark, data_dir, "report_requests"), read_spec_table(spark, data_dir)

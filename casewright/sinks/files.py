@@ -1,73 +1,38 @@
 """Writers for outputs that people and other systems open directly: named files and JSON Lines."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs as arrow_fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.filesystem import Folder
-from casewright.functions.common import ColumnOrName, as_column
+from casewright.filesystem import Folder, task_file_system
 
-# File systems allow names of 255 bytes; a longer key is replaced by its digest.
-LONGEST_FILE_STEM = 200
 
-
-def _open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, location = uri.split(":", 1)
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), location
-    return arrow_fs.FileSystem.from_uri(f"s3:{location}" if scheme == "s3a" else uri)
-
-
-def can_name_files(spark: SparkSession, folder: str) -> bool:
-    """Whether ``write_files`` can reach the folder. It can't where only a Hadoop connector knows the file system."""
-    try:
-        _open_file_system(Folder(spark, folder).uri)
-    except (pa.ArrowException, OSError):
-        return False
-    return True
-
-
-def write_files(df: DataFrame, folder: str, name: Column, content: ColumnOrName) -> None:
-    """Write each row's ``content``, byte for byte, to its own file in a folder that all executors can reach.
+def writing_files(files: DataFrame, folder: str) -> DataFrame:
+    """The rows without their ``content``. Storing them writes each content, byte for byte, to the file ``name``.
 
     Spark's writers cannot name a file, and would make a folder for each row. A file appears under its name only
     once it is whole, and a repeated task writes the same bytes again, so lost executors do no harm.
     """
-    target = Folder(df.sparkSession, folder)
-    target.create()
+    target = Folder(files.sparkSession, folder)
     uri = target.uri
+    # This fails here and at once, rather than in every task, if Python cannot reach the folder.
+    task_file_system(uri)
+    target.create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_file_system(uri)
+        system, root = task_file_system(uri)
         unfinished = f"{root}/.attempt-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for file_name, data in zip(batch["name"].to_pylist(), batch["content"]):
                 with system.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(data.as_buffer())
                 system.move(unfinished, f"{root}/{file_name}")
-            yield batch.select(["name"])
-
-    files = df.select(name.alias("name"), as_column(content).cast("binary").alias("content"))
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
+            yield batch.drop_columns(["content"])
 
-def write_markdown(reports: DataFrame, folder: str, key: Sequence[str]) -> None:
-    """Write each report's ``markdown`` as a UTF-8 file named by its URL-encoded key, like ``17,PERIODIC.md``.
-
-    Where files cannot be named, each document is the only file in a folder like ``document=17,PERIODIC.md``.
-    """
-    stem = F.concat_ws(",", *[F.url_encode(F.col(name).cast("string")) for name in key])
-    name = F.concat(F.when(F.length(stem) <= LONGEST_FILE_STEM, stem).otherwise(F.sha2(stem, 256)), F.lit(".md"))
-    if can_name_files(reports.sparkSession, folder):
-        write_files(reports, folder, name, "markdown")
-    else:
-        # The text writer puts the final newline back.
-        body = F.regexp_replace("markdown", r"\n\z", "")
-        reports.select(name.alias("document"), body).write.partitionBy("document").text(folder)
+    return files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, files.drop("content").schema)
 
 
 def write_json(df: DataFrame, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Parquet tables that are kept up to date batch by batch, by merging on read.
 
 A batch writes only its own rows, as one committed version, so its cost does not grow with the table. Reading
-folds the batches together, and every so often the folded table is written out in full to keep that cheap.
+folds the batches together. To keep that cheap the folded table is written out in full now and then, but only once
+the batches outweigh it, so that all rewriting together stays in proportion to what was added.
 """
 
 import uuid
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewright.operators.joins import join_on, skew_join
+from casewright.operators.sizing import estimated_bytes
 from casewright.sinks.versions import FULL, Version, VersionedFolder
 
 VERSION_COLUMN = "_version"
@@ -32,9 +34,13 @@ class StoredTable:
         """Whether anything has been committed, or had been ``before`` the named batch."""
         return bool(self._live_versions(before))
 
+    def batches(self) -> list[str]:
+        """The names of the committed batches, oldest first."""
+        return [version.label for version in self._folder.committed if version.label != FULL]
+
     def holds(self, batch: str) -> bool:
         """Whether the named batch has been committed."""
-        return any(version.label == batch for version in self._folder.committed)
+        return batch in self.batches()
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table, and return it as stored."""
@@ -48,7 +54,7 @@ class StoredTable:
             raise ValueError(f"{FULL!r} cannot name a batch")
         if not self.holds(batch):
             self._write(df, batch)
-            if self._fold_after and len(self._live_versions()) > self._fold_after:
+            if self._is_worth_folding():
                 self.replace(self.read())
         return self.read_batch(batch)
 
@@ -64,6 +70,12 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         return (self._fold(versions) if len(versions) > 1 else self._scan(versions)).drop(VERSION_COLUMN)
 
+    def _is_worth_folding(self) -> bool:
+        base, *changes = self._live_versions()
+        if not self._fold_after or not changes or len(changes) % self._fold_after:
+            return False
+        return estimated_bytes(self._scan(changes)) >= estimated_bytes(self._scan([base]))
+
     def _fold(self, versions: list[Version]) -> DataFrame:
         return self._scan(versions)
 

@@ -2,8 +2,8 @@
 
 Each run writes a new numbered version and marks it as committed last of all. Readers follow the newest committed
 version, so they never see half a run, or one run's reports beside another's audit log. Superseded versions are
-left to the owner's retention policy: nothing under a caller's folder is ever deleted. One job at a time may write
-to a folder.
+left to the owner's retention policy: nothing under a caller's folder is ever deleted. For people and other systems,
+the file ``_CURRENT`` names the version that counts. One job at a time may write to a folder.
 """
 
 import re
@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 from casewright.filesystem import Folder
 
 COMMIT_MARKER = "_COMMITTED"
+CURRENT_POINTER = "_CURRENT"
+# Lies beside a committed version, so that one listing of the folder tells which versions count.
+RECEIPT = "_{}.committed"
 VERSION_NAME = re.compile(r"v(\d+)-([\w.-]+)")
 
 # The label of a version that stands alone, as opposed to one batch of changes.
@@ -34,12 +37,13 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._path = str(path).rstrip("/")
         self._folder = Folder(spark, self._path)
-        found = [match for match in map(VERSION_NAME.fullmatch, self._folder.names()) if match]
+        names = set(self._folder.names())
+        found = [match for match in map(VERSION_NAME.fullmatch, names) if match]
         self._last_number = max((int(match[1]) for match in found), default=0)
         self.committed = sorted(
             Version(int(match[1]), match[2], f"{self._path}/{match[0]}")
             for match in found
-            if self._folder.contains(f"{match[0]}/{COMMIT_MARKER}")
+            if RECEIPT.format(match[0]) in names or self._folder.contains(f"{match[0]}/{COMMIT_MARKER}")
         )
 
     @contextmanager
@@ -53,18 +57,23 @@ class VersionedFolder:
         yield version
         self._folder.touch(f"{name}/{COMMIT_MARKER}")
         self.committed.append(version)
+        self._folder.touch(RECEIPT.format(name))
+
+    @property
+    def latest(self) -> Version | None:
+        return self.committed[-1] if self.committed else None
 
 
 @contextmanager
-def replacing_output(spark: SparkSession, output: str) -> Iterator[str]:
+def replacing_output(spark: SparkSession, output: str, label: str = FULL) -> Iterator[str]:
     """A folder for all outputs of one run, which together replace those of earlier runs when the block ends."""
-    with VersionedFolder(spark, output).new_version() as version:
+    with VersionedFolder(spark, output).new_version(label) as version:
         yield version.path
+    Folder(spark, output).write_note(CURRENT_POINTER, version.path.rpartition("/")[2] + "\n")
 
 
 def current_output(spark: SparkSession, output: str) -> str:
     """The folder that holds the outputs of the last complete run."""
-    committed = VersionedFolder(spark, output).committed
-    if not committed:
-        raise FileNotFoundError(f"No run has completed in {output}")
-    return committed[-1].path
+    if latest := VersionedFolder(spark, output).latest:
+        return latest.path
+    raise FileNotFoundError(f"No run has completed in {output}")

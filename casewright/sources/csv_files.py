@@ -9,7 +9,6 @@ from casewright.columns import ROW_SEQ
 from casewright.functions.common import quoted, with_costly_column
 from casewright.functions.text import matches
 from casewright.operators.cleaning import normalize_columns
-from casewright.operators.sizing import use_all_cores
 from casewright.sources.sheets import EMPTY_FILE, FILE_COLUMNS, MISSING_MARKERS, RECORDS_PER_PART, null_if_missing
 
 # A quote only opens a field at its start; elsewhere it is an ordinary character, as is a backslash.
@@ -28,11 +27,12 @@ def _cells(record: Column) -> Column:
     return F.transform(matches(F.concat(record, F.lit(",")), f"({FIELD}),", 1), _unquoted)
 
 
-def decode_csv(files: DataFrame) -> DataFrame:
+def decode_csv(files: DataFrame, with_records: bool = True) -> DataFrame:
     """Each delivered UTF-8 CSV file as a sheet table.
 
     Spark's CSV reader applies one header to all files, and can't tell a file that was cut short inside a quoted
-    field or is not UTF-8, so the records are split by pattern instead.
+    field or is not UTF-8, so the records are split by pattern instead. Without records, the whole file is still
+    checked, but only its header is kept.
     """
     text = F.try_validate_utf8(F.col("content").cast("string"))
     fault = (
@@ -40,9 +40,11 @@ def decode_csv(files: DataFrame) -> DataFrame:
         .when(text.isNull(), "the file is not valid UTF-8")
         .when(~F.try_element_at("lines", F.lit(-1)).eqNullSafe(""), "the file ends inside a quoted field")
     )
-    files = use_all_cores(files.select(*FILE_COLUMNS, "content"), "file_id")
+    files = files.select(*FILE_COLUMNS, "content")
     checked = with_costly_column(files, "lines", matches(text, RECORD, 1)).withColumn("fault", fault)
     readable = checked.withColumn("lines", F.expr("if(fault IS NULL, array_remove(lines, ''), array())"))
+    if not with_records:
+        readable = readable.withColumn("lines", F.slice("lines", 1, 1))
 
     last_part = F.greatest(F.floor((F.size("lines") - 2) / RECORDS_PER_PART), F.lit(0)).cast("int")
     slices = F.transform(

@@ -1,45 +1,91 @@
-"""Delivered files as a table: ``(file_id, product, file_name, content)``."""
+"""Delivered files as a table: ``(file_id, product, file_name, content)``.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's own file scan passes over empty files and over every name that begins with ``_`` or ``.``. No delivery may
+be lost that way, so tasks list and read the files themselves.
+"""
+
+import posixpath
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.filesystem import Folder
-from casewright.operators.sizing import broadcast_if_small
+from casewright.filesystem import Folder, task_file_system
 from casewright.scratch import materialize
-from casewright.sinks.files import write_files
+from casewright.sinks.files import writing_files
+from casewright.sources.sheets import FILE_COLUMNS
+
+FILES_PER_TASK = 256
+BYTES_PER_BATCH = 8 * 1024 * 1024
+ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
+
+
+def _open_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among the entries by what it holds. Paths are relative to ``uri``."""
+    system, root = task_file_system(uri)
+    for batch in batches:
+        yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
+        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+            found = system.get_file_info(FileSelector(posixpath.join(root, folder), recursive=recursive))
+            paths = [posixpath.relpath(entry.path, root) for entry in found]
+            yield pa.record_batch([paths, [entry.type == FileType.Directory for entry in found]], schema=ENTRIES)
+
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` of every file in a folder and below it. Its subfolders are listed side by side."""
+    open_folders, schema = partial(_open_folders, uri=Folder(spark, folder).uri), "path string, is_folder boolean"
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
+    entries = top.mapInArrow(partial(open_folders, recursive=False), schema)
+    spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+    return materialize(spread.mapInArrow(partial(open_folders, recursive=True), schema).where("NOT is_folder"))
 
-def _location(uri: Column) -> Column:
-    """The decoded path of a file's URI, without scheme and host."""
-    return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
 
+def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, root = task_file_system(uri)
 
-def read_folder(spark: SparkSession, folder: str, extension: str, manifest: DataFrame | None = None) -> DataFrame:
-    """All files with the extension in a folder and below it. A file of zero bytes has null ``content``.
+    def content_of(path: str) -> bytes:
+        try:
+            with system.open_input_stream(posixpath.join(root, path), compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return b""
+
+    for batch in batches:
+        contents, held = [], 0
+        for done, path in enumerate(batch["path"].to_pylist(), 1):
+            contents.append(content_of(path) or None)
+            held += len(contents[-1] or b"")
+            if held >= BYTES_PER_BATCH or done == len(batch):
+                files = batch[done - len(contents) : done].select(FILE_COLUMNS)
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+def read_folder(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
+    """All files in a folder and below it, whatever their names. A file of zero bytes has null ``content``.
 
     ``manifest`` lists the files to take, as ``(path, file_id, product, file_name)`` with paths relative to the
     folder; a listed file that is not there has null content too. Without one, every file is taken: its id is a
     hash of its relative path, and its product is the first folder of that path, or else the file's own stem.
+    Only the names are shuffled, never the contents.
     """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    root_length = len(Folder(spark, folder).location.rstrip("/")) + 1
-
-    def relative(uri: str) -> Column:
-        return F.substr(_location(F.col(uri)), F.lit(root_length + 1)).alias("path")
-
+    uri = Folder(spark, folder).uri
+    # This fails here and at once, rather than in every task, if Python cannot reach the folder.
+    task_file_system(uri)
     if manifest is None:
-        listing = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string").select(relative("uri"))
-        manifest = materialize(listing).select(
+        manifest = list_files(spark, folder).select(
             "path",
             F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
-            F.regexp_replace("path", rf"(?s)/.*|\.{extension}\z", "").alias("product"),
+            F.regexp_replace("path", r"(?s)/.*|\.[^./]*\z", "").alias("product"),
             F.substring_index("path", "/", -1).alias("file_name"),
         )
-    manifest = manifest.select("path", "file_id", "product", "file_name")
-    found = files.select(relative("_metadata.file_path"), "content")
-    # Spark's scan skips empty files. Adding them apart lets a small manifest reach the contents without a shuffle.
-    empty = manifest.join(found.select("path"), "path", "left_anti")
-    return found.join(broadcast_if_small(manifest), "path").unionByName(empty, allowMissingColumns=True).drop("path")
+    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // FILES_PER_TASK)
+    schema = manifest.select(*FILE_COLUMNS, F.lit(None).cast("binary").alias("content")).schema
+    spread = manifest.select("path", *FILE_COLUMNS).repartition(tasks, "path")
+    return spread.mapInArrow(partial(_read_files, uri=uri), schema)
 
 
 def unpack_archive(archive: DataFrame, folder: str, extension: str) -> DataFrame:
@@ -47,6 +93,5 @@ def unpack_archive(archive: DataFrame, folder: str, extension: str) -> DataFrame
 
     Files are named by id, because delivered names repeat.
     """
-    path = F.concat_ws(".", "file_id", F.lit(extension))
-    write_files(archive, folder, path, "content")
-    return materialize(archive.select(path.alias("path"), "file_id", "product", "file_name"))
+    files = archive.select(F.concat_ws(".", "file_id", F.lit(extension)).alias("name"), *FILE_COLUMNS, "content")
+    return materialize(writing_files(files, folder).withColumnRenamed("name", "path"))

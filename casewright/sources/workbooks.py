@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casewright.operators.sizing import use_all_cores
 from casewright.sources.sheets import EMPTY_FILE, FILE_COLUMNS, RECORDS_PER_PART, SHEET_SCHEMA
 
 # The built-in number formats of the file format that show a date.
@@ -132,7 +131,7 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(number) for number, style in cell_styles if shows_date.get(int(style.get("numFmtId", 0)))}
 
 
-def _sheet_parts(content: bytes | None) -> Iterator[dict]:
+def _sheet_parts(content: bytes | None, with_records: bool) -> Iterator[dict]:
     """A file as rows of the sheet table. Nothing is passed on until the whole file has proved readable."""
     if not content:
         yield {"part": 0, "fault": EMPTY_FILE}
@@ -141,7 +140,7 @@ def _sheet_parts(content: bytes | None) -> Iterator[dict]:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if damaged := archive.testzip():
                 raise zipfile.BadZipFile(f"{damaged} is damaged")
-            rows = dict(_Workbook(archive).rows())
+            rows = {number: cells for number, cells in _Workbook(archive).rows() if with_records or number == 1}
     except MemoryError:
         raise
     except Exception as error:
@@ -153,10 +152,11 @@ def _sheet_parts(content: bytes | None) -> Iterator[dict]:
         yield {"part": part, "header": header, "records": records[start : start + RECORDS_PER_PART]}
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, with_records: bool = True) -> DataFrame:
     """The first sheet, in tab order, of each delivered workbook, as a sheet table.
 
-    Numbers come as stored, and as ``yyyy-MM-dd`` where they are formatted as dates.
+    Numbers come as stored, and as ``yyyy-MM-dd`` where they are formatted as dates. Without records, the whole
+    file is still checked, but only its header is kept.
     """
     schema = to_arrow_schema(StructType.fromDDL(SHEET_SCHEMA))
 
@@ -165,9 +165,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
             file | part
             for batch in batches
             for file, content in zip(batch.select(FILE_COLUMNS).to_pylist(), batch["content"])
-            for part in _sheet_parts(content.as_py())
+            for part in _sheet_parts(content.as_py(), with_records)
         )
         while some_parts := list(islice(parts, PARTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some_parts, schema)
 
-    return use_all_cores(files.select(*FILE_COLUMNS, "content"), "file_id").mapInArrow(decode, SHEET_SCHEMA)
+    return files.select(*FILE_COLUMNS, "content").mapInArrow(decode, SHEET_SCHEMA)

@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from casewright.columns import CASE_ID
+from casewright.columns import CASE_ID, REACTION
+from casewright.filesystem import UnreachableFolder
 from casewright.operators.analyses import case_volume
 from casewright.operators.cleaning import clean_events
 from casewright.plans import intake
+from casewright.plans.reporting import plant_figure
 from casewright.session import derived_session
+from casewright.sinks.documents import LAYOUT_SETTING
 from casewright.sinks.versions import current_output
 from casewright.sources.csv_files import decode_csv, read_csv_export
 from casewright.sources.deliveries import read_folder, unpack_archive
@@ -41,6 +44,7 @@ def test_a_folder_is_landed_and_its_bad_files_quarantined(spark, drop, tmp_path)
     assert sorted((row["product"], row["file_name"], row["status"]) for row in quarantined) == [
         ("Gel 5%+", "empty.xlsx", "unreadable"),
         ("Syrup", "Syrup.xlsx", "no_case_id"),
+        ("notes", "notes.txt", "unreadable"),
     ]
     (usable,) = spark.read.parquet(str(folder / "files")).where("status = 'ok'").collect()
     assert len(usable.missing_columns) == 11 and "occurcountry" in usable.missing_columns
@@ -54,19 +58,19 @@ def test_a_folder_of_workbooks_becomes_reports(spark, drop, tmp_path):
     assert "January 05, 2024 to March 01, 2024\n\n---\n\n## Part 1\nJust 1.\n" in report.markdown
     (entry,) = json_lines(folder / "audit")
     assert (entry["file_name"], entry["evaluation"]["evidence_numbers_found"]) == ("export (1).xlsx", ["0", "1"])
-    assert len(json_lines(folder / "quarantine")) == 2
+    assert len(json_lines(folder / "quarantine")) == 3
 
 
 def test_quick_analysis_of_a_folder_lists_what_it_skips(spark, drop, tmp_path):
     (summary,) = intake.analyse_folder(spark, drop, tmp_path / "out").collect()
     assert summary[2:] == ("January 05, 2024", "March 01, 2024", 1, 1, 0, "", "")
-    assert len(json_lines(Path(current_output(spark, tmp_path / "out"), "quarantine"))) == 2
+    assert len(json_lines(Path(current_output(spark, tmp_path / "out"), "quarantine"))) == 3
 
 
 def test_an_archive_survives_the_trip_through_a_folder(spark, tmp_path):
     files = [{"content": bytes(range(256))}, {"content": b""}, {"file_id": -3, "content": b"x"}]
     archive = table(spark, "csv_files", files)
-    restored = read_folder(spark, str(tmp_path), "csv", unpack_archive(archive, str(tmp_path), "csv"))
+    restored = read_folder(spark, str(tmp_path), unpack_archive(archive, str(tmp_path), "csv"))
     assert tuples(restored.select("file_id", "content")) == [(-3, b"x"), (1, bytes(range(256))), (2, None)]
 
 
@@ -113,11 +117,48 @@ def test_jobs_run_on_a_file_system_that_only_hadoop_knows(spark, drop, tmp_path)
     (tmp_path / "mounted").mkdir()
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./data", (tmp_path / "mounted").as_uri())
     specs = table(spark, "report_specs", [spec("PERIODIC", ["case_volume"])])
-    (report,) = intake.report_on_folder(spark, drop, specs, "viewfs://made-up/data/out").collect()
-    (document,) = (tmp_path / "mounted" / "out").glob(f"*/reports/document={report.file_id}.md/part-*")
+    with pytest.raises(UnreachableFolder, match=LAYOUT_SETTING):
+        intake.report_on_folder(spark, drop, specs, "viewfs://made-up/data/out")
+    declared = derived_session(spark, {LAYOUT_SETTING: "folders"})
+    (report,) = intake.report_on_folder(declared, drop, specs, "viewfs://made-up/data/out").collect()
+    output = tmp_path / "mounted" / "out"
+    (entry,) = json_lines(output / (output / "_CURRENT").read_text().strip() / "index")
+    (document,) = (output / entry["path"]).glob("part-*")
     assert document.read_text() == report.markdown
 
 
+def test_no_file_is_lost_because_of_its_name(spark, tmp_path):
+    names = ["A/ok.xlsx", "A/_export.xlsx", "A/UPPER.XLSX", "_late/b.xlsx", "A/.hidden/x:[1]{y}", "A/b.xlsx._COPYING_"]
+    for name in names:
+        (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "drop" / name).write_bytes(workbook([[CASE_ID], [name]]))
+    landed = intake.ingest_folder(spark, str(tmp_path / "drop"), "xlsx", tmp_path / "out")
+    assert tuples(landed.select(CASE_ID, "product")) == sorted((name, name.partition("/")[0]) for name in names)
+
+
+def test_a_memo_a_drill_and_a_nil_report_are_written_from_files(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    header = [CASE_ID, "serious", REACTION]
+    (tmp_path / "drop" / "full.xlsx").write_bytes(workbook([header, [1, "serious", "Rash"], [2, "no", "Cough"]]))
+    (tmp_path / "drop" / "nil.xlsx").write_bytes(workbook([header]))
+    kinds = {"SNAPSHOT": "top_serious_reactions", "PLANTED": "case_volume", "PERIODIC": "case_volume", "OTHER": "x"}
+    specs = table(spark, "report_specs", [spec(kind, [key]) for kind, key in kinds.items()])
+    place = spark, str(tmp_path / "drop"), specs, tmp_path / "out"
+    intake.report_types_on_folder(*place, list(kinds)[:3], generator_for={"PLANTED": plant_figure})
+
+    folder = Path(current_output(spark, tmp_path / "out"))
+    index = json_lines(folder / "index")
+    written = {(entry["product"], entry["report_id"]): (folder.parent / entry["path"]).read_text() for entry in index}
+    assert len(written) == 6
+    assert written["full", "SNAPSHOT"] == "# Snapshot\n\n## Part 1\nMost reported serious reactions: “Rash” (1).\n"
+    nil_report = "# Periodic\n\n## Part 1\nCases received: 0 in total, 0 serious, 0 non-serious.\n"
+    assert written["nil", "PERIODIC"] == nil_report
+    warnings = [(warning["report_id"], warning["unsupported_numbers"]) for warning in json_lines(folder / "warnings")]
+    assert warnings == [("PLANTED", ["99999"])] * 2
+    with pytest.raises(ValueError, match="no spec for MEMO"):
+        intake.report_types_on_folder(*place, ["MEMO"])
+
+
 def test_a_workbook_with_impossible_addresses_is_unreadable(spark):
     bodies = ['<row r="2"/><row r="2"/>', f'<row r="{10**30}"/>', '<row><c r="ZZZZZZ1"><v>1</v></c></row>', "<row/>"]
     sheet = '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">%s</worksheet>'

@@ -9,8 +9,10 @@ from casewright.columns import PER_PRODUCT
 from casewright.operators.facts import fact_table
 from casewright.operators.grounding import with_evaluation
 from casewright.plans.flow import ReportFlow
+from casewright.plans.stores import FactStore
 from casewright.queries import analyses
 from casewright.queries.inputs import read_report_inputs
+from casewright.scratch import materialize
 from casewright.session import derived_session
 from casewright.sources.tables import read_rows, read_table
 
@@ -44,8 +46,19 @@ def test_top_lists_are_cut_before_their_shuffle(session, sample_dir):
 def test_all_analyses_share_one_deduplication(session, sample_dir):
     plan = plan_of(fact_table(read_rows(session, sample_dir), PER_PRODUCT))
     assert plan.count("Exchange hashpartitioning(safetyreportid") == 1
-    dates, cases, reactions = (scan for scan in row_scans(plan) if scan != {"product"})
-    assert (dates, len(cases), len(reactions)) == ({"product", "receivedate"}, 13, 4)
+    assert list(map(len, row_scans(plan))) == [13, 5]
+
+
+@pytest.mark.parametrize("job", [analyses.demographics, analyses.age_distribution])
+def test_labels_that_are_listed_at_zero_need_no_second_scan(session, sample_dir, job):
+    assert len(row_scans(plan_of(job(session, sample_dir)))) == 1
+
+
+def test_a_refresh_filters_below_the_deduplication_even_without_broadcasts(unhelpful_spark, sample_dir, tmp_path):
+    rows = read_rows(unhelpful_spark, sample_dir)
+    plan = plan_of(FactStore(unhelpful_spark, tmp_path).facts_of(rows, materialize(rows.select("product").limit(1))))
+    below = plan.partition("Exchange hashpartitioning(safetyreportid")[2].partition("icsr_rows.parquet")[0]
+    assert "LeftSemi" in below
 
 
 def test_a_memo_computes_only_what_its_spec_names_and_stays_in_the_jvm(session, sample_dir):

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewright.columns import CASE_ID, PER_PRODUCT
+from casewright.filesystem import Folder
 from casewright.operators.cases import case_listing
 from casewright.operators.cleaning import clean_events
 from casewright.operators.facts import fact_table
 from casewright.plans import publishing, stores
-from casewright.scratch import materialize, materialized, shared_root
+from casewright.scratch import Workspace, materialize, materialized, shared_root
 from casewright.sinks import listings
 from casewright.sinks.tables import StoredTable, SummaryTable, UpsertTable, totals_by
 from casewright.sinks.versions import current_output
@@ -82,6 +83,39 @@ def test_case_store_survives_late_versions_replays_and_a_failed_merge(spark, tmp
         assert state() == [(1, date(2024, 3, 1), "serious", 2)]
 
 
+def test_a_load_is_known_by_its_rows_and_not_only_by_its_name(spark, tmp_path):
+    rows = table(spark, "icsr_rows", [{"id": "1"}, {"id": "1"}])
+    stores.CaseStore(spark, tmp_path).merge(rows.where("row_seq = 1"), "monday")
+    stores.CaseStore(spark, tmp_path).merge(rows.where("row_seq = 1"), "monday.again")
+    with pytest.raises(ValueError, match="monday"):
+        stores.CaseStore(spark, tmp_path).merge(rows, "monday")
+    assert tuples(stores.CaseStore(spark, tmp_path).read().select("rows_seen")) == [(1,)]
+
+
+def test_opening_a_table_asks_nothing_about_each_committed_batch(spark, tmp_path, monkeypatch):
+    for batch in ("one", "two"):
+        StoredTable(spark, tmp_path).add(spark.range(1), batch)
+    monkeypatch.delattr(Folder, "contains")
+    assert StoredTable(spark, tmp_path).batches() == ["one", "two"]
+
+
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, tmp_path):
+    stored = UpsertTable(spark, tmp_path, ["id"], fold_after=2)
+    stored.replace(spark.range(100_000))
+    for _ in range(2):
+        stored.add(spark.range(1))
+    assert len(list(tmp_path.glob("*-full"))) == 1
+
+
+def test_a_workspace_frees_each_table_when_it_is_replaced_or_the_work_ends(spark):
+    with Workspace() as space:
+        first = space.store(spark.range(3, numPartitions=1))
+        second = space.store(first.where("id > 0"), replacing=first)
+        paths = [Path(stored.inputFiles()[0].removeprefix("file://")) for stored in (first, second)]
+        assert [path.exists() for path in paths] == [False, True]
+    assert not paths[1].exists()
+
+
 def test_merging_the_same_deliveries_again_changes_no_case(spark, tmp_path):
     store = stores.CurrentCases(spark, tmp_path)
     store.start_from(table(spark, "icsr_rows", [{"id": "1", "receiptdate": "20240301"}, {"id": "2"}, {"id": "4"}]))
@@ -141,6 +175,8 @@ def test_documents_are_named_by_run_and_type(spark, tmp_path):
     folder = Path(current_output(spark, tmp_path))
     assert len(list((folder / "reports").iterdir())) == 2
     assert (folder / "reports" / "7,..%2Fa+b.md").read_bytes() == "# ../A B\n\n## Part 1\né\r\n\n".encode()
+    paths = {entry["report_id"]: tmp_path / entry["path"] for entry in json_lines(folder / "index")}
+    assert paths["x" * 300].read_text().startswith("# Xxx")
     assert json_lines(folder / "without_spec") == [{"run_id": 7, "report_id": "GONE"}]
 
 
@@ -156,6 +192,8 @@ def test_a_report_that_no_longer_passes_is_gone_from_the_next_output(spark, tmp_
 
     assert publish(drafts.where("draft_id = 1")) == (["1,PERIODIC.md"], [])
     assert publish(drafts) == ([], [("ungrounded",)])
+    withdrawn = json_lines(tmp_path / (tmp_path / "_CURRENT").read_text().strip() / "withdrawn")
+    assert withdrawn == [{"run_id": 1, "report_id": "PERIODIC", "path": "v000001-full/reports/1,PERIODIC.md"}]
 
 
 def test_exhausted_drafts_are_listed(spark, tmp_path):
