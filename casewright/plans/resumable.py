@@ -1,4 +1,4 @@
-"""A report run that can be stopped and started again without losing or repeating a drafted section."""
+"""A report run that can be stopped, repaired and brought up to date without paying for any good text twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,60 +6,86 @@ from pyspark.sql import functions as F
 from casewright.functions.grounding import evaluate
 from casewright.functions.markdown import plain_document
 from casewright.operators.evidence import without_spec
-from casewright.operators.generation import generate, prompt_id
+from casewright.operators.generation import generate, prompt_id, require_setup
 from casewright.operators.joins import skew_join
 from casewright.operators.ranking import value_ranges
 from casewright.operators.sizing import use_all_cores
 from casewright.plans.flow import SECTION_FIELDS, ReportFlow
 from casewright.plans.reporting import publish_run
 from casewright.scratch import materialize
-from casewright.sinks.tables import StoredTable
+from casewright.sinks.tables import StoredTable, UpsertTable
+from casewright.sinks.versions import VersionedFolder
 
 REQUESTED_SECTION = ["request_id", "section_ord"]
 PROMPT_FIELDS = ["prompt_id", "evidence_packet", "system_message", "user_message"]
 TEXT_FIELDS = ["prompt_id", "generated_text", "generation_error", "evaluation"]
 
+# An output is labelled with the last attempt that it holds.
+ATTEMPT_LABEL = "attempt-"
+
 
 class ResumableRun:
     """One run of a flow, kept in ``folder`` from the first attempt to the last. All serve the same requests.
 
-    The first attempt stores the prompts, so later ones neither read the rows again nor see newer facts. Sections
-    are drafted in waves of requests and each wave is committed whole; a stop loses at most the wave under way.
+    The first attempt stores the prompts, so later ones neither read the rows again nor see newer facts until
+    ``refresh`` is called. Sections are drafted in waves of requests and each wave is committed whole; a stop loses
+    at most the wave under way. An attempt or refresh that finds nothing to do calls and writes nothing.
     """
 
     def __init__(self, flow: ReportFlow, folder: str):
-        spark = flow.requests.sparkSession
+        if flow.generator_for:
+            raise ValueError("A resumable run shares texts between equal prompts, so it takes a single generator")
+        self._spark = flow.requests.sparkSession
         self.flow = flow
         self.output = f"{folder}/output"
-        self._prompts = StoredTable(spark, f"{folder}/prompts")
-        self._drafted = StoredTable(spark, f"{folder}/sections")
+        self._prompts = StoredTable(self._spark, f"{folder}/prompts")
+        self._drafted = UpsertTable(self._spark, f"{folder}/sections", REQUESTED_SECTION)
 
     def sections(self) -> DataFrame:
-        """The sections drafted so far, each with the number of the ``attempt`` that drafted it."""
+        """The sections as they stand, each with the number of the ``attempt`` that drafted it."""
         return self._drafted.read()
 
-    def attempt(self, waves: int = 8, stop_after: int | None = None) -> None:
+    def attempt(self, waves: int = 8, stop_after: int | None = None, retry_failed: bool = False) -> None:
         """Draft what is missing, in at most ``waves`` waves, then publish the reports that are complete.
 
         ``stop_after`` ends the attempt early, unpublished, after so many waves: for example on a budget of calls.
+        With ``retry_failed``, the sections whose call failed in an earlier attempt count as missing.
         """
-        pending = self._pending()
-        number = 1 + (self.sections().agg(F.max("attempt")).first()[0] or 0) if self._drafted.exists() else 1
-        ranges = value_ranges(pending, F.col("request_id"), waves)
-        for in_wave in ranges[:stop_after]:
-            self._drafted.add(self._draft(pending.where(in_wave)).withColumn("attempt", F.lit(number)))
-        if stop_after is None or stop_after >= len(ranges):
+        if self._draft_pending(waves, stop_after, retry_failed):
             self.publish()
 
-    def _pending(self) -> DataFrame:
-        flow = self.flow
+    def refresh(self, waves: int = 8) -> None:
+        """Follow the flow's rows as they are now: redraft the sections whose packet changed, rewrite their reports."""
+        prompts = materialize(self._current_prompts())
+        key = [*self.flow.report_key, "section_ord", "prompt_id"]
+        if not self._prompts.exists() or not prompts.select(*key).subtract(self._prompts.read().select(*key)).isEmpty():
+            self._prompts.replace(prompts)
+        self._draft_pending(waves)
+        self.publish(only_redrafted=True)
+
+    def _current_prompts(self) -> DataFrame:
+        prompts = self.flow.prompts().withColumn("prompt_id", prompt_id())
+        return prompts.select(*self.flow.report_key, "section_ord", "section_id", "section_title", *PROMPT_FIELDS)
+
+    def _attempts(self) -> int:
+        return self.sections().agg(F.max("attempt")).first()[0] or 0 if self._drafted.exists() else 0
+
+    def _draft_pending(self, waves: int, stop_after: int | None = None, retry_failed: bool = False) -> bool:
+        """Draft the sections that have no text for their stored prompt, and return whether that was finished."""
+        if self.flow.generator is not None:
+            require_setup(self._spark, self.flow.generator)
         if not self._prompts.exists():
-            prompts = flow.prompts().withColumn("prompt_id", prompt_id())
-            self._prompts.replace(
-                prompts.select(*flow.report_key, "section_ord", "section_id", "section_title", *PROMPT_FIELDS)
-            )
-        work = flow.serve(self._prompts.read())
-        return work.join(self.sections(), REQUESTED_SECTION, "left_anti") if self._drafted.exists() else work
+            self._prompts.replace(self._current_prompts())
+        pending = self.flow.serve(self._prompts.read())
+        if self._drafted.exists():
+            done = self.sections().where("generation_error IS NULL") if retry_failed else self.sections()
+            pending = materialize(pending.join(done, [*REQUESTED_SECTION, "prompt_id"], "left_anti"))
+            if pending.isEmpty():
+                return True
+        number, ranges = self._attempts() + 1, value_ranges(pending, F.col("request_id"), waves)
+        for in_wave in ranges[:stop_after]:
+            self._drafted.add(self._draft(pending.where(in_wave)).withColumn("attempt", F.lit(number)))
+        return stop_after is None or stop_after >= len(ranges)
 
     def _answer(self, prompts: DataFrame) -> DataFrame:
         flow = self.flow
@@ -68,22 +94,33 @@ class ResumableRun:
         return checked.select(*TEXT_FIELDS)
 
     def _draft(self, wave: DataFrame) -> DataFrame:
-        """The wave's sections. A prompt that an earlier wave answered gets that text, and is not sent again."""
+        """The wave's sections. A prompt that was answered before gets that text; one that failed is sent again."""
         needed, stored = wave.select("prompt_id").distinct(), self._prompts.read().select(*PROMPT_FIELDS)
         prompts = use_all_cores(stored.distinct(), "user_message").join(needed, "prompt_id", "left_semi")
         if self._drafted.exists():
-            known = self.sections().select(*TEXT_FIELDS).dropDuplicates(["prompt_id"])
+            known = self.sections().where("generation_error IS NULL").select(*TEXT_FIELDS).dropDuplicates(["prompt_id"])
             reused = known.join(needed, "prompt_id", "left_semi")
             texts = reused.unionByName(self._answer(prompts.join(known, "prompt_id", "left_anti")))
         else:
             texts = self._answer(prompts)
         return skew_join(wave, materialize(texts), ["prompt_id"]).select("request_id", "prompt_id", *SECTION_FIELDS)
 
-    def publish(self) -> None:
-        """Write the documents and logs of the reports whose sections all exist."""
-        flow = self.flow
+    def publish(self, only_redrafted: bool = False) -> None:
+        """Write the documents and logs of the reports whose sections all exist, unless that has been done.
+
+        With ``only_redrafted``, a report without a new section keeps its file in the earlier output.
+        """
+        flow, label = self.flow, f"{ATTEMPT_LABEL}{self._attempts()}"
+        published = VersionedFolder(self._spark, self.output).latest
+        if published and published.label == label:
+            return
+        changed = None
+        if only_redrafted and published and published.label.startswith(ATTEMPT_LABEL):
+            changed = F.expr(f"(attempt > {int(published.label.removeprefix(ATTEMPT_LABEL))}) <=> true")
+
         specs = flow.specs.select("report_id", "title", F.size("sections").alias("expected"))
-        drafted = self.sections().groupBy("request_id").agg(F.collect_list(F.struct(*SECTION_FIELDS)).alias("drafts"))
+        drafts = F.collect_list(F.struct(*SECTION_FIELDS)).alias("drafts")
+        drafted = self.sections().groupBy("request_id").agg(drafts, F.max("attempt").alias("attempt"))
         reports = (
             skew_join(flow.requests, specs, ["report_id"])
             .join(drafted, "request_id", "left")
@@ -91,6 +128,6 @@ class ResumableRun:
             .where(F.size("sections") == F.col("expected"))
         )
         key = ["request_id", *flow.report_key]
-        reports = materialize(reports.select(*key, "title", "sections"))
+        reports = materialize(reports.select(*key, "title", "sections", "attempt"))
         reports = reports.withColumn("markdown", plain_document("title", "sections"))
-        publish_run(reports, without_spec(flow.requests, flow.specs), self.output, key)
+        publish_run(reports, without_spec(flow.requests, flow.specs), self.output, key, label=label, changed=changed)

@@ -2,24 +2,44 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.common import sorted_set
+from casewright.functions.fields import utc_midnight
 from casewright.models.chat import ChatModel
+from casewright.models.stand_ins import Outage, list_evidence
 from casewright.operators import evidence
+from casewright.operators.extended_facts import extended_analyses
 from casewright.operators.facts import TREND_ANALYSES
 from casewright.operators.generation import Generator
 from casewright.plans import reporting
 from casewright.plans.flow import ReportFlow
-from casewright.plans.resumable import ResumableRun
+from casewright.plans.resumable import REQUESTED_SECTION, ResumableRun
 from casewright.queries.inputs import output_folder, read_report_inputs, read_spec_table
+from casewright.scratch import materialize
+from casewright.sinks.versions import current_output
+from casewright.sources.specs import specs_from_mapping
 from casewright.sources.tables import read_table
 
 REQUEST = ("request_id", "product", "report_id")
 SECTION = ("section_ord", "section_id")
 DRAFT = (*SECTION, "evidence_packet", "generated_text")
 
+EXTENDED_REVIEW = {
+    "title": "Extended Safety Review",
+    "system_prompt": "You write drug-safety reviews. State only the figures in the evidence, with thousands commas.",
+    "sections": [
+        {"id": key, "title": key, "evidence_keys": [key], "instructions": instructions}
+        for key, instructions in {
+            "fifteen_day_alerts": "Say how many serious cases reached the regulator in time, and how many did not.",
+            "monthly_case_trend": "Give the number of cases for each month.",
+            "emerging_reactions": "Name the reactions that rose most, each with its increase.",
+            "organ_class_tabulation": "Give the number of reactions in each organ class.",
+        }.items()
+    ],
+}
+
 
 def _flow(spark: SparkSession, data_dir: str) -> ReportFlow:
     return ReportFlow(*read_report_inputs(spark, data_dir))
@@ -39,10 +59,6 @@ def _section_rows(reports: DataFrame) -> DataFrame:
     )
 
 
-def _flagged_sections() -> Column:
-    return F.size(F.array_remove("sections.evaluation.is_grounded", True)).cast("long").alias("flagged_sections")
-
-
 def periodic_report(
     spark: SparkSession, data_dir: str, output: str | None = None, generator: Generator | None = None
 ) -> DataFrame:
@@ -51,7 +67,7 @@ def periodic_report(
     reports = reporting.run_periodic_reports(*read_report_inputs(spark, data_dir), folder, generator)
     headline = ("start_date", "end_date", "total_cases", "serious_cases")
     sections = F.size("sections").cast("long").alias("sections")
-    return reports.select("request_id", "product", *headline, sections, _flagged_sections(), "markdown")
+    return reports.select("request_id", "product", *headline, sections, reporting.flagged_sections(), "markdown")
 
 
 def configured_reports(
@@ -66,7 +82,7 @@ def configured_reports(
         F.lit("written").alias("status"),
         F.array_join("sections.section_id", ",").alias("section_ids"),
         F.array_join(numbers, ",").alias("evidence_numbers"),
-        _flagged_sections(),
+        reporting.flagged_sections(),
         "markdown",
     )
     refused = evidence.without_spec(requests, specs).select(*REQUEST, F.col("reason").alias("status"))
@@ -105,6 +121,87 @@ def report_run_resume(spark: SparkSession, data_dir: str, output: str | None = N
     return resumed.sections().select("request_id", *DRAFT, "evaluation.is_grounded", "attempt")
 
 
+def generation_outage_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rehearse an outage: a run in which some calls time out and are warned of, then one that redrafts only those."""
+    flow, folder = _flow(spark, data_dir), output_folder(spark, output, "outage-recovery")
+    first = ResumableRun(replace(flow, generator=Outage(list_evidence, "top_serious_reactions")), folder)
+    first.attempt(waves=1)
+    published = current_output(spark, first.output)
+    warnings = spark.read.json(f"{published}/warnings", "request_id long, section_ord int, generation_error string")
+    statuses = spark.read.json(f"{published}/results", "request_id long, status string")
+    texts = first.sections().selectExpr(*REQUESTED_SECTION, "generated_text AS first_text", "generation_error")
+
+    second = ResumableRun(replace(flow, generator=list_evidence), folder)
+    second.attempt(waves=1, retry_failed=True)
+    return (
+        second.sections()
+        .join(texts.withColumnRenamed("generation_error", "first_error"), REQUESTED_SECTION)
+        .join(warnings.withColumnRenamed("generation_error", "warning"), REQUESTED_SECTION, "left")
+        .join(statuses, "request_id")
+        .selectExpr(
+            "request_id",
+            *SECTION,
+            "evidence_packet",
+            "first_text",
+            "first_error",
+            "warning IS NOT NULL AS warned",
+            "status AS first_status",
+            "attempt AS drafted_in",
+            "generated_text",
+            "evaluation.is_grounded",
+        )
+    )
+
+
+def stale_report_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, new_load_year: int = 2026
+) -> DataFrame:
+    """Write the reports as of the start of a year, then redraft only the sections whose evidence later rows change."""
+    flow, folder = _flow(spark, data_dir), output_folder(spark, output, "refreshed-reports")
+    earlier_rows = flow.rows.where(F.col("loaded_at") < utc_midnight(new_load_year))
+    first = ResumableRun(replace(flow, rows=earlier_rows), folder)
+    first.attempt(waves=1)
+    previous = first.sections().select(*REQUESTED_SECTION, F.struct(*DRAFT, "attempt").alias("previous"))
+
+    refreshed = ResumableRun(flow, folder)
+    earlier_index = spark.read.json(f"{current_output(spark, first.output)}/index", "request_id long, path string")
+    refreshed.refresh(waves=1)
+    index = spark.read.json(f"{current_output(spark, refreshed.output)}/index", earlier_index.schema)
+    return (
+        refreshed.sections()
+        .join(previous, REQUESTED_SECTION)
+        .join(earlier_index.withColumnRenamed("path", "earlier_path"), "request_id")
+        .join(index, "request_id")
+        .join(flow.requests, "request_id")
+        .selectExpr(
+            "request_id",
+            "product",
+            *SECTION,
+            "previous.evidence_packet AS previous_packet",
+            "evidence_packet",
+            "if(attempt > previous.attempt, 'redrafted', 'kept') AS action",
+            "previous.generated_text AS previous_text",
+            "generated_text",
+            "evaluation.is_grounded",
+            "path != earlier_path AS report_rewritten",
+        )
+    )
+
+
+def extended_analysis_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a review of expedited reporting, monthly cases, emerging reactions and organ classes for every product."""
+    rows, requests, _ = read_report_inputs(spark, data_dir)
+    products = materialize(rows.select("product").union(requests.select("product")).distinct())
+    reports = reporting.run_reports(
+        rows,
+        products.selectExpr("product AS request_id", "product", "'EXTENDED' AS report_id"),
+        specs_from_mapping(spark, {"EXTENDED": EXTENDED_REVIEW}),
+        output_folder(spark, output, "extended-reviews"),
+        catalogue=extended_analyses(read_table(spark, data_dir, "reaction_terms")),
+    )
+    return _section_rows(reports).select("product", *DRAFT, "is_grounded")
+
+
 def section_fanout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The work list of a run: each request's sections in order. Requests for unknown types are quarantined."""
     requests, specs = read_table(spark, data_dir, "report_requests"), read_spec_table(spark, data_dir)
@@ -159,14 +256,14 @@ def generate_sections(
 def hosted_model_narratives(spark: SparkSession, data_dir: str, model: ChatModel | None = None) -> DataFrame:
     """Draft every requested section with a hosted model, concurrently and within its rate limit, and check it.
 
-    The model is the one given, or the one that the settings ``spark.casewright.writer.*`` name. Without either, the
-    offline narrator drafts instead, and ``drafted_by`` says 'offline'.
+    The model is the one given, or the one that the settings ``spark.casewright.writer.*`` name. Without either the
+    job stops; ``generate_sections`` is the job that needs no model.
     """
     model = model or ChatModel.from_settings(spark, "writer")
-    flow = ReportFlow(*read_report_inputs(spark, data_dir), model, model.concurrency if model else None)
+    flow = ReportFlow(*read_report_inputs(spark, data_dir), model, model.concurrency)
     verdict = {
         "is_grounded": F.col("evaluation.is_grounded"),
         "unsupported_numbers": F.array_join("evaluation.unsupported_numbers", ","),
-        "drafted_by": F.lit(model.model if model else "offline"),
+        "drafted_by": F.lit(model.model),
     }
     return _per_request(flow, flow.sections().withColumns(verdict), *DRAFT, "generation_error", *verdict)

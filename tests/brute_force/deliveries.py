@@ -192,3 +192,21 @@ def delivery_case_merge(table):
             store[key] = ("updated" if key in store else "inserted", row, file_id)
     for key, (action, row, file_id) in store.items():
         yield *key, action, _day(row.get("receiptdate")), row.get("serious"), row.get(TERM), file_id
+
+
+def split_reaction_cells(table):
+    entries = sorted(table("reaction_terms"), key=lambda term: -term["term_code"])
+    terms = {
+        term["term_name"].strip(" ").lower(): (term["term_code"], term["term_name"])
+        for term in entries
+        if term["term_kind"] in ("preferred", "synonym")
+    }
+    for row in table("icsr_rows"):
+        pieces, items = (row[TERM] or "").split(","), []
+        while pieces:
+            runs = {length: ",".join(pieces[:length]).strip(" ") for length in range(1, len(pieces) + 1)}
+            length = max((n for n, run in runs.items() if runs[1] and run.lower() in terms), default=1)
+            items += [runs[length]] if runs[1] else []
+            pieces = pieces[length:]
+        for place, item in enumerate(items, 1):
+            yield row["row_seq"], row["product"], place, item, *terms.get(item.lower(), (None, None))

@@ -244,3 +244,15 @@ def redraft_until_grounded(table):
                 break
         else:
             yield draft["draft_id"], "exhausted", len(tries) - 1, None, None
+
+
+def omitted_facts(table):
+    for draft in table("draft_sections"):
+        if not check.failed(draft["generated_text"]):
+            numbers = [(path, text) for path, kind, text in check.places(draft["evidence_packet"]) if kind == "number"]
+            facts = [(path, text) for path, text in numbers if re.fullmatch(r"[1-9]\d*", text)]
+            stated = set(check.tokens(draft["generated_text"], check.STRICT))
+            omitted = ["/".join(path) for path, text in facts if text not in stated]
+            coverage = (len(facts) - len(omitted)) / len(facts) if facts else None
+            counts = len(facts), len(omitted), "; ".join(sorted(set(omitted))), coverage
+            yield draft["draft_id"], draft["report_id"], draft["section_id"], *counts

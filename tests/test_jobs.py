@@ -1,20 +1,25 @@
 """Every named job, on the sample tables and on tables of odd rows, against an independent statement of its result."""
 
+import itertools
+import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from casewright.queries import named_jobs
-from casewright.queries.sql import jobs_with_sql
+from casewright.queries import JOBS_NEEDING_A_MODEL, named_jobs
+from casewright.queries.sql import equivalent_sql, jobs_with_sql
 from tests.brute_force import text as check
+from tests.brute_force.deliveries import _usable_workbooks
 from tests.builders import SCHEMAS, arrow_table
 from tests.expected import BRUTE_FORCE, as_tuples, assert_same_rows, by_brute_force, by_sql, run_sql, table_rows
 
 LAWS = {}
+OFFLINE_JOBS = {name: job for name, job in named_jobs().items() if name not in JOBS_NEEDING_A_MODEL}
 
 
 def law(*jobs):
@@ -29,7 +34,7 @@ def law(*jobs):
 
 def assert_offline_text(text, packet):
     assert text and text == text.strip()
-    assert not re.search(r"^\s*#", text, re.MULTILINE)
+    assert not re.search(r"^\s*(#|=+\s*$|-+\s*$)", text, re.MULTILINE)
     assert not check.unsupported(text, packet)
     for path, kind, value in check.places(packet):
         if kind == "number":
@@ -65,7 +70,7 @@ def area_under_curve(rows, label):
     return wins / (len(positives) * len(negatives))
 
 
-@law("generate_sections", "hosted_model_narratives", "report_run_resume")
+@law("generate_sections", "report_run_resume")
 @law("signal_snapshot", "empty_input_reports", "adversarial_audit")
 def drafted_sections(job, dataset):
     with_rows = {row["product"] for row in table_rows(dataset.folder, "icsr_rows")}
@@ -84,7 +89,7 @@ def drafted_sections(job, dataset):
             fixed |= {"generated_text": "The period saw 99,999 unlisted events."}
             fixed |= {"is_grounded": False, "unsupported_numbers": "99999"}
         else:
-            fixed |= {"is_grounded": True, "unsupported_numbers": "", "drafted_by": "offline"}
+            fixed |= {"is_grounded": True, "unsupported_numbers": ""}
             assert_offline_text(row["generated_text"], packet)
         assert row == {name: fixed.get(name, value) for name, value in row.items()}
     if job == "report_run_resume":
@@ -215,26 +220,111 @@ def draft_faults(job, dataset):
     for draft_id, _, token, verdict in by_brute_force("percentage_check", dataset.folder):
         percentages[draft_id, verdict].add(token)
     swapped = {row[0] for row in by_brute_force("misattributed_counts", dataset.folder)}
+    named = {row[0] for row in by_brute_force("term_grounding", dataset.folder)}
     expected = []
     for draft in table_rows(dataset.folder, "draft_sections"):
         draft_id, text, packet = draft["draft_id"], draft["generated_text"], draft["evidence_packet"]
-        broken = check.failed(text), check.parse(packet) is None
-        standard, strict = (set(check.unsupported(text, packet, rule)) for rule in (check.STANDARD, check.STRICT))
-        unexplained = standard - percentages[draft_id, "derived"], strict - standard
-        invented = [bool(numbers) and not any(broken) for numbers in unexplained]
+        broken, supported = (check.failed(text), check.parse(packet) is None), check.support(packet, check.STRICT)
+        invented = {False: False, True: False}
+        for match in () if any(broken) else check.STRICT.finditer(text):
+            number = match[0].replace(",", "")
+            excused = text.startswith("%", match.end()) and number in percentages[draft_id, "derived"]
+            invented[not check.STANDARD.fullmatch(match[0])] |= number not in supported and not excused
         place = draft_id, draft["run_id"], draft["report_id"], draft["section_id"]
-        expected.append((*place, *broken, *invented, bool(percentages[draft_id, "wrong"]), draft_id in swapped))
+        others = bool(percentages[draft_id, "wrong"]), draft_id in swapped, draft_id in named and not any(broken)
+        expected.append((*place, *broken, *invented.values(), *others))
     assert_same_rows(as_tuples(dataset.result(job)), expected)
 
 
-@law("second_model_review")
-def review_without_a_model(job, dataset):
-    expected = []
-    for row in dataset.rows("draft_faults"):
-        faults = ", ".join(name for name, value in row.items() if value is True)
-        verdict = "failed_draft" if row["failed"] else "unsupported" if faults else "supported"
-        expected.append((row["draft_id"], verdict, faults if verdict == "unsupported" else None, "rules"))
-    assert_same_rows(as_tuples(dataset.result(job)), expected)
+def sections_with_packets(job, dataset):
+    """A job's rows by request, after checking that they are the requested sections with sound packets and texts."""
+    packets = keyed(by_sql("evidence_packets", dataset.folder).to_pylist(), "request_id", "section_ord")
+    actual, by_request = keyed(dataset.rows(job), "request_id", "section_ord"), defaultdict(list)
+    assert actual.keys() == packets.keys()
+    for key, row in actual.items():
+        assert row == {name: packets[key].get(name, value) for name, value in row.items()} and row["is_grounded"]
+        assert_offline_text(row["generated_text"], row["evidence_packet"])
+        by_request[key[0]].append(row)
+    return by_request.values()
+
+
+@law("generation_outage_recovery")
+def generation_outage_recovery(job, dataset):
+    prompts = keyed(by_sql("build_prompts", dataset.folder).to_pylist(), "request_id", "section_ord")
+    timed_out = {key for key, prompt in prompts.items() if "top_serious_reactions" in prompt["user_message"]}
+    assert timed_out
+    for rows in sections_with_packets(job, dataset):
+        failures = [(row["request_id"], row["section_ord"]) in timed_out for row in rows]
+        for row, failed in zip(rows, failures):
+            repaired = ("[Error generating content: no answer in time]", "no answer in time", True, 2)
+            history = row["first_text"], row["first_error"], row["warned"], row["drafted_in"]
+            assert history == (repaired if failed else (row["generated_text"], None, False, 1))
+            assert row["first_status"] == ("failed" if all(failures) else "partial" if any(failures) else "complete")
+
+
+@law("stale_report_refresh")
+def stale_report_refresh(job, dataset):
+    earlier_rows = "(FROM icsr_rows WHERE loaded_at < TIMESTAMPTZ '2026-01-01 00:00:00+00')"
+    earlier = run_sql(dataset.folder, equivalent_sql("evidence_packets").replace("icsr_rows", earlier_rows))
+    packets = keyed(earlier.to_pylist(), "request_id", "section_ord")
+    assert {row["action"] for row in dataset.rows(job)} == {"kept", "redrafted"}
+    for rows in sections_with_packets(job, dataset):
+        for row in rows:
+            assert row["previous_packet"] == packets[row["request_id"], row["section_ord"]]["evidence_packet"]
+            assert_offline_text(row["previous_text"], row["previous_packet"])
+            assert (row["action"] == "kept") == (row["previous_packet"] == row["evidence_packet"])
+            assert row["action"] == "redrafted" or row["previous_text"] == row["generated_text"]
+            assert row["report_rewritten"] == any(other["action"] == "redrafted" for other in rows)
+
+
+@law("extended_analysis_report")
+def extended_analysis_report(job, dataset):
+    def rows_of(analysis, *order):
+        return by_sql(analysis, dataset.folder).sort_by(list(order)).to_pylist()
+
+    counts = defaultdict(Counter)
+    tables = ("icsr_rows", "report_requests")
+    products = {row["product"] for name in tables for row in table_rows(dataset.folder, name)}
+    for product in products:
+        counts[product, 1].update(on_time=0, late=0, inconsistent=0, undated=0)
+    keys = ("fifteen_day_alerts", "monthly_case_trend", "emerging_reactions", "organ_class_tabulation")
+    for row in rows_of(keys[0], ("status", "ascending")):
+        counts[row["product"], 1][row["status"]] += 1
+    for row in rows_of(keys[1], ("month_start", "ascending")):
+        counts[row["product"], 2][row["month_start"].isoformat()[:7]] = row["cases"]
+    for row in rows_of(keys[2], ("ord", "ascending")):
+        counts[row["product"], 3][row["reaction"]] = row["increase"]
+    for row in rows_of(keys[3], ("row_count", "descending"), ("organ_class", "ascending")):
+        counts[row["product"], 4][row["organ_class"]] = row["row_count"]
+
+    actual = keyed(dataset.rows(job), "product", "section_ord")
+    assert actual.keys() == {(product, place) for product in products for place in (1, 2, 3, 4)}
+    for (product, place), row in actual.items():
+        packet = json.dumps({keys[place - 1]: counts[product, place]}, separators=(",", ":"), ensure_ascii=False)
+        assert (row["section_id"], row["evidence_packet"], row["is_grounded"]) == (keys[place - 1], packet, True)
+        assert all(label in row["generated_text"] for label in counts[product, place])
+
+
+@law("workbook_configured_reports")
+def workbook_configured_reports(job, dataset):
+    specs, reports = table_rows(dataset.folder, "report_specs"), keyed(dataset.rows(job), "file_id", "report_id")
+    workbooks = list(_usable_workbooks(partial(table_rows, dataset.folder), top=5))
+    assert len(reports) == len(workbooks) * len(specs)
+    for ((file_id, product), facts), spec in itertools.product(workbooks, specs):
+        report, parts = reports[file_id, spec["report_id"]], spec["sections"]
+        unknown = "Warning: Key {} not found in deterministic analyzer."
+        packets = [{key: facts.get(key, unknown.format(key)) for key in part["evidence_keys"]} for part in parts]
+        assert report["packets"] == json.dumps(packets, separators=(",", ":"), ensure_ascii=False)
+        layout = [re.escape(f"# {spec['title']}\n"), *(re.escape(f"## {part['title']}\n") + "(.+)\n" for part in parts)]
+        texts = re.fullmatch("\n".join(layout), report["markdown"], re.DOTALL).groups()
+        verdict = report["product"], report["sections"], report["flagged_sections"], report["unsupported_numbers"]
+        if spec["report_id"] == "PLANTED":
+            assert set(texts) == {"The period saw 99,999 unlisted events."}
+            assert verdict == (product, len(parts), len(parts), "99999")
+        else:
+            assert verdict == (product, len(parts), 0, "")
+            for text, packet in zip(texts, packets):
+                assert_offline_text(text, json.dumps(packet))
 
 
 @law(*jobs_with_sql())
@@ -256,7 +346,7 @@ def equals_brute_force(job, dataset):
     assert_same_rows(as_tuples(result), expected)
 
 
-@pytest.mark.parametrize("job", named_jobs())
+@pytest.mark.parametrize("job", OFFLINE_JOBS)
 def test_job(job, dataset):
     LAWS[job](job, dataset)
 
@@ -271,6 +361,6 @@ def test_every_job_accepts_tables_without_rows(spark, tmp_path):
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, []), tmp_path / f"{name}.parquet")
     with ThreadPoolExecutor(4) as pool:
-        counts = pool.map(lambda job: len(job(spark, str(tmp_path)).collect()), named_jobs().values())
+        counts = pool.map(lambda job: len(job(spark, str(tmp_path)).collect()), OFFLINE_JOBS.values())
     # Only the three age bands of the portfolio exist without any input.
-    assert {name: count for name, count in zip(named_jobs(), counts) if count} == {"portfolio_demographics": 3}
+    assert {name: count for name, count in zip(OFFLINE_JOBS, counts) if count} == {"portfolio_demographics": 3}

@@ -11,8 +11,10 @@ from casewright.functions.fields import utc_midnight
 from casewright.models import logistic, rejection, seriousness
 from casewright.models.chat import ChatModel
 from casewright.operators.cleaning import clean_events
+from casewright.operators.generation import GeneratorNotReady
 from casewright.operators.judging import judge_by_model
 from casewright.operators.review import sample_reports
+from casewright.queries import JOBS_NEEDING_A_MODEL, named_jobs
 from casewright.queries.reports import hosted_model_narratives
 from casewright.session import derived_session
 from tests.builders import table, tuples, utc
@@ -99,7 +101,19 @@ def test_a_model_can_be_named_in_the_session(spark):
     settings = {"url": URL, "model": "small", "concurrency": "2"}
     session = derived_session(spark, {f"spark.casewright.writer.{name}": value for name, value in settings.items()})
     assert ChatModel.from_settings(session, "writer") == ChatModel(URL, "small", concurrency=2)
-    assert ChatModel.from_settings(session, "judge") is None
+
+
+@pytest.mark.parametrize("job", JOBS_NEEDING_A_MODEL)
+def test_no_job_falls_back_under_a_models_name(spark, awkward_dir, job):
+    with pytest.raises(GeneratorNotReady, match="No model is named"):
+        named_jobs()[job](spark, awkward_dir)
+
+
+def test_a_missing_key_stops_the_run_before_any_call(spark, awkward_dir, tmp_path):
+    model = ChatModel(URL, "small", "MADE_UP_UNSET_KEY", post=lambda *_: (tmp_path / "called").touch())
+    with pytest.raises(GeneratorNotReady, match="MADE_UP_UNSET_KEY"):
+        hosted_model_narratives(spark, awkward_dir, model)
+    assert not (tmp_path / "called").exists()
 
 
 def test_hosted_drafts_are_checked(spark, awkward_dir):
