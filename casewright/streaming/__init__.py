@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Safety data may not be dropped for coming late, so no job sets a watermark, and what a job remembers grows with
-the data. Most jobs therefore keep it in Parquet tables, where it is compact, open to queries and not tied to a
-partitioning, rather than in Spark's state store. Arrival order, batch sizes and restarts never change a result.
+the data. What a batch must look up by key is kept in Spark's state store, and results are added to Parquet tables
+as changes, so a batch never reads the job's history. Arrival order, batch sizes and restarts never change a result.
 """

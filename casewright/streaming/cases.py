@@ -1,55 +1,77 @@
 """Streaming jobs over arriving adverse-event rows and workbooks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.columns import CASE_ID, CASE_KEY, PER_PRODUCT, ROW_SEQ, SERIOUS
 from casewright.functions.fields import says
-from casewright.operators.cases import first_rows
 from casewright.operators.cleaning import clean_events, conform_schema
-from casewright.operators.joins import join_on
 from casewright.operators.ranking import rank_within
+from casewright.operators.sizing import use_all_cores
 from casewright.scratch import materialized
 from casewright.session import run_together
 from casewright.sinks.tables import StoredTable, SummaryTable, totals_by
 from casewright.sources.sheets import bad_files, check_files, landed_rows
 from casewright.sources.workbooks import decode_workbooks
-from casewright.streaming.job import StreamJob
+from casewright.streaming.job import StreamJob, add_stateful
+
+
+def _combine_case_counts(counts: DataFrame) -> DataFrame:
+    """A product's changes add up. Of the entries for a ``disputed`` case, that of its first row holds."""
+    return counts.groupBy(*PER_PRODUCT, "disputed", CASE_ID).agg(
+        F.expr("sum(total_cases) AS total_cases"),
+        F.expr(f"if(disputed, min_by(serious_cases, {ROW_SEQ}), sum(serious_cases)) AS serious_cases"),
+        F.min(ROW_SEQ).alias(ROW_SEQ),
+    )
 
 
 class CaseVolumeMonitor(StreamJob):
     """Keeps each product's case counts current.
 
-    A batch adds only the difference it makes: a late row can displace a case's first row, and the counts then give
-    back what the old row added.
+    The state store holds a few numbers per case, and a batch adds only the difference that it makes. A case whose
+    rows all agree on its seriousness counts towards its product's totals. Once they disagree, a late row could
+    turn it either way, so it leaves the serious total and gets an entry of its own, which later batches replace.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.cases = SummaryTable(spark, f"{folder}/cases", lambda rows: first_rows(rows, PER_PRODUCT))
-        add_up = totals_by(PER_PRODUCT, total_cases=F.sum, serious_cases=F.sum)
-        self.counts = SummaryTable(spark, f"{folder}/counts", add_up)
+        self.counts = SummaryTable(spark, f"{folder}/counts", _combine_case_counts)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return clean_events(rows).select(*CASE_KEY, ROW_SEQ, "is_serious")
-
-    def store(self, rows: DataFrame, batch: str) -> None:
-        arrived = self.cases.add(rows, batch)
-        known = self.cases.read_keys(arrived.select(*CASE_KEY), before=batch)
-        known = known.select(*CASE_KEY, F.struct(ROW_SEQ, "is_serious").alias("old"))
-        changes = (
-            join_on(arrived, known, CASE_KEY, "left")
-            .where(f"old IS NULL OR {ROW_SEQ} < old.{ROW_SEQ}")
-            .selectExpr(
-                *PER_PRODUCT,
-                "int(old IS NULL) AS total_cases",
-                "int(is_serious) - coalesce(int(old.is_serious), 0) AS serious_cases",
-            )
+        # In a stream, now() is the time at which the batch was planned, and stays so when the batch is repeated.
+        def seen_in(flag: str) -> Column:
+            moment = F.when(F.expr(flag), F.now())
+            return F.array_compact(F.array(F.min(moment), F.max(moment)))
+
+        def seen_before(moments: str) -> Column:
+            return F.size(F.array_remove(moments, F.now())) > 0
+
+        cases = clean_events(rows).groupBy(*CASE_KEY).agg(
+            F.min(ROW_SEQ).alias(ROW_SEQ),
+            F.min_by("is_serious", ROW_SEQ).alias("first_is_serious"),
+            seen_in("is_serious").alias("serious_at"),
+            seen_in("NOT is_serious").alias("other_at"),
         )
-        self.counts.add(changes, batch)
+        has = {f"has_{kind}": F.size(f"{kind}_at") > 0 for kind in ("serious", "other")}
+        return cases.withColumns(has | {f"had_{kind}": seen_before(f"{kind}_at") for kind in ("serious", "other")})
+
+    def store(self, touched: DataFrame, batch: str) -> None:
+        entries = f"""
+            stack(
+                2,
+                false, NULL, int(NOT (had_serious OR had_other)),
+                    int(has_serious AND NOT has_other) - int(had_serious AND NOT had_other),
+                true, {CASE_ID}, 0, int(first_is_serious)
+            ) AS (disputed, {CASE_ID}, total_cases, serious_cases)
+        """
+        changes = touched.selectExpr(*PER_PRODUCT, ROW_SEQ, "has_serious AND has_other AS rows_disagree", entries)
+        add_stateful(self.counts, changes.where("rows_disagree OR NOT disputed"), batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read().withColumn("non_serious_cases", F.col("total_cases") - F.col("serious_cases"))
+        totals = totals_by(PER_PRODUCT, total_cases=F.sum, serious_cases=F.sum)(self.counts.read())
+        return totals.withColumn("non_serious_cases", F.col("total_cases") - F.col("serious_cases"))
 
 
 class SeriousCaseAlerts(StreamJob):
@@ -121,7 +143,7 @@ class WorkbookIntake(StreamJob):
         self.ledger = StoredTable(spark, f"{folder}/ledger")
 
     def store(self, files: DataFrame, batch: str) -> None:
-        with materialized(decode_workbooks(files)) as sheets:
+        with materialized(decode_workbooks(use_all_cores(files, "file_id"))) as sheets:
             landed, _ = run_together(
                 self.spark,
                 lambda: self.rows.add(landed_rows(sheets), batch),

@@ -8,13 +8,12 @@ from casewright.functions.fields import MICROS_PER_SECOND, utc_day
 from casewright.functions.grounding import has_failed
 from casewright.operators.assembly import gate, screen_drafts
 from casewright.operators.grounding import NO_VALUE, current_drafts, with_evaluation
-from casewright.operators.joins import skew_join
 from casewright.operators.retries import HTTP_RATE_LIMITED, call_succeeded
 from casewright.operators.review import is_final_decision
 from casewright.operators.sizing import use_all_cores
-from casewright.session import run_together
-from casewright.sinks.tables import FOLD_AFTER_BATCHES, StoredTable, SummaryTable, UpsertTable
-from casewright.streaming.job import StreamJob, drop_copies
+from casewright.scratch import materialized
+from casewright.sinks.tables import StoredTable, UpsertTable
+from casewright.streaming.job import StreamJob, add_stateful, drop_copies
 
 
 class GroundingAlerts(StreamJob):
@@ -41,35 +40,41 @@ class GroundingAlerts(StreamJob):
 class PublishGate(StreamJob):
     """Collects sections as they arrive; a report is 'waiting' until complete, then 'released' or 'held'.
 
-    Each batch decides again on just the reports it touches, so a redrafted section can reverse a decision.
+    The state store holds each report's current sections. A batch decides again on just the reports that it touches,
+    so a redrafted section can reverse a decision. A resumed job must be given specs with the same longest length.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, specs: DataFrame):
         super().__init__(spark, folder)
         self.specs = specs
-        self.sections = SummaryTable(spark, f"{folder}/sections", current_drafts)
         self.reports = UpsertTable(spark, f"{folder}/reports", REPORT_KEY)
-
-    def store(self, drafts: DataFrame, batch: str) -> None:
-        arrived = self.sections.add(screen_drafts(use_all_cores(drafts, "draft_id")), batch)
-        touched = gate(self.sections.read_keys(arrived.select(*REPORT_KEY).distinct()), self.specs)
-        decided = touched.where("status != 'unknown_report'").selectExpr(
-            *REPORT_KEY,
-            "sections",
-            "CASE status WHEN 'incomplete' THEN 'waiting' WHEN 'published' THEN 'released' ELSE 'held' END AS status",
-            "if(status = 'published', markdown, NULL) AS markdown",
-        )
-        self.reports.add(decided, batch)
+        self._places = range(1, (specs.agg(F.max(F.size("sections"))).first()[0] or 1) + 1)
+
+    def prepare(self, drafts: DataFrame) -> DataFrame:
+        place = F.col("section_ord")
+        in_a_spec = place.between(self._places[0], self._places[-1])
+        text = F.when(in_a_spec, F.col("generated_text")).alias("generated_text")
+        draft = F.struct("draft_id", "section_ord", "failed", "flagged", text)
+        latest = F.array_compact(F.array(*[F.max(F.when(place == number, draft)) for number in self._places]))
+        # A draft at a place that no spec has is never printed, but its verdict counts.
+        strays = F.collect_set(F.when(~in_a_spec, draft))
+        return screen_drafts(drafts).groupBy(*REPORT_KEY).agg(F.concat(latest, strays).alias("drafts"))
+
+    def store(self, touched: DataFrame, batch: str) -> None:
+        with materialized(touched.select(*REPORT_KEY, F.inline("drafts"))) as drafts:
+            reports = gate(current_drafts(drafts), self.specs).where("status != 'unknown_report'")
+            status = "CASE status WHEN 'incomplete' THEN 'waiting' WHEN 'published' THEN 'released' ELSE 'held' END"
+            markdown = "if(status = 'published', markdown, NULL) AS markdown"
+            self.reports.add(reports.selectExpr(*REPORT_KEY, "sections", f"{status} AS status", markdown), batch)
 
     def result(self) -> DataFrame:
         return self.reports.read()
 
 
 class CallFailureMonitor(StreamJob):
-    """Keeps counts of successful, rate-limited and otherwise failed model calls per model and UTC day.
-
-    The ids seen so far are small and only ever looked up singly, so they are left to Spark's state store.
-    """
+    """Keeps counts of successful, rate-limited and otherwise failed model calls per model and UTC day."""
 
     output_mode = "update"
 
@@ -98,10 +103,7 @@ class CallFailureMonitor(StreamJob):
         )
 
     def store(self, changed_days: DataFrame, batch: str) -> None:
-        if self.days.holds(batch):
-            # A repeated batch has nothing left to write, but only running it brings Spark's state up to date.
-            changed_days.write.format("noop").mode("append").save()
-        self.days.add(changed_days, batch)
+        add_stateful(self.days, changed_days, batch)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -110,38 +112,34 @@ class CallFailureMonitor(StreamJob):
 class ReviewTurnaround(StreamJob):
     """Matches each approval or rejection to its draft, whichever arrives first, if it came within the time allowed.
 
-    A pair is matched in the batch that brings the later of the two, and so exactly once.
+    The two streams are joined through the state store, so a pair is matched once, in the batch that brings the
+    later of the two. Each draft is kept under several ``salts``, which spreads one that draws very many decisions.
     """
 
-    DRAFT = ("draft_id", "report_id", "generated_at")
-    DECISION = ("review_id", "draft_id", "reviewer", "decision", "decided_at")
-
-    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168):
+    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168, salts: int = 4):
         super().__init__(spark, folder)
-        self.within_hours = within_hours
-        self.drafts = StoredTable(spark, f"{folder}/drafts", FOLD_AFTER_BATCHES)
-        self.decisions = StoredTable(spark, f"{folder}/decisions", FOLD_AFTER_BATCHES)
+        self.within_hours, self.salts = within_hours, salts
         self.matches = StoredTable(spark, f"{folder}/matches")
 
     def prepare(self, drafts: DataFrame, decisions: DataFrame) -> DataFrame:
-        final = decisions.where(is_final_decision()).select(*self.DECISION)
-        return drafts.select(*self.DRAFT).unionByName(final, allowMissingColumns=True)
-
-    def store(self, arrived: DataFrame, batch: str) -> None:
-        decided = arrived.where("review_id IS NOT NULL").select(*self.DECISION).distinct()
-        earlier = self.decisions.read(before=batch) if self.decisions.exists(before=batch) else decided.limit(0)
-        new_drafts, new_decisions = run_together(
-            self.spark,
-            lambda: self.drafts.add(arrived.where("review_id IS NULL").select(*self.DRAFT), batch),
-            lambda: self.decisions.add(decided.join(earlier, "review_id", "left_anti"), batch),
+        salts = f"explode(sequence(0L, {self.salts - 1})) AS salt"
+        copied = drafts.selectExpr("draft_id", "report_id", "unix_micros(generated_at) AS drafted", salts)
+        final = decisions.where(is_final_decision()).selectExpr(
+            "review_id",
+            "draft_id",
+            "reviewer",
+            "decision",
+            "unix_micros(decided_at) AS decided",
+            f"pmod(xxhash64(review_id), {self.salts}) AS salt",
         )
-        pairs = skew_join(new_decisions, self.drafts.read(), ["draft_id"]).unionByName(
-            skew_join(earlier, new_drafts, ["draft_id"])
-        )
-        waited = F.unix_micros("decided_at") - F.unix_micros("generated_at")
+        waited = F.col("decided") - F.col("drafted")
+        pairs = drop_copies(final, "review_id").join(copied, ["draft_id", "salt"])
         in_time = pairs.where(waited.between(0, self.within_hours * 3_600 * MICROS_PER_SECOND))
         seconds = F.floor(waited / MICROS_PER_SECOND).alias("wait_seconds")
-        self.matches.add(in_time.select("review_id", "draft_id", "report_id", "reviewer", "decision", seconds), batch)
+        return in_time.select("review_id", "draft_id", "report_id", "reviewer", "decision", seconds)
+
+    def store(self, matched: DataFrame, batch: str) -> None:
+        add_stateful(self.matches, matched, batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

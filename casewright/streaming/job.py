@@ -16,6 +16,7 @@ from casewright.operators.ranking import value_ranges
 from casewright.operators.sizing import task_count
 from casewright.scratch import ScratchFolder
 from casewright.session import STATE_SETTINGS, derived_session
+from casewright.sinks.tables import StoredTable
 
 
 class StreamJob(ABC):
@@ -44,8 +45,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result as of the last batch."""
 
+    def _tables(self) -> list[StoredTable]:
+        return [value for value in vars(self).values() if isinstance(value, StoredTable)]
+
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. ``trigger`` is as for ``DataStreamWriter.trigger``; by default, it stops once caught up."""
+        folder = Folder(self.spark, self.folder)
+        if any(table.exists() for table in self._tables()) and not folder.contains("checkpoint/offsets"):
+            raise ValueError(f"{self.folder} has lost its checkpoint; new batches would be taken for replays")
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -64,6 +71,17 @@ class StreamJob(ABC):
             query.stop()
 
 
+def add_stateful(table: StoredTable, rows: DataFrame, batch: str) -> None:
+    """Add the rows that a stateful operator emits, running it exactly once.
+
+    A repeated batch has nothing left to write, but only running it brings Spark's state up to date.
+    """
+    if table.holds(batch):
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.add(rows, batch)
+
+
 def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """Each row once, where rows with the same integer ``key`` are copies, even across batches.
 

@@ -41,6 +41,7 @@ def test_a_late_first_row_changes_its_cases_seriousness(spark, tmp_path):
     assert tuples(feed.deliver([{"row_seq": 5, "serious": "serious"}]).result()) == [("P", 1, 1, 0)]
     assert tuples(feed.deliver([{"row_seq": 9}, {"row_seq": 8, "id": "2"}]).result()) == [("P", 2, 1, 1)]
     assert tuples(feed.deliver([{"row_seq": 1}]).result()) == [("P", 2, 0, 2)]
+    assert tuples(feed.deliver([{"row_seq": 0, "serious": "serious"}]).result()) == [("P", 2, 1, 1)]
 
 
 def test_a_case_has_one_alert_and_rows_without_an_id_are_set_aside(spark, tmp_path):
@@ -126,3 +127,40 @@ def test_a_table_is_not_replayed_into_a_running_job(spark, tmp_path):
     (tmp_path / "checkpoint").mkdir()
     with pytest.raises(ValueError, match="twice"):
         replay(CaseVolumeMonitor(spark, str(tmp_path)), History(table(spark, "icsr_rows", []), "loaded_at"))
+
+
+@pytest.mark.parametrize("name", ["case volume", "publish gate", "turnaround"])
+def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, tmp_path, name):
+    specs = table(spark, "report_specs", [spec("PERIODIC", [])])
+    make_job, tables = {
+        "case volume": (CaseVolumeMonitor, ["icsr_rows"]),
+        "publish gate": (lambda *place: PublishGate(*place, specs), ["draft_sections"]),
+        "turnaround": (ReviewTurnaround, ["draft_sections", "review_decisions"]),
+    }[name]
+    job, stored = make_job(spark, str(tmp_path / "job")), {}
+    for number in (1, 2):
+        rows = {
+            "icsr_rows": {"row_seq": number},
+            "draft_sections": {"draft_id": number, "text": "Fine."},
+            "review_decisions": {"review_id": 1, "draft_id": 1, "decision": "approve"},
+        }
+        streams = []
+        for source in tables:
+            arrived = table(spark, source, [rows[source]])
+            arrived.write.mode("append").parquet(str(tmp_path / source))
+            streams.append(spark.readStream.schema(arrived.schema).parquet(str(tmp_path / source)))
+        # The earlier files are made unreadable on purpose while the batch runs.
+        stored = {path: path.read_bytes() for path in (tmp_path / "job").rglob("*.parquet")}
+        for path in stored:
+            path.write_bytes(b"unreadable")
+        job.catch_up(*streams)
+        for path, content in stored.items():
+            path.write_bytes(content)
+    assert stored and job.result().count() == 1
+
+
+def test_a_job_that_lost_its_checkpoint_does_not_drop_new_rows_as_replays(spark, tmp_path):
+    job = GroundingAlerts(spark, str(tmp_path))
+    job.store(table(spark, "draft_sections", [{}]), "batch-0")
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        job.catch_up()
