@@ -2,14 +2,14 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from casewright.queries import named_jobs
 from casewright.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = named_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    jobs = jobs or named_jobs()
     parser = argparse.ArgumentParser(
         prog="casewright",
         description="Run one job over a folder of tables.",
