@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.llm import line_dedup, neighbours, packing, quality_classifier, quality_rules, secret_scan, simhash, warc
+from casewright.llm import (
+    line_dedup,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    warc,
+)
 from casewright.llm.bpe import BytePairCodec
 from casewright.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
 from casewright.operators.sizing import use_all_cores
@@ -135,3 +144,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.fit_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     scores = quality_classifier.score_quality(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "margin")
+
+
+JOBS = (
+    bpe_round_trip,
+    warc_round_trip,
+    deduplicated_lines,
+    nearest_neighbours,
+    packed_sequences,
+    url_verdicts,
+    secret_spans,
+    simhash_groups,
+    quality_verdicts,
+    quality_scores,
+)

@@ -20,25 +20,12 @@ from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_simhash import are_near, plain_fingerprint
 from tests.llm.test_url_filters import fits
 
-JOBS = (
-    queries.bpe_round_trip,
-    queries.warc_round_trip,
-    queries.deduplicated_lines,
-    queries.nearest_neighbours,
-    queries.packed_sequences,
-    queries.url_verdicts,
-    queries.secret_spans,
-    queries.simhash_groups,
-    queries.quality_verdicts,
-    queries.quality_scores,
-)
-
 
 @pytest.fixture(scope="module")
 def result(unhelpful_spark, sample_dir):
     """The rows of a job. All are started at once and run side by side."""
     with ThreadPoolExecutor(4) as pool:
-        runs = {job: pool.submit(lambda job=job: job(unhelpful_spark, sample_dir).collect()) for job in JOBS}
+        runs = {job: pool.submit(lambda job=job: job(unhelpful_spark, sample_dir).collect()) for job in queries.JOBS}
         yield lambda job: runs[job].result()
 
 
@@ -130,4 +117,5 @@ def test_held_out_accuracy(result, texts, table):
     assert {row.doc_id: row.held_out for row in rows} == {i: zlib.crc32(str(i).encode()) % 4 == 2 for i in texts}
     quality = {row["doc_id"]: row["quality"] for row in table("labels").to_pylist()}
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and quality.get(row.doc_id) == label]) > 0.8
+        predicted = [row.predicted for row in rows if row.held_out and quality.get(row.doc_id) == label]
+        assert predicted.count(label) > 0.8 * len(predicted)

@@ -63,8 +63,9 @@ def test_crowded_buckets_are_divided_and_tiled_without_losing_a_link(unhelpful_s
 
 def test_only_the_first_line_of_each_class_stays(spark):
     long = shuffled_prose(random.Random(3), 40_000)
+    notice = "Copyright 2019 by the owners."
     cases = [
-        (1, "Copyright 2019 by the owners.\nYes.\n\nYes.\nÜber café", "Copyright 2019 by the owners.\nYes.\n\nÜber café"),
+        (1, f"{notice}\nYes.\n\nYes.\nÜber café", f"{notice}\nYes.\n\nÜber café"),
         (2, "Yet.\nCopyright 2021 by the owners.\n \nNew here", "Yet.\n \nNew here"),
         (3, "Copyright 2021 by thé ownér5.\nCopyright 2021 by thé ownérs.", ""),
         (4, "Copyright 1888 by the owners.", "Copyright 1888 by the owners."),

@@ -66,8 +66,8 @@ def test_far_candidates_are_abandoned_before_their_last_block():
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0]), (2, [-1.0, -1.0]), (None, [9.0, 9.0]), *enumerate(unusable, 3)]
-    table = embeddings(spark, rows)
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0]), (2, [-1.0, -1.0]), (None, [9.0, 9.0])]
+    table = embeddings(spark, [*rows, *enumerate(unusable, 3)])
     hits = search(build_index(table), table.where("vec_id NOT IN (1, 2)"), 20)
     assert sorted(hits.collect()) == [(0, 1, 1, 3.0), (0, 2, 2, -3.0)]
 
