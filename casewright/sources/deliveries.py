@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def _open_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool)
     """Replace each folder among the entries by what it holds. Paths are relative to ``uri``."""
     system, root = task_file_system(uri)
     for batch in batches:
-        yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(ENTRIES)
         for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
             found = system.get_file_info(FileSelector(posixpath.join(root, folder), recursive=recursive))
             paths = [posixpath.relpath(entry.path, root) for entry in found]
