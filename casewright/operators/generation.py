@@ -14,7 +14,7 @@ from casewright.functions.grounding import section_text
 from casewright.functions.narration import narrate
 from casewright.operators.joins import skew_join
 from casewright.operators.sizing import task_count
-from casewright.scratch import ScratchFolder, Workspace, materialize
+from casewright.scratch import Workspace, materialize, scoped_folder
 
 # A generator answers (system message, user message) with text. It is sent to the executors, so it must pickle.
 # If it has a method ``check_setup``, that is run on an executor first, and should raise if no call could succeed.
@@ -110,7 +110,7 @@ def call_generator(
     answer = partial(_answer, generator=generator, threads=threads)
     text = section_text("reply", "error").alias("generated_text"), F.expr("error AS generation_error")
 
-    stored = ScratchFolder(prompts.sparkSession)
+    stored = scoped_folder(prompts.sparkSession)
     with Workspace() as space:
         asked = prompts.select("_prompt", "system_message", "user_message").where("user_message IS NOT NULL")
         # A wave is a range of digests, so in this order it reads only its own part of each file.

@@ -15,7 +15,7 @@ from casewright.operators.facts import STANDARD_ANALYSES, Catalogue, fact_table,
 from casewright.operators.generation import Generator, generate, with_prompts
 from casewright.operators.joins import narrow_to, skew_join, union_all
 from casewright.operators.sizing import task_count
-from casewright.scratch import materialize
+from casewright.scratch import ScratchFolder, materialize
 from casewright.session import run_together
 
 # What a report keeps of each section. The first field orders the sections.
@@ -76,7 +76,9 @@ class ReportFlow:
         """The requested scopes, each with the ``report_ids`` wanted for it; the specs bound the length of that list."""
         requests = with_missing_columns(evidence.with_spec(self.requests, self.specs), self.rows)
         extras = [F.first(MISSING_COLUMNS).alias(MISSING_COLUMNS)] if MISSING_COLUMNS in requests.columns else []
-        return materialize(requests.groupBy(*self.by).agg(F.collect_set("report_id").alias("report_ids"), *extras))
+        scopes = requests.groupBy(*self.by).agg(F.collect_set("report_id").alias("report_ids"), *extras)
+        # The flow keeps this table, so it must outlast any scratch scope in which it is first asked for.
+        return ScratchFolder(scopes.sparkSession).store(scopes)
 
     def _sections(self, keep_empty: bool = False) -> DataFrame:
         wanted = self._scopes.withColumn("report_id", F.explode("report_ids")).drop("report_ids")

@@ -17,7 +17,7 @@ from casewright.operators.facts import STANDARD_ANALYSES, Analysis, fact_table
 from casewright.operators.generation import Generator
 from casewright.plans.flow import ReportFlow
 from casewright.plans.reporting import PERIODIC, periodic_reports, plain_reports, publish_run
-from casewright.scratch import materialize
+from casewright.scratch import materialize, scratch_scope
 from casewright.session import run_together
 from casewright.sinks.files import write_json, write_parquet
 from casewright.sinks.versions import replacing_output
@@ -29,6 +29,7 @@ from casewright.sources.workbooks import decode_workbooks
 DECODERS = {"xlsx": decode_workbooks, "csv": decode_csv}
 
 
+@scratch_scope()
 def ingest(
     files: DataFrame, file_format: str, output: str, missing_markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
@@ -123,6 +124,7 @@ def report_types_on_folder(
     return reports
 
 
+@scratch_scope()
 def analyse_workbooks(files: DataFrame, output: str, top: int = 3) -> DataFrame:
     """A first look at each workbook: its period, its case volume and its leading reactions as 'term=count; ...'.
 

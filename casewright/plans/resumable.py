@@ -12,7 +12,7 @@ from casewright.operators.ranking import value_ranges
 from casewright.operators.sizing import use_all_cores
 from casewright.plans.flow import SECTION_FIELDS, ReportFlow
 from casewright.plans.reporting import publish_run
-from casewright.scratch import materialize
+from casewright.scratch import materialize, scratch_scope
 from casewright.sinks.tables import StoredTable, UpsertTable
 from casewright.sinks.versions import VersionedFolder
 
@@ -54,6 +54,7 @@ class ResumableRun:
         if self._draft_pending(waves, stop_after, retry_failed):
             self.publish()
 
+    @scratch_scope()
     def refresh(self, waves: int = 8) -> None:
         """Follow the flow's rows as they are now: redraft the sections whose packet changed, rewrite their reports."""
         prompts = materialize(self._current_prompts())
@@ -70,6 +71,7 @@ class ResumableRun:
     def _attempts(self) -> int:
         return self.sections().agg(F.max("attempt")).first()[0] or 0 if self._drafted.exists() else 0
 
+    @scratch_scope()
     def _draft_pending(self, waves: int, stop_after: int | None = None, retry_failed: bool = False) -> bool:
         """Draft the sections that have no text for their stored prompt, and return whether that was finished."""
         if self.flow.generator is not None:
@@ -105,6 +107,7 @@ class ResumableRun:
             texts = self._answer(prompts)
         return skew_join(wave, materialize(texts), ["prompt_id"]).select("request_id", "prompt_id", *SECTION_FIELDS)
 
+    @scratch_scope()
     def publish(self, only_redrafted: bool = False) -> None:
         """Write the documents and logs of the reports whose sections all exist, unless that has been done.
 

@@ -12,7 +12,7 @@ from casewright.operators.facts import fact_table
 from casewright.operators.joins import join_on, narrow_to
 from casewright.operators.ranking import keep_last
 from casewright.operators.retries import calls_for_unknown_drafts, repairs
-from casewright.scratch import materialize
+from casewright.scratch import materialize, scratch_scope
 from casewright.session import run_together
 from casewright.sinks.files import write_json
 from casewright.sinks.tables import SummaryTable, UpsertTable, totals_by
@@ -133,6 +133,7 @@ class FactStore:
         """Compute all facts afresh."""
         self._table.replace(fact_table(rows, self.by, scopes).withColumn("refreshed", F.lit(False)))
 
+    @scratch_scope()
     def refresh(self, all_rows: DataFrame, new_rows: DataFrame) -> None:
         """Replace all facts of the scopes that ``new_rows`` touches.
 
@@ -160,6 +161,7 @@ class DraftStore:
     def start_from(self, drafts: DataFrame) -> None:
         self._table.replace(drafts.withColumn("call_id", F.lit(None).cast("long")))
 
+    @scratch_scope()
     def merge_retries(self, calls: DataFrame) -> None:
         """Repair the drafts that are still failed, and set aside calls for drafts that the store doesn't hold."""
         drafts = self.read()

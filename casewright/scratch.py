@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,12 +62,36 @@ class ScratchFolder(Folder):
         self._system.cancelDeleteOnExit(self._path)
 
 
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, all that was materialized in it. Suits work that stores its results elsewhere."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
+def scoped_folder(spark: SparkSession) -> ScratchFolder:
+    """A folder that lasts to the end of the innermost ``scratch_scope``, or else of the application."""
+    folder = ScratchFolder(spark)
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     A written table, unlike a cache, survives the loss of executors, and its exact size is known to later joins.
     """
-    return ScratchFolder(df.sparkSession).store(df)
+    return scoped_folder(df.sparkSession).store(df)
 
 
 @contextmanager

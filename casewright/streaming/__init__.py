@@ -2,5 +2,6 @@
 
 Safety data may not be dropped for coming late, so no job sets a watermark, and what a job remembers grows with
 the data. What a batch must look up by key is kept in Spark's state store, and results are added to Parquet tables
-as changes, so a batch never reads the job's history. Arrival order, batch sizes and restarts never change a result.
+as changes, so a batch reads none of the job's history unless it is the rare one that folds a table. Arrival order,
+batch sizes and restarts never change a result.
 """

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casewright.filesystem import Folder
 from casewright.operators.ranking import value_ranges
 from casewright.operators.sizing import task_count
-from casewright.scratch import ScratchFolder
+from casewright.scratch import ScratchFolder, scratch_scope
 from casewright.session import STATE_SETTINGS, derived_session
 from casewright.sinks.tables import StoredTable
 
@@ -45,6 +45,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result as of the last batch."""
 
+    def _run_batch(self, rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.store(rows, f"batch-{number}")
+
     def _tables(self) -> list[StoredTable]:
         return [value for value in vars(self).values() if isinstance(value, StoredTable)]
 
@@ -56,7 +60,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.store(rows, f"batch-{number}"))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()

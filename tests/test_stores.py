@@ -13,7 +13,8 @@ from casewright.operators.cases import case_listing
 from casewright.operators.cleaning import clean_events
 from casewright.operators.facts import fact_table
 from casewright.plans import publishing, stores
-from casewright.scratch import Workspace, materialize, materialized, shared_root
+from casewright.scratch import Workspace, materialize, materialized, scratch_scope, shared_root
+from casewright.session import run_together
 from casewright.sinks import listings
 from casewright.sinks.tables import StoredTable, SummaryTable, UpsertTable, totals_by
 from casewright.sinks.versions import current_output
@@ -116,6 +117,14 @@ def test_a_workspace_frees_each_table_when_it_is_replaced_or_the_work_ends(spark
     assert not paths[1].exists()
 
 
+def test_a_scope_frees_what_was_materialized_in_it_even_side_by_side(spark):
+    with scratch_scope():
+        (stored,) = run_together(spark, lambda: materialize(spark.range(3, numPartitions=1)))
+        path = Path(stored.inputFiles()[0].removeprefix("file://"))
+        assert path.exists()
+    assert not path.exists()
+
+
 def test_merging_the_same_deliveries_again_changes_no_case(spark, tmp_path):
     store = stores.CurrentCases(spark, tmp_path)
     store.start_from(table(spark, "icsr_rows", [{"id": "1", "receiptdate": "20240301"}, {"id": "2"}, {"id": "4"}]))
