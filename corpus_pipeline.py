@@ -11,7 +11,7 @@ from casewright.llm.quality_rules import drop_low_quality
 from casewright.llm.queries import packing_plan, read_corpus_table
 from casewright.llm.secret_scan import redact_secrets
 from casewright.llm.simhash import drop_near_duplicates
-from casewright.scratch import Workspace, materialize
+from casewright.scratch import Workspace, scoped_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
     *cleaning, (_, pack) = STAGES
-    docs, previous = read_corpus_table(spark, sf_dir), None
+    docs, previous, result = read_corpus_table(spark, sf_dir), None, scoped_folder(spark)
     with Workspace() as space:
         for _, stage in cleaning:
-            docs = previous = space.store(stage(spark, docs, sf_dir), replacing=previous)
-        return materialize(pack(spark, docs, sf_dir))
+            with scratch_scope():
+                docs = previous = space.store(stage(spark, docs, sf_dir), replacing=previous)
+        with scratch_scope():
+            return result.store(pack(spark, docs, sf_dir))
