@@ -6,6 +6,7 @@ owners is ``live`` if it looks random, and otherwise a ``placeholder``. Everythi
 only hashes and positions of candidates are shuffled or stored.
 """
 
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,6 +54,7 @@ KINDS = BASE_KINDS + WIDER_KINDS
 
 # Words and runs by which documentation marks a value as made up.
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx|123456"
+LEAST_DISTINCT_CHARACTERS = 8
 MASK = "[REDACTED]"
 
 
@@ -69,7 +71,9 @@ class Ownership(NamedTuple):
 
 
 def _looks_random(value: Column, kind: Column) -> Column:
-    varied = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
+    alphabet = string.ascii_letters + string.digits
+    unused = F.length(F.call_function("translate", F.lit(alphabet), value, F.lit("")))
+    varied = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (len(alphabet) - unused >= LEAST_DISTINCT_CHARACTERS)
     # Nothing around an opaque run vouches for it, so it must also change class more often than a name or slug does.
     runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+"))
     jumbled = value.rlike("[a-z]") & value.rlike("[A-Z]") & (2 * runs > F.length(value))
