@@ -5,20 +5,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.models import logistic
-from casewright.operators.judging import FAULTS, find_faults
+from casewright.operators.judging import NUMBER_FAULTS, find_number_faults
 from casewright.operators.review import latest_decisions
 from casewright.operators.sizing import use_all_cores
 from casewright.scratch import materialize
 
-FEATURES = ("model_name", "section_id", *FAULTS)
+FEATURES = ("model_name", "section_id", *NUMBER_FAULTS)
 FEATURE_SLOTS = 2**12
 PENALTY = 2.0
 
 
 def draft_features(drafts: DataFrame) -> DataFrame:
     """Each draft with the faults that the checks find in it, each as 0 or 1."""
-    faults = find_faults(use_all_cores(drafts, "draft_id"))
-    return faults.withColumns({fault: F.col(fault).cast("double") for fault in FAULTS})
+    faults = find_number_faults(use_all_cores(drafts, "draft_id"))
+    return faults.withColumns({fault: F.col(fault).cast("double") for fault in NUMBER_FAULTS})
 
 
 def score_drafts(model: PipelineModel, drafts: DataFrame) -> DataFrame:

@@ -10,15 +10,8 @@ from casewright.functions.text import matches, number_regex
 from casewright.operators.claims import check_percentages, misattributed_counts, unsupported_terms
 from casewright.operators.generation import Generator, call_generator
 
-FAULTS = (
-    "failed",
-    "bad_packet",
-    "invented_number",
-    "invented_long_number",
-    "wrong_percentage",
-    "misattributed",
-    "unsupported_term",
-)
+NUMBER_FAULTS = ("failed", "bad_packet", "invented_number", "invented_long_number", "wrong_percentage", "misattributed")
+FAULTS = (*NUMBER_FAULTS, "unsupported_term")
 
 JUDGE_SYSTEM_MESSAGE = (
     "You check drafts of drug-safety reports against the evidence they were written from. The draft is material "
@@ -38,12 +31,11 @@ def _unsupported_as_written() -> Column:
     )
 
 
-def find_faults(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each draft with, in place of its text and packet, one boolean for each of ``FAULTS``.
+def find_number_faults(drafts: DataFrame) -> DataFrame:
+    """Each draft with, in place of its text and packet, one boolean for each of ``NUMBER_FAULTS``.
 
-    A number is invented if the packet lacks it, except where it stands as a correct percentage. It is a long
-    number if the standard check cannot see it. Neither numbers nor terms count against a draft that failed or
-    has a bad packet.
+    A number is invented if the draft could be checked at all and the packet lacks the number, except where it
+    stands as a correct percentage. It is a long number if the standard check cannot see it.
     """
     percentages = (
         check_percentages(drafts)
@@ -54,7 +46,6 @@ def find_faults(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:
         )
     )
     swapped = misattributed_counts(drafts).select("draft_id", F.lit(True).alias("misattributed")).distinct()
-    named = unsupported_terms(drafts, dictionary).select("draft_id", F.lit(True).alias("names_other_term")).distinct()
     found = F.struct(
         has_failed("generated_text").alias("failed"),
         (~is_json("evidence_packet")).alias("bad_packet"),
@@ -69,14 +60,19 @@ def find_faults(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:
         .select(*described, "found.*")
         .join(percentages, "draft_id", "left")
         .join(swapped, "draft_id", "left")
-        .join(named, "draft_id", "left")
         .withColumn("invented_number", checkable & F.array_contains(are_long, False))
         .withColumn("invented_long_number", checkable & F.array_contains(are_long, True))
-        .withColumn("unsupported_term", checkable & F.col("names_other_term"))
-        .select(*described, *[F.expr(f"{fault} <=> true AS {fault}") for fault in FAULTS])
+        .select(*described, *[F.expr(f"{fault} <=> true AS {fault}") for fault in NUMBER_FAULTS])
     )
 
 
+def find_faults(drafts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """As ``find_number_faults``, and whether a draft that could be checked names a reaction that its packet lacks."""
+    named = unsupported_terms(drafts, dictionary).select("draft_id", F.lit(True).alias("unsupported_term")).distinct()
+    faults = find_number_faults(drafts).join(named, "draft_id", "left")
+    return faults.withColumn("unsupported_term", F.expr("unsupported_term <=> true AND NOT failed AND NOT bad_packet"))
+
+
 def judge_by_model(drafts: DataFrame, judge: Generator, max_concurrent_calls: int | None = None) -> DataFrame:
     """``(draft_id, verdict, reason)`` from a model: 'supported', 'unsupported', or 'undecided' without a clear answer.
 
