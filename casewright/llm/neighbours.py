@@ -10,6 +10,7 @@ sample of the queries is searched by brute force against all rows, and enough li
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from casewright.llm.batches import bounds_of, cut_lists
 from casewright.llm.dimension_scan import QUERIES_AT_A_TIME, Shard, as_matrix
 from casewright.operators.sizing import task_count
-from casewright.scratch import materialize
+from casewright.scratch import Workspace, materialize
 
 # The bounds on fitting: vectors for the centroids, and queries for the number of probes.
 SAMPLE_VECTORS = 32_768
@@ -33,6 +34,10 @@ SAMPLES_PER_LIST = 16
 K_MEANS_PASSES = 8
 SEED = 42
 
+# An index with few vectors gets smaller shards, so that hashing still gives every core a like share of them.
+SHARDS_PER_CORE = 4
+SMALLEST_SHARD = 256
+
 # How far an estimated distance must exceed the allowed one, the paper's epsilon. Infinity abandons nothing wrongly.
 CAUTION = 2.1
 
@@ -103,6 +108,13 @@ def _fit_quantizer(sample: np.ndarray, lists: int) -> Quantizer:
     return quantizer
 
 
+def _assign(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        directions, norms = quantizer.directions(as_matrix(batch["vector"]))
+        added = [_as_lists(directions), norms, quantizer.nearest_list(directions)]
+        yield pa.record_batch([*batch.columns, *added], ["vec_id", "vector", "rotated", "norm", "list"])
+
+
 def build_index(embeddings: DataFrame, sample_vectors: int = SAMPLE_VECTORS) -> VectorIndex:
     """Index every usable row of ``(vec_id, embedding)``, with centroids from at most ``sample_vectors`` of them.
 
@@ -110,20 +122,14 @@ def build_index(embeddings: DataFrame, sample_vectors: int = SAMPLE_VECTORS) ->
     component. Shorter vectors are padded with zeros. An id that repeats counts once, with its greatest vector.
     Other columns are ignored.
     """
-    usable = materialize(_usable(embeddings))
-    count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    usable = _resized(usable, dimensions)
-    sample = as_matrix(_sample(usable, sample_vectors)["vector"]) if count else np.ones((1, 1))
-    quantizer = _fit_quantizer(sample, max(1, min(math.isqrt(count), len(sample) // SAMPLES_PER_LIST)))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            directions, norms = quantizer.directions(as_matrix(batch["vector"]))
-            added = [_as_lists(directions), norms, quantizer.nearest_list(directions)]
-            yield pa.record_batch([*batch.columns, *added], ["vec_id", "vector", "rotated", "norm", "list"])
-
-    schema = "vec_id long, vector array<double>, rotated array<float>, norm double, list long"
-    rows = materialize(usable.mapInArrow(assign, schema))
+    with Workspace() as space:
+        usable = space.store(_usable(embeddings))
+        count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+        usable = _resized(usable, dimensions)
+        sample = as_matrix(_sample(usable, sample_vectors)["vector"]) if count else np.ones((1, 1))
+        quantizer = _fit_quantizer(sample, max(1, min(math.isqrt(count), len(sample) // SAMPLES_PER_LIST)))
+        schema = "vec_id long, vector array<double>, rotated array<float>, norm double, list long"
+        rows = materialize(usable.mapInArrow(partial(_assign, quantizer=quantizer), schema))
     sizes = dict(rows.groupBy("list").count().collect())
     return VectorIndex(rows, quantizer, np.array([sizes.get(number, 0) for number in range(len(quantizer.centroids))]))
 
@@ -205,14 +211,15 @@ def search(
     Scores are exact, in double precision on the original vectors, and ties go to the smaller id. A query never
     finds its own id, and gets all candidates if there are fewer than k. Queries are cleaned as in ``build_index``;
     with none, or with an empty index, there are no rows. ``target_recall=1`` with infinite ``caution`` is an exact
-    search. A task holds about ``shard_vectors`` vectors and ``task_queries`` queries at a time.
+    search. A task holds at most about ``shard_vectors`` vectors and ``task_queries`` queries at a time.
     """
     spark = index.rows.sparkSession
     queries = materialize(_resized(_usable(queries), len(index.quantizer.rotation)))
     probes = _probes_needed(index, _sample(queries, sample_queries), k, target_recall)
+    sizes, cores = index.list_sizes, spark.sparkContext.defaultParallelism
+    shard_vectors = min(shard_vectors, max(SMALLEST_SHARD, int(sizes.sum()) // (SHARDS_PER_CORE * cores)))
     visits = _route(index, queries, probes, k, shard_vectors)
 
-    sizes = index.list_sizes
     layout = spark.createDataFrame(pa.table({"list": range(len(sizes)), "first": bounds_of(sizes)[:-1], "size": sizes}))
     shard = F.expr(f"(first + pmod(xxhash64(vec_id), size)) div {shard_vectors}")
     vectors = index.rows.join(F.broadcast(layout), "list").select(*index.rows.columns, shard.alias("shard"))
