@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from casewright.operators.sizing import fits_broadcast, is_plain_scan, task_count, without_broadcast
 from casewright.scratch import materialize
 
+# A key with more rows than this is salted, unless the call or the session's setting gives another number.
 ROWS_PER_SALT = 100_000
+ROWS_PER_SALT_SETTING = "spark.casewright.rowsPerSalt"
 # For a table joined to itself, where a key's work is the square of its rows.
 PAIR_ROWS_PER_SALT = 500
 SAMPLED_ROWS_PER_SALT = 100
@@ -52,7 +54,7 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int | None = None,
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``join_on`` for a left side in which one key may hold a large share of the rows.
@@ -68,11 +70,14 @@ def skew_join(
         return join_on(left, F.broadcast(right), on, how)
     left = left if is_plain_scan(left) else materialize(left)
     right = without_broadcast(right)
-    hot_keys = _hot_keys(left, on, rows_per_salt)
+    spark = left.sparkSession
+    hot_keys = _hot_keys(left, on, rows_per_salt or int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT))))
     if not hot_keys:
         return join_on(left, right, on, how)
 
-    hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys, "_hot_key long, _salts long"))
+    # Literal rows stay in the JVM, whereas a table made from a Python list would start Python workers.
+    listed = ", ".join(f"({key}L, {salts}L)" for key, salts in hot_keys)
+    hot = F.broadcast(spark.sql(f"VALUES {listed} AS hot(_hot_key, _salts)"))
     salts = F.coalesce("_salts", F.lit(1))
     tasks = task_count(left)
 

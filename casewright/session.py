@@ -38,10 +38,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` with some SQL settings changed, leaving the caller's own untouched."""
+    """A session with the SQL and library settings of ``spark`` but for some changes, leaving ``spark`` untouched."""
     derived = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if derived.conf.isModifiable(name) or name in settings:
+        if derived.conf.isModifiable(name) or name.startswith("spark.casewright.") or name in settings:
             derived.conf.set(name, value)
     return derived
 

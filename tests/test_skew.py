@@ -13,7 +13,7 @@ from casewright.operators.cleaning import clean_events
 from casewright.operators.components import connected_components
 from casewright.operators.dictionary import organ_classes
 from casewright.operators.duplicates import probable_duplicates
-from casewright.operators.joins import join_on, narrow_to, skew_join
+from casewright.operators.joins import ROWS_PER_SALT_SETTING, join_on, narrow_to, skew_join
 from casewright.operators.signals import co_reported
 from casewright.operators.sizing import estimated_bytes
 from casewright.operators.sketches import estimate_case_counts, frequent_reactions, yearly_case_sketches
@@ -43,6 +43,21 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(unhelpful_spark):
     assert max(tasks.values()) <= 2.5 * 1_000 / min(8, unhelpful_spark.sparkContext.defaultParallelism)
 
 
+def test_a_session_can_ask_for_finer_salts_and_salting_needs_no_python_workers(unhelpful_spark):
+    def plan(session) -> str:
+        joined = skew_join(lopsided(session), session.range(10).selectExpr("id AS key"), ["key"])
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    salted = plan(derived_session(unhelpful_spark, {ROWS_PER_SALT_SETTING: "50"}))
+    assert "_salt" in salted and "ExistingRDD" not in salted
+    assert "_salt" not in plan(unhelpful_spark)
+
+
+def test_a_derived_session_keeps_the_settings_of_the_library(spark):
+    finer = derived_session(spark, {ROWS_PER_SALT_SETTING: "50"})
+    assert derived_session(finer, {}).conf.get(ROWS_PER_SALT_SETTING) == "50"
+
+
 def test_narrowing_filters_whether_or_not_the_keys_can_be_broadcast(spark, unhelpful_spark):
     assert [narrow_to(session.range(9), session.range(2)).count() for session in (spark, unhelpful_spark)] == [2, 2]
 
