@@ -6,7 +6,9 @@ the pair of lowest rank, so a pre-token of n bytes takes O(n log n) however long
 that it has encoded, so most are split and looked up only once.
 """
 
+import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -14,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +25,21 @@ from casewright.llm.corpus import text_of
 from casewright.llm.perfect_hash import MinimalPerfectHash
 from casewright.llm.vocabularies import SPLIT_PATTERN, TokenMemo, cut_words, parse_ranks, read_vocabulary
 
+# A code point that no version of Unicode assigns.
+NONCHARACTER = 0x10FFFF
+
+
+@cache
+def _recent_characters() -> dict[int, int]:
+    """A translation table that hides the letters and digits which ``regex`` knows and tiktoken does not yet.
+
+    Rank files are used with tiktoken, to which such a character is unassigned, so it must split as one here too.
+    """
+    letters_and_digits = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    single_bytes = {bytes([value]): value for value in range(256)}
+    others = tiktoken.Encoding("others", pat_str=r"[^\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={})
+    return dict.fromkeys(map(ord, others.decode(others.encode_ordinary(letters_and_digits))), NONCHARACTER)
+
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of a pre-token: neighbouring parts are joined, lowest rank first and leftmost among equals."""
@@ -57,7 +75,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._pattern, self._recent = dict(ranks), regex.compile(pattern), _recent_characters()
         self._whole_tokens = MinimalPerfectHash(list(ranks))
         self._id_in_slot = np.array([ranks[token] for token in self._whole_tokens.keys.to_pylist()], np.int32)
         spellings = {rank: token for token, rank in ranks.items()}
@@ -106,8 +124,13 @@ class BytePairCodec:
             else:
                 yield self._encode_texts(texts)
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or (hidden := text.translate(self._recent)) == text:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(hidden)]
+
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        split = pa.array(map(self._pattern.findall, texts.cast(pa.string()).to_pylist()), pa.list_(pa.binary()))
+        split = pa.array(map(self._split, texts.cast(pa.string()).to_pylist()), pa.list_(pa.binary()))
         pieces = split.values.dictionary_encode()
         return join_lists(self._look_up(pieces.dictionary).take(pieces.indices), split.offsets.to_numpy())
 

@@ -57,6 +57,15 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, codec, library):
     assert unordered(coded.collect()) == unordered(expected)
 
 
+def test_every_character_of_the_planes_in_use_splits_as_the_library_splits_it(spark, codec, library):
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    # A contraction is a pre-token of its own after a letter or digit, but not after any other character.
+    texts = ["'s ".join(characters[start : start + 512]) for start in range(0, len(characters), 512)]
+    coded = documents(spark, list(enumerate(texts))).select("doc_id", codec.encode()).collect()
+    assert len(coded) == len(texts)
+    assert [doc_id for doc_id, ids in coded if ids != library.encode_ordinary(texts[doc_id])] == []
+
+
 def test_encode_and_decode_work_apart(spark, codec):
     decoded = documents(spark, list(enumerate(ODD_TEXTS))).select("doc_id", codec.decode(codec.encode()))
     assert [text for _, text in sorted(decoded.collect())] == [(text or "").encode() for text in ODD_TEXTS]
