@@ -5,7 +5,7 @@ are ``indexed``. Pairs are never listed as rows. A crowded bucket is divided aga
 rule, on whatever its members do not have in common, for as long as that saves work. What then remains is dealt
 into tiles of bounded size, each of which reports only a spanning forest of its links. No candidate is dropped.
 
-The joins on ``bucket`` have a stored table on either side, so adaptive execution can split their hot keys.
+A bucket is only ever counted by partial aggregation, and joined with its entries salted by their node.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.batches import sorted_groups
-from casewright.operators.joins import union_all
-from casewright.operators.sizing import broadcast_if_small
+from casewright.operators.joins import skew_join, union_all
 from casewright.scratch import Workspace
 
 # Dividing a bucket copies each entry several times, so it is only tried where tiling would copy it more often.
@@ -30,9 +29,14 @@ def _sizes(entries: DataFrame, *also_by: str) -> DataFrame:
     return entries.groupBy("bucket", *also_by).agg(*counts).where("entries > 1 AND targets > 0")
 
 
+def join_buckets(entries: DataFrame, buckets: DataFrame, how: str = "inner") -> DataFrame:
+    """Join stored entries to a stored table with a row per bucket. A crowded bucket is spread over many tasks."""
+    return skew_join(entries, buckets, ["bucket"], how, spread_by=["node"])
+
+
 def shared_buckets(entries: DataFrame, space: Workspace) -> DataFrame:
-    """The entries whose bucket can hold a link, with the bucket's numbers of ``entries`` and indexed ``targets``."""
-    return entries.join(broadcast_if_small(space.store(_sizes(entries))), "bucket")
+    """The stored entries whose bucket can hold a link, with its numbers of ``entries`` and indexed ``targets``."""
+    return join_buckets(entries, space.store(_sizes(entries)))
 
 
 def _parts(size: str, tile_rows: int) -> Column:
@@ -62,10 +66,11 @@ def divide_crowded(
         sizes = space.store(_sizes(finer, "origin", "origin_cost"))
         totals = sizes.groupBy("origin", "origin_cost").agg(F.sum(cost).alias("cost"))
         no_gain = space.store(totals.where("cost >= origin_cost").select("origin"))
-        settled.append(crowded.join(no_gain.toDF("bucket"), "bucket", "left_semi"))
-        accepted = sizes.join(no_gain, "origin", "left_anti")
-        members = space.store(finer.join(accepted, ["bucket", "origin"]).select(*members.columns))
-        space.discard(finer, sizes)
+        settled.append(join_buckets(crowded, no_gain.toDF("bucket"), "left_semi"))
+        accepted = space.store(skew_join(sizes, no_gain, ["origin"], "left_anti").drop("origin_cost"))
+        divided = skew_join(finer, accepted, ["bucket", "origin"], spread_by=["node"])
+        members = space.store(divided.select(*members.columns))
+        space.discard(finer, sizes, accepted)
         settled.append(members.where(~is_crowded))
     return union_all(settled)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.llm.buckets import divide_crowded, shared_buckets, spanning_links
+from casewright.llm.buckets import divide_crowded, join_buckets, shared_buckets, spanning_links
 from casewright.llm.corpus import DOCUMENT_KEY, document_key, keyed, text_of, with_findings, with_new_text
 from casewright.llm.edit_distance import shared_prefix, within_edits
 from casewright.operators.components import connected_components
@@ -91,7 +91,7 @@ def _divide(crowded: DataFrame, max_edits: int) -> DataFrame:
         F.min(F.length("rest")).alias("shortest"),
     )
     middle = F.expr("substring(rest, head + 1, length(rest) - least(head + tail, shortest))")
-    trimmed = rests.join(materialize(shared), "bucket").withColumn("rest", middle).select(*crowded.columns)
+    trimmed = join_buckets(rests, materialize(shared)).withColumn("rest", middle).select(*crowded.columns)
     same_partners = (F.col("way.edits") == last["edits"]) & (F.col("way.surplus") == last["surplus"])
     return _by_segment(trimmed, max_edits, same_partners)
 

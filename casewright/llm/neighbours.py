@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from casewright.llm.batches import bounds_of, cut_lists
 from casewright.llm.dimension_scan import QUERIES_AT_A_TIME, Shard, as_matrix
+from casewright.operators.joins import skew_join
 from casewright.operators.sizing import task_count
 from casewright.scratch import Workspace, materialize
 
@@ -227,7 +228,8 @@ def search(
     # A shard that many queries visit is copied, and its queries are dealt out over the copies.
     demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / task_queries).alias("copies")))
     copied = vectors.join(demand, "shard").withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
-    dealt = visits.join(demand, "shard").withColumn("copy", F.expr("pmod(xxhash64(vec_id), copies)"))
+    dealt = skew_join(visits, demand, ["shard"], spread_by=["vec_id"])
+    dealt = dealt.withColumn("copy", F.expr("pmod(xxhash64(vec_id), copies)"))
 
     def scan(rows: pa.Table, asking: pa.Table) -> pa.Table:
         return pa.Table.from_batches(Shard(rows).search(asking, k, caution) if len(rows) and len(asking) else [], HITS)

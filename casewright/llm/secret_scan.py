@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.llm.corpus import DOCUMENT_KEY, document_key, keyed, optional, text_of, with_findings, with_new_text
+from casewright.operators.joins import skew_join
 from casewright.operators.sizing import use_all_cores
 from casewright.scratch import Workspace, materialize
 
@@ -137,8 +138,8 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
             F.col("n_repositories") >= ownership.example_repositories
         )
         status = F.when(copied, "example").when(F.col("looks_random"), "live").otherwise("placeholder")
-        # With a stored table on either side, adaptive execution splits the rows of a much copied value.
-        judged = candidates.join(space.store(spread), "secret_hash").withColumn("status", status)
+        counted = skew_join(candidates, space.store(spread), ["secret_hash"], spread_by=[*DOCUMENT_KEY, "start"])
+        judged = counted.withColumn("status", status)
         reported = judged.where((F.col("kind_order") < len(BASE_KINDS)) | (F.col("status") == "live"))
         place = ["start", "end", "value_byte", "end_byte"]
         verdict = ["secret_hash", "n_owners", "n_repositories", "status"]

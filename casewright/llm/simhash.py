@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from casewright.llm.buckets import divide_crowded, shared_buckets, spanning_links
+from casewright.llm.buckets import divide_crowded, join_buckets, shared_buckets, spanning_links
 from casewright.llm.corpus import DOCUMENT_KEY, document_key, keyed, text_of, with_findings
 from casewright.operators.components import connected_components, smallest_linked
+from casewright.operators.joins import skew_join
 from casewright.operators.sizing import use_all_cores
 from casewright.scratch import Workspace, materialize
 
@@ -67,7 +68,7 @@ def _divide(crowded: DataFrame, blocks: int) -> DataFrame:
     bits = "filter(transform(sequence(0, 63), n -> shiftleft(1L, n)), bit -> varying & bit != 0)"
     mask = f"aggregate(filter({bits}, (bit, n) -> n % {blocks} = block), 0L, (mask, bit) -> mask | bit)"
     masks = varying.selectExpr("bucket", f"transform(sequence(0, {blocks - 1}), block -> {mask}) AS masks")
-    return _by_block(crowded.join(materialize(masks), "bucket"), F.col("masks")).drop("masks")
+    return _by_block(join_buckets(crowded, materialize(masks)), F.col("masks")).drop("masks")
 
 
 def _connect(fingerprints: pa.Array, probes: np.ndarray, targets: np.ndarray, max_distance: int) -> np.ndarray:
@@ -84,19 +85,23 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, til
     masks = np.array([sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)], np.uint64)
     nodes = distinct.selectExpr("0L AS bucket", "fingerprint AS node", "fingerprint", "true AS indexed")
     with Workspace() as space:
-        members = shared_buckets(_by_block(nodes, F.lit(masks.view(np.int64).tolist())), space)
+        members = shared_buckets(space.store(_by_block(nodes, F.lit(masks.view(np.int64).tolist()))), space)
         members = divide_crowded(members, partial(_divide, blocks=blocks), space, tile_rows)
         links = spanning_links(members, "fingerprint", partial(_connect, max_distance=max_distance), tile_rows)
         return connected_components(links, "node", "partner").withColumnRenamed("node", "fingerprint")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's document key and fingerprint, and the ``root`` that its group shares."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     texts = use_all_cores(docs.select("doc_id", "text"), "doc_id")
-    prints = materialize(texts.select(*document_key(), fingerprint("text", shingle_words).alias("fingerprint")))
-    with Workspace() as space:
-        roots = link_fingerprints(space.store(prints.select("fingerprint").distinct()), max_distance)
-    return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return texts.select(*document_key(), fingerprint("text", shingle_words).alias("fingerprint"))
+
+
+def _rooted(prints: DataFrame, max_distance: int, space: Workspace) -> DataFrame:
+    """Each distinct fingerprint with its ``first`` document, its number of ``copies`` and its group's ``root``."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)).alias("first")
+    distinct = space.store(prints.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
+    roots = link_fingerprints(distinct, max_distance)
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicate_groups(
@@ -108,9 +113,13 @@ def near_duplicate_groups(
     its smallest ``doc_id``, or null if it has only null ids. Null and empty texts have the fingerprint 0 and link
     like any other. Repeated rows each count. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = materialize(_grouped(docs, shingle_words, max_distance))
-    groups = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("group_size"))
-    return rows.join(materialize(groups), "root").select("doc_id", "fingerprint", "component_id", "group_size")
+    prints = materialize(_fingerprinted(docs, shingle_words))
+    summary = F.min("first.doc_id").alias("component_id"), F.sum("copies").alias("group_size")
+    with Workspace() as space:
+        rooted = space.store(_rooted(prints, max_distance, space))
+        groups = space.store(rooted.groupBy("root").agg(*summary))
+        named = materialize(skew_join(rooted.select("fingerprint", "root"), groups, ["root"]).drop("root"))
+    return skew_join(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id", "group_size")
 
 
 def drop_near_duplicates(
@@ -120,8 +129,7 @@ def drop_near_duplicates(
 
     Among different texts with the same id, a hash of the text decides; of repeated rows, one stays.
     """
-    first = F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("first")
-    winners = _grouped(docs, shingle_words, max_distance).groupBy("root").agg(first)
-    once = keyed(docs).dropDuplicates(["key"])
-    kept = with_findings(once, materialize(winners.select("first.doc_id", "first.text_hash")), "left_semi")
-    return kept.select("document.*")
+    with Workspace() as space:
+        groups = _rooted(space.store(_fingerprinted(docs, shingle_words)), max_distance, space).groupBy("root")
+        winners = materialize(groups.agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash"))
+    return with_findings(keyed(docs).dropDuplicates(["key"]), winners, "left_semi").select("document.*")

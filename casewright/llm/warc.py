@@ -36,7 +36,8 @@ from casewright.llm.warc_records import (
     read_record,
     successor_of,
 )
-from casewright.operators.sizing import use_all_cores
+from casewright.operators.joins import join_on, skew_join
+from casewright.operators.sizing import broadcast_if_small, use_all_cores
 from casewright.scratch import Workspace, materialize
 
 MIN_REVISIT_BYTES = 100
@@ -65,7 +66,7 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 
 def _page_record(page: dict, date: str) -> bytes:
-    revisit, payload = page["is_revisit"], page["payload"]
+    revisit, payload = page["original"] is not None, page["payload"]
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["digest"]),
@@ -100,6 +101,17 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str, compr
     yield pa.record_batch({"path": [f"{folder}/{name}"], "length": [length]})
 
 
+def _revisits(pages: DataFrame, space: Workspace) -> DataFrame:
+    """``(page_id, digest, original)`` for each page whose payload a page with a smaller id has too.
+
+    Only digests are grouped, so the payloads of many copies never have to meet in one task.
+    """
+    sightings = space.store(pages.select("page_id", "digest"))
+    copies = sightings.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
+    originals = space.store(copies.where("copies > 1 AND original IS NOT NULL").drop("copies"))
+    return space.store(skew_join(sightings, originals, ["digest"]).where("NOT original <=> page_id").distinct())
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -121,13 +133,10 @@ def write_archives(
     target.create()
     rows = pages.select("page_id", text_of("url").alias("url"), text_of("html").cast("binary").alias("payload"))
     rows = use_all_cores(rows, "page_id").withColumn("digest", F.sha2("payload", 256))
-    copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    repeated = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     write = partial(_write_file, folder=target.uri, date=date, compress=compress)
     with Workspace() as space:
-        # With the originals stored, adaptive execution can split the rows of a much copied payload.
-        marked = rows.join(space.store(repeated.drop("copies")), "digest", "left")
-        marked = marked.withColumn("is_revisit", F.expr("original IS NOT NULL AND NOT original <=> page_id"))
+        revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes), space)
+        marked = join_on(rows, broadcast_if_small(revisits), ["page_id", "digest"], "left")
         ordered = marked.sortWithinPartitions("page_id", "digest", "url")
         return materialize(ordered.mapInArrow(write, "path string, length long"))
 
@@ -257,5 +266,5 @@ def page_index(records: DataFrame) -> DataFrame:
     originals = responses.selectExpr("response_id", "payload_bytes", "payload_digest", "page_id AS refers_to")
     revisits = measured.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     needed = originals.join(revisits.select("response_id").distinct(), "response_id", "left_semi").distinct()
-    resolved = revisits.join(materialize(needed), "response_id", "left")
+    resolved = skew_join(revisits, materialize(needed), ["response_id"], "left", spread_by=["path", "offset"])
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
