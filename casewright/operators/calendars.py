@@ -2,13 +2,13 @@
 
 A window is ``(window_id, *by, start_date, end_date)``: both ends inclusive, and open if the end is null. Windows
 may overlap and repeat, and equal ones are worked out once. Rows are summed up per day into running totals, which
-a window reads at its two ends, so its cost depends neither on its length nor on any other window.
+a window reads at a few places, so its cost depends neither on its length nor on any other window.
 """
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.columns import ROW_SEQ
@@ -18,6 +18,7 @@ from casewright.scratch import materialize
 
 # Days are counted from 1970. These lie before and after every date with a four-digit year.
 FIRST_DAY, LAST_DAY = -(2**20), 2**22
+DAY_BITS = (LAST_DAY - FIRST_DAY).bit_length()
 
 # Time is cut into cells of 8, 64, 512 and so on days. The coarsest level has one cell for all time.
 BITS_PER_LEVEL = 3
@@ -35,6 +36,10 @@ def _periods(windows: DataFrame, by: Sequence[str]) -> DataFrame:
     return _with_period(windows).where("first_day <= last_day").select(*by, *PERIOD).distinct()
 
 
+def _sums(counts: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in counts]
+
+
 def _join_spans(spans: DataFrame, points: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair each span ``(low, high)`` with every ``point`` in it, by an equi-join on cells of time.
 
@@ -82,6 +87,28 @@ def _totals_at_ends(
     return read.select(*by, *PERIOD, *series, "is_end", *counts)
 
 
+def _totals_within(spans: DataFrame, periods: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Each period's sums of ``counts`` over the spans ``(low, high)`` that lie wholly in it. No pairs are formed.
+
+    A span starts after the eve of a period if it has a 1 at the highest bit in which the two days differ. So spans
+    are filed under each of their 1 bits and periods under each of their 0 bits, together with the bits above. Such
+    a span and period then share exactly one cell, where a running total by last day leaves out what ends too late.
+    """
+
+    def filed(rows: DataFrame, day: str, bit: int) -> DataFrame:
+        levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS - 1))))
+        leading = f"shiftright({day} - ({FIRST_DAY - 1}), level)"
+        return levels.where(f"{leading} % 2 = {bit}").withColumn("cell", F.expr(f"shiftleft({leading} | 1, level)"))
+
+    adding = filed(spans, "low", 1).select(*by, "cell", F.col("high").alias("last_day"), *counts)
+    reading = filed(periods, "first_day - 1", 0).select(*by, "cell", *PERIOD)
+    so_far = Window.partitionBy("cell", *by).orderBy("last_day")
+    running = adding.unionByName(reading, allowMissingColumns=True).withColumns(
+        {name: F.sum(name).over(so_far) for name in counts}
+    )
+    return running.where("first_day IS NOT NULL").groupBy(*by, *PERIOD).agg(*_sums(counts))
+
+
 def _nearest_earlier(days: list[dict]) -> list[int | None]:
     """For each day in turn, the closest of the days listed before it that also comes earlier in the sheet."""
     nearest, visible = [], []
@@ -105,7 +132,7 @@ def _rivals(cases: pa.Array) -> pa.Array:
 
 
 def _case_days(events: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows and cases per day, by the case's nearest days on either side that come earlier in the sheet, if any.
+    """Each ``day`` of each case, with its nearest days ``before`` and ``after`` that come earlier in the sheet.
 
     However many rows a case has, the calendar bounds the list of its days.
     """
@@ -115,36 +142,30 @@ def _case_days(events: DataFrame, by: Sequence[str]) -> DataFrame:
     entry = F.when(F.isnotnull("day"), F.struct("day", "turn", "is_serious", "row_count"))
     cases = turns.groupBy(*case_key(by)).agg(F.sort_array(F.collect_list(entry)).alias("days"))
     rivals = F.arrow_udf(_rivals, "array<struct<before: int, after: int>>")(F.when(F.size("days") > 1, F.col("days")))
-    return (
-        cases.withColumn("rivals", F.coalesce(rivals, F.array()))
-        .select(*by, F.inline(F.arrays_zip("days", "rivals")))
-        .groupBy(*by, "days.day", "rivals.before", "rivals.after")
-        .agg(
-            F.sum("days.row_count").alias("row_count"),
-            F.count("*").alias("total_cases"),
-            F.count_if("days.is_serious").alias("serious_cases"),
-        )
-    )
+    listed = cases.withColumn("rivals", F.coalesce(rivals, F.array()))
+    return listed.select(*by, F.inline(F.arrays_zip("days", "rivals"))).select(*by, "days.*", "rivals.*")
 
 
 def window_case_volume(events: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows, cases and serious cases of each window, as if the window were an extract of its own.
 
-    Cases are deduplicated once, not once per window. The running totals count a case on each of its days. The few
-    cases with several days are then taken off again wherever a window also reaches a day of theirs that comes
-    earlier in the sheet.
+    Cases are deduplicated once, not once per window. A day speaks for its case in the windows that hold it but
+    neither of its two rivals, the nearest days that come earlier in the sheet. So it counts where a window holds
+    the day, is taken off where that reaches a rival, and is put back once where it reaches both.
     """
     counts = ("row_count", "total_cases", "serious_cases")
-    sums = [F.sum(name).alias(name) for name in counts]
-    days, periods = materialize(_case_days(events, by)), _periods(windows, by)
-    on_every_day = _totals_at_ends(days.groupBy(*by, "day").agg(*sums), periods, by, (), counts)
-
-    contested = days.where("before IS NOT NULL OR after IS NOT NULL").withColumn("point", F.col("day"))
-    reached = _join_spans(periods.selectExpr("*", "first_day AS low", "last_day AS high"), contested, by)
-    outranked = reached.where("before >= first_day OR after <= last_day")
-    surplus = outranked.select(*by, *PERIOD, *[(-F.col(name)).alias(name) for name in counts[1:]])
-
-    volumes = materialize(on_every_day.unionByName(surplus, allowMissingColumns=True).groupBy(*by, *PERIOD).agg(*sums))
+    terms = """
+        stack(
+            4,
+            day, day, row_count, 1,
+            before, day, 0L, -1,
+            day, after, 0L, -1,
+            before, after, 0L, 1
+        ) AS (low, high, row_count, total_cases)
+    """
+    signed = _case_days(events, by).selectExpr(*by, "is_serious", terms).dropna(subset=["low", "high"])
+    spans = signed.withColumn("serious_cases", F.expr("if(is_serious, total_cases, 0)")).groupBy(*by, "low", "high")
+    volumes = materialize(_totals_within(spans.agg(*_sums(counts)), _periods(windows, by), by, counts))
     served = skew_join(_with_period(windows), volumes, [*by, *PERIOD], "left")
     return served.select("window_id", *by, *[F.coalesce(name, F.lit(0)).alias(name) for name in counts])
 

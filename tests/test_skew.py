@@ -108,6 +108,41 @@ def test_overlapping_windows_do_not_multiply_the_daily_counts(spark):
     assert counts.where("interval_rows = 50000 - window_id AND cumulative_serious = 50000").count() == 50_000
 
 
+def test_overlapping_windows_do_not_multiply_the_cases_that_have_several_days(spark):
+    day = "date_add(DATE'2000-01-01', CAST({} AS int))".format
+    events = spark.range(200_000).selectExpr(
+        "'P' AS product",
+        "string(id div 2) AS safetyreportid",
+        "id AS row_seq",
+        f"{day('id div 2 + id % 2')} AS received_on",
+        "id % 2 = 1 AS is_serious",
+    )
+    windows = spark.range(1, 100_001).selectExpr(
+        "id AS window_id", "'P' AS product", f"{day('id')} AS start_date", "CAST(NULL AS date) AS end_date"
+    )
+    right = "row_count = 2 * total_cases - 1 AND total_cases = 100001 - window_id AND serious_cases = 1"
+    assert window_case_volume(events, windows, ["product"]).where(right).count() == 100_000
+
+
+def test_every_window_counts_a_case_by_its_first_row_within_it(spark):
+    dice = random.Random(4)
+    days = [date(1, 1, 1), *(date(1969, 12, 20) + timedelta(number) for number in range(24)), date(9999, 12, 31)]
+    rows = [("P", str(dice.randrange(25)), number, dice.choice(days), dice.random() < 0.5) for number in range(150)]
+    periods = [(start, end) for start in days for end in [*days, None]]
+    events = spark.createDataFrame(
+        rows, "product string, safetyreportid string, row_seq long, received_on date, is_serious boolean"
+    )
+    windows = table(spark, "reporting_windows", [{"start_date": start, "end_date": end} for start, end in periods])
+
+    def volume(start: date, end: date | None) -> tuple[int, int, int]:
+        within = [(case, serious) for _, case, _, day, serious in rows if start <= day <= (end or date.max)]
+        firsts = dict(reversed(within))
+        return len(within), len(firsts), sum(firsts.values())
+
+    found = window_case_volume(events, windows, ["product"]).drop("product").collect()
+    assert sorted(found) == [(number, *volume(*period)) for number, period in enumerate(periods, 1)]
+
+
 def test_components_of_chains_hubs_and_loops_without_help_from_local_contraction(spark):
     dice = random.Random(3)
     names = [f"n{number:04d}" for number in dice.sample(range(10_000), 400)]
