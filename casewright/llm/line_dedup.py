@@ -7,9 +7,11 @@ that a chain of links connects form a class, and only the first occurrence of a
 The links come from a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join", 2011). A line that allows k
 edits is cut into k + 1 segments, which are indexed under its length. Any line within k edits holds one of those
 segments unchanged, near the same place, so each line probes with a few substrings for each length that a shorter
-partner could have. Exact copies are merged first, and the join moves hashes, not text.
+partner could have. Lengths are rounded down a little, so those partners are mostly cut alike and one probe serves
+them all. Exact copies are merged first, and the join moves hashes, not text.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -27,52 +29,71 @@ from casewright.scratch import Workspace, materialize
 MAX_EDITS = 2
 CHARS_PER_EDIT = 10
 TILE_ROWS = 256
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Characters are counted in this many classes. One edit changes a line's counts by at most two in all.
 CHARACTER_CLASSES = 64
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(r"[^\x20\x09-\x0D]")
+    return F.ltrim(line, F.lit(WHITE_SPACE)) != ""
+
+
+def _rounded(size: Column) -> Column:
+    """The length under which a string is indexed and cut. A short string keeps its own, as it has none to spare."""
+    return size - size % F.when(size >= 128, 16).when(size >= 32, 4).otherwise(1)
 
 
 def _probes(max_edits: int) -> Column:
     """Every way in which a line may hold a segment of a partner that is ``surplus`` characters shorter.
 
-    Some matching segment has no more edits on either side than segments, which limits its ``shift``.
+    Some matching segment has no more edits on either side than segments, which limits its ``shift``. A probe
+    ``repeats`` one with a surplus of one less if they take the same substring whenever their partners are cut alike.
     """
+
+    def shifts(edits: int, surplus: int, segment: int) -> range:
+        return range(max(-segment, surplus - edits + segment), min(segment, surplus + edits - segment) + 1)
+
     ways = [
-        f"named_struct('edits', {edits}, 'surplus', {surplus}, 'segment', {segment}, 'shift', {shift})"
+        f"named_struct('edits', {edits}, 'surplus', {surplus}, 'segment', {segment}, 'shift', {shift}, "
+        f"'repeats', {surplus > 0 and (segment == edits or shift in shifts(edits, surplus - 1, segment))})"
         for edits in range(max_edits + 1)
         for surplus in range(edits + 1)
         for segment in range(edits + 1)
-        for shift in range(max(-segment, surplus - edits + segment), min(segment, surplus + edits - segment) + 1)
+        for shift in shifts(edits, surplus, segment)
     ]
     return F.expr(f"array({', '.join(ways)})")
 
 
 def _window(probe: Column) -> tuple[Column, Column]:
-    """Where the substring that a probe takes from a string of ``size`` characters begins (from 0) and ends."""
+    """Where the substring that a probe takes from a string of ``size`` characters begins (from 0) and ends.
+
+    What rounding leaves over belongs to the partner's last segment, of which only the end is compared.
+    """
     partner_size = (F.col("size") - probe["surplus"]).cast("long")
-    start, end = (
-        F.call_function("div", partner_size * (probe["segment"] + step), probe["edits"] + 1) for step in (0, 1)
-    )
-    return (start + probe["shift"]).cast("int"), (end + probe["shift"]).cast("int")
+    rounded = _rounded(partner_size)
+    start, end = (F.call_function("div", rounded * (probe["segment"] + step), probe["edits"] + 1) for step in (0, 1))
+    shift = probe["shift"] + F.when(probe["segment"] == probe["edits"], partner_size - rounded).otherwise(0)
+    return (start + shift).cast("int"), (end + shift).cast("int")
 
 
-def _by_segment(strings: DataFrame, max_edits: int, applies: Column) -> DataFrame:
-    """An entry for each probe ``way`` that ``applies`` to a row's string ``rest``."""
+def _by_segment(strings: DataFrame, max_edits: int, seeks: Callable[[Column, Column], Column]) -> DataFrame:
+    """An entry for each probe of a row's string ``rest``, for the partners that it ``seeks(edits, surplus)``."""
     way = F.col("way")
-    start, end = _window(way)
+    partner_size = F.col("size") - way["surplus"]
+    cut_alike = _rounded(partner_size) == _rounded(partner_size + 1)
+    served = way["repeats"] & cut_alike & seeks(way["edits"], way["surplus"] - 1)
     sized = strings.withColumn("size", F.length("rest"))
     probed = sized.select("*", F.posexplode(_probes(max_edits)).alias("way_number", "way"))
+    start, end = _window(way)
     segment = F.substring("rest", start + 1, end - start)
     entry = {
-        "bucket": F.xxhash64("bucket", F.col("size") - way["surplus"], way["segment"], segment),
+        "bucket": F.xxhash64("bucket", _rounded(partner_size), way["edits"], way["segment"], segment),
         "indexed": F.col("indexed") & (way["surplus"] == 0) & (way["shift"] == 0),
         "probe": F.col("way_number"),
     }
-    return probed.where(applies & (start >= 0) & (end <= F.col("size"))).withColumns(entry).drop("way", "way_number")
+    needed = seeks(way["edits"], way["surplus"]) & ~served & (start >= 0) & (end <= F.col("size"))
+    return probed.where(needed).withColumns(entry).drop("way", "way_number")
 
 
 def _divide(crowded: DataFrame, max_edits: int) -> DataFrame:
@@ -92,8 +113,12 @@ def _divide(crowded: DataFrame, max_edits: int) -> DataFrame:
     )
     middle = F.expr("substring(rest, head + 1, length(rest) - least(head + tail, shortest))")
     trimmed = join_buckets(rests, materialize(shared)).withColumn("rest", middle).select(*crowded.columns)
-    same_partners = (F.col("way.edits") == last["edits"]) & (F.col("way.surplus") == last["surplus"])
-    return _by_segment(trimmed, max_edits, same_partners)
+
+    def same_partners(edits: Column, surplus: Column) -> Column:
+        return (edits == last["edits"]) & surplus.between(last["surplus"], F.col("most_surplus"))
+
+    reaching = trimmed.withColumn("most_surplus", F.col("size") - _rounded(F.col("size") - last["surplus"]))
+    return _by_segment(reaching, max_edits, same_partners).drop("most_surplus")
 
 
 def _connect(
@@ -120,7 +145,11 @@ def link_lines(
     """``(node, root)`` for each of the distinct ``(node, line)`` that is near another. A class shares a root."""
     if max_edits < 0 or chars_per_edit < 1:
         raise ValueError("max_edits must be at least 0, and chars_per_edit at least 1.")
-    allowed = F.expr(f"way.edits > 0 AND way.edits = least({max_edits}, (size - way.surplus) div {chars_per_edit})")
+
+    def allowed(edits: Column, surplus: Column) -> Column:
+        by_length = F.call_function("div", F.col("size") - surplus, F.lit(chars_per_edit))
+        return (edits > 0) & (edits == F.least(F.lit(max_edits), by_length))
+
     whole = lines.selectExpr("0L AS bucket", "node", "true AS indexed", "line AS rest")
     connect = partial(_connect, max_edits=max_edits, chars_per_edit=chars_per_edit)
     with Workspace() as space:

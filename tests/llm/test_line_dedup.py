@@ -61,6 +61,30 @@ def test_crowded_buckets_are_divided_and_tiled_without_losing_a_link(unhelpful_s
     assert_links_match_all_pairs(unhelpful_spark, lines, 2, 10, tile_rows=4)
 
 
+@pytest.mark.parametrize("max_edits, chars_per_edit", [(2, 10), (4, 35)])
+def test_pairs_are_found_across_and_within_rounded_lengths(spark, max_edits, chars_per_edit):
+    chance = random.Random(max_edits)
+    sizes = [*range(28, 42), *range(68, 74), *range(103, 109), *range(124, 148)] * 150
+    pairs = []
+    for size in sizes:
+        one = other = "".join(chance.choices("abcdefghé", k=size))
+        for _ in range(min(max_edits, size // chars_per_edit)):
+            other = mutated(chance, other, 1)
+        if one != other and len(other) >= len(one):
+            pairs.append((one, other))
+    table = spark.createDataFrame(list(enumerate(line for pair in pairs for line in pair)), "node long, line string")
+    roots = link_lines(table, max_edits, chars_per_edit).collect()
+    assert groups_of(roots) == {frozenset([2 * number, 2 * number + 1]) for number in range(len(pairs))}
+
+
+def test_crowded_buckets_of_lines_with_many_lengths_lose_no_link(spark):
+    chance = random.Random(11)
+    opening = shuffled_prose(chance, 30)[:80]
+    lines = [opening + "".join(chance.choices("abcdef", k=chance.randrange(44, 68))) for _ in range(120)]
+    lines += [opening + mutated(chance, line.removeprefix(opening), chance.randrange(1, 4)) for line in lines]
+    assert_links_match_all_pairs(spark, lines, 2, 10, tile_rows=4)
+
+
 def test_only_the_first_line_of_each_class_stays(spark):
     long = shuffled_prose(random.Random(3), 40_000)
     notice = "Copyright 2019 by the owners."
