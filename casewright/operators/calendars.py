@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casewright.columns import ROW_SEQ
 from casewright.operators.cases import case_key, first_rows
 from casewright.operators.joins import join_on, skew_join
+from casewright.operators.sizing import fits_broadcast
 from casewright.scratch import materialize
 
 # Days are counted from 1970. These lie before and after every date with a four-digit year.
@@ -44,6 +45,7 @@ def _join_spans(spans: DataFrame, points: DataFrame, on: Sequence[str]) -> DataF
     """Pair each span ``(low, high)`` with every ``point`` in it, by an equi-join on cells of time.
 
     A span is filed at the finest level at which it touches at most two cells, and a point is filed at every level.
+    Spark's size estimates miss that growth, so neither side may be broadcast, however small it looks.
     """
 
     def cell(day: str) -> str:
@@ -52,39 +54,32 @@ def _join_spans(spans: DataFrame, points: DataFrame, on: Sequence[str]) -> DataF
     level = f"CAST(ceil(length(bin(high - low)) / {BITS_PER_LEVEL}) AS int) AS level"
     filed = spans.selectExpr("*", level).selectExpr("*", f"explode(sequence({cell('low')}, {cell('high')})) AS cell")
     located = points.selectExpr("*", f"explode(sequence(1, {LEVELS})) AS level")
-    paired = join_on(filed, located.selectExpr("*", f"{cell('point')} AS cell"), [*on, "level", "cell"])
-    return paired.where("point BETWEEN low AND high")
+    located = located.selectExpr("*", f"{cell('point')} AS cell")
+    return join_on(filed, located.hint("merge"), [*on, "level", "cell"]).where("point BETWEEN low AND high")
 
 
 def _totals_at_ends(
     daily: DataFrame, periods: DataFrame, by: Sequence[str], series: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
-    """Two rows for each period and series that has a ``day`` in it, whose ``counts`` add up to the period's own.
+    """Up to two rows for each period and series that has a ``day`` in it, whose ``counts`` add up to the period's own.
 
-    The row that ``is_end`` has the running totals on the series' last day in the period. The other has, negated,
-    those before its first day in the period.
+    The row that ``is_end`` has the running totals on the period's last day. The other has, negated, those on its eve,
+    if the series had begun by then. Totals stand from one day of a series until its next, and serve both kinds of row.
     """
     in_order = Window.partitionBy(*by, *series).orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    running = daily.select(
-        "*",
-        F.lag("day", 1, FIRST_DAY - 1).over(in_order).alias("day_before"),
-        F.lead("day", 1, LAST_DAY + 1).over(in_order).alias("day_after"),
-        *[F.sum(name).over(so_far).alias(f"{name}_so_far") for name in counts],
-    )
-    both_ends = "explode(array(false, true)) AS is_end"
-    stretches = running.selectExpr("*", both_ends).select(
+    stretches = daily.select(
         *by,
         *series,
-        "day",
-        "is_end",
-        F.expr("if(is_end, day, day_before + 1) AS low"),
-        F.expr("if(is_end, day_after - 1, day) AS high"),
-        *[F.expr(f"if(is_end, {name}_so_far, {name} - {name}_so_far) AS {name}") for name in counts],
+        F.col("day").alias("low"),
+        (F.lead("day", 1, LAST_DAY + 1).over(in_order) - 1).alias("high"),
+        *[F.sum(name).over(so_far).alias(name) for name in counts],
     )
-    ends = periods.selectExpr("*", both_ends).selectExpr("*", "if(is_end, last_day, first_day) AS point")
-    read = _join_spans(stretches, ends, [*by, "is_end"]).where("day BETWEEN first_day AND last_day")
-    return read.select(*by, *PERIOD, *series, "is_end", *counts)
+    ends = periods.selectExpr("*", "explode(array(first_day - 1, last_day)) AS point")
+    read = _join_spans(materialize(stretches), ends, by).withColumn("is_end", F.expr("point = last_day"))
+    active = read.where("if(is_end, low >= first_day, high < last_day)")
+    signed = [F.expr(f"if(is_end, {name}, -{name}) AS {name}") for name in counts]
+    return active.select(*by, *PERIOD, *series, "is_end", *signed)
 
 
 def _totals_within(spans: DataFrame, periods: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -172,13 +167,16 @@ def window_case_volume(events: DataFrame, windows: DataFrame, by: Sequence[str])
 
 def interval_and_cumulative(events: DataFrame, windows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each reaction reported in a window: its rows in the window, and all its rows up to the window's end."""
+    # Rows without a calendar count nowhere, so they are dropped early if that takes no shuffle.
+    if by and fits_broadcast(scopes := windows.select(*by).distinct()):
+        events = join_on(events, F.broadcast(scopes), by, "left_semi")
     daily = (
         events.where("reaction IS NOT NULL AND received_on IS NOT NULL")
         .groupBy(*by, "reaction", F.unix_date("received_on").alias("day"))
         .agg(F.count("*").alias("rows"), F.count_if("is_serious").alias("serious"))
     )
     counts = ("rows", "serious")
-    tabulated = (
+    tabulated = materialize(
         _totals_at_ends(daily, _periods(windows, by), by, ["reaction"], counts)
         .groupBy(*by, *PERIOD, "reaction")
         .agg(
@@ -186,4 +184,8 @@ def interval_and_cumulative(events: DataFrame, windows: DataFrame, by: Sequence[
             *[F.sum(F.when(F.col("is_end"), F.col(name))).alias(f"cumulative_{name}") for name in counts],
         )
     )
-    return skew_join(_with_period(windows).select("window_id", *by, *PERIOD), tabulated, [*by, *PERIOD]).drop(*PERIOD)
+    calendar = _with_period(windows).select("window_id", *by, *PERIOD)
+    # Spark would broadcast even a large calendar, because its files compress so well.
+    if not fits_broadcast(calendar):
+        tabulated = tabulated.hint("merge")
+    return skew_join(calendar, tabulated, [*by, *PERIOD]).drop(*PERIOD)

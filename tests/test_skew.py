@@ -108,6 +108,46 @@ def test_overlapping_windows_do_not_multiply_the_daily_counts(spark):
     assert counts.where("interval_rows = 50000 - window_id AND cumulative_serious = 50000").count() == 50_000
 
 
+@pytest.mark.parametrize(("window_count", "fits"), [(5_000, True), (50_000, False)])
+def test_a_calendar_is_broadcast_only_if_it_fits_and_never_once_it_is_exploded(spark, monkeypatch, window_count, fits):
+    session = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    days = session.range(window_count).selectExpr(
+        "id", "string(id div 50) AS product", "date_add(DATE'2000-01-01', CAST(id % 50 AS int)) AS day"
+    )
+    events = materialize(days.selectExpr("product", "day AS received_on", "true AS is_serious", "'Rash' AS reaction"))
+    windows = materialize(days.selectExpr("id AS window_id", "product", "day AS start_date", "day AS end_date"))
+    # With nothing stored on the way, one plan shows every join.
+    monkeypatch.setattr("casewright.operators.calendars.materialize", lambda df: df)
+    counts = interval_and_cumulative(events, windows, ["product"])
+    plan = counts._jdf.queryExecution().executedPlan().toString().splitlines()
+    broadcasts = [step for step in plan if "BroadcastHashJoin" in step and "Inner" in step]
+    assert estimated_bytes(windows) < 2**20
+    assert len(broadcasts) == int(fits) and not any("cell" in step for step in broadcasts)
+    assert counts.where("interval_rows = 1 AND cumulative_rows = window_id % 50 + 1").count() == window_count
+
+
+@pytest.mark.parametrize(("session", "by"), [("spark", ["product"]), ("unhelpful_spark", ["product"]), ("spark", [])])
+def test_every_window_counts_a_reaction_within_it_and_up_to_its_end(request, session, by):
+    spark, dice = request.getfixturevalue(session), random.Random(6)
+    days = [date(1, 1, 1), *(date(1969, 12, 25) + timedelta(number) for number in range(14)), date(9999, 12, 31)]
+    choices = ["P", "no calendar", None], ["Rash", "rash", "Cough", "", None], [*days, None], [True, False]
+    rows = [tuple(map(dice.choice, choices)) for _ in range(150)]
+    periods = [(product, start, end) for product in ("P", "no rows", None) for start in days for end in [*days, None]]
+    calendar = [(number, *period) for number, period in enumerate([*periods, *periods[:20]])]
+    events = spark.createDataFrame(rows, "product string, reaction string, received_on date, is_serious boolean")
+    windows = spark.createDataFrame(calendar, "window_id long, product string, start_date date, end_date date")
+
+    def tabulate(number: int, product: str | None, start: date, end: date | None):
+        dated = [row[1:] for row in rows if (row[0] == product or not by) and row[2] and row[2] <= (end or date.max)]
+        for reaction in {name for name, day, _ in dated if name is not None and day >= start}:
+            so_far = [serious for name, _, serious in dated if name == reaction]
+            within = [serious for name, day, serious in dated if name == reaction and day >= start]
+            yield number, reaction, len(within), sum(within), len(so_far), sum(so_far)
+
+    found = interval_and_cumulative(events, materialize(windows), by).drop(*by)
+    assert tuples(found) == sorted(row for window in calendar for row in tabulate(*window))
+
+
 def test_overlapping_windows_do_not_multiply_the_cases_that_have_several_days(spark):
     day = "date_add(DATE'2000-01-01', CAST({} AS int))".format
     events = spark.range(200_000).selectExpr(
